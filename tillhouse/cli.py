@@ -1,0 +1,340 @@
+"""Run the warehouse's jobs from a shell or a scheduler. A job that fails exits with a non-zero status."""
+
+import argparse
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from pathlib import Path
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.functions.dates import date_key
+from tillhouse.plans import daily, marts, merges, reloads, sampling, seeding, sql_script, staging, upkeep, validation
+from tillhouse.schemas import (
+    CATEGORY_MART,
+    CHANGE_SCHEMA,
+    PURCHASE_CHANGES,
+    PURCHASE_SCHEMA,
+    RUN_REQUESTS,
+    TABLE_SCHEMAS,
+)
+from tillhouse.sources import Database, ParquetFolder, Source
+from tillhouse.sources.csv_export import export_csv
+from tillhouse.sources.csv_lines import discover_schema, read_lines
+from tillhouse.sources.stores import read_products, read_purchases
+from tillhouse.storage import History, Warehouse
+from tillhouse.streaming.category_mart import start_category_mart
+from tillhouse.streaming.csv_ingest import start_csv_ingest
+from tillhouse.streaming.feeds import line_feed, parquet_feed
+from tillhouse.streaming.history import start_history
+from tillhouse.streaming.hourly import start_hourly_revenue
+from tillhouse.streaming.replica import start_replica
+
+_SHOWN_ROWS = 100
+
+
+@dataclass
+class Call:
+    """One invocation: its parsed arguments, and the stores that they name."""
+
+    spark: SparkSession
+    args: argparse.Namespace
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """The warehouse to work on. It is created if it is missing."""
+        return Warehouse.open(self.spark, self.args.warehouse, self.args.location)
+
+    @cached_property
+    def source(self) -> Source:
+        """The store that ``--source`` names."""
+        scheme, _, rest = self.args.source.partition(":")
+        if scheme == "jdbc":
+            options = json.loads(self.args.jdbc_options.read_text("utf-8")) if self.args.jdbc_options else {}
+            return Database(self.spark, self.args.source, options, self.args.connections)
+        if scheme == "catalog":
+            return Warehouse(self.spark, rest)
+        return ParquetFolder(self.spark, self.args.source)
+
+
+Argument = tuple[str, dict[str, Any]]
+Handler = Callable[[Call], DataFrame | None]
+
+_COMMANDS: dict[str, tuple[Handler, Sequence[Argument]]] = {}
+
+
+def _argument(name: str, **settings: Any) -> Argument:
+    return name, settings
+
+
+def _command(name: str, *arguments: Argument) -> Callable[[Handler], Handler]:
+    def register(handler: Handler) -> Handler:
+        _COMMANDS[name] = (handler, arguments)
+        return handler
+
+    return register
+
+
+_SOURCE = (
+    _argument("--source", required=True, help="a folder of Parquet tables, a jdbc: URL or catalog:DATABASE"),
+    _argument("--jdbc-options", type=Path, help="a JSON file of JDBC options, such as user and password"),
+    _argument("--connections", type=int, default=8, help="parallel readers of a database"),
+)
+_DATE = _argument("date", type=date_key, help="YYYY-MM-DD")
+_RANGE = (_argument("first", type=date_key), _argument("last", type=date_key))
+_TABLE = _argument("table")
+_FEED = (
+    _argument("folder", help="where new files land"),
+    _argument("--checkpoint", required=True, help="a shared folder in which the stream keeps its progress"),
+    _argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and end"),
+    _argument("--files-per-batch", type=int),
+)
+
+
+@_command("create-tables")
+def _create_tables(call: Call) -> None:
+    """Create the source, staging and history tables that are missing."""
+    staging.create_tables(call.warehouse)
+
+
+@_command("seed", _TABLE, _argument("path", help="a CSV file, folder or glob"))
+def _seed(call: Call) -> None:
+    """Replace a table by the records of CSV files. The types of a table that is not the shop's are inferred."""
+    table, path = call.args.table, call.args.path
+    schema = TABLE_SCHEMAS.get(table) or discover_schema(call.spark, path)
+    seeding.seed_table(call.warehouse, table, read_lines(call.spark, path), schema)
+
+
+@_command(
+    "transfer",
+    _argument("query", help="Spark SQL in which {table} is a source table and :name a value"),
+    _TABLE,
+    _argument("--value", nargs=2, action="append", default=[], metavar=("NAME", "TEXT")),
+    *_SOURCE,
+)
+def _transfer(call: Call) -> None:
+    """Append the result of a source query to a table."""
+    seeding.transfer(call.source, call.args.query, call.warehouse, call.args.table, dict(call.args.value))
+
+
+@_command("run", _DATE, *_SOURCE)
+def _run(call: Call) -> None:
+    """Load one date and update the category mart."""
+    daily.run_day(call.source, call.warehouse, call.args.date)
+
+
+@_command("validate-run", _DATE, *_SOURCE)
+def _validate_run(call: Call) -> None:
+    """Run one date, and fail unless staging, history and mart then hold what they should."""
+    report = validation.validate_run(call.source, call.warehouse, call.args.date).collect()
+    for row in report:
+        print(json.dumps(row.asDict()))
+    if wrong := [row.table_name for row in report if row.phase == "after" and not row.ok]:
+        raise SystemExit(f"Not as expected after the run: {', '.join(wrong)}")
+
+
+@_command("backfill", *_RANGE, *_SOURCE)
+def _backfill(call: Call) -> None:
+    """Reload every date of a range."""
+    reloads.backfill(call.source, call.warehouse, call.args.first, call.args.last)
+
+
+@_command("catch-up", *_RANGE, *_SOURCE)
+def _catch_up(call: Call) -> DataFrame:
+    """Load the dates of a range that were never loaded."""
+    return reloads.catch_up(call.source, call.warehouse, call.args.first, call.args.last)
+
+
+@_command("rebuild-history", *_SOURCE)
+def _rebuild_history(call: Call) -> None:
+    """Load every valid date of the source."""
+    reloads.rebuild_history(call.source, call.warehouse)
+
+
+@_command("run-requests", *_SOURCE)
+def _run_requests(call: Call) -> DataFrame:
+    """Work off the source's table of hand-typed run requests."""
+    return reloads.run_requests(call.source, call.warehouse, call.source.read(RUN_REQUESTS))
+
+
+@_command("repair", _argument("--since", type=date_key), *_SOURCE)
+def _repair(call: Call) -> None:
+    """Reload the dates that no longer match the source, and list them."""
+    for day in reloads.repair_stale(call.source, call.warehouse, call.args.since):
+        print(day)
+
+
+@_command("reload-changed", *_SOURCE)
+def _reload_changed(call: Call) -> DataFrame:
+    """Reload the dates that the source's change feed touches."""
+    return reloads.reload_changed(call.source, call.warehouse, call.source.read(PURCHASE_CHANGES))
+
+
+@_command("copy-purchases", *_SOURCE)
+def _copy_purchases(call: Call) -> None:
+    """Start the purchase replica afresh from the source's purchases."""
+    merges.reset_replica(call.warehouse, read_purchases(call.source))
+
+
+@_command("merge-changes", *_SOURCE)
+def _merge_changes(call: Call) -> None:
+    """Merge the source's change feed into the purchase replica."""
+    merges.merge_changes(call.warehouse, call.source.read(PURCHASE_CHANGES))
+
+
+@_command("merge-products", *_SOURCE)
+def _merge_products(call: Call) -> None:
+    """Merge today's catalog into the product dimension."""
+    merges.merge_products(call.warehouse, read_products(call.source))
+
+
+@_command("screen", *_SOURCE)
+def _screen(call: Call) -> DataFrame:
+    """Split the source's purchases into clean and suspect rows."""
+    return validation.screen_purchases(call.source, call.warehouse)
+
+
+@_command("sample", _argument("--fraction", type=float, default=0.05), *_SOURCE)
+def _sample(call: Call) -> None:
+    """Copy a share of the source's buyers, with their products, into the warehouse."""
+    sampling.sample_source(call.source, call.warehouse, call.args.fraction)
+
+
+@_command("rebuild-mart", _argument("mart", nargs="?", choices=list(marts.MARTS), default=CATEGORY_MART))
+def _rebuild_mart(call: Call) -> None:
+    """Recompute a mart from the whole history."""
+    marts.rebuild_mart(call.warehouse, call.args.mart)
+
+
+@_command("refresh-mart")
+def _refresh_mart(call: Call) -> None:
+    """Update the category mart from totals per day, now and after every later load."""
+    marts.refresh_category_mart(call.warehouse)
+
+
+@_command("sql", _DATE, _argument("scripts", nargs="+", type=Path, help="files of Spark SQL statements"))
+def _sql(call: Call) -> None:
+    """Run SQL scripts on the warehouse, with the date bound to :run_date."""
+    texts = [script.read_text("utf-8") for script in call.args.scripts]
+    statements = [statement for text in texts for statement in sql_script.split_statements(text)]
+    sql_script.run_statements(call.warehouse, statements, call.args.date)
+
+
+@_command("delete", _DATE)
+def _delete(call: Call) -> None:
+    """Remove one date from the history and update the category mart."""
+    upkeep.delete_day(call.warehouse, call.args.date)
+    marts.update_category_mart(call.warehouse)
+
+
+@_command("dedupe")
+def _dedupe(call: Call) -> None:
+    """Keep one of each identical history row."""
+    upkeep.remove_copies(call.warehouse)
+
+
+@_command("fill-unknown", *_SOURCE)
+def _fill_unknown(call: Call) -> None:
+    """Name the history rows whose product has been listed since they were loaded."""
+    upkeep.fill_unknown(call.warehouse, read_products(call.source))
+
+
+@_command("archive", _DATE)
+def _archive(call: Call) -> None:
+    """Move the dates before the given one to the archive."""
+    upkeep.archive_before(call.warehouse, call.args.date)
+
+
+@_command("compact", _argument("--file-bytes", type=int, default=upkeep.DEFAULT_FILE_BYTES))
+def _compact(call: Call) -> DataFrame:
+    """Rewrite the history's small files into larger ones."""
+    return upkeep.compact(History(call.warehouse).live, call.args.file_bytes)
+
+
+@_command("clean-staging")
+def _clean_staging(call: Call) -> None:
+    """Empty the staging tables."""
+    staging.empty_staging(call.warehouse)
+
+
+@_command("drop", _TABLE)
+def _drop(call: Call) -> None:
+    """Remove a table with its data."""
+    call.warehouse.drop(call.args.table)
+
+
+@_command("export", _TABLE)
+def _export(call: Call) -> None:
+    """Export a table as CSV files and print their folder."""
+    table = call.args.table
+    print(export_csv(call.warehouse, f"export_{table}", call.warehouse.read(table)))
+
+
+@_command("show", _TABLE)
+def _show(call: Call) -> DataFrame:
+    """Print the first rows of a table."""
+    return call.warehouse.read(call.args.table)
+
+
+@_command("stream-history", *_FEED, *_SOURCE)
+def _stream_history(call: Call) -> None:
+    """Append the change feed's new purchases to the history."""
+    _follow(call, start_history, _change_feed(call), read_products(call.source))
+
+
+@_command("stream-replica", *_FEED)
+def _stream_replica(call: Call) -> None:
+    """Merge the change feed into the purchase replica."""
+    _follow(call, start_replica, _change_feed(call))
+
+
+@_command("stream-hourly", *_FEED)
+def _stream_hourly(call: Call) -> None:
+    """Count the change feed's new purchases by hour."""
+    _follow(call, start_hourly_revenue, _change_feed(call))
+
+
+@_command("stream-mart", *_FEED, *_SOURCE)
+def _stream_mart(call: Call) -> None:
+    """Keep the category mart current from arriving purchases."""
+    purchases = parquet_feed(call.spark, call.args.folder, PURCHASE_SCHEMA, call.args.files_per_batch)
+    _follow(call, start_category_mart, purchases, read_products(call.source))
+
+
+@_command("stream-csv", *_FEED)
+def _stream_csv(call: Call) -> None:
+    """Load purchase CSV files as they land."""
+    _follow(call, start_csv_ingest, line_feed(call.spark, call.args.folder, call.args.files_per_batch))
+
+
+def _change_feed(call: Call) -> DataFrame:
+    return parquet_feed(call.spark, call.args.folder, CHANGE_SCHEMA, call.args.files_per_batch)
+
+
+def _follow(call: Call, start: Callable, *inputs: DataFrame) -> None:
+    start(*inputs, call.warehouse, call.args.checkpoint, call.args.every).awaitTermination()
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands."""
+    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
+    parser.add_argument("--warehouse", default="sales", help="the catalog database (default: %(default)s)")
+    parser.add_argument("--location", help="where a new warehouse keeps its files (default: the catalog's choice)")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (handler, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler)
+        for argument, settings in arguments:
+            command.add_argument(argument, **settings)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command. Without ``spark``, start a session whose catalog outlives the process."""
+    args = build_parser().parse_args(argv)
+    spark = spark or SparkSession.builder.appName("tillhouse").enableHiveSupport().getOrCreate()
+    report = args.handler(Call(spark, args))
+    if report is not None:
+        report.orderBy(report.columns[0]).show(_SHOWN_ROWS, truncate=False)

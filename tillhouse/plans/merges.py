@@ -6,42 +6,45 @@ from pyspark.sql import functions as F
 from tillhouse.operators.changes import apply_changes, deciding_changes, touched_rows, unkeyed_changes
 from tillhouse.operators.products import merge_catalog
 from tillhouse.schemas import PRODUCT_SCHEMA, PURCHASE_SCHEMA
-from tillhouse.session import in_parallel, materialize
+from tillhouse.session import in_parallel
 from tillhouse.storage import DayTable, Warehouse
 
 PURCHASE_REPLICA = "purchases_replica"
-PRODUCT_DIMENSION = "dim_products"
+STAGED_CHANGES = "stg_purchase_changes"
+ACCEPTED_CHANGES = "log_accepted_changes"
 UNKEYED_CHANGES = "quarantine_unkeyed_changes"
+PRODUCT_DIMENSION = "dim_products"
 UNKEYED_PRODUCTS = "quarantine_unkeyed_products"
 
 
 def purchase_replica(warehouse: Warehouse) -> DayTable:
-    """The warehouse's copy of the purchases table, stored by day. Fill it once with ``append``."""
+    """The warehouse's copy of the purchases table, stored by day."""
     return DayTable(warehouse, PURCHASE_REPLICA, PURCHASE_SCHEMA)
 
 
+def reset_replica(warehouse: Warehouse, purchases: DataFrame) -> None:
+    """Start the replica afresh from a snapshot, and forget which changes were merged before."""
+    warehouse.drop(ACCEPTED_CHANGES)
+    warehouse.drop(PURCHASE_REPLICA)
+    purchase_replica(warehouse).append(purchases)
+
+
 def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Apply a batch of the change feed to the purchase replica. Changes that name no purchase are set aside.
+    """Apply a batch of the change feed to the replica. Batches may come in any order and more than once.
 
-    The batch must hold each purchase's latest change. For a feed that can deliver an older change in a later
-    batch, use ``streaming.replica``.
+    Only the days that the changes touch are rewritten. Changes that name no purchase are set aside.
     """
     in_parallel(
         warehouse.spark,
-        lambda: rewrite_touched_days(purchase_replica(warehouse), materialize(deciding_changes(changes))),
-        lambda: quarantine_unkeyed(warehouse, changes),
+        lambda: _stage_changes(warehouse, changes),
+        lambda: warehouse.append_new(UNKEYED_CHANGES, unkeyed_changes(changes), "change_id"),
     )
-
-
-def rewrite_touched_days(replica: DayTable, deciding: DataFrame) -> None:
-    """Find the days that the changes touch, from two columns of the replica, and rewrite only those."""
+    deciding = warehouse.read(STAGED_CHANGES)
+    replica = purchase_replica(warehouse)
     days = replica.days_of(touched_rows(replica.read(), deciding))
     replica.replace_days(apply_changes(replica.read(days), deciding), days)
-
-
-def quarantine_unkeyed(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Keep each change without a ``purchase_id`` once, however often it is delivered."""
-    warehouse.append_new(UNKEYED_CHANGES, unkeyed_changes(changes), "change_id")
+    first_seen = deciding.where(~F.col("change_id").eqNullSafe(F.col("accepted_id")))
+    warehouse.append(ACCEPTED_CHANGES, first_seen.select("purchase_id", "change_id"))
 
 
 def merge_products(warehouse: Warehouse, products: DataFrame) -> None:
@@ -52,3 +55,22 @@ def merge_products(warehouse: Warehouse, products: DataFrame) -> None:
     unkeyed = dimension.drop("is_listed").unionByName(products).where(F.col("product_id").isNull())
     warehouse.append(UNKEYED_PRODUCTS, unkeyed.exceptAll(warehouse.read(UNKEYED_PRODUCTS)))
     warehouse.replace(PRODUCT_DIMENSION, merge_catalog(dimension, products))
+
+
+def _stage_changes(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Stage each purchase's last change of the batch, unless an earlier batch has brought a later one.
+
+    The log of accepted changes outlives deleted rows, so a late update cannot bring one back. Only entries
+    from the batch's oldest change on can matter, and Parquet's statistics skip the rest. A change does not
+    overtake itself: merged again, it has the same result.
+    """
+    warehouse.create(ACCEPTED_CHANGES, changes.select("purchase_id", "change_id").schema)
+    oldest = changes.agg(F.min("change_id")).first()[0]
+    accepted = (
+        warehouse.read(ACCEPTED_CHANGES)
+        .where(F.col("change_id") >= oldest)
+        .groupBy("purchase_id")
+        .agg(F.max("change_id").alias("accepted_id"))
+    )
+    latest = deciding_changes(changes).join(accepted, "purchase_id", "left")
+    warehouse.replace(STAGED_CHANGES, latest.where("accepted_id IS NULL OR accepted_id <= change_id"))

@@ -1,5 +1,6 @@
 """Run a user's own Spark SQL against the warehouse."""
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,6 +10,9 @@ from pyspark.errors import PySparkException
 from tillhouse.functions.dates import date_key
 from tillhouse.storage import Warehouse
 
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+
 
 class StatementError(RuntimeError):
     """A statement failed. Those before it have taken effect; those after it were not run."""
@@ -19,6 +23,12 @@ class StatementError(RuntimeError):
         self.statement = statement
 
 
+def split_statements(script: str) -> list[str]:
+    """Cut a script at the semicolons that stand outside quotes and comments."""
+    pieces = re.findall(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", script, re.DOTALL)
+    return [piece.strip() for piece in pieces if re.sub(_COMMENT, "", piece, flags=re.DOTALL).strip()]
+
+
 def run_statements(warehouse: Warehouse, statements: Sequence[str], run_date: str | date) -> None:
     """Run ``statements`` in order, stopping at the first that fails.
 

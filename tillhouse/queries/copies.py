@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tillhouse.plans.merges import purchase_replica
+from tillhouse.plans.merges import reset_replica
 from tillhouse.schemas import HISTORY, PURCHASES
 from tillhouse.session import in_parallel, is_single_process
 from tillhouse.sources import Database, ParquetFolder
@@ -34,7 +34,7 @@ def open_copy(spark: SparkSession, data_dir: str, *tables: str) -> tuple[Parquet
 def open_replica(spark: SparkSession, data_dir: str) -> tuple[ParquetFolder, Warehouse]:
     """The folder as a source, and a new warehouse whose purchase replica holds the folder's purchases."""
     source, warehouse = open_copy(spark, data_dir)
-    purchase_replica(warehouse).append(source.read(PURCHASES))
+    reset_replica(warehouse, source.read(PURCHASES))
     return source, warehouse
 
 

@@ -1,48 +1,19 @@
 """Keep the purchase replica current from a feed that delivers out of order and more than once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.changes import deciding_changes
-from tillhouse.plans.merges import purchase_replica, quarantine_unkeyed, rewrite_touched_days
+from tillhouse.plans.merges import merge_changes
 from tillhouse.storage import Warehouse
 from tillhouse.streaming.feeds import start_batches
 
-ACCEPTED_CHANGES = "log_accepted_changes"
-STAGED_CHANGES = "stg_purchase_changes"
-
 
 def start_replica(
     changes: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Run ``merge_newer_changes`` on each micro-batch of the change feed."""
-    return start_batches(changes, lambda batch, _: merge_newer_changes(batch, warehouse), checkpoint, every)
-
-
-def merge_newer_changes(changes: DataFrame, warehouse: Warehouse) -> None:
-    """Merge the changes that no earlier batch has overtaken.
+    """Merge each micro-batch of the change feed.
 
-    A log of accepted ``(purchase_id, change_id)`` outlives deleted rows, so a late update cannot bring one back.
-    Only entries newer than the batch's oldest change can overtake anything, and Parquet's statistics skip the
-    rest. A change does not overtake itself, so a replay applies it again, with the same result.
+    ``merge_changes`` remembers each purchase's last accepted change, deletes included, so neither a replayed
+    batch nor an older change that arrives later has any effect.
     """
-    quarantine_unkeyed(warehouse, changes)
-    oldest = changes.agg(F.min("change_id")).first()[0]
-    if oldest is None:
-        return
-
-    warehouse.create(ACCEPTED_CHANGES, changes.select("purchase_id", "change_id").schema)
-    accepted = (
-        warehouse.read(ACCEPTED_CHANGES)
-        .where(F.col("change_id") >= oldest)
-        .groupBy("purchase_id")
-        .agg(F.max("change_id").alias("accepted_id"))
-    )
-    overtaken = F.coalesce(F.col("accepted_id") > F.col("change_id"), F.lit(False))
-    warehouse.replace(STAGED_CHANGES, deciding_changes(changes).join(accepted, "purchase_id", "left").where(~overtaken))
-
-    deciding = warehouse.read(STAGED_CHANGES)
-    rewrite_touched_days(purchase_replica(warehouse), deciding)
-    first_seen = deciding.where(~F.col("change_id").eqNullSafe(F.col("accepted_id")))
-    warehouse.append(ACCEPTED_CHANGES, first_seen.select("purchase_id", "change_id"))
+    return start_batches(changes, lambda batch, _: merge_changes(warehouse, batch), checkpoint, every)
