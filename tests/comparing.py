@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import closing
 from datetime import datetime
 from pathlib import Path
 
@@ -10,13 +11,19 @@ import duckdb
 from pyspark.sql import DataFrame
 
 
-def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A connection with one view per Parquet table of the folder."""
-    connection = duckdb.connect()
-    for path in Path(folder).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-    return connection
+def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows that DuckDB gives, with one view per Parquet table of the folder."""
+    with closing(duckdb.connect()) as connection:
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+        result = connection.sql(sql)
+        return result.columns, result.fetchall()
+
+
+def exact(folder: str, sql: str) -> list[tuple]:
+    """The rows of ``run_sql``."""
+    return run_sql(folder, sql)[1]
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -38,9 +45,9 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     """Same column names and same rows as the SQL gives over the folder's tables."""
-    result = duckdb_over(folder).sql(sql)
-    assert frame.columns == result.columns
-    assert_rows(frame, result.fetchall())
+    columns, rows = run_sql(folder, sql)
+    assert frame.columns == columns
+    assert_rows(frame, rows)
 
 
 def _in_order(rows: Counter) -> list[tuple]:

@@ -5,9 +5,11 @@ results here are exact without that:
 
 * Scores flow from products to baskets and back, which is linear in the purchases.
 * A product is never paired within its *largest* basket. What that basket adds is looked up afterwards.
-* The remaining pairing is cut into tiles of bounded size, so no task gets a large basket whole.
+* The remaining pairing is cut into tiles, so no task gets a large basket whole.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tillhouse.session import materialize
 # The size comes first so that, as a struct, these columns order baskets from small to large.
 _BASKET = ["size", "user_id", "day"]
 _TILE_SIDE = 256
+_TILES_PER_TASK = 8
 
 
 def bought_together(purchases: DataFrame, min_baskets: int = 2) -> DataFrame:
@@ -101,8 +104,12 @@ def _outside_largest(items: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def _meet_in_tiles(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
-    """Join two sets of rows on their basket. A large basket becomes a grid of tiles, each a join key."""
-    tiles = F.ceil(F.col("size") / _TILE_SIDE)
+    """Join two sets of rows on their basket. A large basket becomes a grid of tiles, each a join key.
+
+    Every row is copied along one side of the grid, so the grid stops growing at a few tiles per task.
+    """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = F.least(F.ceil(F.col("size") / _TILE_SIDE), F.lit(math.isqrt(_TILES_PER_TASK * tasks)))
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     left = left.withColumn("tile_x", F.pmod(F.xxhash64(left_key), tiles)).withColumn("tile_y", every_tile)
     right = right.withColumn("tile_y", F.pmod(F.xxhash64(right_key), tiles)).withColumn("tile_x", every_tile)

@@ -10,7 +10,14 @@ from pyspark.sql.types import StructType
 
 from tillhouse.storage import Warehouse
 
-_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "multiLine": "true", "encoding": "UTF-8"}
+_DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "multiLine": "true",
+}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 

@@ -87,7 +87,9 @@ class History:
         """
         schema = summarise(self.live.stored()).drop(LOAD_DAY).schema
         table = DayTable(self.warehouse, _SUMMARY_PREFIX + name, schema, F.col(LOAD_DAY))
-        if missing := set(self.days()).difference(table.days()):
+        days, summarised = set(self.days()), set(table.days())
+        table.drop_days(summarised - days)
+        if missing := days - summarised:
             table.overwrite(summarise(self.stored(missing)))
         return table.stored()
 

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -27,8 +26,8 @@ def line_feed(
     """
     reader = _reader(spark, files_per_batch)
     if not in_parts:
-        return name_lines(reader.text(folder), F.col("_metadata.file_name"))
-    return name_lines(reader.schema("value string, file_name string").text(folder), F.col("file_name"))
+        return name_lines(reader.text(folder))
+    return reader.schema("csv_text string, file_name string").text(folder)
 
 
 def start_batches(
