@@ -65,14 +65,14 @@ def test_a_failed_run_fails_the_validation(shop, warehouse, monkeypatch):
         validation.validate_run(shop, warehouse, FIRST)
 
 
-def test_screening_puts_every_purchase_in_exactly_one_of_two_tables(shop, warehouse):
+def test_screening_finds_every_purchase_either_clean_or_quarantined(shop, warehouse):
     shop.products *= 2
     shop.purchases += [PURCHASE_ROWS[0], (None,) * 7, (11, FIRST, 1, 220, 5, 0, 5), purchase(12, "2020-1-1")]
     report = validation.screen_purchases(shop, warehouse)
 
-    assert_rows(warehouse.read(validation.CLEAN_PURCHASES), PURCHASE_ROWS[1:])
+    assert_rows(validation.clean_purchases(warehouse), PURCHASE_ROWS[1:])
     assert_rows(
-        warehouse.read(validation.SUSPECT_PURCHASES).select("purchase_id", F.concat_ws(" ", "failed_rules")),
+        validation.quarantined_purchases(warehouse).select("purchase_id", F.concat_ws(" ", "failed_rules")),
         [
             (1, "repeated_id"),
             (1, "repeated_id"),

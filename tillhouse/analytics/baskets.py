@@ -10,18 +10,19 @@ results here are exact without that:
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.buyers import attributable
 from tillhouse.functions.dates import as_date
 from tillhouse.operators.frames import join_skewed
 from tillhouse.operators.products import identified
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_tasks
 
 # The size comes first so that, as a struct, these columns order baskets from small to large.
 _BASKET = ["size", "user_id", "day"]
-_TILE_SIDE = 256
+# A basket of up to this many products may be handled by one task. Larger ones are split.
+_SMALL_BASKET = 256
 _TILES_PER_TASK = 8
 
 
@@ -71,21 +72,46 @@ def bought_together(purchases: DataFrame, min_baskets: int = 2) -> DataFrame:
 def copurchase_scores(purchases: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """PageRank of the products, linked by the number of baskets they share, with each one's ``partners``."""
     items = _basket_items(purchases).where("size > 1")
-    facts = materialize(_product_facts(items, F.sum(F.col("size") - 1).alias("link_weight")))
-    even_score = 1 / max(facts.count(), 1)
-
-    # A product sends this much to each other product of each of its baskets.
-    offer = F.col("score") / F.col("link_weight")
-    scores = facts.drop("largest").withColumn("score", F.lit(even_score))
-    for _ in range(iterations):
-        pools = join_skewed(items, scores, "product_id").groupBy("user_id", "day").agg(F.sum(offer).alias("pool"))
-        drawn = join_skewed(items, pools, ["user_id", "day"]).groupBy("product_id").agg(F.sum("pool").alias("drawn"))
-        received = F.col("drawn") - F.col("baskets") * offer
-        new_score = (1 - damping) * even_score + damping * received
-        scores = materialize(drawn.join(scores, "product_id").withColumn("score", new_score).drop("drawn"))
+    facts = materialize(_product_facts(items))
+    product_count, largest_size = facts.agg(F.count("*"), F.coalesce(F.max("largest.size"), F.lit(0))).first()
+    even_score = 1 / max(product_count, 1)
+    new_score = (1 - damping) * even_score + damping * F.sum(F.col("pool") - F.col("offer"))
+
+    # Small baskets are laid out once. While the scores are small enough to broadcast, no pass moves them again.
+    large = items.where(F.col("size") > _SMALL_BASKET)
+    small = (
+        items.where(F.col("size") <= _SMALL_BASKET)
+        .repartition(shuffle_tasks(items.sparkSession), "user_id", "day")
+        .sortWithinPartitions("user_id", "day")
+        .persist()
+    )
+    scores = facts.withColumn("score", F.lit(even_score))
+    try:
+        for _ in range(iterations):
+            # A product offers the same amount to each other product of each of its baskets.
+            offers = scores.selectExpr("product_id", "score / link_weight AS offer")
+            pooled = _pool_small(small, offers)
+            if largest_size > _SMALL_BASKET:
+                pooled = pooled.unionByName(_pool_large(large, offers))
+            scores = materialize(pooled.groupBy("product_id").agg(_link_weight(), new_score.alias("score")))
+    finally:
+        small.unpersist()
     return _partner_counts(items, facts).join(scores.select("product_id", "score"), "product_id")
 
 
+def _pool_small(items: DataFrame, offers: DataFrame) -> DataFrame:
+    """Add each item's ``offer`` and its basket's ``pool`` of offers, with one task seeing the whole basket."""
+    pool = F.sum("offer").over(Window.partitionBy("user_id", "day"))
+    return join_skewed(items, offers, "product_id", "left").withColumn("pool", pool)
+
+
+def _pool_large(items: DataFrame, offers: DataFrame) -> DataFrame:
+    """The same as ``_pool_small``, at the price of one more join, with a basket spread over many tasks."""
+    offered = join_skewed(items, offers, "product_id")
+    pools = offered.groupBy("user_id", "day").agg(F.sum("offer").alias("pool"))
+    return join_skewed(offered, pools, ["user_id", "day"])
+
+
 def _basket_items(purchases: DataFrame) -> DataFrame:
     """One row per basket and product, with the basket's ``size``."""
     items = identified(attributable(purchases)).select("user_id", as_date().alias("day"), "product_id").distinct()
@@ -93,12 +119,16 @@ def _basket_items(purchases: DataFrame) -> DataFrame:
     return materialize(join_skewed(items, sizes, ["user_id", "day"]))
 
 
-def _product_facts(items: DataFrame, *more) -> DataFrame:
+def _product_facts(items: DataFrame) -> DataFrame:
     return items.groupBy("product_id").agg(
-        F.count("*").alias("baskets"), F.max(F.struct(*_BASKET)).alias("largest"), *more
+        F.count("*").alias("baskets"), F.max(F.struct(*_BASKET)).alias("largest"), _link_weight()
     )
 
 
+def _link_weight() -> Column:
+    return F.sum(F.col("size") - 1).alias("link_weight")
+
+
 def _outside_largest(items: DataFrame, facts: DataFrame) -> DataFrame:
     return join_skewed(items.where("size > 1"), facts, "product_id").where(F.struct(*_BASKET) < F.col("largest"))
 
@@ -108,8 +138,8 @@ def _meet_in_tiles(left: DataFrame, left_key: str, right: DataFrame, right_key:
 
     Every row is copied along one side of the grid, so the grid stops growing at a few tiles per task.
     """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = F.least(F.ceil(F.col("size") / _TILE_SIDE), F.lit(math.isqrt(_TILES_PER_TASK * tasks)))
+    widest = math.isqrt(_TILES_PER_TASK * shuffle_tasks(left.sparkSession))
+    tiles = F.least(F.ceil(F.col("size") / _SMALL_BASKET), F.lit(widest))
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     left = left.withColumn("tile_x", F.pmod(F.xxhash64(left_key), tiles)).withColumn("tile_y", every_tile)
     right = right.withColumn("tile_y", F.pmod(F.xxhash64(right_key), tiles)).withColumn("tile_x", every_tile)

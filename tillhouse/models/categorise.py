@@ -36,8 +36,10 @@ def suggest_categories(products: DataFrame) -> DataFrame:
         .withColumn("name_key", F.unhex(F.sha2("product_name", 256)))
     )
     training = names.where(F.col("data_role") == "train")
+    rules = materialize(_word_rules(training))
+    # An outer join cannot broadcast the exploded words, whose size Spark would take to be that of the names.
     predictions = (
-        join_skewed(names.select("name_key", _words().alias("word")), _word_rules(training), "word")
+        join_skewed(names.select("name_key", _words().alias("word")), rules, "word", "left")
         .groupBy("name_key")
         .agg(F.max(F.struct("confidence", "category"))["category"].alias("category"))
     )

@@ -10,7 +10,7 @@ grow with the purchases and still contain the exact top n.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.buyers import attributable
@@ -18,29 +18,33 @@ from tillhouse.functions.dates import date_key
 from tillhouse.operators.frames import join_skewed
 from tillhouse.operators.products import current_categories, identified
 from tillhouse.operators.ranking import with_rank
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_tasks
 
 # The shop's average taste weighs as much as this many of a buyer's own products.
 _PRIOR_PRODUCTS = 5
 # Category shelves are named in lower case, so this name cannot be one of them.
 _WHOLE_SHOP = "ALL"
-# A long run of ranks is handed out in pieces of this length, so that no task expands it alone.
-_RANKS_PER_PIECE = 1_024
+# A shelf's ranking is cut into pages of this length. Most buyers need only the first.
+_PAGE_LENGTH = 256
 
 
 def recommend(purchases: DataFrame, products: DataFrame, as_of: str | date, places: int = 10) -> DataFrame:
     """Each buyer's best ``places`` new products, from the purchases up to ``as_of``; all if fewer remain."""
     known = identified(attributable(purchases)).where(F.col("purchase_date") <= date_key(as_of))
     category = F.coalesce(F.lower(F.trim("product_category")), F.lit(""))
-    owned = materialize(
-        join_skewed(known.select("user_id", "product_id").distinct(), current_categories(products), "product_id", "left")
-        .select("user_id", "product_id", category.alias("category"))
-    )
+    bought = known.select("user_id", "product_id").distinct()
+    categorised = join_skewed(bought, current_categories(products), "product_id", "left")
+    owned = materialize(categorised.select("user_id", "product_id", category.alias("category")))
+
+    # Pages are opened after the join, so that Spark chooses its strategy from the true size of both sides.
+    still_wanted = F.col("owned") + places - F.col("page") * _PAGE_LENGTH
+    candidates = F.inline(F.slice("listed", 1, F.least(still_wanted, F.lit(_PAGE_LENGTH)).cast("int")))
     taste = F.when(F.col("shelf") == _WHOLE_SHOP, 0).otherwise(F.col("owned"))
-    score = taste * F.col("category_share") + _PRIOR_PRODUCTS * F.col("shop_share")
+    score = F.col("taste") * F.col("category_share") + _PRIOR_PRODUCTS * F.col("shop_share")
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
-        join_skewed(_ranks_to_try(owned, places), _shelves(owned), ["shelf", "rank"])
+        join_skewed(_pages_to_open(owned, places), _shelf_pages(owned), ["shelf", "page"], "left")
+        .select("user_id", taste.alias("taste"), candidates)
         .groupBy("user_id", "product_id")
         .agg(F.max(score).alias("score"))
         .join(owned, ["user_id", "product_id"], "left_anti")
@@ -53,8 +57,12 @@ def _on_both_shelves(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shelf", F.explode(F.array("category", F.lit(_WHOLE_SHOP))))
 
 
-def _shelves(owned: DataFrame) -> DataFrame:
-    """Each product's ``rank`` on its two shelves, and its share of the buyers in its category and the shop."""
+def _page_of(rank: Column) -> Column:
+    return F.floor((rank - 1) / _PAGE_LENGTH)
+
+
+def _shelf_pages(owned: DataFrame) -> DataFrame:
+    """Each shelf's products in pages, most bought first, with their share of the category and of the shop."""
     popularity = owned.groupBy("category", "product_id").agg(F.count("*").alias("buyers"))
     per_category = owned.groupBy("category").agg(F.count("*").alias("category_buyers"))
     shares = join_skewed(popularity, per_category, "category").withColumns(
@@ -63,17 +71,23 @@ def _shelves(owned: DataFrame) -> DataFrame:
             "shop_share": F.col("buyers") / owned.count(),
         }
     )
-    return with_rank(_on_both_shelves(shares), "shelf", [F.desc("buyers"), F.asc("product_id")])
+    listing = F.struct("rank", "product_id", "category_share", "shop_share")
+    return (
+        with_rank(_on_both_shelves(shares), "shelf", [F.desc("buyers"), F.asc("product_id")])
+        .groupBy("shelf", _page_of(F.col("rank")).alias("page"))
+        .agg(F.sort_array(F.collect_list(listing)).alias("listed"))
+    )
+
 
+def _pages_to_open(owned: DataFrame, places: int) -> DataFrame:
+    """The pages that hold ranks 1 to ``owned + places``, for each buyer and each shelf they have bought from.
 
-def _ranks_to_try(owned: DataFrame, places: int) -> DataFrame:
-    """Ranks 1 to ``owned + places`` for each buyer and each shelf that they have bought from."""
-    depth, start = F.col("owned") + places, F.col("start")
+    These rows are few but each becomes many, so they are spread over all tasks and not merged by size.
+    """
     return (
         _on_both_shelves(owned)
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("owned"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_PIECE))))
-        .repartition("user_id", "shelf", "start")
-        .withColumn("rank", F.explode(F.sequence(start, F.least(depth, start + _RANKS_PER_PIECE - 1))))
+        .withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(F.col("owned") + places))))
+        .repartition(shuffle_tasks(owned.sparkSession), "user_id", "shelf", "page")
     )

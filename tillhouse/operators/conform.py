@@ -42,15 +42,14 @@ def conform(
 def conform_or_fail(rows: DataFrame, schema: StructType) -> DataFrame:
     """Fit ``rows`` to ``schema`` by name, with amounts to the nearest cent. A misfit fails the job."""
     rows = _match_columns(rows, schema, by_position=False)
-    columns = []
+    converted = {}
     for source, target in zip(rows.schema, schema):
-        value = _column(target.name)
-        if source.dataType != target.dataType:
+        if source.dataType.simpleString() != target.dataType.simpleString():
+            value = _column(target.name)
             fitted = lossless_cast(value, source.dataType, target.dataType, round_amounts=True)
             failure = F.raise_error(F.concat(F.lit(f"{_misfit(target)}: "), value.cast("string")))
-            value = F.coalesce(fitted, F.when(value.isNotNull(), failure))
-        columns.append(value.alias(target.name))
-    return rows.select(columns)
+            converted[target.name] = F.coalesce(fitted, F.when(value.isNotNull(), failure))
+    return rows.withColumns(converted) if converted else rows
 
 
 def fit_values(given: Column, source: StructType, target: StructType, round_amounts: bool) -> Column:

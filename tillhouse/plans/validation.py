@@ -17,8 +17,7 @@ from tillhouse.session import in_parallel, materialize
 from tillhouse.sources.stores import Source, read_products, read_purchases
 from tillhouse.storage import History, Warehouse
 
-CLEAN_PURCHASES = "clean_purchases"
-SUSPECT_PURCHASES = "quarantine_suspect_purchases"
+SCREENED_PURCHASES = "screened_purchases"
 
 
 def check_tables(warehouse: Warehouse, expected: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,12 +73,23 @@ def validate_run(
 
 
 def screen_purchases(source: Source, warehouse: Warehouse) -> DataFrame:
-    """Split the source's purchases into a clean table and a quarantine. Returns the failures per rule."""
-    checked = materialize(with_failed_rules(read_purchases(source), read_products(source)))
-    clean = F.size("failed_rules") == 0
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.replace(CLEAN_PURCHASES, checked.where(clean).drop("failed_rules")),
-        lambda: warehouse.replace(SUSPECT_PURCHASES, checked.where(~clean)),
-    )
-    return rule_report(checked)
+    """Split the source's purchases into clean and quarantined rows. Returns the failures per rule.
+
+    The two are partitions of one table, so the rules are checked, and each row is written, only once.
+    """
+    checked = with_failed_rules(read_purchases(source), read_products(source))
+    verdict = F.when(F.size("failed_rules") == 0, "clean").otherwise("quarantined")
+    warehouse.drop(SCREENED_PURCHASES)
+    warehouse.create(SCREENED_PURCHASES, checked.schema, partitioned_by="verdict")
+    warehouse.insert(SCREENED_PURCHASES, checked.withColumn("verdict", verdict))
+    return rule_report(warehouse.read(SCREENED_PURCHASES))
+
+
+def clean_purchases(warehouse: Warehouse) -> DataFrame:
+    """The purchases that passed every rule at the last screening."""
+    return warehouse.read(SCREENED_PURCHASES).where("verdict = 'clean'").drop("verdict", "failed_rules")
+
+
+def quarantined_purchases(warehouse: Warehouse) -> DataFrame:
+    """The other purchases, with their ``failed_rules``."""
+    return warehouse.read(SCREENED_PURCHASES).where("verdict = 'quarantined'").drop("verdict")

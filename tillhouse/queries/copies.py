@@ -3,7 +3,8 @@
 import uuid
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.plans.merges import reset_replica
 from tillhouse.schemas import HISTORY, PURCHASES
@@ -38,6 +39,11 @@ def open_replica(spark: SparkSession, data_dir: str) -> tuple[ParquetFolder, War
     return source, warehouse
 
 
+def portions(table: DataFrame, count: int) -> list[DataFrame]:
+    """All rows of a scanned table, dealt out at random. A file scan's row order makes the deal repeatable."""
+    return [table.where(F.floor(F.rand(0) * count) == portion) for portion in range(count)]
+
+
 def scratch_database(spark: SparkSession) -> Database:
     """The SQL database named by ``JDBC_URL_SETTING``, in which queries may create tables.
 
@@ -49,7 +55,8 @@ def scratch_database(spark: SparkSession) -> Database:
         return Database(spark, url)
     if not is_single_process(spark):
         raise RuntimeError(f"Set {JDBC_URL_SETTING} to a database that all executors can reach")
-    return Database(spark, "jdbc:derby:memory:tillhouse;create=true")
+    # Parallel writers would only queue for the last page of a Derby table.
+    return Database(spark, "jdbc:derby:memory:tillhouse;create=true", {"numPartitions": "1"})
 
 
 def unused_table_name(stem: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.merges import PURCHASE_REPLICA
-from tillhouse.queries.copies import open_copy, open_replica
+from tillhouse.queries.copies import open_copy, open_replica, portions
 from tillhouse.queries.sql_parts import (
     CHANGED_PURCHASES,
     PURCHASE_RECORDS,
@@ -33,7 +33,7 @@ def _deliver(rows: DataFrame, start: Callable[[DataFrame, str], StreamingQuery])
     """Land all of ``rows`` in a folder, half at a time, running ``start(feed, checkpoint)`` after each half."""
     spark = rows.sparkSession
     landing, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
-    for delivery in rows.randomSplit([1.0, 1.0], seed=0):
+    for delivery in portions(rows, 2):
         delivery.write.mode("append").parquet(landing)
         start(parquet_feed(spark, landing, rows.schema), checkpoint).awaitTermination()
 

@@ -17,13 +17,13 @@ class DayTable:
     The partition is derived from a row, by default from its ``purchase_date``, and is a column of its own.
     That keeps the recorded text intact (a partition value cannot tell empty text from null) and puts all
     malformed dates in the one partition ``undated``. The calendar therefore bounds the number of partitions,
-    and lists of days are safe to hold in Python.
+    and lists of days are safe to hold in Python. Rows that already have a ``load_day`` keep it.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType, day: Column | None = None):
         self.warehouse = warehouse
         self.name = name
-        self._day = day_or_undated() if day is None else day
+        self._day = day
         warehouse.create(name, schema, partitioned_by=LOAD_DAY)
 
     def days(self) -> list[str]:
@@ -32,7 +32,7 @@ class DayTable:
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days under which ``rows`` would be stored."""
-        return sorted(row[0] for row in rows.select(self._day).distinct().collect())
+        return sorted(row[0] for row in self._with_day(rows).select(LOAD_DAY).distinct().collect())
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days. Other days' files are not opened."""
@@ -72,7 +72,9 @@ class DayTable:
         self.warehouse.drop_partitions(self.name, LOAD_DAY, days)
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows if LOAD_DAY in rows.columns else rows.withColumn(LOAD_DAY, self._day)
+        if LOAD_DAY in rows.columns:
+            return rows
+        return rows.withColumn(LOAD_DAY, day_or_undated() if self._day is None else self._day)
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as it needs."""

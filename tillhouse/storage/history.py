@@ -86,7 +86,7 @@ class History:
         ``summarise`` turns stored rows into summary rows and keeps ``load_day`` among its grouping columns.
         """
         schema = summarise(self.live.stored()).drop(LOAD_DAY).schema
-        table = DayTable(self.warehouse, _SUMMARY_PREFIX + name, schema, F.col(LOAD_DAY))
+        table = DayTable(self.warehouse, _SUMMARY_PREFIX + name, schema)
         days, summarised = set(self.days()), set(table.days())
         table.drop_days(summarised - days)
         if missing := days - summarised:

@@ -27,7 +27,7 @@ def line_feed(
     reader = _reader(spark, files_per_batch)
     if not in_parts:
         return name_lines(reader.text(folder))
-    return reader.schema("csv_text string, file_name string").text(folder)
+    return reader.schema("csv_text string, file_name string").text(folder, lineSep="\n").fillna("", "file_name")
 
 
 def start_batches(
