@@ -64,11 +64,6 @@ def small_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def medium_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def large_dir(data_root) -> str:
     return str(data_root / "sf0.1")

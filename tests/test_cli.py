@@ -6,7 +6,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_rows
-from tests.shop import FIRST, FULL_MART, PRODUCT_ROWS, PURCHASE_ROWS, SECOND, THIRD, arrow_table, change, mart_of, purchase
+from tests.shop import (
+    FIRST,
+    FULL_MART,
+    PRODUCT_ROWS,
+    PURCHASE_ROWS,
+    SECOND,
+    THIRD,
+    arrow_table,
+    change,
+    mart_of,
+    purchase,
+)
 from tillhouse import Warehouse
 from tillhouse.cli import main
 from tillhouse.plans.merges import PURCHASE_REPLICA

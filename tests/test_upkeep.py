@@ -83,7 +83,8 @@ def test_compaction_merges_split_days_and_leaves_the_others(loaded):
 @pytest.fixture
 def fragmented(spark, warehouse) -> DayTable:
     """One day of 6,000 identical rows in twelve files."""
-    rows = spark.range(6_000, numPartitions=12).select(F.lit(FIRST).alias("purchase_date"), F.lit(1).alias("total_revenue"))
+    row = F.lit(FIRST).alias("purchase_date"), F.lit(1).alias("total_revenue")
+    rows = spark.range(6_000, numPartitions=12).select(*row)
     table = DayTable(warehouse, "t", rows.schema)
     table.overwrite(rows, regroup=False)
     return table
