@@ -1,6 +1,7 @@
 """Python's and Spark's notions of a valid date agree, and neither depends on the session's time zone."""
 
 from datetime import date, datetime, timezone
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given
@@ -40,6 +41,19 @@ def test_spark_and_python_accept_the_same_texts(spark):
     assert not any(map(is_accepted, INVALID_DATES))
 
 
+def test_spark_and_python_agree_on_every_small_corruption_of_a_date(spark):
+    # The corrupted dates are made up for the test: any two characters are replaced, doubled or left out.
+    pieces = ["", "0", "1", "11", "-", "+", " ", "T", "x", ":", "\t", "\0", "\x7f", "é", "١"]
+    day = "2020-11-01"
+    texts = {
+        day[:i] + one + day[i + 1 : j] + other + day[j + 1 :]
+        for i, j in combinations(range(len(day)), 2)
+        for one, other in product(pieces, repeat=2)
+    }
+    checked = frame(spark, [(text,) for text in texts], "purchase_date string").withColumn("ok", is_valid_date())
+    assert_rows(checked, [(text, is_accepted(text)) for text in texts])
+
+
 def test_a_point_in_time_is_not_a_run_date():
     with pytest.raises(InvalidDateError):
         date_key(datetime(2020, 1, 1, 23, 30))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests.comparing import assert_rows
 from tests.shop import FAULT, FIRST, FULL_MART, PURCHASE_ROWS, SECOND, arrow_table, change, mart_of, purchase
-from tillhouse import History, Warehouse, run_day
+from tillhouse import History, ParquetFolder, Warehouse, run_day
 from tillhouse.plans.merges import PURCHASE_REPLICA, UNKEYED_CHANGES, reset_replica
 from tillhouse.plans.upkeep import archive_before, compact
 from tillhouse.schemas import CHANGE_SCHEMA, PRODUCTS, PURCHASE_COLUMNS, PURCHASE_SCHEMA, PURCHASES
@@ -109,6 +109,15 @@ def test_the_mart_counts_every_purchase_once(spark, shop, warehouse, landing, ch
     assert mart_of(warehouse) == FULL_MART | {None: None}
 
 
+def test_streams_with_new_checkpoints_carry_a_loaded_mart_forward(spark, shop, loaded, tmp_path):
+    for name in ("monday", "tuesday"):
+        (tmp_path / name).mkdir()
+        pq.write_table(arrow_table([purchase(11)], PURCHASE_SCHEMA), tmp_path / name / "purchases.parquet")
+        purchases = ParquetFolder(spark, str(tmp_path / name)).stream(PURCHASES)
+        start_category_mart(purchases, shop.read(PRODUCTS), loaded, str(tmp_path / f"{name}.state")).awaitTermination()
+    assert mart_of(loaded) == {"T-Shirt": 1560, "Shoes": 1300}
+
+
 def test_hours_count_late_and_repeated_inserts_once(warehouse, changes, checkpoint, land, crash):
     start = partial(start_hourly_revenue, changes, warehouse, checkpoint)
     backdated = change(7, "insert", purchase(1, FIRST), minute=59)
@@ -151,6 +160,15 @@ def test_each_csv_file_is_loaded_once_and_can_feed_a_daily_run(spark, shop, ware
     assert mart_of(downstream) == {"T-Shirt": 10, "Shoes": 7}
 
 
+def test_a_csv_stream_with_a_new_checkpoint_keeps_what_an_earlier_one_loaded(spark, warehouse, tmp_path):
+    for number in (1, 2):
+        folder = tmp_path / f"landing{number}"
+        folder.mkdir()
+        (folder / "day.csv").write_text(f"{number},{FIRST},1,220,5,1,5\n")
+        start_csv_ingest(line_feed(spark, str(folder)), warehouse, str(tmp_path / f"state{number}")).awaitTermination()
+    assert_rows(warehouse.read(PURCHASES).select("purchase_id"), [(1,), (2,)])
+
+
 def test_a_stream_with_an_interval_keeps_running(warehouse, changes, checkpoint, land):
     land([change(1, "insert", purchase(1))])
     query = start_hourly_revenue(changes, warehouse, checkpoint, every="1 second")

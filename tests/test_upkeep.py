@@ -86,7 +86,7 @@ def fragmented(spark, warehouse) -> DayTable:
     row = F.lit(FIRST).alias("purchase_date"), F.lit(1).alias("total_revenue")
     rows = spark.range(6_000, numPartitions=12).select(*row)
     table = DayTable(warehouse, "t", rows.schema)
-    table.overwrite(rows, regroup=False)
+    table.overwrite(rows)
     return table
 
 
@@ -97,9 +97,20 @@ def test_compaction_spreads_a_large_day_evenly_over_files_of_the_size_asked_for(
     assert all(1_700 < rows < 2_300 for _, rows in rows_per_file)
 
 
+def test_compaction_scatters_no_malformed_date_over_more_files(spark, warehouse):
+    text = F.concat(F.lit("day "), F.spark_partition_id().cast("string"))
+    rows = spark.range(1_200, numPartitions=12).select(text.alias("purchase_date"), F.col("id").alias("total_revenue"))
+    table = DayTable(warehouse, "t", rows.schema)
+    table.overwrite(rows)
+
+    report = upkeep.compact(table, 4 * table.stored().select("_metadata.file_size").first()[0])
+    assert_rows(report.select("row_count", "files_before", "files_after"), [(100, 1, 1)] * 12)
+    assert len(table.files()["undated"]) <= 4
+
+
 def test_a_failed_compaction_loses_no_row(fragmented, monkeypatch):
     overwrite = fragmented.overwrite
-    monkeypatch.setattr(fragmented, "overwrite", lambda rows, **how: overwrite(failing(rows, "total_revenue"), **how))
+    monkeypatch.setattr(fragmented, "overwrite", lambda rows: overwrite(failing(rows, "total_revenue")))
     with pytest.raises(Exception, match=FAULT):
         upkeep.compact(fragmented)
     assert fragmented.read().count() == 6_000

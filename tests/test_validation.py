@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
 from tests.shop import FAULT, FIRST, PURCHASE_ROWS, SECOND, frame, purchase
-from tillhouse import run_day
+from tillhouse import History, run_day
+from tillhouse.functions.checksums import checksum
 from tillhouse.operators.compare import diff_rows, diff_summary
 from tillhouse.operators.conform import SchemaMismatchError
 from tillhouse.plans import validation
@@ -25,6 +26,20 @@ def test_tables_compare_as_bags_with_null_equal_to_null(spark):
     assert_rows(diff_summary(actual, actual), [(5, 5, 0, 0, True)])
 
 
+def test_checksums_ignore_order_and_notice_repeats_and_moved_nulls(spark):
+    bags = {
+        "plain": [(1, None), (2, 3)],
+        "reordered": [(2, 3), (1, None)],
+        "moved null": [(None, 1), (2, 3)],
+        "swapped values": [(1, 3), (2, None)],
+        "two more copies": [(1, None), *[(2, 3)] * 3],
+    }
+    rows = frame(spark, [(name, *row) for name, bag in bags.items() for row in bag], "bag string, a int, b int")
+    sums = dict(rows_of(rows.groupBy("bag").agg(checksum(["a", "b"]))))
+    assert sums.pop("reordered") == sums["plain"]
+    assert len(set(sums.values())) == len(sums)
+
+
 def test_every_difference_in_columns_is_reported_before_rows_are_compared(shop):
     expected = shop.read(PRODUCTS)
     actual = expected.select(F.col("product_id").cast("int"), "product_name", F.lit(1).alias("extra"))
@@ -56,6 +71,17 @@ def test_validation_notices_a_run_that_damages_another_date(shop, loaded, monkey
     assert_rows(report.where("phase = 'after' AND NOT ok").select("table_name", "missing_rows"), [(HISTORY, 4)])
 
 
+def test_validation_notices_a_changed_buyer_on_another_date(shop, loaded, monkeypatch):
+    def careless_run(source, warehouse, day):
+        run_day(source, warehouse, day)
+        buyer = F.when(F.col("purchase_id") != 4, F.col("user_id"))
+        History(warehouse).rewrite_days([SECOND], lambda rows: rows.withColumn("user_id", buyer))
+
+    monkeypatch.setattr(validation, "run_day", careless_run)
+    report = validation.validate_run(shop, loaded, FIRST)
+    assert_rows(report.where("phase = 'after' AND NOT ok"), [("after", HISTORY, 10, 10, 1, 1, False)])
+
+
 def test_a_failed_run_fails_the_validation(shop, warehouse, monkeypatch):
     def failed_run(*_):
         raise RuntimeError(FAULT)

@@ -4,7 +4,7 @@ A date is *valid* if it is a real calendar day written in exactly that form. Any
 ``2020-1-1`` or a padded text, belongs to no run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +16,6 @@ UNDATED = "undated"
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
-_DATE_KEY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-
 # Spellings that name a day without doubt, each with the groups that hold its year, month and day.
 _SPELLINGS = (
     (r"(?s)\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T].*)?\z", "$1-$2-$3"),
@@ -55,16 +53,25 @@ def days_between(first: str | date, last: str | date) -> list[str]:
     return [(start + timedelta(offset)).isoformat() for offset in range((end - start).days + 1)]
 
 
-def day_frame(spark: SparkSession, days: Sequence[str]) -> DataFrame:
+def day_frame(spark: SparkSession, days: Collection[str]) -> DataFrame:
     """The given date keys as a ``purchase_date`` column."""
     keys = F.array_remove(F.split(F.lit(",".join(days)), ","), "")
     return spark.range(1, numPartitions=1).select(F.explode(keys).alias("purchase_date"))
 
 
 def as_date(column: str = "purchase_date") -> Column:
-    """The day that a valid date text names; null for any other text."""
-    text = F.col(column)
-    return F.when(text.rlike(_DATE_KEY), text.try_cast("date"))
+    """The day that a valid date text names; null for any other text.
+
+    Spark's cast checks the digits and the calendar, but also accepts padding, short fields and a time of day.
+    Fixing the length, the dashes and the last character rules those out, far faster than a pattern would.
+    """
+    text = f"`{column}`"
+    return F.expr(
+        f"""CASE WHEN octet_length({text}) = 10 AND {text} >= '0001'
+                  AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'
+                  AND contains('0123456789', substr({text}, 10, 1))
+            THEN try_cast({text} AS DATE) END"""
+    )
 
 
 def is_valid_date(column: str = "purchase_date") -> Column:

@@ -36,14 +36,14 @@ def inserts(changes: DataFrame) -> DataFrame:
 def apply_changes(purchases: DataFrame, deciding: DataFrame) -> DataFrame:
     """Each deciding change removes all rows of its purchase and, unless it is a delete, adds its own."""
     kept = purchases.join(deciding.select("purchase_id"), "purchase_id", "left_anti")
-    return kept.select(PURCHASE_COLUMNS).unionByName(_added_rows(deciding))
+    return kept.select(PURCHASE_COLUMNS).unionByName(added_rows(deciding))
 
 
-def touched_rows(purchases: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The rows that ``apply_changes`` removes and those that it adds."""
-    removed = purchases.join(deciding.select("purchase_id"), "purchase_id", "left_semi")
-    return removed.select(PURCHASE_COLUMNS).unionByName(_added_rows(deciding))
+def removed_rows(purchases: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The rows that ``apply_changes`` removes."""
+    return purchases.join(deciding.select("purchase_id"), "purchase_id", "left_semi")
 
 
-def _added_rows(deciding: DataFrame) -> DataFrame:
+def added_rows(deciding: DataFrame) -> DataFrame:
+    """The rows that ``apply_changes`` adds."""
     return deciding.where(F.col("change_kind") != "delete").select(PURCHASE_COLUMNS)

@@ -21,20 +21,20 @@ def current_categories(products: DataFrame) -> DataFrame:
     return identified(products).groupBy("product_id").agg(F.min("product_category").alias("product_category"))
 
 
-def undisputed_products(products: DataFrame) -> DataFrame:
-    """One row for each id whose catalog rows all agree in name and category."""
+def is_undescribed() -> Column:
+    """Whether a row has neither a name nor a category, as the sale of an unknown product does."""
+    return F.col("product_name").isNull() & F.col("product_category").isNull()
+
+
+def undisputed_products(rows: DataFrame, *within: str) -> DataFrame:
+    """Name and category of each id whose rows all agree in them, separately for each value of ``within``."""
+    attributes = F.struct("product_name", "product_category")
     return (
-        identified(products)
-        .select(PRODUCT_COLUMNS)
-        .distinct()
-        .groupBy("product_id")
-        .agg(
-            F.min("product_name").alias("product_name"),
-            F.min("product_category").alias("product_category"),
-            F.count("*").alias("variants"),
-        )
-        .where("variants = 1")
-        .drop("variants")
+        identified(rows)
+        .groupBy("product_id", *within)
+        .agg(F.min(attributes).alias("lowest"), F.max(attributes).alias("highest"))
+        .where("lowest = highest")
+        .select("product_id", *within, "lowest.*")
     )
 
 

@@ -1,6 +1,6 @@
 """The core of the warehouse: pick dates, attach product attributes and total the revenue."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.money import total
 from tillhouse.operators.frames import join_skewed
-from tillhouse.schemas import PRODUCT_COLUMNS
+from tillhouse.operators.products import is_undescribed, undisputed_products
+from tillhouse.schemas import PRODUCT_COLUMNS, PURCHASE_COLUMNS, TOTAL
 
 
-def on_days(rows: DataFrame, days: Sequence[str]) -> DataFrame:
+def on_days(rows: DataFrame, days: Collection[str]) -> DataFrame:
     """The rows whose ``purchase_date`` is exactly one of the date keys.
 
     The comparison is pushed down to the source. Some databases ignore trailing spaces when they compare
@@ -36,6 +37,21 @@ def enrich(purchases: DataFrame, products: DataFrame) -> DataFrame:
     return joined.select(*purchases.columns, "product_name", "product_category")
 
 
+def with_earlier_attributes(sales: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Give reloaded ``sales`` the name and category that their product had in the ``earlier`` load of that date.
+
+    A row keeps its own if that load did not know the product, or knew it under several descriptions.
+    """
+    attributes = F.struct("product_name", "product_category")
+    known = undisputed_products(earlier.where(~is_undescribed()), "purchase_date")
+    keys = ["product_id", "purchase_date"]
+    return (
+        join_skewed(sales, known.select(*keys, attributes.alias("earlier")), keys, "left")
+        .withColumn("chosen", F.coalesce("earlier", attributes))
+        .select(*PURCHASE_COLUMNS, "chosen.*")
+    )
+
+
 def category_totals(sales: DataFrame) -> DataFrame:
     """The category mart of enriched rows. Revenue is summed as billed, and null is a category."""
     return sales.groupBy("product_category").agg(total().alias("total_revenue_category"))
@@ -43,19 +59,23 @@ def category_totals(sales: DataFrame) -> DataFrame:
 
 def source_category_totals(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Equal to ``category_totals(enrich(purchases, products))``, with both sides reduced before the join."""
-    return roll_up_to_categories(product_totals(purchases), products)
-
+    return category_totals(totals_per_listing(purchases, products))
 
-def product_totals(purchases: DataFrame) -> DataFrame:
-    """``total_revenue`` per product id. Works on streams too."""
-    return purchases.groupBy("product_id").agg(total().alias("total_revenue"))
 
+def totals_per_listing(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``row_count`` and ``total_revenue`` that ``enrich`` would give each product id and category.
 
-def roll_up_to_categories(totals: DataFrame, products: DataFrame) -> DataFrame:
-    """The category mart from ``product_totals``, counting a product once per catalog row."""
+    Each id's purchases are added up first, so a best seller reaches the join as one row.
+    """
+    sold = purchases.groupBy("product_id").agg(F.count("*").alias("rows"), total().alias("revenue"))
     listings = products.groupBy("product_id", "product_category").agg(F.count("*").alias("copies"))
-    revenue = F.col("total_revenue") * F.coalesce("copies", F.lit(1))
-    return category_totals(totals.join(listings, "product_id", "left").withColumn("total_revenue", revenue))
+    copies = F.coalesce("copies", F.lit(1))
+    return sold.join(listings, "product_id", "left").select(
+        "product_id",
+        "product_category",
+        (F.col("rows") * copies).alias("row_count"),
+        (F.col("revenue") * copies).cast(TOTAL).alias("total_revenue"),
+    )
 
 
 def with_catalog_copies(rows: DataFrame, products: DataFrame) -> DataFrame:

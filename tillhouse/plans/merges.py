@@ -1,13 +1,16 @@
 """Merge changes into the warehouse's copies of the source tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.changes import apply_changes, deciding_changes, touched_rows, unkeyed_changes
+from tillhouse.operators.changes import added_rows, apply_changes, deciding_changes, removed_rows, unkeyed_changes
 from tillhouse.operators.products import merge_catalog
 from tillhouse.schemas import PRODUCT_SCHEMA, PURCHASE_SCHEMA
 from tillhouse.session import in_parallel
 from tillhouse.storage import DayTable, Warehouse
+from tillhouse.storage.layout import rows_per_day
 
 PURCHASE_REPLICA = "purchases_replica"
 STAGED_CHANGES = "stg_purchase_changes"
@@ -41,12 +44,19 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     )
     deciding = warehouse.read(STAGED_CHANGES)
     replica = purchase_replica(warehouse)
-    days = replica.days_of(touched_rows(replica.read(), deciding))
-    replica.replace_days(apply_changes(replica.read(days), deciding), days)
+    touched = rows_after_changes(replica.stored(), deciding)
+    replica.replace_days(apply_changes(replica.read(touched), deciding), list(touched), touched)
     first_seen = deciding.where(~F.col("change_id").eqNullSafe(F.col("accepted_id")))
     warehouse.append(ACCEPTED_CHANGES, first_seen.select("purchase_id", "change_id"))
 
 
+def rows_after_changes(purchases: DataFrame, deciding: DataFrame) -> dict[str, int]:
+    """Each day that loses or gains a row through the ``deciding`` changes, with the rows that it then has."""
+    counted = (purchases, removed_rows(purchases, deciding), added_rows(deciding))
+    stored, removed, added = in_parallel(purchases.sparkSession, *(partial(rows_per_day, rows) for rows in counted))
+    return {day: stored[day] - removed[day] + added[day] for day in sorted({*removed, *added})}
+
+
 def merge_products(warehouse: Warehouse, products: DataFrame) -> None:
     """Merge today's catalog into the product dimension, which has one row per id and forgets none."""
     warehouse.create(PRODUCT_DIMENSION, PRODUCT_SCHEMA)

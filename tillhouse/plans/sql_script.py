@@ -1,14 +1,19 @@
 """Run a user's own Spark SQL against the warehouse."""
 
+import logging
 import re
 from collections.abc import Sequence
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 
 from tillhouse.functions.dates import date_key
 from tillhouse.storage import Warehouse
+from tillhouse.storage.history import outside_writes
+
+logger = logging.getLogger(__name__)
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
@@ -36,20 +41,25 @@ def run_statements(warehouse: Warehouse, statements: Sequence[str], run_date: st
     into the SQL, where ``2020-01-01`` would be a subtraction. A ``SELECT`` is computed and its rows are
     discarded, so that one built on ``assert_true`` can guard the statements after it.
 
-    Filter the history on ``load_day`` to read only those days. After a script that writes to the history,
-    call ``History.forget_summaries``.
+    Filter the history on ``load_day`` to read only those days.
     """
     values = {"run_date": date_key(run_date)}
     spark = warehouse.spark
     previous_database = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(warehouse.database)
     try:
-        for number, statement in enumerate(statements, start=1):
-            try:
-                result = spark.sql(statement, args=values)
-                if result.columns:
-                    result.write.format("noop").mode("append").save()
-            except (PySparkException, Py4JJavaError) as error:
-                raise StatementError(number, statement) from error
+        with outside_writes(warehouse):
+            for number, statement in enumerate(statements, start=1):
+                logger.info("Running statement %d of %d", number, len(statements))
+                _run(spark, number, statement, values)
     finally:
         spark.catalog.setCurrentDatabase(previous_database)
+
+
+def _run(spark: SparkSession, number: int, statement: str, values: dict[str, str]) -> None:
+    try:
+        result = spark.sql(statement, args=values)
+        if result.columns:
+            result.write.format("noop").mode("append").save()
+    except (PySparkException, Py4JJavaError) as error:
+        raise StatementError(number, statement) from error

@@ -6,19 +6,21 @@ except by ``delete_day``.
 
 import math
 from datetime import date
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.checksums import row_hash
 from tillhouse.functions.dates import UNDATED, date_key
 from tillhouse.functions.money import total
-from tillhouse.operators.products import undisputed_products
+from tillhouse.operators.frames import join_skewed
+from tillhouse.operators.products import is_undescribed, undisputed_products
 from tillhouse.operators.sales import enrich
 from tillhouse.plans.marts import update_category_mart
 from tillhouse.schemas import LOAD_CHANGE_ID, LOAD_DAY, SALE_COLUMNS
 from tillhouse.session import materialize
 from tillhouse.storage import DayTable, History, Warehouse
+from tillhouse.storage.layout import deal_to_files, spread_by_day
 
 REMOVED_COPY_LOG = "log_removed_copies"
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
@@ -44,34 +46,42 @@ def remove_copies(warehouse: Warehouse) -> None:
     Rows that the source itself holds twice collapse too. Where those matter, ``repair_stale`` is the tool.
     """
     history = History(warehouse)
-    surplus = materialize(
-        history.live.read()
-        .groupBy(SALE_COLUMNS)
+    # Finding the copies shuffles ids and hashes only. Whole rows are compared on the days that have any.
+    found = materialize(
+        history.live.stored()
+        .groupBy(LOAD_DAY, "purchase_date", "purchase_id", row_hash(SALE_COLUMNS))
         .agg(F.count("*").alias("copies"))
-        .where("copies > 1")
-        .groupBy("purchase_date")
-        .agg(F.sum(F.col("copies") - 1).alias("copies_removed"))
-    )
-    history.rewrite_days(
-        history.live.days_of(surplus),
-        lambda rows: rows.groupBy(*SALE_COLUMNS, LOAD_DAY).agg(F.max(LOAD_CHANGE_ID).alias(LOAD_CHANGE_ID)),
+        .groupBy(LOAD_DAY, "purchase_date")
+        .agg(F.count("*").alias("rows"), F.sum(F.col("copies") - 1).alias("copies_removed"))
     )
-    warehouse.append(REMOVED_COPY_LOG, surplus.withColumn("removed_at", F.current_timestamp()))
+    has_copies = F.col("copies_removed") > 0
+    sizes = _rows_of_days_with(found, has_copies)
+
+    def one_of_each(rows: DataFrame) -> DataFrame:
+        distinct = rows.groupBy(*SALE_COLUMNS, LOAD_DAY).agg(F.max(LOAD_CHANGE_ID).alias(LOAD_CHANGE_ID))
+        return spread_by_day(distinct, sizes)
+
+    history.rewrite_days(sizes, one_of_each)
+    removed_at = F.current_timestamp().alias("removed_at")
+    warehouse.append(REMOVED_COPY_LOG, found.where(has_copies).select("purchase_date", "copies_removed", removed_at))
     update_category_mart(warehouse)
 
 
 def fill_unknown(warehouse: Warehouse, products: DataFrame) -> None:
-    """Name the rows that were loaded before their product was listed, if the catalog is of one mind about it."""
-    history = History(warehouse)
-    blank = F.col("product_name").isNull() & F.col("product_category").isNull()
+    """Name the rows that were loaded before their product was listed, if the catalog is of one mind about it.
+
+    Only rows without a name and category are joined. The rest of their days is copied over without a shuffle.
+    """
+    history, blank = History(warehouse), is_undescribed()
     known = materialize(undisputed_products(products).where(~blank))
+    blank_rows = history.live.stored().where(blank).groupBy(LOAD_DAY, "product_id").agg(F.count("*").alias("rows"))
+    sizes = _rows_of_days_with(join_skewed(blank_rows, known, "product_id", "left"), ~blank)
 
     def fill(rows: DataFrame) -> DataFrame:
         filled = enrich(rows.where(blank).drop("product_name", "product_category"), known)
-        return rows.where(~blank).unionByName(filled)
+        return rows.where(~blank).unionByName(spread_by_day(filled, sizes))
 
-    fillable = history.live.read().where(blank).join(known, "product_id", "left_semi")
-    history.rewrite_days(history.live.days_of(fillable), fill)
+    history.rewrite_days(sizes, fill)
     update_category_mart(warehouse)
 
 
@@ -92,7 +102,10 @@ def compact(table: DayTable, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
     )
     wanted = {day: needed for day, files, size in sizes if (needed := math.ceil(size / file_bytes)) < files}
     if wanted:
-        table.overwrite(_one_task_per_file(table.stored(wanted), wanted), regroup=False)
+        # A row's lot follows from where it is stored, so identical rows spread evenly too. Undated files mix
+        # many date texts and move whole, which keeps any one text from ending up in more files than before.
+        lot = F.hash("_metadata.file_name", F.when(F.col(LOAD_DAY) != UNDATED, F.col("_metadata.row_index")))
+        table.overwrite(deal_to_files(table.stored(wanted), wanted, lot, tasks=sum(wanted.values())))
 
     def per_date(contents: DataFrame, phase: str) -> DataFrame:
         return contents.select("purchase_date", "row_count", "revenue", F.lit(phase).alias("phase"))
@@ -118,15 +131,7 @@ def _file_contents(table: DayTable) -> DataFrame:
     )
 
 
-def _one_task_per_file(stored: DataFrame, files_per_day: dict[str, int]) -> DataFrame:
-    """Deal each day's rows out to its own run of tasks.
-
-    A row's task follows from where it is stored, not from its values, so identical rows spread evenly too
-    and a retried task gets the same rows.
-    """
-    days, counts = list(files_per_day), list(files_per_day.values())
-    *starts, task_count = accumulate(counts, initial=0)
-    day_no = (F.array_position(F.lit(days), F.col(LOAD_DAY)) - 1).cast("int")
-    place = F.hash("_metadata.file_name", "_metadata.row_index")
-    task = F.get(F.lit(starts), day_no) + F.pmod(place, F.get(F.lit(counts), day_no))
-    return stored.withColumn("task", task).repartitionById(task_count, "task").drop("task")
+def _rows_of_days_with(counts: DataFrame, finding: Column) -> dict[str, int]:
+    """The total ``rows`` of each day on which any of ``counts`` shows the finding."""
+    per_day = counts.groupBy(LOAD_DAY).agg(F.sum("rows"), F.bool_or(finding)).collect()
+    return {day: rows for day, rows, affected in per_day if affected}

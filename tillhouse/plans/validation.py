@@ -1,75 +1,71 @@
 """Check stored tables against what they should hold, and source rows against the shop's rules."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.checksums import checksum
 from tillhouse.functions.dates import date_key
+from tillhouse.functions.money import total
 from tillhouse.operators.compare import diff_summary
 from tillhouse.operators.frames import stack
 from tillhouse.operators.sales import category_totals, enrich
 from tillhouse.plans.daily import run_day
 from tillhouse.quality.rules import rule_report, with_failed_rules
-from tillhouse.schemas import CATEGORY_MART, HISTORY, STAGED_PRODUCTS, STAGED_PURCHASES
+from tillhouse.schemas import CATEGORY_MART, HISTORY, LOAD_DAY, SALE_COLUMNS, STAGED_PRODUCTS, STAGED_PURCHASES
 from tillhouse.session import materialize
 from tillhouse.sources.stores import Source, read_products, read_purchases
 from tillhouse.storage import History, Warehouse
 
 SCREENED_PURCHASES = "screened_purchases"
 
+_COUNTS = ("row_count", "expected_count", "missing_rows", "unexpected_rows")
 
-def check_tables(warehouse: Warehouse, expected: Mapping[str, DataFrame]) -> DataFrame:
-    """One ``diff_summary`` row per table. A table that does not exist yet counts as empty.
 
-    Differing column names or types raise ``SchemaMismatchError``.
-    """
-
-    def stored(table: str) -> DataFrame:
-        if not warehouse.exists(table):
-            return expected[table].limit(0)
-        return History(warehouse).read() if table == HISTORY else warehouse.read(table)
-
-    return stack(
-        diff_summary(stored(table), rows).select(F.lit(table).alias("table_name"), "*")
-        for table, rows in expected.items()
-    )
+def validate_run(source: Source, warehouse: Warehouse, run_date: str | date) -> DataFrame:
+    """Run a date and report how four tables compare with their expected content, ``before`` and ``after``.
 
+    Both staging tables, the mart and the history's run date are compared row by row. The history's other dates
+    only have to stay as they are, which checksums per day and category show without a copy or a shuffle of the
+    history. If one of those changes, all the rows behind it count as missing and unexpected.
 
-def expected_after_run(source: Source, old_history: DataFrame, run_date: str | date) -> dict[str, DataFrame]:
-    """What a daily run should leave in four tables, worked out without any of the code that writes them."""
-    day = date_key(run_date)
+    A run that fails raises its error. Differing column names or types raise ``SchemaMismatchError``.
+    """
+    day, history = date_key(run_date), History(warehouse)
     purchases, products = read_purchases(source, [day]), read_products(source)
-    other_dates = old_history.where(~F.col("purchase_date").eqNullSafe(day))
-    sales = other_dates.unionByName(enrich(purchases, products))
-    return {
-        STAGED_PURCHASES: purchases,
-        STAGED_PRODUCTS: products,
-        HISTORY: sales,
-        CATEGORY_MART: category_totals(sales),
-    }
-
-
-def validate_run(
-    source: Source, warehouse: Warehouse, run_date: str | date, old_history: DataFrame | None = None
-) -> DataFrame:
-    """Run a date and report how four tables compare with their expected content, ``before`` and ``after``.
+    sales = enrich(purchases, products)
+    untouched = materialize(_other_days(history, day))
+    all_revenue = stack(rows.select("product_category", "total_revenue") for rows in (sales, untouched))
+    expected = {STAGED_PURCHASES: purchases, STAGED_PRODUCTS: products, CATEGORY_MART: category_totals(all_revenue)}
 
-    ``old_history`` is a copy of the history that the run cannot change, such as a backup. Without one, a copy
-    is made first. A run that fails raises its error.
-    """
-    day = date_key(run_date)
-    if old_history is None:
-        old_history = materialize(History(warehouse).read())
-    expected = expected_after_run(source, old_history, day)
+    def stored(table: str) -> DataFrame:
+        return warehouse.read(table) if warehouse.exists(table) else expected[table].limit(0)
+
+    def report(phase: str, other_days: DataFrame) -> DataFrame:
+        summaries = [
+            *((table, diff_summary(stored(table), rows)) for table, rows in expected.items()),
+            (HISTORY, diff_summary(history.read([day]), sales)),
+            (HISTORY, diff_summary(other_days, untouched, weight="rows")),
+        ]
+        return materialize(
+            stack(summary.withColumn("table_name", F.lit(table)) for table, summary in summaries)
+            .groupBy(F.lit(phase).alias("phase"), "table_name")
+            .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.bool_and("ok").alias("ok"))
+        )
+
+    before = report("before", untouched)
+    run_day(source, warehouse, day)
+    return before.unionByName(report("after", _other_days(history, day)))
 
-    def report(phase: str) -> DataFrame:
-        return check_tables(warehouse, expected).select(F.lit(phase).alias("phase"), "*")
 
-    before = materialize(report("before"))
-    run_day(source, warehouse, day)
-    return before.unionByName(report("after"))
+def _other_days(history: History, day: str) -> DataFrame:
+    return (
+        history.stored()
+        .where(F.col(LOAD_DAY) != day)
+        .groupBy(LOAD_DAY, "product_category")
+        .agg(F.count("*").alias("rows"), total().alias("total_revenue"), checksum(SALE_COLUMNS).alias("checksum"))
+    )
 
 
 def screen_purchases(source: Source, warehouse: Warehouse) -> DataFrame:

@@ -18,7 +18,7 @@ from tillhouse.schemas import (
 )
 from tillhouse.sources import ParquetFolder
 from tillhouse.sources.csv_export import export_csv, read_export
-from tillhouse.sources.csv_lines import infer_column_types, scan_csv
+from tillhouse.sources.csv_lines import infer_column_types
 
 
 def _seeded(spark: SparkSession, data_dir: str, table: str, lines: str) -> DataFrame:
@@ -65,19 +65,6 @@ GROUP BY file_name, column_name
 """
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All purchases as read from CSV files without a schema: ids come back as integers, amounts as doubles."""
-    source, warehouse = open_copy(spark, data_dir)
-    return scan_csv(spark, export_csv(warehouse, "purchases_export", source.read(PURCHASES)))
-
-
-UNTYPED_PURCHASES_SQL = """
-SELECT purchase_id, nullif(purchase_date, '') AS purchase_date, user_id, product_id,
-       unit_price::DOUBLE AS unit_price, quantity::BIGINT AS quantity, total_revenue::DOUBLE AS total_revenue
-FROM purchases
-"""
-
-
 def export_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as read back from its CSV export."""
     source, warehouse = open_copy(spark, data_dir)

@@ -8,12 +8,13 @@ from tillhouse.operators.compare import diff_rows
 from tillhouse.operators.sales import enrich
 from tillhouse.plans.validation import screen_purchases
 from tillhouse.quality.catalog import join_fanout, snapshot_changes, unknown_products
+from tillhouse.quality.changes import lateness
 from tillhouse.quality.profile import profile
 from tillhouse.quality.purchases import repeated_ids, unloadable_dates
 from tillhouse.quality.reconcile import reconcile_dates, volume_outliers
 from tillhouse.queries.copies import RUN_DATE, open_copy
 from tillhouse.queries.sql_parts import PURCHASE_LIST, REVENUE, calendar, enriched, valid
-from tillhouse.schemas import HISTORY, PRODUCTS, PURCHASES, SALE_COLUMNS, STAGED_PRODUCTS
+from tillhouse.schemas import HISTORY, PRODUCTS, PURCHASE_CHANGES, PURCHASES, SALE_COLUMNS, STAGED_PRODUCTS
 from tillhouse.sources import ParquetFolder
 
 
@@ -143,6 +144,28 @@ FROM purchases WHERE purchase_id IS NOT NULL GROUP BY purchase_id HAVING count(*
 """
 
 
+def change_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after a purchase's date its inserts, updates and deletes arrive."""
+    source = ParquetFolder(spark, data_dir)
+    return lateness(source.read(PURCHASE_CHANGES), source.read(PURCHASES))
+
+
+CHANGE_LATENESS_SQL = f"""
+WITH touched AS (
+    SELECT change_id, change_kind, changed_at, purchase_date FROM purchase_changes
+    UNION ALL SELECT change_id, change_kind, changed_at, purchases.purchase_date
+    FROM purchase_changes JOIN purchases USING (purchase_id)
+), delays AS (
+    SELECT change_id, change_kind,
+           greatest(max(make_timestamp(epoch_us(changed_at))::DATE - try_cast(purchase_date AS DATE)), 0) AS delay
+    FROM touched WHERE {valid()} GROUP BY ALL
+)
+SELECT change_kind, delay::INTEGER AS days_late, count(*) AS changes, any_value(share) AS share_within
+FROM (SELECT *, cume_dist() OVER (PARTITION BY change_kind ORDER BY delay) AS share FROM delays)
+GROUP BY change_kind, delay
+"""
+
+
 def unknown_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product ids that are sold but not in the catalog, with their revenue."""
     source = ParquetFolder(spark, data_dir)

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.dates import days_between
+from tillhouse.operators.sales import on_days
 from tillhouse.plans import reloads
 from tillhouse.plans.marts import refresh_category_mart
+from tillhouse.quality.reconcile import reload_effect
 from tillhouse.queries.copies import RUN_DATE, open_copy
 from tillhouse.queries.sql_parts import (
     CHANGED_PURCHASES,
@@ -17,6 +20,8 @@ from tillhouse.queries.sql_parts import (
     valid,
 )
 from tillhouse.schemas import CATEGORY_MART, HISTORY, PURCHASE_CHANGES, RUN_REQUESTS
+from tillhouse.sources import ParquetFolder
+from tillhouse.sources.stores import read_products, read_purchases
 
 _BACKFILL_RANGE = ("2019-12-01", "2020-01-15")
 _TRADING_RANGE = ("2019-11-01", "2020-01-31")
@@ -60,6 +65,46 @@ def sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 BACKFILLED_HISTORY_SQL = f"SELECT * FROM {history_after_loading('FROM ' + calendar(*_BACKFILL_RANGE))}"
 
 
+def backfill_keeping_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after reloading a range of past dates without renaming or recategorising what they held."""
+    source, warehouse = open_copy(spark, data_dir, HISTORY)
+    reloads.backfill(source, warehouse, *_BACKFILL_RANGE, keep_attributes=True)
+    return warehouse.read(HISTORY)
+
+
+UNRESTATED_HISTORY_SQL = f"""
+WITH earlier AS (
+    SELECT product_id, purchase_date, product_name AS old_name, product_category AS old_category, true AS kept
+    FROM (
+        SELECT DISTINCT product_id, purchase_date, product_name, product_category FROM products_sales
+        SEMI JOIN {calendar(*_BACKFILL_RANGE)} USING (purchase_date)
+        WHERE coalesce(product_name, product_category) IS NOT NULL
+    )
+    QUALIFY count(*) OVER (PARTITION BY product_id, purchase_date) = 1
+)
+SELECT {PURCHASE_LIST}, if(kept, old_name, product_name) AS product_name,
+       if(kept, old_category, product_category) AS product_category
+FROM ({BACKFILLED_HISTORY_SQL}) LEFT JOIN earlier USING (product_id, purchase_date)
+"""
+
+
+def preview_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reloading a range of past dates would do to each category's rows and revenue. Nothing is written."""
+    source, days = ParquetFolder(spark, data_dir), days_between(*_BACKFILL_RANGE)
+    return reload_effect(on_days(source.read(HISTORY), days), read_purchases(source, days), read_products(source))
+
+
+BACKFILL_EFFECT_SQL = f"""
+SELECT product_category, count(*) FILTER (NOT fresh) AS rows_before, count(*) FILTER (fresh) AS rows_after,
+       coalesce(sum(total_revenue) FILTER (NOT fresh), 0)::DECIMAL(28,2) AS revenue_before,
+       coalesce(sum(total_revenue) FILTER (fresh), 0)::DECIMAL(28,2) AS revenue_after,
+       (revenue_after - revenue_before)::DECIMAL(28,2) AS revenue_change
+FROM (SELECT *, false AS fresh FROM products_sales UNION ALL SELECT *, true FROM {enriched()})
+SEMI JOIN {calendar(*_BACKFILL_RANGE)} USING (purchase_date)
+GROUP BY product_category
+"""
+
+
 def catch_up_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that had never been loaded, with their rows and revenue after catching up."""
     source, warehouse = open_copy(spark, data_dir, HISTORY)

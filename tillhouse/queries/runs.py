@@ -80,9 +80,8 @@ MARTS_AFTER_EACH_RUN_SQL = " UNION ALL ".join(
 def validate_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How staging, history and mart differ from their expected content, before and after a daily run."""
     source, warehouse = open_copy(spark, data_dir, STAGED_PURCHASES, STAGED_PRODUCTS, HISTORY)
-    old_history = source.read(HISTORY)
-    rebuild_mart(warehouse, sales=old_history)
-    return validate_run(source, warehouse, RUN_DATE, old_history)
+    rebuild_mart(warehouse)
+    return validate_run(source, warehouse, RUN_DATE)
 
 
 _STORED_AND_EXPECTED = {

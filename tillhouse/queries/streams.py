@@ -1,13 +1,9 @@
-"""The streaming jobs. A table lands in two deliveries, and the stream is stopped and resumed between them."""
-
-from collections.abc import Callable
+"""The streaming jobs. Each works off a whole table as a stream, and ends when it has caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.merges import PURCHASE_REPLICA
-from tillhouse.queries.copies import open_copy, open_replica, portions
+from tillhouse.queries.copies import open_copy, open_replica
 from tillhouse.queries.sql_parts import (
     CHANGED_PURCHASES,
     PURCHASE_RECORDS,
@@ -21,7 +17,7 @@ from tillhouse.session import scratch_folder
 from tillhouse.storage import History
 from tillhouse.streaming.category_mart import start_category_mart
 from tillhouse.streaming.csv_ingest import file_report, start_csv_ingest
-from tillhouse.streaming.feeds import line_feed, parquet_feed
+from tillhouse.streaming.feeds import line_feed
 from tillhouse.streaming.history import start_history
 from tillhouse.streaming.hourly import HOURLY_REVENUE, start_hourly_revenue
 from tillhouse.streaming.replica import start_replica
@@ -29,20 +25,15 @@ from tillhouse.streaming.replica import start_replica
 _INSERTS = "(SELECT DISTINCT * FROM purchase_changes WHERE change_kind = 'insert')"
 
 
-def _deliver(rows: DataFrame, start: Callable[[DataFrame, str], StreamingQuery]) -> None:
-    """Land all of ``rows`` in a folder, half at a time, running ``start(feed, checkpoint)`` after each half."""
-    spark = rows.sparkSession
-    landing, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
-    for delivery in portions(rows, 2):
-        delivery.write.mode("append").parquet(landing)
-        start(parquet_feed(spark, landing, rows.schema), checkpoint).awaitTermination()
+def _new_checkpoint(spark: SparkSession) -> str:
+    return scratch_folder(spark, "stream")
 
 
 def stream_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history built from the change feed's inserts."""
     source, warehouse = open_copy(spark, data_dir)
-    products = source.read(PRODUCTS)
-    _deliver(source.read(PURCHASE_CHANGES), lambda feed, state: start_history(feed, products, warehouse, state))
+    changes, products = source.stream(PURCHASE_CHANGES), source.read(PRODUCTS)
+    start_history(changes, products, warehouse, _new_checkpoint(spark)).awaitTermination()
     return History(warehouse).read()
 
 
@@ -52,8 +43,8 @@ STREAMED_HISTORY_SQL = f"SELECT * FROM {enriched(_INSERTS)} WHERE {valid()}"
 def stream_category_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category mart once all purchases have streamed in."""
     source, warehouse = open_copy(spark, data_dir)
-    products = source.read(PRODUCTS)
-    _deliver(source.read(PURCHASES), lambda feed, state: start_category_mart(feed, products, warehouse, state))
+    purchases, products = source.stream(PURCHASES), source.read(PRODUCTS)
+    start_category_mart(purchases, products, warehouse, _new_checkpoint(spark)).awaitTermination()
     return warehouse.read(CATEGORY_MART)
 
 
@@ -63,7 +54,7 @@ STREAMED_MART_SQL = category_mart(f"(FROM {enriched()} WHERE {valid()})")
 def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase replica once the whole change feed has streamed in."""
     source, warehouse = open_replica(spark, data_dir)
-    _deliver(source.read(PURCHASE_CHANGES), lambda feed, state: start_replica(feed, warehouse, state))
+    start_replica(source.stream(PURCHASE_CHANGES), warehouse, _new_checkpoint(spark)).awaitTermination()
     return warehouse.read(PURCHASE_REPLICA)
 
 
@@ -73,7 +64,7 @@ STREAMED_REPLICA_SQL = f"SELECT * FROM {CHANGED_PURCHASES}"
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """New purchases, their revenue and the backdated among them, per UTC hour of the change feed."""
     source, warehouse = open_copy(spark, data_dir)
-    _deliver(source.read(PURCHASE_CHANGES), lambda feed, state: start_hourly_revenue(feed, warehouse, state))
+    start_hourly_revenue(source.stream(PURCHASE_CHANGES), warehouse, _new_checkpoint(spark)).awaitTermination()
     return warehouse.read(HOURLY_REVENUE)
 
 
@@ -88,12 +79,9 @@ GROUP BY hour_start
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report per file once all purchase exports have landed and been loaded."""
     source, warehouse = open_copy(spark, data_dir)
-    lines = source.read(PURCHASES_CSV)
-    landing, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
-    lands_first = F.xxhash64("file_name") < 0
-    for delivery in (lines.where(lands_first), lines.where(~lands_first)):
-        delivery.write.mode("append").partitionBy("file_name").text(landing)
-        start_csv_ingest(line_feed(spark, landing, in_parts=True), warehouse, checkpoint).awaitTermination()
+    landing = scratch_folder(spark, "landing")
+    source.read(PURCHASES_CSV).write.partitionBy("file_name").text(landing)
+    start_csv_ingest(line_feed(spark, landing, in_parts=True), warehouse, _new_checkpoint(spark)).awaitTermination()
     return file_report(warehouse)
 
 

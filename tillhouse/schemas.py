@@ -38,6 +38,7 @@ PURCHASE_SCHEMA = StructType(
     )
 )
 SALE_SCHEMA = StructType(PURCHASE_SCHEMA.fields + PRODUCT_SCHEMA.fields[1:])
+CATEGORY_MART_SCHEMA = StructType(_fields(product_category=StringType(), total_revenue_category=TOTAL))
 CHANGE_SCHEMA = StructType(
     _fields(change_id=LongType(), changed_at=TimestampType(), change_kind=StringType())
     + PURCHASE_SCHEMA.fields

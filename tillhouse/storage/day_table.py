@@ -1,38 +1,48 @@
 """A table stored by day, so that changing one date costs one date's work."""
 
-from collections.abc import Collection
+import logging
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import day_or_undated
 from tillhouse.schemas import BOOKKEEPING_COLUMNS, LOAD_DAY
+from tillhouse.storage.layout import rows_per_day, spread_by_day, with_load_day
 from tillhouse.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class DayTable:
     """A warehouse table partitioned by ``load_day``. It is created on first use.
 
-    The partition is derived from a row, by default from its ``purchase_date``, and is a column of its own.
-    That keeps the recorded text intact (a partition value cannot tell empty text from null) and puts all
-    malformed dates in the one partition ``undated``. The calendar therefore bounds the number of partitions,
-    and lists of days are safe to hold in Python. Rows that already have a ``load_day`` keep it.
+    The partition is a column of its own, derived from ``purchase_date`` unless the rows bring it along. That
+    keeps the recorded text intact (a partition value cannot tell empty text from null) and puts all malformed
+    dates in the one partition ``undated``. The calendar therefore bounds the number of partitions, and lists of
+    days are safe to hold in Python.
+
+    Writes count their rows per day to lay out the files. A caller that can tell these ``sizes`` more cheaply,
+    such as from before a join, passes them in. The numbers may be rough.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, day: Column | None = None):
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
         self.warehouse = warehouse
         self.name = name
-        self._day = day
         warehouse.create(name, schema, partitioned_by=LOAD_DAY)
 
     def days(self) -> list[str]:
         """The days that have rows, without reading any."""
         return self.warehouse.partitions(self.name)
 
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """The days under which ``rows`` would be stored."""
-        return sorted(row[0] for row in self._with_day(rows).select(LOAD_DAY).distinct().collect())
+    def files(self) -> dict[str, set[str]]:
+        """The names of each day's files. Spark never changes a file or reuses its name."""
+        names = defaultdict(set)
+        for path in self.stored().inputFiles():
+            *_, folder, name = path.split("/")
+            names[folder.partition("=")[2]].add(name)
+        return dict(names)
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days. Other days' files are not opened."""
@@ -43,39 +53,31 @@ class DayTable:
         rows = self.warehouse.stored(self.name)
         return rows if days is None else rows.where(F.col(LOAD_DAY).isin(sorted(days)))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, sizes: Mapping[str, int] | None = None) -> None:
         """Add ``rows``, leaving the stored files as they are."""
-        self.warehouse.insert(self.name, self._grouped(rows))
+        self.warehouse.insert(self.name, spread_by_day(rows, rows_per_day(rows) if sizes is None else sizes))
 
-    def overwrite(self, rows: DataFrame, regroup: bool = True) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows``, which may be derived from this table.
 
-        Pass ``regroup=False`` if the rows are already partitioned the way their files should be.
+        The rows are not regrouped: every task writes one file for each day that it holds.
         """
-        rows = self._grouped(rows) if regroup else self._with_day(rows)
-        self.warehouse.insert(self.name, rows, overwrite_partitions=True)
+        self.warehouse.insert(self.name, with_load_day(rows), overwrite_partitions=True)
 
-    def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[str], sizes: Mapping[str, int] | None = None) -> None:
         """Make ``rows`` the whole content of ``days``. A day without rows ends up empty.
 
-        Emptied days are dropped last, so a write that fails changes nothing.
+        ``sizes`` must be above zero for exactly the days that have rows. The others are dropped last, so a write
+        that fails changes nothing.
         """
-        filled = set(self.days_of(rows))
-        if strays := sorted(filled.difference(days)):
+        filled = {day: size for day, size in (rows_per_day(rows) if sizes is None else sizes).items() if size}
+        if strays := sorted(set(filled).difference(days)):
             raise ValueError(f"Rows for {self.name} fall on days that were not asked for: {strays}")
+        logger.info("Replacing %d days of %s with about %d rows", len(days), self.name, sum(filled.values()))
         if filled:
-            self.overwrite(rows, regroup=len(filled) > 1)
-        self.drop_days(set(days) - filled)
+            self.overwrite(spread_by_day(rows, filled) if len(filled) > 1 else rows)
+        self.drop_days(set(days).difference(filled))
 
     def drop_days(self, days: Collection[str]) -> None:
         """Remove ``days``. A day without rows is no error."""
         self.warehouse.drop_partitions(self.name, LOAD_DAY, days)
-
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        if LOAD_DAY in rows.columns:
-            return rows
-        return rows.withColumn(LOAD_DAY, day_or_undated() if self._day is None else self._day)
-
-    def _grouped(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as it needs."""
-        return self._with_day(rows).hint("rebalance", LOAD_DAY)

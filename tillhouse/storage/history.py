@@ -1,13 +1,15 @@
 """The sales history: enriched purchases by day, with its archive and its per-day summaries."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillhouse.schemas import ARCHIVE, HISTORY, LOAD_CHANGE_ID, LOAD_DAY, SALE_COLUMNS, SALE_SCHEMA
+from tillhouse.schemas import ARCHIVE, BOOKKEEPING_COLUMNS, HISTORY, LOAD_CHANGE_ID, LOAD_DAY, SALE_SCHEMA
 from tillhouse.storage.day_table import DayTable
+from tillhouse.storage.layout import rows_per_day, spread_by_day
 from tillhouse.storage.warehouse import Warehouse
 
 _SUMMARY_PREFIX = f"{HISTORY}_by_day_"
@@ -38,7 +40,7 @@ class History:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The sales of ``days``, or of all days, archived or not."""
-        return self.stored(days).select(SALE_COLUMNS)
+        return self.stored(days).drop(*BOOKKEEPING_COLUMNS)
 
     def stored(self, days: Collection[str] | None = None) -> DataFrame:
         """Like ``read``, bookkeeping columns included."""
@@ -48,31 +50,32 @@ class History:
         rows = self.live.stored(days)
         return rows.unionByName(self.archive().stored(archived)) if archived else rows
 
-    def append(self, sales: DataFrame) -> None:
+    def append(self, sales: DataFrame, sizes: Mapping[str, int] | None = None) -> None:
         """Add ``sales``, repeats included. An archived day that gets rows becomes live again."""
-        archived = self._archived_days()
-        if archived or self._summary_tables():
-            days = self.live.days_of(sales)
-            self.forget_summaries(days)
-            if reopened := archived.intersection(days):
-                _move(reopened, self.archive(), self.live)
-        self.live.append(_with_change_id(sales))
-
-    def replace_days(self, sales: DataFrame, days: Collection[str]) -> None:
+        sizes = rows_per_day(sales) if sizes is None else sizes
+        _forget_summaries(self.warehouse, sizes)
+        if reopened := self._archived_days().intersection(sizes):
+            _move(reopened, self.archive(), self.live)
+        self.live.append(_with_change_id(sales), sizes)
+
+    def replace_days(self, sales: DataFrame, days: Collection[str], sizes: Mapping[str, int] | None = None) -> None:
         """Make ``sales`` the whole content of ``days``. A failed write leaves the old rows in place."""
-        self.forget_summaries(days)
-        self.live.replace_days(_with_change_id(sales), days)
+        _forget_summaries(self.warehouse, days)
+        self.live.replace_days(_with_change_id(sales), days, sizes)
         self._drop_from_archive(days)
 
     def rewrite_days(self, days: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass the stored rows of live ``days`` through ``change``, which must not move or empty a day."""
+        """Pass the stored rows of live ``days`` through ``change``, which must not move or empty a day.
+
+        The result is written as it is partitioned, so rows that ``change`` does not shuffle are never shuffled.
+        """
         if days:
-            self.forget_summaries(days)
+            _forget_summaries(self.warehouse, days)
             self.live.overwrite(change(self.live.stored(days)))
 
     def delete_days(self, days: Collection[str]) -> None:
         """Remove ``days``. No row is read or written."""
-        self.forget_summaries(days)
+        _forget_summaries(self.warehouse, days)
         self._drop_from_archive(days)
         self.live.drop_days(days)
 
@@ -84,27 +87,19 @@ class History:
         """A stored per-day summary, brought up to date by reading only the days that it lacks.
 
         ``summarise`` turns stored rows into summary rows and keeps ``load_day`` among its grouping columns.
+        A day's summary becomes one file.
         """
         schema = summarise(self.live.stored()).drop(LOAD_DAY).schema
         table = DayTable(self.warehouse, _SUMMARY_PREFIX + name, schema)
         days, summarised = set(self.days()), set(table.days())
         table.drop_days(summarised - days)
         if missing := days - summarised:
-            table.overwrite(summarise(self.stored(missing)))
+            table.overwrite(spread_by_day(summarise(self.stored(missing)), dict.fromkeys(missing, 1)))
         return table.stored()
 
     def has_summary(self, name: str) -> bool:
         """Whether ``summary`` has been used with this name."""
-        return _SUMMARY_PREFIX + name in self._summary_tables()
-
-    def forget_summaries(self, days: Collection[str] | None = None) -> None:
-        """Drop the summaries of ``days``, or of all days, so that they are computed again when needed."""
-        for table in self._summary_tables():
-            outdated = self.warehouse.partitions(table) if days is None else days
-            self.warehouse.drop_partitions(table, LOAD_DAY, outdated)
-
-    def _summary_tables(self) -> list[str]:
-        return [table for table in self.warehouse.tables() if table.startswith(_SUMMARY_PREFIX)]
+        return self.warehouse.exists(_SUMMARY_PREFIX + name)
 
     def _archived_days(self) -> set[str]:
         if not self.warehouse.exists(ARCHIVE):
@@ -116,9 +111,34 @@ class History:
             self.archive().drop_days(days)
 
 
+@contextmanager
+def outside_writes(warehouse: Warehouse) -> Iterator[None]:
+    """Let other code, such as a user's SQL, write to the history. The days it changes lose their summaries."""
+
+    def files() -> set[tuple[str, str]]:
+        tables = (DayTable(warehouse, name, _STORED_SCHEMA) for name in (HISTORY, ARCHIVE) if warehouse.exists(name))
+        return {(day, name) for table in tables for day, names in table.files().items() for name in names}
+
+    before = files() if _summary_tables(warehouse) else None
+    try:
+        yield
+    finally:
+        if before is not None:
+            _forget_summaries(warehouse, {day for day, _ in before ^ files()})
+
+
+def _forget_summaries(warehouse: Warehouse, days: Collection[str]) -> None:
+    for table in _summary_tables(warehouse):
+        warehouse.drop_partitions(table, LOAD_DAY, days)
+
+
+def _summary_tables(warehouse: Warehouse) -> list[str]:
+    return [table for table in warehouse.tables() if table.startswith(_SUMMARY_PREFIX)]
+
+
 def _move(days: Collection[str], origin: DayTable, destination: DayTable) -> None:
     if days:
-        destination.overwrite(origin.stored(days), regroup=False)
+        destination.overwrite(origin.stored(days))
         origin.drop_days(days)
 
 

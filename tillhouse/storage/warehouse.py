@@ -7,6 +7,7 @@ and it assumes one writer per table at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Mapping
@@ -19,6 +20,8 @@ from tillhouse.operators.conform import conform_or_fail
 from tillhouse.schemas import BOOKKEEPING_COLUMNS
 from tillhouse.session import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 _NEXT = "__next"
 _PREVIOUS = "__previous"
 
@@ -71,6 +74,10 @@ class Warehouse:
         """The folder that holds the table's files."""
         return self._describe(table)["location"]
 
+    def options(self, table: str) -> dict[str, str]:
+        """The options that the table was created with, by their names in lower case."""
+        return {name.lower(): value for name, value in self._describe(table).get("storage_properties", {}).items()}
+
     def read(self, table: str) -> DataFrame:
         """All rows of a table, in its business columns."""
         return self.stored(table).drop(*BOOKKEEPING_COLUMNS)
@@ -126,6 +133,7 @@ class Warehouse:
         self._rename(incoming, table)
         if replacing:
             self._drop(outgoing)
+        logger.info("%s %s.%s", "Replaced" if replacing else "Created", self.database, table)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` by column name, creating the table if it is missing. Repeats are kept."""
@@ -172,12 +180,11 @@ class Warehouse:
         if present:
             specs = ", ".join(f"PARTITION ({_identifier(column)} = ?)" for _ in present)
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {specs}", args=present)
+            logger.info("Dropped %s from %s.%s", ", ".join(present), self.database, table)
 
     def _require_dynamic_overwrite(self, table: str) -> None:
         """Without this table option, an overwrite erases every partition. As a write option it is ignored."""
-        details = self._describe(table)
-        options = {key.lower(): value.lower() for key, value in details.get("storage_properties", {}).items()}
-        if not details.get("partition_columns") or options.get("partitionoverwritemode") != "dynamic":
+        if self.options(table).get("partitionoverwritemode", "").lower() != "dynamic":
             raise TableLayoutError(f"{table} must be partitioned, with partitionOverwriteMode 'dynamic'")
 
     def _describe(self, table: str) -> dict:

@@ -1,25 +1,35 @@
 """Keep revenue per category current while purchases stream in."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import is_valid_date
-from tillhouse.operators.sales import product_totals, roll_up_to_categories
-from tillhouse.schemas import CATEGORY_MART
+from tillhouse.operators.sales import category_totals, totals_per_listing
+from tillhouse.schemas import CATEGORY_MART, CATEGORY_MART_SCHEMA
 from tillhouse.storage import Warehouse
 from tillhouse.streaming.feeds import start_batches
 
+_LAST_BATCH = "last_batch"
+
 
 def start_category_mart(
     purchases: DataFrame, products: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain the category mart over all streamed purchases with a valid date, however late they come.
+    """Run ``add_to_mart`` on each micro-batch of purchases. A mart that already exists is carried forward."""
+    warehouse.create(CATEGORY_MART, CATEGORY_MART_SCHEMA)
+    return start_batches(purchases, partial(add_to_mart, products=products, warehouse=warehouse), checkpoint, every)
 
-    Spark's state is one running total per product. Adding up before the join keeps a best seller from
-    crowding one task, which a stateful stream has no adaptive execution to repair.
-    """
 
-    def publish(totals: DataFrame, _batch_id: int) -> None:
-        warehouse.replace(CATEGORY_MART, roll_up_to_categories(totals, products))
+def add_to_mart(purchases: DataFrame, batch_key: str, products: DataFrame, warehouse: Warehouse) -> None:
+    """Add the revenue of a batch's purchases with a valid date, however late they come.
 
-    return start_batches(product_totals(purchases.where(is_valid_date())), publish, checkpoint, every, "complete")
+    The mart is the only state, so a batch costs the same however long the stream has run. The batch's key is
+    stored as an option of the new table and appears together with its rows, which exposes a replay.
+    """
+    if warehouse.options(CATEGORY_MART).get(_LAST_BATCH) == batch_key:
+        return
+    so_far = warehouse.read(CATEGORY_MART).withColumnRenamed("total_revenue_category", "total_revenue")
+    arrived = totals_per_listing(purchases.where(is_valid_date()), products).select(so_far.columns)
+    warehouse.replace(CATEGORY_MART, category_totals(arrived.unionByName(so_far)), options={_LAST_BATCH: batch_key})

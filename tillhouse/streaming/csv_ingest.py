@@ -22,20 +22,20 @@ _LINE_COUNTS = {"loaded_rows": LOADED, "rejected_rows": REJECTED, "skipped_lines
 def start_csv_ingest(
     lines: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Run ``ingest_batch`` on each micro-batch of a ``line_feed``. The tables belong to this checkpoint."""
+    """Run ``ingest_batch`` on each micro-batch of a ``line_feed``."""
     for table, rows in _outputs(parse_lines(lines, PURCHASE_SCHEMA)).items():
         warehouse.create(table, rows.schema, partitioned_by=LOAD_BATCH)
     return start_batches(lines, partial(ingest_batch, warehouse=warehouse), checkpoint, every)
 
 
-def ingest_batch(lines: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+def ingest_batch(lines: DataFrame, batch_key: str, warehouse: Warehouse) -> None:
     """Add a batch's records to the purchases table, its bad lines to the quarantine and its files to the log.
 
     Each table gets one partition per batch, so a replay overwrites its own earlier attempt.
     """
 
     def write(table: str, rows: DataFrame) -> None:
-        warehouse.insert(table, rows.withColumn(LOAD_BATCH, F.lit(str(batch_id))), overwrite_partitions=True)
+        warehouse.insert(table, rows.withColumn(LOAD_BATCH, F.lit(batch_key)), overwrite_partitions=True)
 
     parsed = parse_lines(lines, PURCHASE_SCHEMA).persist()
     try:

@@ -31,18 +31,21 @@ def line_feed(
 
 
 def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    every: str | None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Start calling ``handle`` with each micro-batch and its number.
+    """Start calling ``handle`` with each micro-batch and its key.
+
+    A batch that is replayed has the same key as before. No other batch has, not even of another checkpoint.
 
     With ``every``, such as ``"1 minute"``, the stream runs until it is stopped. Without, it works off what has
     landed and ends, which suits a scheduler.
     """
-    writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
+
+    def handle_keyed(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{stream_id}_{batch_id}")
+
+    writer = stream.writeStream.foreachBatch(handle_keyed)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", checkpoint).start()
 

@@ -8,6 +8,7 @@ from tillhouse.functions.dates import is_valid_date
 from tillhouse.operators.changes import inserts
 from tillhouse.operators.sales import enrich
 from tillhouse.schemas import LOAD_CHANGE_ID, PURCHASE_COLUMNS
+from tillhouse.session import in_parallel
 from tillhouse.storage import History, Warehouse
 from tillhouse.streaming.feeds import start_batches
 
@@ -28,10 +29,20 @@ def append_inserts(changes: DataFrame, products: DataFrame, warehouse: Warehouse
     and a batch that is replayed. It reads one column of the batch's dates, and Parquet's statistics skip the
     files that hold only older changes.
     """
-    history, arrived = History(warehouse), inserts(changes)
-    dated = arrived.where(is_valid_date()).select(*PURCHASE_COLUMNS, F.col("change_id").alias(LOAD_CHANGE_ID))
-    days, oldest = dated.agg(F.collect_set("purchase_date"), F.min(LOAD_CHANGE_ID)).first()
-    if days:
-        stored = history.stored(days).select(LOAD_CHANGE_ID).where(F.col(LOAD_CHANGE_ID) >= oldest)
-        history.append(enrich(dated.distinct().join(stored, LOAD_CHANGE_ID, "left_anti"), products))
-    warehouse.append_new(UNDATED_INSERTS, arrived.where(~is_valid_date()), "change_id")
+    arrived = inserts(changes)
+    in_parallel(
+        warehouse.spark,
+        lambda: _append_unseen(arrived.where(is_valid_date()), products, History(warehouse)),
+        lambda: warehouse.append_new(UNDATED_INSERTS, arrived.where(~is_valid_date()), "change_id"),
+    )
+
+
+def _append_unseen(dated: DataFrame, products: DataFrame, history: History) -> None:
+    per_day = dated.groupBy("purchase_date").agg(F.count("*"), F.min("change_id")).collect()
+    if not per_day:
+        return
+    sizes = {day: rows for day, rows, _ in per_day}
+    oldest = min(change_id for _, _, change_id in per_day)
+    stored = history.stored(sizes).select(LOAD_CHANGE_ID).where(F.col(LOAD_CHANGE_ID) >= oldest)
+    purchases = dated.select(*PURCHASE_COLUMNS, F.col("change_id").alias(LOAD_CHANGE_ID)).distinct()
+    history.append(enrich(purchases.join(stored, LOAD_CHANGE_ID, "left_anti"), products), sizes)

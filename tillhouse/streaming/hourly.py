@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import is_valid_date, utc_day, utc_hour
 from tillhouse.functions.money import total
 from tillhouse.operators.changes import inserts
+from tillhouse.schemas import LOAD_DAY
 from tillhouse.storage import DayTable, Warehouse
 from tillhouse.streaming.feeds import start_batches
 
@@ -26,16 +27,22 @@ def count_inserts(changes: DataFrame, warehouse: Warehouse) -> None:
     """Log the inserts that are new, then recompute from the log just the hours that the batch touches."""
     arrived = inserts(changes).select("change_id", "changed_at", "purchase_date", "total_revenue")
     day, hour = utc_day("changed_at"), F.unix_seconds(utc_hour("changed_at"))
-    days, hours, oldest = arrived.agg(F.collect_set(day), F.collect_set(hour), F.min("change_id")).first()
-    if not days:
+    per_day = (
+        arrived.groupBy(day.alias("day"))
+        .agg(F.count("*").alias("rows"), F.collect_set(hour).alias("hours"), F.min("change_id").alias("oldest"))
+        .collect()
+    )
+    if not per_day:
         return
+    sizes = {row.day: row.rows for row in per_day}
+    hours = [start for row in per_day for start in row.hours]
+    oldest = min(row.oldest for row in per_day)
 
-    log = DayTable(warehouse, COUNTED_INSERTS, arrived.schema, day)
-    counted = log.read(days).select("change_id").where(F.col("change_id") >= oldest)
-    log.append(arrived.distinct().join(counted, "change_id", "left_anti"))
+    log = DayTable(warehouse, COUNTED_INSERTS, arrived.schema)
+    counted = log.read(sizes).select("change_id").where(F.col("change_id") >= oldest)
+    log.append(arrived.distinct().join(counted, "change_id", "left_anti").withColumn(LOAD_DAY, day), sizes)
 
-    touched = hourly_totals(log.read(days).where(hour.isin(hours)))
-    warehouse.create(HOURLY_REVENUE, touched.schema)
+    touched = hourly_totals(log.read(sizes).where(hour.isin(hours)))
     untouched = warehouse.read(HOURLY_REVENUE).where(~F.unix_seconds("hour_start").isin(hours))
     warehouse.replace(HOURLY_REVENUE, untouched.unionByName(touched).hint("rebalance"))
 
