@@ -1,11 +1,12 @@
 """The command line, from CSV files to a maintained warehouse."""
 
+import json
 import uuid
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.shop import (
     FIRST,
     FULL_MART,
@@ -19,9 +20,22 @@ from tests.shop import (
     purchase,
 )
 from tillhouse import Warehouse
-from tillhouse.cli import main
+from tillhouse.cli import main, reports
+from tillhouse.plans.marts import rebuild_mart
 from tillhouse.plans.merges import PURCHASE_REPLICA
-from tillhouse.schemas import CHANGE_SCHEMA, HISTORY, PRODUCTS, PURCHASES, STAGED_PURCHASES, TABLE_SCHEMAS
+from tillhouse.plans.run_log import RUN_LOG, recorded
+from tillhouse.queries import analytics, quality, reloads
+from tillhouse.queries.copies import open_copy, scratch_database
+from tillhouse.schemas import (
+    CATEGORY_MART,
+    CHANGE_SCHEMA,
+    HISTORY,
+    PRODUCTS,
+    PURCHASES,
+    STAGED_PRODUCTS,
+    STAGED_PURCHASES,
+    TABLE_SCHEMAS,
+)
 
 
 @pytest.fixture
@@ -69,7 +83,7 @@ def test_transfer_script_export_and_drop(tillhouse, source, warehouse, tmp_path,
 
     assert_rows(warehouse.read("report"), [(FIRST, 2)])
     assert capsys.readouterr().out.strip().endswith("/export_report")
-    assert warehouse.tables() == ["export_report", "report"]
+    assert warehouse.tables() == ["export_report", RUN_LOG, "report"]
 
 
 def test_streams_work_off_a_landing_folder_and_end(tillhouse, source, warehouse, tmp_path):
@@ -89,3 +103,82 @@ def test_a_bad_date_ends_the_command_before_it_touches_the_warehouse(tillhouse,
         tillhouse("run", "2020-13-01", "--source", "anywhere")
     assert failure.value.code == 2
     assert warehouse.tables() == []
+
+
+def test_a_table_is_compared_with_a_hand_written_file_and_with_its_own_export(tillhouse, loaded, tmp_path, capsys):
+    expected = tmp_path / "expected.csv"
+    expected.write_bytes(b"product_category,total_revenue_category\r\nShoes,1300\r\nT-Shirt,1540.0\r\n")
+    tillhouse("compare", CATEGORY_MART, expected)
+    tillhouse("export", HISTORY)
+    export = capsys.readouterr().out.strip()
+    tillhouse("compare", HISTORY, export)
+
+    tillhouse("delete", SECOND)
+    with pytest.raises(SystemExit, match="in 4 distinct rows"):
+        tillhouse("compare", HISTORY, export)
+    assert "missing" in capsys.readouterr().out
+
+
+def test_a_mart_is_published_to_a_database_whose_address_stays_out_of_the_log(spark, tillhouse, loaded):
+    database = scratch_database(spark)
+    for _ in range(2):
+        tillhouse("publish", CATEGORY_MART, "--to", database.url)
+    assert_rows(database.read(CATEGORY_MART), FULL_MART.items())
+
+    tillhouse("publish", CATEGORY_MART, "--to", database.url, "--append")
+    assert database.read(CATEGORY_MART).count() == 4
+    assert database.url not in str(rows_of(loaded.read(RUN_LOG)))
+
+
+def test_jobs_are_logged_with_their_outcome_and_reads_are_not(tillhouse, source, warehouse):
+    tillhouse("run", FIRST, *source)
+    tillhouse("show", CATEGORY_MART)
+    with pytest.raises(LookupError):
+        tillhouse("run", SECOND, "--source", "catalog:default")
+
+    runs = rows_of(warehouse.read(RUN_LOG).orderBy("started_at").select("job", "arguments", "status", "error"))
+    assert [(job, json.loads(arguments)["date"], *outcome) for job, arguments, *outcome in runs] == [
+        ("run", FIRST, "succeeded", None),
+        ("run", SECOND, "failed", "LookupError"),
+    ]
+
+
+def test_a_job_is_logged_as_running_until_it_ends(warehouse):
+    with recorded(warehouse, "compact", {}):
+        assert_rows(warehouse.read(RUN_LOG).select("status", "ended_at"), [("running", None)])
+    assert_rows(warehouse.read(RUN_LOG).selectExpr("status", "ended_at >= started_at"), [("succeeded", True)])
+
+
+@pytest.fixture(scope="module")
+def stocked(spark, small_dir) -> Warehouse:
+    _, warehouse = open_copy(spark, small_dir, STAGED_PRODUCTS, HISTORY)
+    rebuild_mart(warehouse)
+    return warehouse
+
+
+REPORT_SQL = {
+    "reconcile": quality.DATE_RECONCILIATION_SQL,
+    "backfill-preview": reloads.BACKFILL_EFFECT_SQL,
+    "lateness": quality.CHANGE_LATENESS_SQL,
+    "unknown-products": quality.UNKNOWN_PRODUCTS_SQL,
+    "catalog-changes": quality.SNAPSHOT_CHANGES_SQL,
+    "restatement": analytics.RESTATEMENT_SQL,
+    "product-identity": analytics.IDENTITY_GROUPS_SQL,
+}
+
+
+@pytest.mark.parametrize("report", list(reports.commands), ids=lambda report: report.name)
+def test_every_report_can_be_stored(spark, stocked, small_dir, report):
+    words = {
+        "first": ["2019-12-01"],
+        "last": [THIRD],
+        "as_of": [THIRD],
+        "table": [HISTORY],
+        "--source": ["--source", small_dir],
+    }
+    given = [word for argument in report.arguments for word in words.get(argument.name, [])]
+    main(["--warehouse", stocked.database, "report", report.name, *given, "--into", "result"], spark)
+
+    assert not stocked.read("result").isEmpty()
+    if report.name in REPORT_SQL:
+        assert_matches_sql(stocked.read("result"), REPORT_SQL[report.name], small_dir)

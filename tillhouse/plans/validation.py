@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.checksums import checksum
 from tillhouse.functions.dates import date_key
 from tillhouse.functions.money import total
-from tillhouse.operators.compare import diff_summary
+from tillhouse.operators.compare import diff_rows, diff_summary
 from tillhouse.operators.frames import stack
 from tillhouse.operators.sales import category_totals, enrich
 from tillhouse.plans.daily import run_day
 from tillhouse.quality.rules import rule_report, with_failed_rules
 from tillhouse.schemas import CATEGORY_MART, HISTORY, LOAD_DAY, SALE_COLUMNS, STAGED_PRODUCTS, STAGED_PURCHASES
 from tillhouse.session import materialize
+from tillhouse.sources.csv_export import read_export
 from tillhouse.sources.stores import Source, read_products, read_purchases
 from tillhouse.storage import History, Warehouse
 
@@ -59,13 +60,10 @@ def validate_run(source: Source, warehouse: Warehouse, run_date: str | date) ->
     return before.unionByName(report("after", _other_days(history, day)))
 
 
-def _other_days(history: History, day: str) -> DataFrame:
-    return (
-        history.stored()
-        .where(F.col(LOAD_DAY) != day)
-        .groupBy(LOAD_DAY, "product_category")
-        .agg(F.count("*").alias("rows"), total().alias("total_revenue"), checksum(SALE_COLUMNS).alias("checksum"))
-    )
+def compare_with_csv(warehouse: Warehouse, table: str, expected_path: str) -> DataFrame:
+    """The ``diff_rows`` between a table and CSV files of its expected content, exported or written by hand."""
+    stored = warehouse.read(table)
+    return materialize(diff_rows(stored, read_export(warehouse.spark, expected_path, stored.schema)))
 
 
 def screen_purchases(source: Source, warehouse: Warehouse) -> DataFrame:
@@ -89,3 +87,12 @@ def clean_purchases(warehouse: Warehouse) -> DataFrame:
 def quarantined_purchases(warehouse: Warehouse) -> DataFrame:
     """The other purchases, with their ``failed_rules``."""
     return warehouse.read(SCREENED_PURCHASES).where("verdict = 'quarantined'").drop("verdict")
+
+
+def _other_days(history: History, day: str) -> DataFrame:
+    return (
+        history.stored()
+        .where(F.col(LOAD_DAY) != day)
+        .groupBy(LOAD_DAY, "product_category")
+        .agg(F.count("*").alias("rows"), total().alias("total_revenue"), checksum(SALE_COLUMNS).alias("checksum"))
+    )

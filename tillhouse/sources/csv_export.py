@@ -15,10 +15,9 @@ _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "multiLine": "true",
 }
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_WRITING = {"lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_csv(warehouse: Warehouse, name: str, rows: DataFrame, rows_per_file: int = 1_000_000) -> str:
@@ -28,12 +27,12 @@ def export_csv(warehouse: Warehouse, name: str, rows: DataFrame, rows_per_file:
     warehouse there; files that the catalog does not own are never overwritten. Values may hold line breaks,
     so a file cannot be split between readers: ``rows_per_file`` keeps each one small.
     """
-    warehouse.replace(name, rows, "csv", {**_DIALECT, **_KEEP_SPACES, "maxRecordsPerFile": str(rows_per_file)})
+    warehouse.replace(name, rows, "csv", {**_DIALECT, **_WRITING, "maxRecordsPerFile": str(rows_per_file)})
     return warehouse.location(name)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read an export back. A header or a value that disagrees with ``schema`` fails the job."""
+    """Read an export, or any files in its format. A header or a value at odds with ``schema`` fails the job."""
     # With its default null marker, Spark reads "" as null too. A marker that no value equals prevents that.
     options = {**_DIALECT, "nullValue": uuid.uuid4().hex, "enforceSchema": "false", "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**options).csv(folder)
