@@ -98,11 +98,7 @@ def mart_of(warehouse: Warehouse) -> dict:
 
 def files_by_day(warehouse: Warehouse, table: str = HISTORY) -> dict[str, set[str]]:
     """The names of each day's files. Spark names every file anew, so equal names mean no rewrite."""
-    files: dict[str, set[str]] = {}
-    for path in warehouse.stored(table).inputFiles():
-        folder, name = path.split("/")[-2:]
-        files.setdefault(folder.partition("=")[2], set()).add(name)
-    return files
+    return warehouse.partition_files(table)
 
 
 def changed_days(before: dict[str, set[str]], after: dict[str, set[str]]) -> set[str]:

@@ -105,7 +105,7 @@ def test_compaction_scatters_no_malformed_date_over_more_files(spark, warehouse)
 
     report = upkeep.compact(table, 4 * table.stored().select("_metadata.file_size").first()[0])
     assert_rows(report.select("row_count", "files_before", "files_after"), [(100, 1, 1)] * 12)
-    assert len(table.files()["undated"]) <= 4
+    assert len(files_by_day(warehouse, "t")["undated"]) <= 4
 
 
 def test_a_failed_compaction_loses_no_row(fragmented, monkeypatch):

@@ -108,3 +108,19 @@ def test_screening_finds_every_purchase_either_clean_or_quarantined(shop, wareho
         ],
     )
     assert ("any", 5, 14) in rows_of(report)
+
+
+def test_a_screening_replaces_the_last_one_only_if_it_succeeds(shop, warehouse):
+    shop.purchases.append(purchase(11, "soon"))
+    validation.screen_purchases(shop, warehouse)
+    shop.purchases.pop()
+
+    shop.broken = True
+    with pytest.raises(Exception, match=FAULT):
+        validation.screen_purchases(shop, warehouse)
+    assert validation.quarantined_purchases(warehouse).count() == 1
+
+    shop.broken = False
+    validation.screen_purchases(shop, warehouse)
+    assert validation.quarantined_purchases(warehouse).isEmpty()
+    assert_rows(validation.clean_purchases(warehouse), PURCHASE_ROWS)

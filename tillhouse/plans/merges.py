@@ -27,9 +27,9 @@ def purchase_replica(warehouse: Warehouse) -> DayTable:
 
 def reset_replica(warehouse: Warehouse, purchases: DataFrame) -> None:
     """Start the replica afresh from a snapshot, and forget which changes were merged before."""
+    replica, sizes = purchase_replica(warehouse), rows_per_day(purchases)
+    replica.replace_days(purchases, {*sizes, *replica.days()}, sizes)
     warehouse.drop(ACCEPTED_CHANGES)
-    warehouse.drop(PURCHASE_REPLICA)
-    purchase_replica(warehouse).append(purchases)
 
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:

@@ -73,9 +73,12 @@ def screen_purchases(source: Source, warehouse: Warehouse) -> DataFrame:
     """
     checked = with_failed_rules(read_purchases(source), read_products(source))
     verdict = F.when(F.size("failed_rules") == 0, "clean").otherwise("quarantined")
-    warehouse.drop(SCREENED_PURCHASES)
     warehouse.create(SCREENED_PURCHASES, checked.schema, partitioned_by="verdict")
-    warehouse.insert(SCREENED_PURCHASES, checked.withColumn("verdict", verdict))
+    earlier = warehouse.partition_files(SCREENED_PURCHASES)
+    warehouse.insert(SCREENED_PURCHASES, checked.withColumn("verdict", verdict), overwrite_partitions=True)
+    now = warehouse.partition_files(SCREENED_PURCHASES)
+    without_new_rows = [partition for partition, files in earlier.items() if now[partition] == files]
+    warehouse.drop_partitions(SCREENED_PURCHASES, "verdict", without_new_rows)
     return rule_report(warehouse.read(SCREENED_PURCHASES))
 
 

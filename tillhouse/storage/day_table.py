@@ -1,7 +1,6 @@
 """A table stored by day, so that changing one date costs one date's work."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
@@ -36,14 +35,6 @@ class DayTable:
         """The days that have rows, without reading any."""
         return self.warehouse.partitions(self.name)
 
-    def files(self) -> dict[str, set[str]]:
-        """The names of each day's files. Spark never changes a file or reuses its name."""
-        names = defaultdict(set)
-        for path in self.stored().inputFiles():
-            *_, folder, name = path.split("/")
-            names[folder.partition("=")[2]].add(name)
-        return dict(names)
-
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days. Other days' files are not opened."""
         return self.stored(days).drop(*BOOKKEEPING_COLUMNS)

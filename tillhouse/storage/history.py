@@ -116,8 +116,8 @@ def outside_writes(warehouse: Warehouse) -> Iterator[None]:
     """Let other code, such as a user's SQL, write to the history. The days it changes lose their summaries."""
 
     def files() -> set[tuple[str, str]]:
-        tables = (DayTable(warehouse, name, _STORED_SCHEMA) for name in (HISTORY, ARCHIVE) if warehouse.exists(name))
-        return {(day, name) for table in tables for day, names in table.files().items() for name in names}
+        tables = (warehouse.partition_files(table) for table in (HISTORY, ARCHIVE) if warehouse.exists(table))
+        return {(day, name) for days in tables for day, names in days.items() for name in names}
 
     before = files() if _summary_tables(warehouse) else None
     try:

@@ -10,6 +10,7 @@ import json
 import logging
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -57,13 +58,8 @@ class Warehouse:
         return f"{_identifier(self.database)}.{_identifier(table)}"
 
     def exists(self, table: str) -> bool:
-        """Whether the table exists. A ``replace`` that stopped between its two renames is undone first."""
-        if self._in_catalog(table):
-            return True
-        interrupted = self._in_catalog(table + _PREVIOUS)
-        if interrupted:
-            self._rename(table + _PREVIOUS, table)
-        return interrupted
+        """Whether the table exists."""
+        return self._holder(table) is not None
 
     def tables(self) -> list[str]:
         """The names of all tables."""
@@ -84,16 +80,14 @@ class Warehouse:
 
     def stored(self, table: str) -> DataFrame:
         """All rows of a table, bookkeeping columns included."""
-        if not self.exists(table):
-            raise LookupError(f"There is no table {table} in {self.database}")
-        return self.spark.table(self.qualified(table))
+        return self.spark.table(self._readable(table))
 
     def create(self, table: str, schema: StructType, partitioned_by: str | None = None) -> None:
         """Create an empty table with nullable columns, unless it exists.
 
         ``partitioned_by`` names one more column, of text, whose partitions can be overwritten one by one.
         """
-        if self.exists(table):
+        if self._settle(table):
             return
         layout = ""
         if partitioned_by:
@@ -104,7 +98,7 @@ class Warehouse:
 
     def create_as(self, table: str, rows: DataFrame) -> None:
         """Store ``rows`` as a new table with their own schema. If it exists, nothing is computed."""
-        if not self.exists(table):
+        if not self._settle(table):
             self.replace(table, rows)
 
     def replace(
@@ -121,7 +115,7 @@ class Warehouse:
         ``rows`` may be derived from the table itself.
         """
         incoming, outgoing = table + _NEXT, table + _PREVIOUS
-        replacing = self.exists(table)
+        replacing = self._settle(table)
         self._drop(incoming)
         self.spark.catalog.createTable(
             self.qualified(incoming), source=file_format, schema=rows.schema.toNullable(), **(options or {})
@@ -160,7 +154,7 @@ class Warehouse:
 
     def truncate(self, table: str) -> None:
         """Remove all rows and keep the columns. A missing table is no error."""
-        if self.exists(table):
+        if self._settle(table):
             self.spark.sql(f"TRUNCATE TABLE {self.qualified(table)}")
 
     def drop(self, table: str) -> None:
@@ -173,6 +167,14 @@ class Warehouse:
         found = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
         return sorted(row.partition.partition("=")[2] for row in found)
 
+    def partition_files(self, table: str) -> dict[str, set[str]]:
+        """The names of each partition's files. Spark never changes a file or uses its name again."""
+        names = defaultdict(set)
+        for path in self.stored(table).inputFiles():
+            *_, folder, name = path.split("/")
+            names[folder.partition("=")[2]].add(name)
+        return dict(names)
+
     def drop_partitions(self, table: str, column: str, values: Iterable[str]) -> None:
         """Remove partitions with their data. Values without a partition are ignored."""
         wanted = set(values)
@@ -188,9 +190,29 @@ class Warehouse:
             raise TableLayoutError(f"{table} must be partitioned, with partitionOverwriteMode 'dynamic'")
 
     def _describe(self, table: str) -> dict:
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON")
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._readable(table)} AS JSON")
         return json.loads(described.collect()[0][0])
 
+    def _holder(self, table: str) -> str | None:
+        """The name under which the table's rows are. Between the two renames of ``replace`` it is another."""
+        return next((name for name in (table, table + _PREVIOUS) if self._in_catalog(name)), None)
+
+    def _readable(self, table: str) -> str:
+        holder = self._holder(table)
+        if holder is None:
+            raise LookupError(f"There is no table {table} in {self.database}")
+        return self.qualified(holder)
+
+    def _settle(self, table: str) -> bool:
+        """Undo a ``replace`` that stopped between its renames, and say whether the table exists.
+
+        Only the table's writer may do this. A reader cannot tell a stopped replace from one that is under way.
+        """
+        holder = self._holder(table)
+        if holder not in (table, None):
+            self._rename(holder, table)
+        return holder is not None
+
     def _in_catalog(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(table))
 
