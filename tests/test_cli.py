@@ -130,6 +130,22 @@ def test_a_mart_is_published_to_a_database_whose_address_stays_out_of_the_log(sp
     assert database.url not in str(rows_of(loaded.read(RUN_LOG)))
 
 
+def test_publishing_a_date_replaces_that_date_alone_in_the_database(spark, tillhouse, loaded, tmp_path):
+    database, options = scratch_database(spark), tmp_path / "options.json"
+    options.write_text(json.dumps({"createTableColumnTypes": "purchase_date VARCHAR(20)"}))
+
+    def publish(day: str) -> None:
+        tillhouse("publish-day", day, "--to", database.url, "--jdbc-options", options, "--connections", 1)
+
+    for day in (FIRST, SECOND, THIRD):
+        publish(day)
+    database.execute(f"""INSERT INTO {HISTORY} ("purchase_id", "purchase_date") VALUES (11, '{FIRST} ')""")
+    tillhouse("delete", SECOND)
+    for day in (FIRST, SECOND):
+        publish(day)
+    assert_rows(database.read(HISTORY).select("purchase_id"), [(no,) for no in (1, 2, 3, 8, 9, 10, 11)])
+
+
 def test_jobs_are_logged_with_their_outcome_and_reads_are_not(tillhouse, source, warehouse):
     tillhouse("run", FIRST, *source)
     tillhouse("show", CATEGORY_MART)

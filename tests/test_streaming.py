@@ -38,7 +38,10 @@ def checkpoint(tmp_path) -> str:
 @pytest.fixture
 def land(landing):
     def write(rows, schema=CHANGE_SCHEMA):
-        pq.write_table(arrow_table(rows, schema), landing / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see a file before it is complete.
+        finished = landing.parent / f"{uuid.uuid4().hex}.parquet"
+        pq.write_table(arrow_table(rows, schema), finished)
+        finished.rename(landing / finished.name)
 
     return write
 
@@ -70,7 +73,7 @@ def crash(monkeypatch):
 
 def test_each_insert_reaches_the_history_once(shop, warehouse, changes, checkpoint, land, crash):
     shop.products.append((220, "Second listing", "Tops"))
-    start = partial(start_history, changes, shop.read(PRODUCTS), warehouse, checkpoint)
+    start = partial(start_history, changes, shop, warehouse, checkpoint)
     first, undated = change(10, "insert", purchase(1)), change(11, "insert", purchase(2, "soon"))
     land([first, first, undated, change(12, "update", purchase(3))])
     crash(start)
@@ -82,8 +85,20 @@ def test_each_insert_reaches_the_history_once(shop, warehouse, changes, checkpoi
     assert_rows(warehouse.read(UNDATED_INSERTS).select("change_id"), [(11,)])
 
 
+def test_a_running_stream_knows_products_listed_after_it_started(shop, warehouse, changes, checkpoint, land):
+    query = start_history(changes, shop, warehouse, checkpoint, every="1 second")
+    try:
+        query.processAllAvailable()
+        shop.products.append((300, "Cap", "Hats"))
+        land([change(1, "insert", purchase(1, FIRST, 300))])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(History(warehouse).read().select("product_category"), [("Hats",)])
+
+
 def test_a_redelivery_is_recognised_after_compaction_and_archiving(shop, warehouse, changes, checkpoint, land):
-    start = partial(start_history, changes, shop.read(PRODUCTS), warehouse, checkpoint)
+    start = partial(start_history, changes, shop, warehouse, checkpoint)
     inserts = [change(1, "insert", purchase(1)), change(2, "insert", purchase(2))]
     land(inserts[:1])
     land(inserts[1:])
@@ -98,7 +113,7 @@ def test_a_redelivery_is_recognised_after_compaction_and_archiving(shop, warehou
 
 def test_the_mart_counts_every_purchase_once(spark, shop, warehouse, landing, checkpoint, land, crash):
     purchases = parquet_feed(spark, str(landing), PURCHASE_SCHEMA)
-    start = partial(start_category_mart, purchases, shop.read(PRODUCTS), warehouse, checkpoint)
+    start = partial(start_category_mart, purchases, shop, warehouse, checkpoint)
     land(PURCHASE_ROWS[7:], PURCHASE_SCHEMA)
     start().awaitTermination()
     assert mart_of(warehouse) == {"T-Shirt": 425, "Shoes": 500}
@@ -114,7 +129,7 @@ def test_streams_with_new_checkpoints_carry_a_loaded_mart_forward(spark, shop, l
         (tmp_path / name).mkdir()
         pq.write_table(arrow_table([purchase(11)], PURCHASE_SCHEMA), tmp_path / name / "purchases.parquet")
         purchases = ParquetFolder(spark, str(tmp_path / name)).stream(PURCHASES)
-        start_category_mart(purchases, shop.read(PRODUCTS), loaded, str(tmp_path / f"{name}.state")).awaitTermination()
+        start_category_mart(purchases, shop, loaded, str(tmp_path / f"{name}.state")).awaitTermination()
     assert mart_of(loaded) == {"T-Shirt": 1560, "Shoes": 1300}
 
 

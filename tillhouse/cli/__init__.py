@@ -53,8 +53,14 @@ def _add_commands(subparsers: argparse.Action, commands: Iterable[Command]) -> l
 def _start_session(job: str) -> SparkSession:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"tillhouse {job}").config("spark.ui.enabled", "false")
-    return builder.enableHiveSupport().getOrCreate()
+    return (
+        SparkSession.builder.appName(f"tillhouse {job}")
+        .config("spark.ui.enabled", "false")
+        # A stream runs for weeks, and has to notice when another process replaces the catalog.
+        .config("spark.sql.metadataCacheTTLSeconds", "10")
+        .enableHiveSupport()
+        .getOrCreate()
+    )
 
 
 def _execute(call: Call) -> None:

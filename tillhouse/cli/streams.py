@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.cli.commands import SOURCE, Argument, Call, CommandGroup
 from tillhouse.schemas import CHANGE_SCHEMA, PURCHASE_SCHEMA
+from tillhouse.sources import Source
 from tillhouse.streaming.category_mart import start_category_mart
 from tillhouse.streaming.csv_ingest import start_csv_ingest
 from tillhouse.streaming.feeds import line_feed, parquet_feed
@@ -27,7 +28,7 @@ _FEED = (
 @commands.job("stream-history", *_FEED, *SOURCE)
 def stream_history(call: Call) -> None:
     """Append the change feed's new purchases to the history."""
-    _follow(call, start_history, _change_feed(call), call.products)
+    _follow(call, start_history, _change_feed(call), call.source)
 
 
 @commands.job("stream-replica", *_FEED)
@@ -46,7 +47,7 @@ def stream_hourly(call: Call) -> None:
 def stream_mart(call: Call) -> None:
     """Keep the category mart current from arriving purchases."""
     purchases = parquet_feed(call.spark, call.args.folder, PURCHASE_SCHEMA, call.args.files_per_batch)
-    _follow(call, start_category_mart, purchases, call.products)
+    _follow(call, start_category_mart, purchases, call.source)
 
 
 @commands.job("stream-csv", *_FEED)
@@ -59,5 +60,5 @@ def _change_feed(call: Call) -> DataFrame:
     return parquet_feed(call.spark, call.args.folder, CHANGE_SCHEMA, call.args.files_per_batch)
 
 
-def _follow(call: Call, start: Callable[..., StreamingQuery], *inputs: DataFrame) -> None:
+def _follow(call: Call, start: Callable[..., StreamingQuery], *inputs: DataFrame | Source) -> None:
     start(*inputs, call.warehouse, call.args.checkpoint, call.args.every).awaitTermination()

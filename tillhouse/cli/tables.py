@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 
 from tillhouse.cli.commands import CONNECTION, DATE, TABLE, Argument, Call, CommandGroup
 from tillhouse.plans import sql_script, staging, validation
+from tillhouse.schemas import HISTORY
 from tillhouse.sources.csv_export import export_csv
+from tillhouse.storage import History
 
 commands = CommandGroup()
 
+_TARGET = (Argument("--to", secret=True, required=True, help="the database's jdbc: URL"), *CONNECTION)
+
 
 @commands.job("create-tables")
 def create_tables(call: Call) -> None:
@@ -47,13 +51,7 @@ def export(call: Call) -> None:
     print(export_csv(call.warehouse, f"export_{table}", call.warehouse.read(table)))
 
 
-@commands.job(
-    "publish",
-    TABLE,
-    Argument("--to", secret=True, required=True, help="the database's jdbc: URL"),
-    Argument("--append", action="store_true", help="add to the database's table instead of replacing it"),
-    *CONNECTION,
-)
+@commands.job("publish", TABLE, Argument("--append", action="store_true", help="add, rather than replace"), *_TARGET)
 def publish(call: Call) -> None:
     """Copy a table to a SQL database, such as the one behind a dashboard."""
     database, table = call.database(call.args.to), call.args.table
@@ -61,6 +59,13 @@ def publish(call: Call) -> None:
     write(table, call.warehouse.read(table))
 
 
+@commands.job("publish-day", DATE, *_TARGET)
+def publish_day(call: Call) -> None:
+    """Replace one date in a SQL database's copy of the history."""
+    day = call.args.date
+    call.database(call.args.to).replace_day(HISTORY, History(call.warehouse).read([day]), day)
+
+
 @commands.job("drop", TABLE)
 def drop(call: Call) -> None:
     """Remove a table with its data."""

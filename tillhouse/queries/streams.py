@@ -32,8 +32,7 @@ def _new_checkpoint(spark: SparkSession) -> str:
 def stream_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history built from the change feed's inserts."""
     source, warehouse = open_copy(spark, data_dir)
-    changes, products = source.stream(PURCHASE_CHANGES), source.read(PRODUCTS)
-    start_history(changes, products, warehouse, _new_checkpoint(spark)).awaitTermination()
+    start_history(source.stream(PURCHASE_CHANGES), source, warehouse, _new_checkpoint(spark)).awaitTermination()
     return History(warehouse).read()
 
 
@@ -43,8 +42,7 @@ STREAMED_HISTORY_SQL = f"SELECT * FROM {enriched(_INSERTS)} WHERE {valid()}"
 def stream_category_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category mart once all purchases have streamed in."""
     source, warehouse = open_copy(spark, data_dir)
-    purchases, products = source.stream(PURCHASES), source.read(PRODUCTS)
-    start_category_mart(purchases, products, warehouse, _new_checkpoint(spark)).awaitTermination()
+    start_category_mart(source.stream(PURCHASES), source, warehouse, _new_checkpoint(spark)).awaitTermination()
     return warehouse.read(CATEGORY_MART)
 
 

@@ -1,13 +1,12 @@
 """Keep revenue per category current while purchases stream in."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import is_valid_date
 from tillhouse.operators.sales import category_totals, totals_per_listing
 from tillhouse.schemas import CATEGORY_MART, CATEGORY_MART_SCHEMA
+from tillhouse.sources.stores import Source, read_products
 from tillhouse.storage import Warehouse
 from tillhouse.streaming.feeds import start_batches
 
@@ -15,11 +14,18 @@ _LAST_BATCH = "last_batch"
 
 
 def start_category_mart(
-    purchases: DataFrame, products: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
+    purchases: DataFrame, source: Source, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Run ``add_to_mart`` on each micro-batch of purchases. A mart that already exists is carried forward."""
+    """Run ``add_to_mart`` on each micro-batch of purchases, with the source's catalog of that moment.
+
+    A mart that already exists is carried forward, so the stream must bring only purchases that it lacks.
+    """
+
+    def add(batch: DataFrame, batch_key: str) -> None:
+        add_to_mart(batch, batch_key, read_products(source), warehouse)
+
     warehouse.create(CATEGORY_MART, CATEGORY_MART_SCHEMA)
-    return start_batches(purchases, partial(add_to_mart, products=products, warehouse=warehouse), checkpoint, every)
+    return start_batches(purchases, add, checkpoint, every)
 
 
 def add_to_mart(purchases: DataFrame, batch_key: str, products: DataFrame, warehouse: Warehouse) -> None:

@@ -9,6 +9,7 @@ from tillhouse.operators.changes import inserts
 from tillhouse.operators.sales import enrich
 from tillhouse.schemas import LOAD_CHANGE_ID, PURCHASE_COLUMNS
 from tillhouse.session import in_parallel
+from tillhouse.sources.stores import Source, read_products
 from tillhouse.storage import History, Warehouse
 from tillhouse.streaming.feeds import start_batches
 
@@ -16,10 +17,14 @@ UNDATED_INSERTS = "quarantine_undated_inserts"
 
 
 def start_history(
-    changes: DataFrame, products: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
+    changes: DataFrame, source: Source, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Run ``append_inserts`` on each micro-batch of the change feed."""
-    return start_batches(changes, lambda batch, _: append_inserts(batch, products, warehouse), checkpoint, every)
+    """Run ``append_inserts`` on each micro-batch of the change feed, with the source's catalog of that moment."""
+
+    def append(batch: DataFrame, _batch_key: str) -> None:
+        append_inserts(batch, read_products(source), warehouse)
+
+    return start_batches(changes, append, checkpoint, every)
 
 
 def append_inserts(changes: DataFrame, products: DataFrame, warehouse: Warehouse) -> None:
