@@ -1,5 +1,7 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tillhouse.quality.purchases import repeated_ids
 from tillhouse.quality.reconcile import stale_dates
 from tillhouse.quality.rules import with_failed_rules
 from tillhouse.queries import analytics, basics, files, quality
-from tillhouse.schemas import PURCHASE_SCHEMA, PURCHASES_CSV
+from tillhouse.schemas import PRODUCTS, PURCHASE_SCHEMA, PURCHASES_CSV
 from tillhouse.sources import ParquetFolder
 from tillhouse.sources.csv_lines import loaded_records, parse_lines
 
@@ -76,13 +78,26 @@ def skewed(spark, configure):
     return spark.range(90_000, numPartitions=16).selectExpr(*columns).toDF(*PURCHASE_SCHEMA.fieldNames())
 
 
+def test_the_search_for_stale_dates_shuffles_sums_and_no_purchases(shop, skewed):
+    plan = plan_of(stale_dates(skewed, skewed, shop.read(PRODUCTS)))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled
+    assert not [columns for columns in shuffled if "purchase_id" in columns or "user_id" in columns]
+
+
+def stale_among_many_dates(purchases, products):
+    """With a date text per row, the hot product is still hot after it has been summed per date."""
+    scattered = purchases.withColumn("purchase_date", F.col("user_id").cast("string"))
+    return stale_dates(scattered, scattered, products)
+
+
 @pytest.mark.parametrize(
     ("job", "joins"),
     [
         pytest.param(enrich, 1, id="enrich"),
         pytest.param(with_failed_rules, 2, id="rules"),
         pytest.param(lambda purchases, products: repeated_ids(purchases), 1, id="repeated ids"),
-        pytest.param(lambda purchases, products: stale_dates(purchases, purchases, products), 1, id="stale dates"),
+        pytest.param(stale_among_many_dates, 1, id="stale dates"),
     ],
 )
 def test_a_hot_key_is_split_over_tasks_when_the_other_side_is_too_large_to_broadcast(spark, skewed, job, joins):

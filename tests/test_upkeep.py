@@ -80,6 +80,19 @@ def test_compaction_merges_split_days_and_leaves_the_others(loaded):
     assert changed_days(files, files_by_day(loaded)) == {SECOND}
 
 
+def test_routine_upkeep_leaves_earlier_dates_alone(spark, shop, loaded):
+    history = History(loaded)
+    history.append(frame(spark, [(*purchase(11, day), None, None) for day in (FIRST, SECOND)] * 2, SALE_SCHEMA))
+    files = files_by_day(loaded)
+
+    upkeep.remove_copies(loaded, since=SECOND)
+    upkeep.fill_unknown(loaded, shop.read(PRODUCTS), since=SECOND)
+    report = upkeep.compact(history.live, since=SECOND)
+    assert_rows(report.select("purchase_date", "files_after"), [(SECOND, 1), (THIRD, 1)])
+    assert changed_days(files, files_by_day(loaded)) == {SECOND}
+    assert mart_of(loaded) == {"T-Shirt": 1550, "Shoes": 1300, None: 20}
+
+
 @pytest.fixture
 def fragmented(spark, warehouse) -> DayTable:
     """One day of 6,000 identical rows in twelve files."""

@@ -17,7 +17,7 @@ from tillhouse.analytics.buyers import attributable
 from tillhouse.functions.dates import as_date
 from tillhouse.operators.frames import join_skewed
 from tillhouse.operators.products import identified
-from tillhouse.session import materialize, shuffle_tasks
+from tillhouse.session import in_parallel, materialize, shuffle_tasks
 
 # The size comes first so that, as a struct, these columns order baskets from small to large.
 _BASKET = ["size", "user_id", "day"]
@@ -36,8 +36,12 @@ def bought_together(purchases: DataFrame, min_baskets: int = 2) -> DataFrame:
     if min_baskets < 2:
         raise ValueError("A pair must share at least two baskets")
     items = _basket_items(purchases)
-    basket_count = items.select("user_id", "day").distinct().count()
-    pairable = materialize(_outside_largest(items, _product_facts(items)))
+    baskets_by_size = items.groupBy("size").agg(F.expr("count(*) DIV size").alias("baskets"))
+    basket_count, pairable = in_parallel(
+        items.sparkSession,
+        lambda: baskets_by_size.agg(F.sum("baskets")).first()[0],
+        lambda: materialize(_outside_largest(items, _product_facts(items))),
+    )
 
     def side(suffix: str) -> DataFrame:
         return pairable.withColumnsRenamed(
@@ -107,16 +111,16 @@ def _pool_small(items: DataFrame, offers: DataFrame) -> DataFrame:
 
 def _pool_large(items: DataFrame, offers: DataFrame) -> DataFrame:
     """The same as ``_pool_small``, at the price of one more join, with a basket spread over many tasks."""
-    offered = join_skewed(items, offers, "product_id")
+    offered = join_skewed(items, offers, "product_id", "left")
     pools = offered.groupBy("user_id", "day").agg(F.sum("offer").alias("pool"))
-    return join_skewed(offered, pools, ["user_id", "day"])
+    return join_skewed(offered, pools, ["user_id", "day"], "left")
 
 
 def _basket_items(purchases: DataFrame) -> DataFrame:
     """One row per basket and product, with the basket's ``size``."""
     items = identified(attributable(purchases)).select("user_id", as_date().alias("day"), "product_id").distinct()
     sizes = items.groupBy("user_id", "day").agg(F.count("*").alias("size"))
-    return materialize(join_skewed(items, sizes, ["user_id", "day"]))
+    return materialize(join_skewed(items, sizes, ["user_id", "day"], "left"))
 
 
 def _product_facts(items: DataFrame) -> DataFrame:

@@ -89,4 +89,4 @@ def identity_groups(sales: DataFrame, catalogs: Iterable[DataFrame]) -> DataFram
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), total_or_zero("revenue").alias("group_revenue")
     )
-    return join_skewed(members, groups, "group_id").select("product_id", *groups.columns)
+    return join_skewed(members, groups, "group_id", "left").select("product_id", *groups.columns)

@@ -121,4 +121,5 @@ SOURCE = (
 )
 DATE = Argument("date", type=date_key, help="YYYY-MM-DD")
 RANGE = (Argument("first", type=date_key, help="YYYY-MM-DD"), Argument("last", type=date_key, help="included"))
+SINCE = Argument("--since", type=date_key, help="look at no earlier date")
 TABLE = Argument("table")

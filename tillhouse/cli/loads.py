@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.cli.commands import DATE, RANGE, SOURCE, TABLE, Argument, Call, CommandGroup
-from tillhouse.functions.dates import date_key
+from tillhouse.cli.commands import DATE, RANGE, SINCE, SOURCE, TABLE, Argument, Call, CommandGroup
 from tillhouse.plans import daily, merges, reloads, sampling, seeding, validation
 from tillhouse.schemas import PURCHASE_CHANGES, RUN_REQUESTS, TABLE_SCHEMAS
 from tillhouse.sources.csv_lines import discover_schema, read_lines
@@ -55,7 +54,7 @@ def run_requests(call: Call) -> DataFrame:
     return reloads.run_requests(call.source, call.warehouse, call.source.read(RUN_REQUESTS))
 
 
-@commands.job("repair", Argument("--since", type=date_key, help="check no earlier date"), _KEEP_ATTRIBUTES, *SOURCE)
+@commands.job("repair", SINCE, _KEEP_ATTRIBUTES, *SOURCE)
 def repair(call: Call) -> None:
     """Reload the dates that no longer match the source, and list them."""
     args = call.args

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.cli.commands import DATE, SOURCE, Argument, Call, CommandGroup
+from tillhouse.cli.commands import DATE, SINCE, SOURCE, Argument, Call, CommandGroup
 from tillhouse.plans import marts, staging, upkeep
 from tillhouse.schemas import CATEGORY_MART
 from tillhouse.storage import History
@@ -29,16 +29,16 @@ def delete(call: Call) -> None:
     marts.update_category_mart(call.warehouse)
 
 
-@commands.job("dedupe")
+@commands.job("dedupe", SINCE)
 def dedupe(call: Call) -> None:
     """Keep one of each identical history row."""
-    upkeep.remove_copies(call.warehouse)
+    upkeep.remove_copies(call.warehouse, call.args.since)
 
 
-@commands.job("fill-unknown", *SOURCE)
+@commands.job("fill-unknown", SINCE, *SOURCE)
 def fill_unknown(call: Call) -> None:
     """Name the history rows whose product has been listed since they were loaded."""
-    upkeep.fill_unknown(call.warehouse, call.products)
+    upkeep.fill_unknown(call.warehouse, call.products, call.args.since)
 
 
 @commands.job("archive", DATE)
@@ -47,10 +47,10 @@ def archive(call: Call) -> None:
     upkeep.archive_before(call.warehouse, call.args.date)
 
 
-@commands.job("compact", Argument("--file-bytes", type=int, default=upkeep.DEFAULT_FILE_BYTES))
+@commands.job("compact", Argument("--file-bytes", type=int, default=upkeep.DEFAULT_FILE_BYTES), SINCE)
 def compact(call: Call) -> DataFrame:
     """Rewrite the history's small files into larger ones."""
-    return upkeep.compact(History(call.warehouse).live, call.args.file_bytes)
+    return upkeep.compact(History(call.warehouse).live, call.args.file_bytes, call.args.since)
 
 
 @commands.job("clean-staging")

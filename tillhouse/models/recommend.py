@@ -41,13 +41,18 @@ def recommend(purchases: DataFrame, products: DataFrame, as_of: str | date, plac
     candidates = F.inline(F.slice("listed", 1, F.least(still_wanted, F.lit(_PAGE_LENGTH)).cast("int")))
     taste = F.when(F.col("shelf") == _WHOLE_SHOP, 0).otherwise(F.col("owned"))
     score = F.col("taste") * F.col("category_share") + _PRIOR_PRODUCTS * F.col("shop_share")
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-    return (
+    scored = (
         join_skewed(_pages_to_open(owned, places), _shelf_pages(owned), ["shelf", "page"], "left")
         .select("user_id", taste.alias("taste"), candidates)
+        .select("user_id", "product_id", score.alias("score"))
+    )
+    # Owned products come along without a score, so one aggregate both merges the shelves and strikes them out.
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    return (
+        scored.unionByName(owned.drop("category"), allowMissingColumns=True)
         .groupBy("user_id", "product_id")
-        .agg(F.max(score).alias("score"))
-        .join(owned, ["user_id", "product_id"], "left_anti")
+        .agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
+        .where("is_new")
         .select("user_id", F.row_number().over(best_first).alias("place"), "product_id")
         .where(F.col("place") <= places)
     )

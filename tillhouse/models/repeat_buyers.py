@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.buyers import buyer_days
@@ -20,10 +20,18 @@ def repeat_probabilities(purchases: DataFrame, as_of: str | date, horizon_days:
     A logistic regression learns from the same question asked one horizon earlier, whose answers are all in by
     ``as_of``. ``bought_again`` shows what later purchases say, if there are any; the model never sees it.
     """
-    days = materialize(buyer_days(purchases).select("user_id", "day"))
-    examples = _buyers_at(days, shift_day(as_of, -horizon_days), horizon_days)
-    buyers = _buyers_at(days, date_key(as_of), horizon_days)
-    training = materialize(examples.select("features", F.col("bought_again").cast("double").alias("label")))
+    earlier, now = shift_day(as_of, -horizon_days), date_key(as_of)
+    views = materialize(
+        buyer_days(purchases)
+        .groupBy("user_id")
+        .agg(_buyer_at(earlier, horizon_days).alias("earlier"), _buyer_at(now, horizon_days).alias("now"))
+    )
+
+    def known(view: str) -> DataFrame:
+        rows = views.select("user_id", f"{view}.*").where("is_known")
+        return rows.select("user_id", "bought_again", array_to_vector(F.col("measures")).alias("features"))
+
+    training, buyers = known("earlier").withColumn("label", F.col("bought_again").cast("double")), known("now")
     if training.isEmpty():
         return buyers.select("user_id", "bought_again", F.lit(0.5).alias("probability"))
 
@@ -32,18 +40,13 @@ def repeat_probabilities(purchases: DataFrame, as_of: str | date, horizon_days:
     return model.transform(buyers).select("user_id", "bought_again", chance.alias("probability"))
 
 
-def _buyers_at(days: DataFrame, cutoff: str, horizon_days: int) -> DataFrame:
-    """``features`` from the days up to ``cutoff``, and ``bought_again`` from the days after it."""
+def _buyer_at(cutoff: str, horizon_days: int) -> Column:
+    """Aggregate over a buyer's days: ``measures`` of those up to ``cutoff``, and ``bought_again`` after it."""
     age = F.datediff(F.lit(cutoff), "day")
     past_age = F.when(age >= 0, age)
     measures = [F.count(past_age), F.count_if(past_age < _RECENT_DAYS), F.min(past_age), F.max(past_age)]
-    return (
-        days.groupBy("user_id")
-        .agg(
-            F.array(*map(F.log1p, measures)).alias("measures"),
-            F.bool_or(age >= 0).alias("is_known"),
-            F.bool_or(age.between(-horizon_days, -1)).alias("bought_again"),
-        )
-        .where("is_known")
-        .select("user_id", "bought_again", array_to_vector(F.col("measures")).alias("features"))
+    return F.struct(
+        F.array(*map(F.log1p, measures)).alias("measures"),
+        F.bool_or(age >= 0).alias("is_known"),
+        F.bool_or(age.between(-horizon_days, -1)).alias("bought_again"),
     )

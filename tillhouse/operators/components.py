@@ -37,7 +37,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node keeps the edge to its smallest neighbour and hands its other smaller neighbours over to it."""
     high = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    joined = join_skewed(edges, _smallest_neighbours(edges), "high")
+    joined = join_skewed(edges, _smallest_neighbours(edges), "high", "left")
     return joined.select(high.alias("high"), F.col("smallest").alias("low")).distinct()
 
 

@@ -18,6 +18,8 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     Spark broadcasts ``lookup`` if it is under the size threshold. Beyond that, adaptive execution splits a hot
     key over many tasks, but only if the join has shuffles of its own: it gives up when an aggregate before or
     after the join shares their partitioning. Joining on a hash of the key as well rules that sharing out.
+
+    Prefer ``left`` where every row has a match: Spark then cannot take ``rows`` for the side to broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
     route = F.xxhash64(*keys)

@@ -1,6 +1,8 @@
 """Merge changes into the warehouse's copies of the source tables."""
 
+from collections import Counter
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,29 @@ PRODUCT_DIMENSION = "dim_products"
 UNKEYED_PRODUCTS = "quarantine_unkeyed_products"
 
 
+class DamagedReplicaError(RuntimeError):
+    """A day of the replica has lost its files. ``reset_replica`` restores it from a snapshot."""
+
+
+class RowsPerDay(NamedTuple):
+    """The rows that each day holds, and those that changes remove from it and add to it."""
+
+    stored: Counter[str]
+    removed: Counter[str]
+    added: Counter[str]
+
+    def touched(self) -> dict[str, int]:
+        """Each day that loses or gains a row, with the rows that it then has."""
+        days = sorted({*self.removed, *self.added})
+        return {day: self.stored[day] - self.removed[day] + self.added[day] for day in days}
+
+
+def count_changes(purchases: DataFrame, deciding: DataFrame) -> RowsPerDay:
+    """What ``apply_changes`` would do to each day. Only ids and dates are read."""
+    counted = (purchases, removed_rows(purchases, deciding), added_rows(deciding))
+    return RowsPerDay(*in_parallel(purchases.sparkSession, *(partial(rows_per_day, rows) for rows in counted)))
+
+
 def purchase_replica(warehouse: Warehouse) -> DayTable:
     """The warehouse's copy of the purchases table, stored by day."""
     return DayTable(warehouse, PURCHASE_REPLICA, PURCHASE_SCHEMA)
@@ -44,19 +69,16 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     )
     deciding = warehouse.read(STAGED_CHANGES)
     replica = purchase_replica(warehouse)
-    touched = rows_after_changes(replica.stored(), deciding)
+    counts = count_changes(replica.stored(), deciding)
+    # An application that is killed just as Spark swaps a day's files leaves the day listed but empty.
+    if lost := sorted(set(replica.days()).difference(counts.stored)):
+        raise DamagedReplicaError(f"{PURCHASE_REPLICA} has no files for {', '.join(lost)}")
+    touched = counts.touched()
     replica.replace_days(apply_changes(replica.read(touched), deciding), list(touched), touched)
     first_seen = deciding.where(~F.col("change_id").eqNullSafe(F.col("accepted_id")))
     warehouse.append(ACCEPTED_CHANGES, first_seen.select("purchase_id", "change_id"))
 
 
-def rows_after_changes(purchases: DataFrame, deciding: DataFrame) -> dict[str, int]:
-    """Each day that loses or gains a row through the ``deciding`` changes, with the rows that it then has."""
-    counted = (purchases, removed_rows(purchases, deciding), added_rows(deciding))
-    stored, removed, added = in_parallel(purchases.sparkSession, *(partial(rows_per_day, rows) for rows in counted))
-    return {day: stored[day] - removed[day] + added[day] for day in sorted({*removed, *added})}
-
-
 def merge_products(warehouse: Warehouse, products: DataFrame) -> None:
     """Merge today's catalog into the product dimension, which has one row per id and forgets none."""
     warehouse.create(PRODUCT_DIMENSION, PRODUCT_SCHEMA)

@@ -1,7 +1,7 @@
 """Corrections and housekeeping on the stored history.
 
-Each job first finds the days that need it and rewrites only those. Archived days are left as they are,
-except by ``delete_day``.
+Each job first finds the days that need it and rewrites only those. For routine use, ``since`` keeps it from
+looking at earlier dates. Archived days are left as they are, except by ``delete_day``.
 """
 
 import math
@@ -40,7 +40,7 @@ def archive_before(warehouse: Warehouse, cutoff: str | date) -> None:
     update_category_mart(warehouse)
 
 
-def remove_copies(warehouse: Warehouse) -> None:
+def remove_copies(warehouse: Warehouse, since: str | date | None = None) -> None:
     """Keep one of each identical row, and log how many copies each date lost.
 
     Rows that the source itself holds twice collapse too. Where those matter, ``repair_stale`` is the tool.
@@ -48,7 +48,7 @@ def remove_copies(warehouse: Warehouse) -> None:
     history = History(warehouse)
     # Finding the copies shuffles ids and hashes only. Whole rows are compared on the days that have any.
     found = materialize(
-        history.live.stored()
+        _recent(history.live, since)
         .groupBy(LOAD_DAY, "purchase_date", "purchase_id", row_hash(SALE_COLUMNS))
         .agg(F.count("*").alias("copies"))
         .groupBy(LOAD_DAY, "purchase_date")
@@ -67,15 +67,16 @@ def remove_copies(warehouse: Warehouse) -> None:
     update_category_mart(warehouse)
 
 
-def fill_unknown(warehouse: Warehouse, products: DataFrame) -> None:
+def fill_unknown(warehouse: Warehouse, products: DataFrame, since: str | date | None = None) -> None:
     """Name the rows that were loaded before their product was listed, if the catalog is of one mind about it.
 
     Only rows without a name and category are joined. The rest of their days is copied over without a shuffle.
     """
     history, blank = History(warehouse), is_undescribed()
+    blank_rows = _recent(history.live, since).where(blank)
+    blank_counts = blank_rows.groupBy(LOAD_DAY, "product_id").agg(F.count("*").alias("rows"))
     known = materialize(undisputed_products(products).where(~blank))
-    blank_rows = history.live.stored().where(blank).groupBy(LOAD_DAY, "product_id").agg(F.count("*").alias("rows"))
-    sizes = _rows_of_days_with(join_skewed(blank_rows, known, "product_id", "left"), ~blank)
+    sizes = _rows_of_days_with(join_skewed(blank_counts, known, "product_id", "left"), ~blank)
 
     def fill(rows: DataFrame) -> DataFrame:
         filled = enrich(rows.where(blank).drop("product_name", "product_category"), known)
@@ -85,53 +86,57 @@ def fill_unknown(warehouse: Warehouse, products: DataFrame) -> None:
     update_category_mart(warehouse)
 
 
-def compact(table: DayTable, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
+def compact(table: DayTable, file_bytes: int = DEFAULT_FILE_BYTES, since: str | date | None = None) -> DataFrame:
     """Rewrite the days that have more files than their size needs, towards files of ``file_bytes``.
 
     Returns the rows, the revenue and the files before and after, per ``purchase_date``.
     """
     if file_bytes <= 0:
         raise ValueError("The file size must be positive")
-    before = materialize(_file_contents(table))
-    sizes = (
-        before.select(LOAD_DAY, "file_name", "file_size")
-        .distinct()
-        .groupBy(LOAD_DAY)
-        .agg(F.count("*"), F.sum("file_size"))
-        .collect()
-    )
-    wanted = {day: needed for day, files, size in sizes if (needed := math.ceil(size / file_bytes)) < files}
-    if wanted:
+    before = materialize(_file_contents(_recent(table, since)))
+    if wanted := _fewer_files(before, file_bytes):
         # A row's lot follows from where it is stored, so identical rows spread evenly too. Undated files mix
         # many date texts and move whole, which keeps any one text from ending up in more files than before.
         lot = F.hash("_metadata.file_name", F.when(F.col(LOAD_DAY) != UNDATED, F.col("_metadata.row_index")))
         table.overwrite(deal_to_files(table.stored(wanted), wanted, lot, tasks=sum(wanted.values())))
+    return _compaction_report(before, _file_contents(_recent(table, since)))
 
-    def per_date(contents: DataFrame, phase: str) -> DataFrame:
-        return contents.select("purchase_date", "row_count", "revenue", F.lit(phase).alias("phase"))
 
-    after = F.col("phase") == "after"
-    return (
-        per_date(before, "before")
-        .unionByName(per_date(_file_contents(table), "after"))
-        .groupBy("purchase_date")
-        .agg(
-            F.sum(F.when(after, F.col("row_count"))).alias("row_count"),
-            total(F.when(after, F.col("revenue"))).alias("revenue"),
-            F.count_if(~after).alias("files_before"),
-            F.count_if(after).alias("files_after"),
-        )
-    )
+def _recent(table: DayTable, since: str | date | None) -> DataFrame:
+    """The stored rows from ``since`` on, and the undated ones."""
+    return table.stored() if since is None else table.stored().where(F.col(LOAD_DAY) >= date_key(since))
+
+
+def _rows_of_days_with(counts: DataFrame, finding: Column) -> dict[str, int]:
+    """The total ``rows`` of each day on which any of ``counts`` shows the finding."""
+    per_day = counts.groupBy(LOAD_DAY).agg(F.sum("rows"), F.bool_or(finding)).collect()
+    return {day: rows for day, rows, affected in per_day if affected}
 
 
-def _file_contents(table: DayTable) -> DataFrame:
-    rows = table.stored().select("*", "_metadata.file_name", "_metadata.file_size")
+def _file_contents(stored: DataFrame) -> DataFrame:
+    rows = stored.select("*", "_metadata.file_name", "_metadata.file_size")
     return rows.groupBy(LOAD_DAY, "file_name", "file_size", "purchase_date").agg(
         F.count("*").alias("row_count"), total().alias("revenue")
     )
 
 
-def _rows_of_days_with(counts: DataFrame, finding: Column) -> dict[str, int]:
-    """The total ``rows`` of each day on which any of ``counts`` shows the finding."""
-    per_day = counts.groupBy(LOAD_DAY).agg(F.sum("rows"), F.bool_or(finding)).collect()
-    return {day: rows for day, rows, affected in per_day if affected}
+def _fewer_files(contents: DataFrame, file_bytes: int) -> dict[str, int]:
+    """The number of files that each day needs, for the days that have more."""
+    files = contents.select(LOAD_DAY, "file_name", "file_size").distinct()
+    per_day = files.groupBy(LOAD_DAY).agg(F.count("*"), F.sum("file_size")).collect()
+    return {day: needed for day, count, size in per_day if (needed := math.ceil(size / file_bytes)) < count}
+
+
+def _compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    is_after = F.col("is_after")
+    return (
+        before.withColumn("is_after", F.lit(False))
+        .unionByName(after.withColumn("is_after", F.lit(True)))
+        .groupBy("purchase_date")
+        .agg(
+            F.sum(F.when(is_after, F.col("row_count"))).alias("row_count"),
+            total(F.when(is_after, F.col("revenue"))).alias("revenue"),
+            F.count_if(~is_after).alias("files_before"),
+            F.count_if(is_after).alias("files_after"),
+        )
+    )

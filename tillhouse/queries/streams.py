@@ -12,7 +12,7 @@ from tillhouse.queries.sql_parts import (
     enriched,
     valid,
 )
-from tillhouse.schemas import CATEGORY_MART, PRODUCTS, PURCHASE_CHANGES, PURCHASES, PURCHASES_CSV
+from tillhouse.schemas import CATEGORY_MART, PURCHASE_CHANGES, PURCHASES, PURCHASES_CSV
 from tillhouse.session import scratch_folder
 from tillhouse.storage import History
 from tillhouse.streaming.category_mart import start_category_mart

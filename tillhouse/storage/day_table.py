@@ -64,7 +64,7 @@ class DayTable:
         filled = {day: size for day, size in (rows_per_day(rows) if sizes is None else sizes).items() if size}
         if strays := sorted(set(filled).difference(days)):
             raise ValueError(f"Rows for {self.name} fall on days that were not asked for: {strays}")
-        logger.info("Replacing %d days of %s with about %d rows", len(days), self.name, sum(filled.values()))
+        logger.info("Replacing %d day(s) of %s with about %d rows", len(days), self.name, sum(filled.values()))
         if filled:
             self.overwrite(spread_by_day(rows, filled) if len(filled) > 1 else rows)
         self.drop_days(set(days).difference(filled))
