@@ -72,6 +72,26 @@ def test_loading_and_housekeeping(tillhouse, source, warehouse, capsys):
     assert mart_of(warehouse) == FULL_MART
 
 
+def test_a_scheduler_can_run_the_daily_job_step_by_step(tillhouse, source, warehouse):
+    for _ in range(2):
+        tillhouse("stage-products", *source)
+        tillhouse("stage-purchases", FIRST, *source)
+        tillhouse("delete", FIRST)
+        tillhouse("append-staged")
+        tillhouse("rebuild-mart")
+        assert mart_of(warehouse) == {"T-Shirt": 375, "Shoes": 300}
+
+
+def test_loosely_dated_purchases_are_loaded_on_request(spark, tillhouse, shop, warehouse):
+    shop.purchases += [purchase(11, "2020-1-1"), purchase(12, "01/01/2020"), purchase(13, "2020-13-01")]
+    untidy = Warehouse.scratch(spark)
+    for table in (PRODUCTS, PURCHASES):
+        untidy.append(table, shop.read(table))
+
+    tillhouse("run", FIRST, "--source", f"catalog:{untidy.database}", "--repair-dates")
+    assert mart_of(warehouse) == {"T-Shirt": 395, "Shoes": 300}
+
+
 def test_transfer_script_export_and_drop(tillhouse, source, warehouse, tmp_path, capsys):
     script = tmp_path / "report.sql"
     script.write_text("CREATE TABLE report USING parquet AS SELECT :run_date AS day, count(*) AS n FROM shoes;")

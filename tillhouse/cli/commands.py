@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import date_key
-from tillhouse.sources import Database, ParquetFolder, Source
+from tillhouse.sources import Database, ParquetFolder, RepairedDates, Source
 from tillhouse.sources.stores import read_products, read_purchases
 from tillhouse.storage import History, Warehouse
 
@@ -33,10 +33,12 @@ class Call:
         """The store that ``--source`` names."""
         scheme, _, rest = self.args.source.partition(":")
         if scheme == "jdbc":
-            return self.database(self.args.source)
-        if scheme == "catalog":
-            return Warehouse(self.spark, rest)
-        return ParquetFolder(self.spark, self.args.source)
+            store = self.database(self.args.source)
+        elif scheme == "catalog":
+            store = Warehouse(self.spark, rest)
+        else:
+            store = ParquetFolder(self.spark, self.args.source)
+        return RepairedDates(store) if self.args.repair_dates else store
 
     @property
     def purchases(self) -> DataFrame:
@@ -117,6 +119,7 @@ CONNECTION = (
 )
 SOURCE = (
     Argument("--source", secret=True, required=True, help="a folder of Parquet tables, a jdbc: URL or catalog:NAME"),
+    Argument("--repair-dates", action="store_true", help="take source dates such as 2020-1-1 for the day they mean"),
     *CONNECTION,
 )
 DATE = Argument("date", type=date_key, help="YYYY-MM-DD")

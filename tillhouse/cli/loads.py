@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.cli.commands import DATE, RANGE, SINCE, SOURCE, TABLE, Argument, Call, CommandGroup
-from tillhouse.plans import daily, merges, reloads, sampling, seeding, validation
+from tillhouse.plans import daily, merges, reloads, sampling, seeding, staging, validation
 from tillhouse.schemas import PURCHASE_CHANGES, RUN_REQUESTS, TABLE_SCHEMAS
 from tillhouse.sources.csv_lines import discover_schema, read_lines
 
@@ -68,6 +68,24 @@ def reload_changed(call: Call) -> DataFrame:
     return reloads.reload_changed(call.source, call.warehouse, call.source.read(PURCHASE_CHANGES))
 
 
+@commands.job("stage-products", *SOURCE)
+def stage_products(call: Call) -> None:
+    """Replace the staged products by the whole catalog."""
+    staging.stage_products(call.source, call.warehouse)
+
+
+@commands.job("stage-purchases", DATE, *SOURCE)
+def stage_purchases(call: Call) -> None:
+    """Replace the staged purchases by those of one date."""
+    staging.stage_purchases(call.source, call.warehouse, call.args.date)
+
+
+@commands.job("append-staged")
+def append_staged(call: Call) -> None:
+    """Join what is staged and add it to the history. Delete the date first, or its rows double."""
+    staging.append_staged(call.warehouse)
+
+
 @commands.job("seed", TABLE, Argument("path", help="a CSV file, folder or glob"))
 def seed(call: Call) -> None:
     """Replace a table by the records of CSV files. The types of a table that is not the shop's are inferred."""

@@ -8,6 +8,7 @@ from tillhouse.plans import reloads
 from tillhouse.plans.marts import refresh_category_mart
 from tillhouse.quality.reconcile import reload_effect
 from tillhouse.queries.copies import RUN_DATE, open_copy
+from tillhouse.queries.quality import UNLOADABLE_DATES_SQL
 from tillhouse.queries.sql_parts import (
     CHANGED_PURCHASES,
     DECIDING_CHANGES,
@@ -20,7 +21,7 @@ from tillhouse.queries.sql_parts import (
     valid,
 )
 from tillhouse.schemas import CATEGORY_MART, HISTORY, PURCHASE_CHANGES, RUN_REQUESTS
-from tillhouse.sources import ParquetFolder
+from tillhouse.sources import ParquetFolder, RepairedDates
 from tillhouse.sources.stores import read_products, read_purchases
 
 _BACKFILL_RANGE = ("2019-12-01", "2020-01-15")
@@ -129,6 +130,20 @@ def rebuild_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
 FULL_HISTORY_SQL = f"SELECT * FROM {enriched()} WHERE {valid()}"
 
 
+def rebuild_with_repaired_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A history built from nothing that also holds the loosely dated purchases, under the dates they mean."""
+    source, warehouse = open_copy(spark, data_dir)
+    reloads.rebuild_history(RepairedDates(source), warehouse)
+    return warehouse.read(HISTORY)
+
+
+REDATED_HISTORY_SQL = f"""
+{FULL_HISTORY_SQL}
+UNION ALL SELECT sales.* REPLACE (repaired_date AS purchase_date)
+FROM {enriched()} sales JOIN ({UNLOADABLE_DATES_SQL}) USING (purchase_date) WHERE repaired_date IS NOT NULL
+"""
+
+
 def run_requested_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each hand-typed run request."""
     source, warehouse = open_copy(spark, data_dir, HISTORY)

@@ -2,6 +2,6 @@
 
 from tillhouse.sources.database import Database
 from tillhouse.sources.parquet import ParquetFolder
-from tillhouse.sources.stores import Sink, Source
+from tillhouse.sources.stores import RepairedDates, Sink, Source
 
-__all__ = ["Database", "ParquetFolder", "Sink", "Source"]
+__all__ = ["Database", "ParquetFolder", "RepairedDates", "Sink", "Source"]

@@ -5,10 +5,12 @@ from string import Formatter
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import is_valid_date, repaired_date
 from tillhouse.operators.conform import conform_or_fail
 from tillhouse.operators.sales import on_days
-from tillhouse.schemas import PRODUCT_SCHEMA, PRODUCTS, PURCHASE_SCHEMA, PURCHASES
+from tillhouse.schemas import PRODUCT_SCHEMA, PRODUCTS, PURCHASE_CHANGES, PURCHASE_SCHEMA, PURCHASES
 
 
 class Source(Protocol):
@@ -30,6 +32,25 @@ class Sink(Protocol):
         """Make the rows the table's content and schema."""
 
 
+class RepairedDates:
+    """A source whose purchases carry the date that a loose spelling stands for, so that jobs load them too.
+
+    The store can no longer filter by date, so every read covers all of its purchases. Use it for all jobs of a
+    warehouse or for none: to a job without it, the recovered rows look like rows that the source has removed.
+    """
+
+    def __init__(self, source: Source):
+        self.spark = source.spark
+        self._source = source
+
+    def read(self, table: str) -> DataFrame:
+        """All rows of a table. A date that names no real day stays as it is."""
+        rows = self._source.read(table)
+        if table not in (PURCHASES, PURCHASE_CHANGES):
+            return rows
+        return rows.withColumn("purchase_date", F.coalesce(F.when(~is_valid_date(), repaired_date()), "purchase_date"))
+
+
 def read_products(source: Source) -> DataFrame:
     """Today's catalog, in the warehouse's types."""
     return conform_or_fail(source.read(PRODUCTS), PRODUCT_SCHEMA)
