@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import is_valid_date, repaired_date
 from tillhouse.operators.conform import conform_or_fail
+from tillhouse.operators.frames import with_costly_column
 from tillhouse.operators.sales import on_days
 from tillhouse.schemas import PRODUCT_SCHEMA, PRODUCTS, PURCHASE_CHANGES, PURCHASE_SCHEMA, PURCHASES
 
@@ -48,7 +49,8 @@ class RepairedDates:
         rows = self._source.read(table)
         if table not in (PURCHASES, PURCHASE_CHANGES):
             return rows
-        return rows.withColumn("purchase_date", F.coalesce(F.when(~is_valid_date(), repaired_date()), "purchase_date"))
+        meant = F.coalesce(F.when(~is_valid_date(), repaired_date()), "purchase_date")
+        return with_costly_column(rows, "purchase_date", meant)
 
 
 def read_products(source: Source) -> DataFrame:
