@@ -14,12 +14,13 @@ from tests.shop import FAULT, FIRST, FULL_MART, PURCHASE_ROWS, SECOND, arrow_tab
 from tillhouse import History, ParquetFolder, Warehouse, run_day
 from tillhouse.plans.merges import PURCHASE_REPLICA, UNKEYED_CHANGES, reset_replica
 from tillhouse.plans.upkeep import archive_before, compact
-from tillhouse.schemas import CHANGE_SCHEMA, PRODUCTS, PURCHASE_COLUMNS, PURCHASE_SCHEMA, PURCHASES
+from tillhouse.schemas import CHANGE_SCHEMA, HISTORY, LOAD_DAY, PRODUCTS, PURCHASE_COLUMNS, PURCHASE_SCHEMA, PURCHASES
+from tillhouse.session import materialize
 from tillhouse.streaming.category_mart import start_category_mart
 from tillhouse.streaming.csv_ingest import REJECTED_LINES, file_report, start_csv_ingest
 from tillhouse.streaming.feeds import line_feed, parquet_feed
 from tillhouse.streaming.history import UNDATED_INSERTS, start_history
-from tillhouse.streaming.hourly import HOURLY_REVENUE, start_hourly_revenue
+from tillhouse.streaming.hourly import COUNTED_INSERTS, HOURLY_REVENUE, start_hourly_revenue
 from tillhouse.streaming.replica import start_replica
 
 
@@ -85,6 +86,24 @@ def test_each_insert_reaches_the_history_once(shop, warehouse, changes, checkpoi
     assert_rows(warehouse.read(UNDATED_INSERTS).select("change_id"), [(11,)])
 
 
+@pytest.mark.parametrize("table", [HISTORY, COUNTED_INSERTS])
+def test_rows_of_a_day_that_a_kill_kept_out_of_the_catalog_are_not_doubled(
+    spark, shop, warehouse, changes, checkpoint, land, crash, table
+):
+    starts = {HISTORY: partial(start_history, changes, shop), COUNTED_INSERTS: partial(start_hourly_revenue, changes)}
+    start = partial(starts[table], warehouse, checkpoint)
+    land([change(1, "insert", purchase(1))])
+    crash(start)
+
+    # Leave the files in place without their partition, as a kill between Spark's last two steps of a write does.
+    written = materialize(warehouse.stored(table))
+    warehouse.drop_partitions(table, LOAD_DAY, warehouse.partitions(table))
+    written.write.mode("append").partitionBy(LOAD_DAY).parquet(warehouse.location(table))
+
+    start().awaitTermination()
+    assert warehouse.read(table).count() == 1
+
+
 def test_a_running_stream_knows_products_listed_after_it_started(shop, warehouse, changes, checkpoint, land):
     query = start_history(changes, shop, warehouse, checkpoint, every="1 second")
     try:

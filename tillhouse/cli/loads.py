@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillhouse.cli.commands import DATE, RANGE, SINCE, SOURCE, TABLE, Argument, Call, CommandGroup
 from tillhouse.plans import daily, merges, reloads, sampling, seeding, staging, validation
 from tillhouse.schemas import PURCHASE_CHANGES, RUN_REQUESTS, TABLE_SCHEMAS
-from tillhouse.sources.csv_lines import discover_schema, read_lines
+from tillhouse.sources.csv_lines import discover_schema, read_records
 
 commands = CommandGroup()
 
@@ -91,7 +91,7 @@ def seed(call: Call) -> None:
     """Replace a table by the records of CSV files. The types of a table that is not the shop's are inferred."""
     table, path = call.args.table, call.args.path
     schema = TABLE_SCHEMAS.get(table) or discover_schema(call.spark, path)
-    seeding.seed_table(call.warehouse, table, read_lines(call.spark, path), schema)
+    seeding.seed_table(call.warehouse, table, read_records(call.spark, path, schema.fieldNames()), schema)
 
 
 @commands.job(

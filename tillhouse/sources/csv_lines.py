@@ -27,6 +27,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return name_lines(spark.read.text(path))
 
 
+def read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Lines without the headers, also where a file quotes the column names."""
+    return read_lines(spark, path).where(F.replace("csv_text", F.lit('"')) != ",".join(names))
+
+
 def name_lines(text: DataFrame) -> DataFrame:
     """Turn a text scan into lines."""
     # Spark gives the name as part of a URI, in which a plus sign stands for itself.
@@ -105,23 +110,18 @@ def infer_schema(lines: DataFrame, names: Sequence[str]) -> StructType:
 def discover_schema(spark: SparkSession, path: str) -> StructType:
     """The schema of CSV files: names from a header, types from all values."""
     names = spark.read.csv(path, header=True, escape='"').columns
-    return infer_schema(_read_records(spark, path, names), names)
+    return infer_schema(read_records(spark, path, names), names)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Typed rows of CSV files with a header. A bad record fails the job; seeding sets it aside instead."""
     schema = schema or discover_schema(spark, path)
-    parsed = parse_lines(_read_records(spark, path, schema.fieldNames()), schema)
+    parsed = parse_lines(read_records(spark, path, schema.fieldNames()), schema)
     failure = F.raise_error(F.concat_ws(": ", "file_name", "reason", "csv_text"))
     status = F.when(F.col("status") == REJECTED, failure).otherwise(F.col("status"))
     return loaded_records(parsed.withColumn("status", status))
 
 
-def _read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Lines without the headers, also where a file quotes the column names."""
-    return read_lines(spark, path).where(F.replace("csv_text", F.lit('"')) != ",".join(names))
-
-
 def _is_filler(names: Sequence[str]) -> Column:
     return F.col("csv_text").isin("", ",".join(names))
 

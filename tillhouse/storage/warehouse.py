@@ -175,6 +175,13 @@ class Warehouse:
             names[folder.partition("=")[2]].add(name)
         return dict(names)
 
+    def recover_partitions(self, table: str) -> None:
+        """Register the partitions of a write that was killed after it had put its files in place.
+
+        Their rows would otherwise stay hidden until the next append to them, which would then repeat them.
+        """
+        self.spark.catalog.recoverPartitions(self.qualified(table))
+
     def drop_partitions(self, table: str, column: str, values: Iterable[str]) -> None:
         """Remove partitions with their data. Values without a partition are ignored."""
         wanted = set(values)

@@ -24,6 +24,7 @@ def start_history(
     def append(batch: DataFrame, _batch_key: str) -> None:
         append_inserts(batch, read_products(source), warehouse)
 
+    warehouse.recover_partitions(History(warehouse).live.name)
     return start_batches(changes, append, checkpoint, every)
 
 

@@ -3,29 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import is_valid_date, utc_day, utc_hour
 from tillhouse.functions.money import total
 from tillhouse.operators.changes import inserts
-from tillhouse.schemas import LOAD_DAY
+from tillhouse.schemas import CHANGE_SCHEMA, LOAD_DAY
 from tillhouse.storage import DayTable, Warehouse
 from tillhouse.streaming.feeds import start_batches
 
 HOURLY_REVENUE = "agg_hourly_revenue"
 COUNTED_INSERTS = "log_counted_inserts"
 
+_LOGGED_COLUMNS = ["change_id", "changed_at", "purchase_date", "total_revenue"]
+
 
 def start_hourly_revenue(
     changes: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Run ``count_inserts`` on each micro-batch of the change feed."""
     warehouse.create(HOURLY_REVENUE, hourly_totals(changes).schema)
+    warehouse.recover_partitions(_insert_log(warehouse).name)
     return start_batches(changes, lambda batch, _: count_inserts(batch, warehouse), checkpoint, every)
 
 
 def count_inserts(changes: DataFrame, warehouse: Warehouse) -> None:
     """Log the inserts that are new, then recompute from the log just the hours that the batch touches."""
-    arrived = inserts(changes).select("change_id", "changed_at", "purchase_date", "total_revenue")
+    arrived = inserts(changes).select(_LOGGED_COLUMNS)
     day, hour = utc_day("changed_at"), F.unix_seconds(utc_hour("changed_at"))
     per_day = (
         arrived.groupBy(day.alias("day"))
@@ -38,7 +42,7 @@ def count_inserts(changes: DataFrame, warehouse: Warehouse) -> None:
     hours = [start for row in per_day for start in row.hours]
     oldest = min(row.oldest for row in per_day)
 
-    log = DayTable(warehouse, COUNTED_INSERTS, arrived.schema)
+    log = _insert_log(warehouse)
     counted = log.read(sizes).select("change_id").where(F.col("change_id") >= oldest)
     log.append(arrived.distinct().join(counted, "change_id", "left_anti").withColumn(LOAD_DAY, day), sizes)
 
@@ -55,3 +59,8 @@ def hourly_totals(new_purchases: DataFrame) -> DataFrame:
         total().alias("revenue"),
         F.count_if(backdated).alias("backdated_count"),
     )
+
+
+def _insert_log(warehouse: Warehouse) -> DayTable:
+    """Each counted insert, stored under the UTC day of its commit."""
+    return DayTable(warehouse, COUNTED_INSERTS, StructType([CHANGE_SCHEMA[name] for name in _LOGGED_COLUMNS]))
