@@ -77,6 +77,11 @@ def copurchase_scores(purchases: DataFrame, iterations: int = 10, damping: float
     """PageRank of the products, linked by the number of baskets they share, with each one's ``partners``."""
     items = _basket_items(purchases).where("size > 1")
     facts = materialize(_product_facts(items))
+    return _partner_counts(items, facts).join(_page_rank(items, facts, iterations, damping), "product_id")
+
+
+def _page_rank(items: DataFrame, facts: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Pass the scores through the baskets, without ever listing the links between products."""
     product_count, largest_size = facts.agg(F.count("*"), F.coalesce(F.max("largest.size"), F.lit(0))).first()
     even_score = 1 / max(product_count, 1)
     new_score = (1 - damping) * even_score + damping * F.sum(F.col("pool") - F.col("offer"))
@@ -100,7 +105,7 @@ def copurchase_scores(purchases: DataFrame, iterations: int = 10, damping: float
             scores = materialize(pooled.groupBy("product_id").agg(_link_weight(), new_score.alias("score")))
     finally:
         small.unpersist()
-    return _partner_counts(items, facts).join(scores.select("product_id", "score"), "product_id")
+    return scores.select("product_id", "score")
 
 
 def _pool_small(items: DataFrame, offers: DataFrame) -> DataFrame:

@@ -153,8 +153,8 @@ def change_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 CHANGE_LATENESS_SQL = f"""
 WITH touched AS (
     SELECT change_id, change_kind, changed_at, purchase_date FROM purchase_changes
-    UNION ALL SELECT change_id, change_kind, changed_at, purchases.purchase_date
-    FROM purchase_changes JOIN purchases USING (purchase_id)
+    UNION ALL SELECT change_id, change_kind, changed_at, stored.purchase_date
+    FROM purchase_changes JOIN (SELECT DISTINCT purchase_id, purchase_date FROM purchases) stored USING (purchase_id)
 ), delays AS (
     SELECT change_id, change_kind,
            greatest(max(make_timestamp(epoch_us(changed_at))::DATE - try_cast(purchase_date AS DATE)), 0) AS delay
