@@ -152,6 +152,15 @@ def test_streams_with_new_checkpoints_carry_a_loaded_mart_forward(spark, shop, l
     assert mart_of(loaded) == {"T-Shirt": 1560, "Shoes": 1300}
 
 
+def test_a_table_that_is_a_folder_streams_the_files_added_between_runs(spark, shop, warehouse, tmp_path, checkpoint):
+    source = ParquetFolder(spark, str(tmp_path))
+    for delivery in ("purchase_id > 4", "purchase_id <= 4"):
+        rows = shop.read(PURCHASES).where(delivery).repartition(2)
+        rows.write.mode("append").parquet(str(tmp_path / "purchases.parquet"))
+        start_category_mart(source.stream(PURCHASES), shop, warehouse, checkpoint).awaitTermination()
+    assert mart_of(warehouse) == FULL_MART
+
+
 def test_hours_count_late_and_repeated_inserts_once(warehouse, changes, checkpoint, land, crash):
     start = partial(start_hourly_revenue, changes, warehouse, checkpoint)
     backdated = change(7, "insert", purchase(1, FIRST), minute=59)

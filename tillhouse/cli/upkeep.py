@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.cli.commands import DATE, SINCE, SOURCE, Argument, Call, CommandGroup
-from tillhouse.plans import marts, staging, upkeep
+from tillhouse.plans import marts, merges, staging, upkeep
 from tillhouse.schemas import CATEGORY_MART
 from tillhouse.storage import History
 
@@ -53,6 +53,12 @@ def compact(call: Call) -> DataFrame:
     return upkeep.compact(History(call.warehouse).live, call.args.file_bytes, call.args.since)
 
 
+@commands.job("compact-change-log")
+def compact_change_log(call: Call) -> None:
+    """Shrink the replica's log of accepted changes. Run it between merges, not beside one."""
+    merges.compact_change_log(call.warehouse)
+
+
 @commands.job("clean-staging")
 def clean_staging(call: Call) -> None:
     """Empty the staging tables."""

@@ -79,6 +79,16 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     warehouse.append(ACCEPTED_CHANGES, first_seen.select("purchase_id", "change_id"))
 
 
+def compact_change_log(warehouse: Warehouse) -> None:
+    """Shrink the log of accepted changes, to which every merge adds a file, to each purchase's last change.
+
+    Files hold ranges of ``change_id``, so that later merges go on skipping the old ones.
+    """
+    if warehouse.exists(ACCEPTED_CHANGES):
+        latest = warehouse.read(ACCEPTED_CHANGES).groupBy("purchase_id").agg(F.max("change_id").alias("change_id"))
+        warehouse.replace(ACCEPTED_CHANGES, latest.repartitionByRange("change_id"))
+
+
 def merge_products(warehouse: Warehouse, products: DataFrame) -> None:
     """Merge today's catalog into the product dimension, which has one row per id and forgets none."""
     warehouse.create(PRODUCT_DIMENSION, PRODUCT_SCHEMA)

@@ -137,7 +137,9 @@ class Warehouse:
     def append_new(self, table: str, rows: DataFrame, key: str) -> None:
         """Add one row for each ``key`` that the table does not hold yet, which is safe to repeat."""
         self.create(table, rows.schema)
-        self.insert(table, rows.dropDuplicates([key]).join(self.read(table).select(key), key, "left_anti"))
+        # Spark writes a file even for no rows, which a stream would do on every batch.
+        if not rows.isEmpty():
+            self.insert(table, rows.dropDuplicates([key]).join(self.read(table).select(key), key, "left_anti"))
 
     def insert(self, table: str, rows: DataFrame, overwrite_partitions: bool = False) -> None:
         """Write ``rows`` by column name to a table that exists.
