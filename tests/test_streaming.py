@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the batches, and when a finished batch is replayed after a crash."""
 
+import os
 import uuid
 from datetime import datetime
 from functools import partial
@@ -18,7 +19,7 @@ from tillhouse.schemas import CHANGE_SCHEMA, HISTORY, LOAD_DAY, PRODUCTS, PURCHA
 from tillhouse.session import materialize
 from tillhouse.streaming.category_mart import start_category_mart
 from tillhouse.streaming.csv_ingest import REJECTED_LINES, file_report, start_csv_ingest
-from tillhouse.streaming.feeds import line_feed, parquet_feed
+from tillhouse.streaming.feeds import line_feed, parquet_feed, table_feed
 from tillhouse.streaming.history import UNDATED_INSERTS, start_history
 from tillhouse.streaming.hourly import COUNTED_INSERTS, HOURLY_REVENUE, start_hourly_revenue
 from tillhouse.streaming.replica import start_replica
@@ -147,7 +148,7 @@ def test_streams_with_new_checkpoints_carry_a_loaded_mart_forward(spark, shop, l
     for name in ("monday", "tuesday"):
         (tmp_path / name).mkdir()
         pq.write_table(arrow_table([purchase(11)], PURCHASE_SCHEMA), tmp_path / name / "purchases.parquet")
-        purchases = ParquetFolder(spark, str(tmp_path / name)).stream(PURCHASES)
+        purchases = table_feed(ParquetFolder(spark, str(tmp_path / name)), PURCHASES)
         start_category_mart(purchases, shop, loaded, str(tmp_path / f"{name}.state")).awaitTermination()
     assert mart_of(loaded) == {"T-Shirt": 1560, "Shoes": 1300}
 
@@ -157,7 +158,7 @@ def test_a_table_that_is_a_folder_streams_the_files_added_between_runs(spark, sh
     for delivery in ("purchase_id > 4", "purchase_id <= 4"):
         rows = shop.read(PURCHASES).where(delivery).repartition(2)
         rows.write.mode("append").parquet(str(tmp_path / "purchases.parquet"))
-        start_category_mart(source.stream(PURCHASES), shop, warehouse, checkpoint).awaitTermination()
+        start_category_mart(table_feed(source, PURCHASES), shop, warehouse, checkpoint).awaitTermination()
     assert mart_of(warehouse) == FULL_MART
 
 
@@ -203,6 +204,15 @@ def test_each_csv_file_is_loaded_once_and_can_feed_a_daily_run(spark, shop, ware
     assert mart_of(downstream) == {"T-Shirt": 10, "Shoes": 7}
 
 
+def test_a_file_that_lands_with_an_old_modification_time_is_loaded(spark, warehouse, landing, checkpoint):
+    for number, written in enumerate([datetime(2020, 3, 1), datetime(2020, 1, 1)]):
+        path = landing / f"{number}.csv"
+        path.write_text(f"{number},{FIRST},1,220,5,1,5\n")
+        os.utime(path, (written.timestamp(), written.timestamp()))
+        start_csv_ingest(line_feed(spark, str(landing)), warehouse, checkpoint).awaitTermination()
+    assert_rows(warehouse.read(PURCHASES).select("purchase_id"), [(0,), (1,)])
+
+
 def test_a_csv_stream_with_a_new_checkpoint_keeps_what_an_earlier_one_loaded(spark, warehouse, tmp_path):
     for number in (1, 2):
         folder = tmp_path / f"landing{number}"

@@ -17,7 +17,7 @@ from tillhouse.session import scratch_folder
 from tillhouse.storage import History
 from tillhouse.streaming.category_mart import start_category_mart
 from tillhouse.streaming.csv_ingest import file_report, start_csv_ingest
-from tillhouse.streaming.feeds import line_feed
+from tillhouse.streaming.feeds import line_feed, table_feed
 from tillhouse.streaming.history import start_history
 from tillhouse.streaming.hourly import HOURLY_REVENUE, start_hourly_revenue
 from tillhouse.streaming.replica import start_replica
@@ -32,7 +32,7 @@ def _new_checkpoint(spark: SparkSession) -> str:
 def stream_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history built from the change feed's inserts."""
     source, warehouse = open_copy(spark, data_dir)
-    start_history(source.stream(PURCHASE_CHANGES), source, warehouse, _new_checkpoint(spark)).awaitTermination()
+    start_history(table_feed(source, PURCHASE_CHANGES), source, warehouse, _new_checkpoint(spark)).awaitTermination()
     return History(warehouse).read()
 
 
@@ -42,7 +42,7 @@ STREAMED_HISTORY_SQL = f"SELECT * FROM {enriched(_INSERTS)} WHERE {valid()}"
 def stream_category_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category mart once all purchases have streamed in."""
     source, warehouse = open_copy(spark, data_dir)
-    start_category_mart(source.stream(PURCHASES), source, warehouse, _new_checkpoint(spark)).awaitTermination()
+    start_category_mart(table_feed(source, PURCHASES), source, warehouse, _new_checkpoint(spark)).awaitTermination()
     return warehouse.read(CATEGORY_MART)
 
 
@@ -52,7 +52,7 @@ STREAMED_MART_SQL = category_mart(f"(FROM {enriched()} WHERE {valid()})")
 def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase replica once the whole change feed has streamed in."""
     source, warehouse = open_replica(spark, data_dir)
-    start_replica(source.stream(PURCHASE_CHANGES), warehouse, _new_checkpoint(spark)).awaitTermination()
+    start_replica(table_feed(source, PURCHASE_CHANGES), warehouse, _new_checkpoint(spark)).awaitTermination()
     return warehouse.read(PURCHASE_REPLICA)
 
 
@@ -62,7 +62,7 @@ STREAMED_REPLICA_SQL = f"SELECT * FROM {CHANGED_PURCHASES}"
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """New purchases, their revenue and the backdated among them, per UTC hour of the change feed."""
     source, warehouse = open_copy(spark, data_dir)
-    start_hourly_revenue(source.stream(PURCHASE_CHANGES), warehouse, _new_checkpoint(spark)).awaitTermination()
+    start_hourly_revenue(table_feed(source, PURCHASE_CHANGES), warehouse, _new_checkpoint(spark)).awaitTermination()
     return warehouse.read(HOURLY_REVENUE)
 
 

@@ -20,8 +20,3 @@ class ParquetFolder:
         if table in TABLE_SCHEMAS:
             reader = reader.schema(TABLE_SCHEMAS[table])
         return reader.parquet(f"{self.path}/{table}.parquet")
-
-    def stream(self, table: str) -> DataFrame:
-        """One of the shop's tables as a stream of the files that it has or gets, with its declared schema."""
-        # Spark follows folders and patterns only. The braces make a pattern, which may match a single file too.
-        return self.spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(f"{self.path}/{{{table}.parquet}}")

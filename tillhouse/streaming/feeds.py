@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.schemas import TABLE_SCHEMAS
+from tillhouse.sources import ParquetFolder
 from tillhouse.sources.csv_lines import name_lines
 
+# By default Spark skips a file that is a week older than the newest one, as a late copy that kept its time may be.
+_ANY_FILE_AGE = "36500d"
+
 
 def parquet_feed(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -16,6 +21,12 @@ def parquet_feed(
     return _reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
+def table_feed(source: ParquetFolder, table: str) -> DataFrame:
+    """The rows of the files that one of the shop's tables has or gets, with its declared schema."""
+    # Spark follows folders and patterns only. The braces make a pattern, which may match a single file too.
+    return parquet_feed(source.spark, f"{source.path}/{{{table}.parquet}}", TABLE_SCHEMAS[table])
+
+
 def line_feed(
     spark: SparkSession, folder: str, files_per_batch: int | None = None, in_parts: bool = False
 ) -> DataFrame:
@@ -51,5 +62,5 @@ def start_batches(
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
