@@ -92,6 +92,14 @@ def test_loosely_dated_purchases_are_loaded_on_request(spark, tillhouse, shop, w
     assert mart_of(warehouse) == {"T-Shirt": 395, "Shoes": 300}
 
 
+def test_a_source_whose_column_was_renamed_fails_the_run_and_empties_no_date(tillhouse, shop, loaded, tmp_path):
+    shop.read(PRODUCTS).write.parquet(str(tmp_path / "products.parquet"))
+    shop.read(PURCHASES).withColumnRenamed("purchase_date", "day").write.parquet(str(tmp_path / "purchases.parquet"))
+    with pytest.raises(Exception, match="purchase_date"):
+        tillhouse("run", FIRST, "--source", tmp_path)
+    assert loaded.read(HISTORY).count() == len(PURCHASE_ROWS)
+
+
 def test_transfer_script_export_and_drop(tillhouse, source, warehouse, tmp_path, capsys):
     script = tmp_path / "report.sql"
     script.write_text("CREATE TABLE report USING parquet AS SELECT :run_date AS day, count(*) AS n FROM shoes;")

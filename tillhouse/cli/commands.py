@@ -37,7 +37,7 @@ class Call:
         elif scheme == "catalog":
             store = Warehouse(self.spark, rest)
         else:
-            store = ParquetFolder(self.spark, self.args.source)
+            store = ParquetFolder(self.spark, self.args.source, declared_schemas=False)
         return RepairedDates(store) if self.args.repair_dates else store
 
     @property

@@ -9,14 +9,19 @@ from tillhouse.schemas import TABLE_SCHEMAS
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """A folder with one ``<table>.parquet`` per table, each a file or a folder of files."""
+    """A folder with one ``<table>.parquet`` per table, each a file or a folder of files.
+
+    With ``declared_schemas``, the shop's tables are read without a look at their files first, and a column that
+    the files lack comes back as nulls. Turn it off for files that others produce: loads then refuse such a table.
+    """
 
     spark: SparkSession
     path: str
+    declared_schemas: bool = True
 
     def read(self, table: str) -> DataFrame:
-        """Scan a table. The shop's own tables are read with their declared schema."""
+        """Scan a table."""
         reader = self.spark.read
-        if table in TABLE_SCHEMAS:
+        if self.declared_schemas and table in TABLE_SCHEMAS:
             reader = reader.schema(TABLE_SCHEMAS[table])
         return reader.parquet(f"{self.path}/{table}.parquet")
