@@ -6,8 +6,9 @@
    earliest document lose it. This settles the inside of every long repeat.
 3. Where they differ, as at the ends of a repeat, their windows are compared one by one, by 128-bit names.
 
-A task settles the repeats within each of its batches itself and shuffles them under scattered keys. A passage that
-is in every document therefore sends one document per batch to its key.
+A task settles the repeats within each of its batches itself and shuffles them under scattered keys. What a document
+repeats within itself is shuffled once, and its twins are found again when the text is cut. However common a passage
+is, it therefore sends about one row per batch to its key.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,9 +26,10 @@ from tillhouse.llm.corpus import id_of, keyed_texts
 from tillhouse.llm.recompression import anchors
 
 _OPEN, _REPEATED, _SUSPECT = range(3)
-# A stretch's place is ``first window * _MAX_STRETCH + windows - 1``, which keeps the shuffled rows small.
+# A stretch's place is ``first window * _MAX_STRETCH + windows - 1``. The columns that differ from row to row stand
+# together, which lets a shuffle compress the others away in one step.
 _MAX_STRETCH = 256
-_STRETCH_SCHEMA = "key long, content long, ordinal long, stamp long, verdict long, place long"
+_STRETCH_SCHEMA = "key long, content long, place long, verdict long, ordinal long, stamp long"
 
 
 class _Stretches(NamedTuple):
@@ -100,7 +102,7 @@ def _anchored_stretches(rows: Iterable[pa.RecordBatch], window: int) -> Iterator
         # The words next to a symbol decided its parse. With them, few anchors are shared by chance.
         setting = hashes.of(np.maximum(anchor.start - rounds, starts), np.minimum(anchor.end + rounds, starts + window))
         found = _stretches(words, starts, anchor.name ^ setting)
-        found = found._replace(content=hashes.of(found.start, found.start + found.count + window - 1))
+        found = _without_twins(found._replace(content=hashes.of(found.start, found.start + found.count + window - 1)))
 
         earliest, later = _earliest(batch, found.owner, found.key)
         differing = np.isin(earliest, earliest[found.content != found.content[earliest]], kind="table")
@@ -118,7 +120,7 @@ def _suspect_windows(rows: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
         names = batches.word_hashes(words)
         starts = _windows(batch["suspect"], words)
         halves = (batches.SpanHashes(values).of(starts, starts + window) for values in (names, batches.mix(names)))
-        found = _stretches(words, starts, *halves)
+        found = _without_twins(_stretches(words, starts, *halves))
         _, later = _earliest(batch, found.owner, found.key, found.content)
         yield _to_rows(batch, words, found, np.where(later, _REPEATED, _OPEN), later)
 
@@ -126,7 +128,7 @@ def _suspect_windows(rows: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
 def _cut(rows: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches.text_slices(rows):
         words = batches.split_words(batch["text"])
-        starts, size = _windows(batch["repeated"], words), len(words.codes) + 1
+        starts, size = _with_twins(_windows(batch["repeated"], words), words, window), len(words.codes) + 1
         cover = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + window, minlength=size))
         kept = cover[:-1] == 0
         bounds = batches.offsets(kept)[words.bounds]
@@ -152,6 +154,29 @@ def _stretches(
     return _Stretches(key[heads], content[heads], owner[heads], starts[heads], np.diff(heads, append=len(starts)))
 
 
+def _without_twins(found: _Stretches) -> _Stretches:
+    """Of the equal stretches of a row, the first."""
+    order = np.argsort(found.content + found.owner.view(np.uint64), kind="stable")
+    first = np.sort(order[batches.changes(found.key[order], found.content[order], found.owner[order])])
+    return _Stretches(*(column[first] for column in found))
+
+
+def _with_twins(starts: np.ndarray, words: batches.Words, window: int) -> np.ndarray:
+    """The windows at ``starts``, and the others of their rows that have the same words as one of them."""
+    owners, hashes = words.owners, batches.SpanHashes(batches.mix(words.codes.astype(np.uint64)))
+
+    def names(windows: np.ndarray) -> np.ndarray:
+        return hashes.of(windows, windows + window) + owners[windows].view(np.uint64)
+
+    rows = np.flatnonzero(np.bincount(owners[starts]))
+    others = batches.ranges(words.bounds[rows], words.counts[rows] - window + 1)
+    others = others[~np.isin(others, starts, kind="table")]
+    match = pc.index_in(names(others), value_set=pa.array(names(starts))).fill_null(-1).to_numpy()
+    twins, originals = others[match >= 0], starts[match[match >= 0]]
+    alike = [words.codes[twins + step] == words.codes[originals + step] for step in range(window)]
+    return np.concatenate([starts, twins[np.logical_and.reduce(alike)]])
+
+
 def _earliest(batch: pa.RecordBatch, owner: np.ndarray, *names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each stretch, the batch's earliest one with the same ``names``, and whether that has a smaller id."""
     ordinal = batch["doc"].field("ordinal").to_numpy()[owner]
@@ -172,10 +197,10 @@ def _to_rows(
         {
             "key": np.where(scatter, own_key, found.key).view(np.int64),
             "content": found.content.view(np.int64),
+            "place": place,
+            "verdict": verdict,
             "ordinal": ordinal,
             "stamp": stamp,
-            "verdict": verdict,
-            "place": place,
         }
     )
 
