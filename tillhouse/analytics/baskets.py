@@ -5,6 +5,7 @@ results here are exact without that:
 
 * Scores flow from products to baskets and back, which is linear in the purchases.
 * A product is never paired within its *largest* basket. What that basket adds is looked up afterwards.
+* Products that are in the same baskets have the same number of partners, which is counted for one of them.
 * The remaining pairing is cut into tiles, so no task gets a large basket whole.
 """
 
@@ -17,13 +18,15 @@ from tillhouse.analytics.buyers import attributable
 from tillhouse.functions.dates import as_date
 from tillhouse.operators.frames import join_skewed
 from tillhouse.operators.products import identified
-from tillhouse.session import in_parallel, materialize, shuffle_tasks
+from tillhouse.session import in_parallel, materialize, shuffle_tasks, supersede
 
 # The size comes first so that, as a struct, these columns order baskets from small to large.
 _BASKET = ["size", "user_id", "day"]
 # A basket of up to this many products may be handled by one task. Larger ones are split.
 _SMALL_BASKET = 256
 _TILES_PER_TASK = 8
+# A product in more baskets than this hardly has a twin, and its baskets are never gathered to look for one.
+_MOST_TWIN_BASKETS = 256
 
 
 def bought_together(purchases: DataFrame, min_baskets: int = 2) -> DataFrame:
@@ -102,7 +105,7 @@ def _page_rank(items: DataFrame, facts: DataFrame, iterations: int, damping: flo
             pooled = _pool_small(small, offers)
             if largest_size > _SMALL_BASKET:
                 pooled = pooled.unionByName(_pool_large(large, offers))
-            scores = materialize(pooled.groupBy("product_id").agg(_link_weight(), new_score.alias("score")))
+            scores = supersede(scores, pooled.groupBy("product_id").agg(_link_weight(), new_score.alias("score")))
     finally:
         small.unpersist()
     return scores.select("product_id", "score")
@@ -164,16 +167,30 @@ def _partner_counts(items: DataFrame, facts: DataFrame) -> DataFrame:
     words = items.groupBy(*_BASKET, F.shiftright("product_id", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(product_id & 63))")).alias("bits")
     )
+    twins = materialize(_first_twins(items, facts))
+    counted = twins.where("product_id = twin").drop("twin")
     elsewhere = (
-        _meet_in_tiles(_outside_largest(items, facts), "product_id", words, "word")
+        _meet_in_tiles(_outside_largest(items, counted), "product_id", words, "word")
         .groupBy("product_id", "largest.user_id", "largest.day", "word")
         .agg(F.bit_or("bits").alias("other_bits"))
     )
     added_bits = F.col("other_bits").bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0))))
     added = (
         join_skewed(elsewhere, words, ["user_id", "day", "word"], "left")
-        .groupBy("product_id")
+        .groupBy(F.col("product_id").alias("twin"))
         .agg(F.sum(F.bit_count(added_bits)).alias("added"))
     )
     partners = F.col("largest.size") - 1 + F.coalesce("added", F.lit(0))
-    return facts.join(added, "product_id", "left").select("product_id", partners.alias("partners"))
+    return join_skewed(twins, added, "twin", "left").select("product_id", partners.alias("partners"))
+
+
+def _first_twins(items: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add ``twin`` to the ``facts``: the smallest id among the products that are in exactly the same baskets."""
+    lists = (
+        join_skewed(items, facts.where(F.col("baskets").between(2, _MOST_TWIN_BASKETS)), "product_id", "left_semi")
+        .groupBy("product_id")
+        .agg(F.sort_array(F.collect_list(F.struct("user_id", "day"))).alias("held_by"))
+    )
+    firsts = lists.groupBy("held_by").agg(F.min("product_id").alias("twin"), F.count("*").alias("twins"))
+    twinned = join_skewed(lists, firsts.where("twins > 1"), "held_by").select("product_id", "twin")
+    return facts.join(twinned, "product_id", "left").withColumn("twin", F.coalesce("twin", "product_id"))

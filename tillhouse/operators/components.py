@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import join_skewed
-from tillhouse.session import materialize
+from tillhouse.session import materialize, supersede
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(ordered.where("high > low").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = supersede(edges, _small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks of the session run inside one JVM on this machine."""
@@ -53,7 +56,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folders[stored] = folder
+    return stored
+
+
+def supersede(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next step of an iteration, then free the folder that ``materialize`` made for the ``earlier``."""
+    stored = materialize(rows)
+    if folder := _folders.pop(earlier, None):
+        spark = earlier.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return stored
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
