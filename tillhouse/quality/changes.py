@@ -6,24 +6,42 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import as_date, utc_day
 from tillhouse.operators.frames import join_skewed
 
+_STRETCH_BITS = 20
+
 
 def lateness(changes: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per ``change_kind``: how many ``changes`` came ``days_late``, and the share that came no later than that.
 
-    A change is as late as the oldest valid date that it touches: its own, or one that its id has in
-    ``purchases``. A change that touches none is left out. The day on which ``share_within`` nears 1 is how far
-    back routine repairs have to look, and how long a date should stay out of the archive.
+    A change is as late as the oldest valid date that it touches: the one that it gives its purchase, or the one
+    that the purchase had. That comes from the id's previous change, or for its first from ``purchases``. A change
+    that touches no date is left out. The day on which ``share_within`` nears 1 is how far back routine repairs have
+    to look, and how long a date should stay out of the archive.
     """
+    new_day = F.when(F.col("change_kind") != "delete", as_date())
     committed = changes.select(
-        "change_id", "change_kind", "purchase_id", utc_day("changed_at").alias("changed_on"), as_date().alias("new_day")
+        "change_id", "change_kind", "purchase_id", utc_day("changed_at").alias("changed_on"), new_day.alias("new_day")
     ).distinct()
-    stored = purchases.groupBy("purchase_id").agg(F.min(as_date()).alias("old_day"))
-    delay = F.datediff("changed_on", F.least("new_day", "old_day"))
+    stored = purchases.groupBy("purchase_id").agg(F.min(as_date()).alias("stored_day"))
+    old_day = F.when(F.col("previous").isNull(), F.col("stored_day")).otherwise(F.col("previous.new_day"))
+    delay = F.datediff("changed_on", F.least("new_day", old_day))
     kind = Window.partitionBy("change_kind")
     return (
-        join_skewed(committed, stored, "purchase_id", "left")
+        join_skewed(_with_previous(committed), stored, "purchase_id", "left")
         .where(delay.isNotNull())
         .groupBy("change_kind", F.greatest(delay, F.lit(0)).alias("days_late"))
         .agg(F.count("*").alias("changes"))
         .withColumn("share_within", F.sum("changes").over(kind.orderBy("days_late")) / F.sum("changes").over(kind))
     )
+
+
+def _with_previous(committed: DataFrame) -> DataFrame:
+    """Add the ``previous`` change of the same purchase; null for its first, and without a ``purchase_id``.
+
+    Changes are ordered within stretches of ``change_id``, so a much-changed purchase is not sorted by one task.
+    """
+    change, keys = F.struct("change_id", "new_day"), ["purchase_id", "stretch"]
+    rows = committed.withColumn("stretch", F.shiftright("change_id", _STRETCH_BITS))
+    last_before = F.lag("last").over(Window.partitionBy("purchase_id").orderBy("stretch"))
+    carried = rows.groupBy(keys).agg(F.max(change).alias("last")).select(*keys, last_before.alias("carried"))
+    previous = F.coalesce(F.lag(change).over(Window.partitionBy(keys).orderBy("change_id")), "carried")
+    return rows.join(carried, keys, "left").withColumn("previous", F.when(F.col("purchase_id").isNotNull(), previous))

@@ -151,10 +151,16 @@ def change_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHANGE_LATENESS_SQL = f"""
-WITH touched AS (
-    SELECT change_id, change_kind, changed_at, purchase_date FROM purchase_changes
-    UNION ALL SELECT change_id, change_kind, changed_at, stored.purchase_date
-    FROM purchase_changes JOIN (SELECT DISTINCT purchase_id, purchase_date FROM purchases) stored USING (purchase_id)
+WITH ordered AS (
+    SELECT change_id, change_kind, changed_at, purchase_id,
+           if(change_kind = 'delete', NULL, purchase_date) AS new_date,
+           lag(new_date) OVER commits AS old_date, row_number() OVER commits AS number
+    FROM (SELECT DISTINCT * FROM purchase_changes) WINDOW commits AS (PARTITION BY purchase_id ORDER BY change_id)
+), touched AS (
+    SELECT change_id, change_kind, changed_at, new_date AS purchase_date FROM ordered
+    UNION ALL SELECT change_id, change_kind, changed_at, old_date FROM ordered WHERE purchase_id IS NOT NULL
+    UNION ALL SELECT change_id, change_kind, changed_at, purchase_date
+    FROM ordered JOIN (SELECT DISTINCT purchase_id, purchase_date FROM purchases) USING (purchase_id) WHERE number = 1
 ), delays AS (
     SELECT change_id, change_kind,
            greatest(max(make_timestamp(epoch_us(changed_at))::DATE - try_cast(purchase_date AS DATE)), 0) AS delay
