@@ -10,15 +10,19 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+# Spark's names for DuckDB's types, where they differ. DuckDB sums integers in 128 bits, which Spark does not have.
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "hugeint": "bigint"}
 
-def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives, with one view per Parquet table of the folder."""
+
+def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The column names and types, and the rows, that DuckDB gives, with one view per Parquet table of the folder."""
     with closing(duckdb.connect()) as connection:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        types = (str(sql_type).lower() for sql_type in result.types)
+        return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)], result.fetchall()
 
 
 def exact(folder: str, sql: str) -> list[tuple]:
@@ -44,9 +48,9 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
-    """Same column names and same rows as the SQL gives over the folder's tables."""
+    """Same column names, types and rows as the SQL gives over the folder's tables."""
     columns, rows = run_sql(folder, sql)
-    assert frame.columns == columns
+    assert frame.dtypes == columns, f"{frame.dtypes} instead of {columns}"
     assert_rows(frame, rows)
 
 
