@@ -120,6 +120,7 @@ def test_streams_work_off_a_landing_folder_and_end(tillhouse, source, warehouse,
     pq.write_table(arrow_table([change(1, "insert", purchase(11))], CHANGE_SCHEMA), landing / "changes.parquet")
     tillhouse("copy-purchases", *source)
     tillhouse("stream-replica", landing, "--checkpoint", tmp_path / "replica")
+    tillhouse("fold-changes")
     tillhouse("stream-history", landing, "--checkpoint", tmp_path / "history", *source)
 
     assert warehouse.read(PURCHASE_REPLICA).count() == 11

@@ -2,7 +2,7 @@
 
 import os
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.comparing import assert_rows
+from tests.plans import plan_of
 from tests.shop import FAULT, FIRST, FULL_MART, PURCHASE_ROWS, SECOND, arrow_table, change, mart_of, purchase
 from tillhouse import History, ParquetFolder, Warehouse, run_day
-from tillhouse.plans.merges import PURCHASE_REPLICA, UNKEYED_CHANGES, reset_replica
+from tillhouse.plans.merges import PURCHASE_REPLICA, UNKEYED_CHANGES, fold_changes, read_replica, reset_replica
 from tillhouse.plans.upkeep import archive_before, compact
 from tillhouse.schemas import CHANGE_SCHEMA, HISTORY, LOAD_DAY, PRODUCTS, PURCHASE_COLUMNS, PURCHASE_SCHEMA, PURCHASES
 from tillhouse.session import materialize
@@ -21,7 +22,7 @@ from tillhouse.streaming.category_mart import start_category_mart
 from tillhouse.streaming.csv_ingest import REJECTED_LINES, file_report, start_csv_ingest
 from tillhouse.streaming.feeds import line_feed, parquet_feed, table_feed
 from tillhouse.streaming.history import UNDATED_INSERTS, start_history
-from tillhouse.streaming.hourly import COUNTED_INSERTS, HOURLY_REVENUE, start_hourly_revenue
+from tillhouse.streaming.hourly import COUNTED_INSERTS, HOURLY_REVENUE, _during, start_hourly_revenue
 from tillhouse.streaming.replica import start_replica
 
 
@@ -131,6 +132,33 @@ def test_a_redelivery_is_recognised_after_compaction_and_archiving(shop, warehou
     assert History(warehouse).read().count() == 2
 
 
+def test_a_run_neither_erases_what_the_stream_has_seen_nor_is_doubled_by_it(shop, warehouse, changes, checkpoint, land):
+    start = partial(start_history, changes, shop, warehouse, checkpoint, refresh_mart=True)
+    rows = [purchase(1), purchase(2, SECOND), purchase(3, SECOND)]
+    inserts = [change(number, "insert", row, minute=number) for number, row in enumerate(rows)]
+    land(inserts[:1])
+    start().awaitTermination()
+    shop.purchases = rows[:2]
+    run_day(shop, warehouse, FIRST)
+    run_day(shop, warehouse, SECOND, complete_until=datetime(2020, 2, 1, 0, 2, tzinfo=timezone.utc))
+
+    land(inserts)
+    start().awaitTermination()
+    assert_rows(History(warehouse).read().select("purchase_id"), [(1,), (2,), (3,)])
+    assert mart_of(warehouse) == {"T-Shirt": 30}
+
+
+def test_csv_files_are_added_by_day_to_a_table_that_was_seeded(spark, shop, warehouse, landing, checkpoint):
+    warehouse.replace(PURCHASES, shop.read(PURCHASES).where("purchase_id <= 4"))
+    for number in (11, 12):
+        (landing / f"{number}.csv").write_text(f"{number},{FIRST},1,220,10,1,10\n")
+    start_csv_ingest(line_feed(spark, str(landing), files_per_batch=1), warehouse, checkpoint).awaitTermination()
+
+    assert warehouse.partitions(PURCHASES) == [FIRST, SECOND]
+    assert_rows(warehouse.read(PURCHASES), [*PURCHASE_ROWS[:4], purchase(11), purchase(12)])
+    assert_rows(warehouse.read_days(PURCHASES, [SECOND]), PURCHASE_ROWS[3:4])
+
+
 def test_the_mart_counts_every_purchase_once(spark, shop, warehouse, landing, checkpoint, land, crash):
     purchases = parquet_feed(spark, str(landing), PURCHASE_SCHEMA)
     start = partial(start_category_mart, purchases, shop, warehouse, checkpoint)
@@ -172,17 +200,27 @@ def test_hours_count_late_and_repeated_inserts_once(warehouse, changes, checkpoi
 
     expected = [(datetime(2020, 2, 1), 2, 20, 1), (datetime(2020, 2, 8), 1, None, 0)]
     assert_rows(warehouse.read(HOURLY_REVENUE), expected)
+    assert "LessThanOrEqual(changed_second,7199)" in plan_of(warehouse.read(COUNTED_INSERTS).where(_during([0, 3600])))
 
 
 def test_the_replica_ignores_replays_and_overtaken_changes(shop, warehouse, changes, checkpoint, land, crash):
     reset_replica(warehouse, shop.read(PURCHASES))
+    files = set(warehouse.read(PURCHASE_REPLICA).inputFiles())
     start = partial(start_replica, changes, warehouse, checkpoint)
     land([change(5, "delete", purchase(1)), change(6, "update", purchase(2)), change(7, "insert", purchase(None))])
     crash(start)
     land([change(3, "update", purchase(1)), change(4, "delete", purchase(2)), change(8, "insert", purchase(11))])
     start().awaitTermination()
 
-    assert_rows(warehouse.read(PURCHASE_REPLICA), [purchase(2), *PURCHASE_ROWS[2:], purchase(11)])
+    expected = [purchase(2), *PURCHASE_ROWS[2:], purchase(11)]
+    assert set(warehouse.read(PURCHASE_REPLICA).inputFiles()) == files
+    assert_rows(read_replica(warehouse), expected)
+    fold_changes(warehouse)
+    assert_rows(warehouse.read(PURCHASE_REPLICA), expected)
+
+    land([change(2, "update", purchase(1))])
+    start().awaitTermination()
+    assert_rows(read_replica(warehouse), expected)
     assert_rows(warehouse.read(UNKEYED_CHANGES).select("change_id"), [(7,)])
 
 
@@ -196,7 +234,8 @@ def test_each_csv_file_is_loaded_once_and_can_feed_a_daily_run(spark, shop, ware
     start().awaitTermination()
 
     assert_rows(file_report(warehouse), [("day one+1.csv", 1, 1, 2, 10), ("day2.csv", 1, 0, 1, 7)])
-    assert_rows(warehouse.read(REJECTED_LINES), [("day one+1.csv", "2,2020-", "2 fields, expected 7")])
+    rejected = warehouse.read(REJECTED_LINES).drop("load_batch")
+    assert_rows(rejected, [("day one+1.csv", "2,2020-", "2 fields, expected 7")])
 
     warehouse.replace(PRODUCTS, shop.read(PRODUCTS))
     downstream = Warehouse.scratch(spark)

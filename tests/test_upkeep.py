@@ -122,8 +122,8 @@ def test_compaction_scatters_no_malformed_date_over_more_files(spark, warehouse)
 
 
 def test_a_failed_compaction_loses_no_row(fragmented, monkeypatch):
-    overwrite = fragmented.overwrite
-    monkeypatch.setattr(fragmented, "overwrite", lambda rows: overwrite(failing(rows, "total_revenue")))
+    rewrite = fragmented.rewrite
+    monkeypatch.setattr(fragmented, "rewrite", lambda rows, lay_out: rewrite(failing(rows, "total_revenue"), lay_out))
     with pytest.raises(Exception, match=FAULT):
         upkeep.compact(fragmented)
     assert fragmented.read().count() == 6_000

@@ -71,10 +71,11 @@ def test_validation_notices_a_run_that_damages_another_date(shop, loaded, monkey
     assert_rows(report.where("phase = 'after' AND NOT ok").select("table_name", "missing_rows"), [(HISTORY, 4)])
 
 
-def test_validation_notices_a_changed_buyer_on_another_date(shop, loaded, monkeypatch):
+@pytest.mark.parametrize("purchase_id", [4, 5])
+def test_validation_notices_a_changed_buyer_on_another_date(shop, loaded, monkeypatch, purchase_id):
     def careless_run(source, warehouse, day):
         run_day(source, warehouse, day)
-        buyer = F.when(F.col("purchase_id") != 4, F.col("user_id"))
+        buyer = F.when(F.col("purchase_id") != purchase_id, F.col("user_id"))
         History(warehouse).rewrite_days([SECOND], lambda rows: rows.withColumn("user_id", buyer))
 
     monkeypatch.setattr(validation, "run_day", careless_run)

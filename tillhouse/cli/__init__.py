@@ -5,10 +5,12 @@ import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.cli import loads, reports, streams, tables, upkeep
 from tillhouse.cli.commands import Call, Command
-from tillhouse.plans.run_log import recorded
+from tillhouse.plans.run_log import recorded, result_table
+from tillhouse.session import materialize
 
 _SHOWN_ROWS = 100
 
@@ -69,5 +71,10 @@ def _execute(call: Call) -> None:
         return
     if call.args.into:
         call.warehouse.replace(call.args.into, result)
-    else:
-        result.orderBy(result.columns[:2]).show(_SHOWN_ROWS, truncate=False)
+        return
+    if call.args.command.writes:
+        # What a job found before it changed the tables cannot be computed again.
+        result, table = materialize(result), result_table(call.args.command.name)
+        call.warehouse.append(table, result.withColumn("finished_at", F.current_timestamp()))
+        print(f"The whole result has been added to the table {table}.")
+    result.orderBy(result.columns[:2]).show(_SHOWN_ROWS, truncate=False)

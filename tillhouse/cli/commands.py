@@ -37,7 +37,7 @@ class Call:
         elif scheme == "catalog":
             store = Warehouse(self.spark, rest)
         else:
-            store = ParquetFolder(self.spark, self.args.source, declared_schemas=False)
+            store = ParquetFolder(self.spark, self.args.source)
         return RepairedDates(store) if self.args.repair_dates else store
 
     @property
@@ -80,7 +80,7 @@ Handler = Callable[[Call], DataFrame | None]
 
 
 class Command(NamedTuple):
-    """``run``'s docstring is the help text, and the DataFrame that it may return is printed."""
+    """``run``'s docstring is the help text, and the DataFrame that it may return is printed and, of a job, stored."""
 
     name: str
     run: Handler

@@ -1,23 +1,29 @@
 """Commands that bring rows into the warehouse."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from tillhouse.cli.commands import DATE, RANGE, SINCE, SOURCE, TABLE, Argument, Call, CommandGroup
 from tillhouse.plans import daily, merges, reloads, sampling, seeding, staging, validation
 from tillhouse.schemas import PURCHASE_CHANGES, RUN_REQUESTS, TABLE_SCHEMAS
-from tillhouse.sources.csv_lines import discover_schema, read_records
 
 commands = CommandGroup()
 
 _KEEP_ATTRIBUTES = Argument(
     "--keep-attributes", action="store_true", help="leave products the names and categories they were loaded with"
 )
+_COMPLETE_UNTIL = Argument(
+    "--complete-until",
+    type=datetime.fromisoformat,
+    help="the source holds all commits before this instant, such as 2020-02-02T00:00+00:00; stream-history skips them",
+)
 
 
-@commands.job("run", DATE, *SOURCE)
+@commands.job("run", DATE, _COMPLETE_UNTIL, *SOURCE)
 def run(call: Call) -> None:
     """Load one date and update the category mart."""
-    daily.run_day(call.source, call.warehouse, call.args.date)
+    daily.run_day(call.source, call.warehouse, call.args.date, call.args.complete_until)
 
 
 @commands.job("validate-run", DATE, *SOURCE)
@@ -89,9 +95,8 @@ def append_staged(call: Call) -> None:
 @commands.job("seed", TABLE, Argument("path", help="a CSV file, folder or glob"))
 def seed(call: Call) -> None:
     """Replace a table by the records of CSV files. The types of a table that is not the shop's are inferred."""
-    table, path = call.args.table, call.args.path
-    schema = TABLE_SCHEMAS.get(table) or discover_schema(call.spark, path)
-    seeding.seed_table(call.warehouse, table, read_records(call.spark, path, schema.fieldNames()), schema)
+    table = call.args.table
+    seeding.seed_from_files(call.spark, call.warehouse, table, call.args.path, TABLE_SCHEMAS.get(table))
 
 
 @commands.job(

@@ -1,6 +1,7 @@
 """Commands that follow a landing folder."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -25,10 +26,15 @@ _FEED = (
 )
 
 
-@commands.job("stream-history", *_FEED, *SOURCE)
+@commands.job(
+    "stream-history",
+    *_FEED,
+    Argument("--refresh-mart", action="store_true", help="bring the category mart up to date after every batch"),
+    *SOURCE,
+)
 def stream_history(call: Call) -> None:
     """Append the change feed's new purchases to the history."""
-    _follow(call, start_history, _change_feed(call), call.source)
+    _follow(call, partial(start_history, refresh_mart=call.args.refresh_mart), _change_feed(call), call.source)
 
 
 @commands.job("stream-replica", *_FEED)

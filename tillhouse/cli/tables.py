@@ -5,7 +5,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from tillhouse.cli.commands import CONNECTION, DATE, TABLE, Argument, Call, CommandGroup
-from tillhouse.plans import sql_script, staging, validation
+from tillhouse.functions.dates import date_key
+from tillhouse.plans import merges, publishing, sql_script, staging, validation
 from tillhouse.schemas import HISTORY
 from tillhouse.sources.csv_export import export_csv
 from tillhouse.storage import History
@@ -32,7 +33,7 @@ def sql(call: Call) -> None:
 @commands.report("show", TABLE)
 def show(call: Call) -> DataFrame:
     """Print the first rows of a table."""
-    return call.warehouse.read(call.args.table)
+    return _rows(call)
 
 
 @commands.report("compare", TABLE, Argument("expected", help="a CSV file, folder or glob, with headers"))
@@ -48,15 +49,22 @@ def compare(call: Call) -> None:
 def export(call: Call) -> None:
     """Export a table as CSV files and print their folder."""
     table = call.args.table
-    print(export_csv(call.warehouse, f"export_{table}", call.warehouse.read(table)))
+    print(export_csv(call.warehouse, f"export_{table}", _rows(call)))
 
 
-@commands.job("publish", TABLE, Argument("--append", action="store_true", help="add, rather than replace"), *_TARGET)
+@commands.job(
+    "publish",
+    TABLE,
+    Argument("--append", action="store_true", help="add in batches, rather than replace"),
+    Argument("--all-or-nothing", action="store_true", help="append in one transaction, by way of a side table"),
+    *_TARGET,
+)
 def publish(call: Call) -> None:
     """Copy a table to a SQL database, such as the one behind a dashboard."""
     database, table = call.database(call.args.to), call.args.table
-    write = database.append if call.args.append else database.replace
-    write(table, call.warehouse.read(table))
+    append = database.append_all_or_nothing if call.args.all_or_nothing else database.append
+    write = append if call.args.append else database.replace
+    write(table, _rows(call))
 
 
 @commands.job("publish-day", DATE, *_TARGET)
@@ -66,7 +74,18 @@ def publish_day(call: Call) -> None:
     call.database(call.args.to).replace_day(HISTORY, History(call.warehouse).read([day]), day)
 
 
+@commands.job("publish-dates", Argument("dates", nargs="+", type=date_key, help="YYYY-MM-DD"), *_TARGET)
+def publish_dates(call: Call) -> None:
+    """Replace dates of the history, in batches, and then the category mart in a SQL database."""
+    publishing.publish_dates(call.warehouse, call.database(call.args.to), call.args.dates)
+
+
 @commands.job("drop", TABLE)
 def drop(call: Call) -> None:
     """Remove a table with its data."""
     call.warehouse.drop(call.args.table)
+
+
+def _rows(call: Call) -> DataFrame:
+    table = call.args.table
+    return merges.read_replica(call.warehouse) if table == merges.PURCHASE_REPLICA else call.warehouse.read(table)

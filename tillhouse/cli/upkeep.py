@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.cli.commands import DATE, SINCE, SOURCE, Argument, Call, CommandGroup
 from tillhouse.plans import marts, merges, staging, upkeep
-from tillhouse.schemas import CATEGORY_MART
-from tillhouse.storage import History
+from tillhouse.schemas import CATEGORY_MART, HISTORY
+from tillhouse.storage import DayTable, History
 
 commands = CommandGroup()
 
@@ -18,7 +18,7 @@ def rebuild_mart(call: Call) -> None:
 
 @commands.job("refresh-mart")
 def refresh_mart(call: Call) -> None:
-    """Update the category mart from totals per day, now and after every later load."""
+    """Update the category mart from totals per day, as every load does."""
     marts.refresh_category_mart(call.warehouse)
 
 
@@ -26,7 +26,7 @@ def refresh_mart(call: Call) -> None:
 def delete(call: Call) -> None:
     """Remove one date from the history and update the category mart."""
     upkeep.delete_day(call.warehouse, call.args.date)
-    marts.update_category_mart(call.warehouse)
+    marts.refresh_category_mart(call.warehouse)
 
 
 @commands.job("dedupe", SINCE)
@@ -47,10 +47,23 @@ def archive(call: Call) -> None:
     upkeep.archive_before(call.warehouse, call.args.date)
 
 
-@commands.job("compact", Argument("--file-bytes", type=int, default=upkeep.DEFAULT_FILE_BYTES), SINCE)
+@commands.job(
+    "compact",
+    Argument("table", nargs="?", default=HISTORY, help="the history, or a table that a stream fills by day"),
+    Argument("--file-bytes", type=int, default=upkeep.DEFAULT_FILE_BYTES),
+    SINCE,
+)
 def compact(call: Call) -> DataFrame:
-    """Rewrite the history's small files into larger ones."""
-    return upkeep.compact(History(call.warehouse).live, call.args.file_bytes, call.args.since)
+    """Rewrite a table's small files into larger ones."""
+    if call.args.table == HISTORY:
+        History(call.warehouse).recover()
+    return upkeep.compact(DayTable.existing(call.warehouse, call.args.table), call.args.file_bytes, call.args.since)
+
+
+@commands.job("fold-changes")
+def fold_changes(call: Call) -> None:
+    """Merge the changes that stream-replica has deferred into the replica's own rows. Stop the stream first."""
+    merges.fold_changes(call.warehouse)
 
 
 @commands.job("compact-change-log")

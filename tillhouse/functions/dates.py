@@ -31,15 +31,19 @@ class InvalidDateError(ValueError):
 def date_key(day: str | date) -> str:
     """Check a run date and return it as ``YYYY-MM-DD``."""
     text = day.isoformat() if isinstance(day, date) else day
-    try:
-        valid = date.fromisoformat(text).isoformat() == text
-    except (TypeError, ValueError):
-        valid = False
-    if not valid:
+    if not is_date_key(text):
         raise InvalidDateError(f"{day!r} is not a calendar day written as YYYY-MM-DD")
     return text
 
 
+def is_date_key(text: str) -> bool:
+    """Whether the text is a calendar day written as ``YYYY-MM-DD``."""
+    try:
+        return date.fromisoformat(text).isoformat() == text
+    except (TypeError, ValueError):
+        return False
+
+
 def shift_day(day: str | date, days: int) -> str:
     """The date key that lies ``days`` after ``day``, or before it if negative."""
     return (date.fromisoformat(date_key(day)) + timedelta(days)).isoformat()

@@ -32,11 +32,8 @@ def diff_rows(actual: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
-def diff_summary(actual: DataFrame, expected: DataFrame, weight: str | None = None) -> DataFrame:
-    """One row: both row counts, the rows missing and unexpected, and whether the tables are equal.
-
-    Where a row stands for many, as a checksum does, ``weight`` names the column that says how many.
-    """
+def diff_summary(actual: DataFrame, expected: DataFrame) -> DataFrame:
+    """One row: both row counts, the rows missing and unexpected, and whether the tables are equal."""
     surplus = F.col("_actual") - F.col("_expected")
     measures = {
         "row_count": F.col("_actual"),
@@ -44,10 +41,9 @@ def diff_summary(actual: DataFrame, expected: DataFrame, weight: str | None = No
         "missing_rows": F.when(surplus < 0, -surplus),
         "unexpected_rows": F.when(surplus > 0, surplus),
     }
-    rows = F.col(weight) if weight else F.lit(1)
     return (
         _count_copies(actual, expected)
-        .agg(*(F.coalesce(F.sum(copies * rows), F.lit(0)).alias(name) for name, copies in measures.items()))
+        .agg(*(F.coalesce(F.sum(copies), F.lit(0)).alias(name) for name, copies in measures.items()))
         .withColumn("ok", F.col("missing_rows") + F.col("unexpected_rows") == 0)
     )
 

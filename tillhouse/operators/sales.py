@@ -24,19 +24,36 @@ def on_days(rows: DataFrame, days: Collection[str]) -> DataFrame:
     return rows.where(wanted & (F.length(text) == len("YYYY-MM-DD")))
 
 
-def enrich(purchases: DataFrame, products: DataFrame) -> DataFrame:
+def enrich(purchases: DataFrame, products: DataFrame, crowded: Collection[int] = ()) -> DataFrame:
     """Add ``product_name`` and ``product_category`` to each purchase.
 
     A purchase of an unknown or null product stays, with null attributes. A product id that the catalog
     repeats gives one row per catalog row.
 
     The catalog grows with the shop, so no strategy is forced: Spark broadcasts it while it is under the size
-    threshold, and beyond that splits the partitions of best-selling products (adaptive skew join).
+    threshold, and beyond that splits the partitions of best-selling products (adaptive skew join). It cannot
+    split the catalog's side of a left join, so the ``crowded_ids`` take an inner join, where it splits both.
     """
-    joined = purchases.join(products.select(PRODUCT_COLUMNS), "product_id", "left")
+    listings = products.select(PRODUCT_COLUMNS)
+    if crowded:
+        hot = F.col("product_id").isin(sorted(crowded))
+        others = purchases.where(~hot.eqNullSafe(True)).join(listings.where(~hot), "product_id", "left")
+        joined = others.unionByName(purchases.where(hot).join(listings.where(hot), "product_id"))
+    else:
+        joined = purchases.join(listings, "product_id", "left")
     return joined.select(*purchases.columns, "product_name", "product_category")
 
 
+def crowded_ids(products: DataFrame, min_listings: int = 10_000) -> list[int]:
+    """The ids that the catalog lists at least ``min_listings`` times, or the thousand most repeated of them.
+
+    An id that is left out holds under a thousandth of the catalog, and is joined like any other.
+    """
+    listings = products.where(F.col("product_id").isNotNull()).groupBy("product_id").count()
+    crowded = listings.where(F.col("count") >= min_listings).orderBy(F.desc("count"))
+    return [row.product_id for row in crowded.take(1000)]
+
+
 def with_earlier_attributes(sales: DataFrame, earlier: DataFrame) -> DataFrame:
     """Give reloaded ``sales`` the name and category that their product had in the ``earlier`` load of that date.
 

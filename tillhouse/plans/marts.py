@@ -34,21 +34,13 @@ def rebuild_mart(warehouse: Warehouse, mart: str = CATEGORY_MART, sales: DataFra
 def refresh_category_mart(warehouse: Warehouse) -> None:
     """Compute the category mart from stored totals per day, reading only the days that have changed.
 
-    The first call reads the whole history and switches the warehouse over: from then on every job updates
-    the mart this way, at a cost that follows the days loaded and not the size of the history.
+    Every job that changes the history ends with this. The first call reads the whole history; after that the cost
+    follows the days loaded.
     """
     day_totals = History(warehouse).summary(_DAY_TOTALS, _totals_per_day)
     warehouse.replace(CATEGORY_MART, category_totals(day_totals))
 
 
-def update_category_mart(warehouse: Warehouse) -> None:
-    """What jobs call after changing the history: a refresh if day totals are kept, else a rebuild."""
-    if History(warehouse).has_summary(_DAY_TOTALS):
-        refresh_category_mart(warehouse)
-    else:
-        rebuild_mart(warehouse)
-
-
 def estimate_buyers(warehouse: Warehouse) -> DataFrame:
     """Distinct buyers per category and month, from stored daily sketches. Only changed days are read."""
     return sketches.buyers_per_period(History(warehouse).summary(_DAY_BUYERS, sketches.daily_buyer_sketches))

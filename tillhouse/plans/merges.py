@@ -12,11 +12,12 @@ from tillhouse.operators.products import merge_catalog
 from tillhouse.schemas import PRODUCT_SCHEMA, PURCHASE_SCHEMA
 from tillhouse.session import in_parallel
 from tillhouse.storage import DayTable, Warehouse
-from tillhouse.storage.layout import rows_per_day
+from tillhouse.storage.layout import rows_per_day, spread_by_day
 
 PURCHASE_REPLICA = "purchases_replica"
 STAGED_CHANGES = "stg_purchase_changes"
 ACCEPTED_CHANGES = "log_accepted_changes"
+DEFERRED_CHANGES = "purchases_replica_deferred"
 UNKEYED_CHANGES = "quarantine_unkeyed_changes"
 PRODUCT_DIMENSION = "dim_products"
 UNKEYED_PRODUCTS = "quarantine_unkeyed_products"
@@ -54,27 +55,61 @@ def reset_replica(warehouse: Warehouse, purchases: DataFrame) -> None:
     """Start the replica afresh from a snapshot, and forget which changes were merged before."""
     replica, sizes = purchase_replica(warehouse), rows_per_day(purchases)
     replica.replace_days(purchases, {*sizes, *replica.days()}, sizes)
+    warehouse.drop(DEFERRED_CHANGES)
     warehouse.drop(ACCEPTED_CHANGES)
 
 
+def read_replica(warehouse: Warehouse) -> DataFrame:
+    """The current purchases: the replica's rows with the deferred changes applied."""
+    rows = purchase_replica(warehouse).read()
+    if not warehouse.exists(DEFERRED_CHANGES):
+        return rows
+    return apply_changes(rows, _not_overtaken(warehouse, warehouse.read(DEFERRED_CHANGES)))
+
+
+def defer_changes(warehouse: Warehouse, changes: DataFrame, fold_after_files: int = 500) -> None:
+    """Like ``merge_changes`` for readers that use ``read_replica``, but without reading or rewriting the replica.
+
+    The changes are stored beside it, and folded in once they fill ``fold_after_files`` files.
+    """
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.append(DEFERRED_CHANGES, deciding_changes(changes)),
+        lambda: warehouse.append_new(UNKEYED_CHANGES, unkeyed_changes(changes), "change_id"),
+    )
+    if len(warehouse.read(DEFERRED_CHANGES).inputFiles()) >= fold_after_files:
+        fold_changes(warehouse)
+
+
+def fold_changes(warehouse: Warehouse) -> None:
+    """Merge the deferred changes into the replica's own rows. What ``read_replica`` returns stays the same."""
+    if warehouse.exists(DEFERRED_CHANGES):
+        merge_changes(warehouse, warehouse.read(DEFERRED_CHANGES))
+        warehouse.drop(DEFERRED_CHANGES)
+
+
 def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Apply a batch of the change feed to the replica. Batches may come in any order and more than once.
 
-    Only the days that the changes touch are rewritten. Changes that name no purchase are set aside.
+    Only the days that the changes touch are rewritten. Changes that name no purchase are set aside. A merge
+    that fails or is killed loses no row, and the next one finishes what it had begun to publish.
     """
     in_parallel(
         warehouse.spark,
-        lambda: _stage_changes(warehouse, changes),
+        lambda: warehouse.replace(STAGED_CHANGES, _not_overtaken(warehouse, changes)),
         lambda: warehouse.append_new(UNKEYED_CHANGES, unkeyed_changes(changes), "change_id"),
     )
     deciding = warehouse.read(STAGED_CHANGES)
     replica = purchase_replica(warehouse)
+    replica.refile()
     counts = count_changes(replica.stored(), deciding)
-    # An application that is killed just as Spark swaps a day's files leaves the day listed but empty.
+    # A reset that is killed just as Spark swaps a day's files leaves the day listed but empty.
     if lost := sorted(set(replica.days()).difference(counts.stored)):
         raise DamagedReplicaError(f"{PURCHASE_REPLICA} has no files for {', '.join(lost)}")
     touched = counts.touched()
-    replica.replace_days(apply_changes(replica.read(touched), deciding), list(touched), touched)
+    if filled := {day: rows for day, rows in touched.items() if rows}:
+        replica.rewrite(spread_by_day(apply_changes(replica.read(filled), deciding), filled))
+    replica.drop_days(touched.keys() - filled.keys())
     first_seen = deciding.where(~F.col("change_id").eqNullSafe(F.col("accepted_id")))
     warehouse.append(ACCEPTED_CHANGES, first_seen.select("purchase_id", "change_id"))
 
@@ -99,8 +134,8 @@ def merge_products(warehouse: Warehouse, products: DataFrame) -> None:
     warehouse.replace(PRODUCT_DIMENSION, merge_catalog(dimension, products))
 
 
-def _stage_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Stage each purchase's last change of the batch, unless an earlier batch has brought a later one.
+def _not_overtaken(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Each purchase's last change of the batch, unless an earlier batch has brought a later one.
 
     The log of accepted changes outlives deleted rows, so a late update cannot bring one back. Only entries
     from the batch's oldest change on can matter, and Parquet's statistics skip the rest. A change does not
@@ -115,4 +150,4 @@ def _stage_changes(warehouse: Warehouse, changes: DataFrame) -> None:
         .agg(F.max("change_id").alias("accepted_id"))
     )
     latest = deciding_changes(changes).join(accepted, "purchase_id", "left")
-    warehouse.replace(STAGED_CHANGES, latest.where("accepted_id IS NULL OR accepted_id <= change_id"))
+    return latest.where("accepted_id IS NULL OR accepted_id <= change_id")

@@ -17,6 +17,11 @@ logger = logging.getLogger(__name__)
 RUN_LOG = "log_runs"
 
 
+def result_table(job: str) -> str:
+    """The name of the table that collects the results of a job's runs."""
+    return f"results_{job.replace('-', '_')}"
+
+
 @contextmanager
 def recorded(warehouse: Warehouse, job: str, arguments: Mapping[str, Any]) -> Iterator[None]:
     """Log the enclosed work as ``running``, and then as ``succeeded`` or ``failed``.

@@ -3,6 +3,7 @@
 import logging
 import re
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -10,8 +11,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tillhouse.functions.dates import date_key
-from tillhouse.storage import Warehouse
-from tillhouse.storage.history import outside_writes
+from tillhouse.schemas import HISTORY
+from tillhouse.storage import History, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -41,17 +42,21 @@ def run_statements(warehouse: Warehouse, statements: Sequence[str], run_date: st
     into the SQL, where ``2020-01-01`` would be a subtraction. A ``SELECT`` is computed and its rows are
     discarded, so that one built on ``assert_true`` can guard the statements after it.
 
-    Filter the history on ``load_day`` to read only those days.
+    A script may write to the history. It inserts the nine columns ``BY NAME`` or with a column list, and the rows
+    are filed under their ``purchase_date`` before the next statement. Spark has no ``DELETE`` for Parquet tables; a
+    date is cleared by ``ALTER TABLE products_sales DROP IF EXISTS PARTITION (load_day = :run_date)``. A filter on
+    ``load_day`` also keeps a read from opening the files of other days.
     """
-    values = {"run_date": date_key(run_date)}
-    spark = warehouse.spark
+    spark, day = warehouse.spark, date_key(run_date)
     previous_database = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(warehouse.database)
     try:
-        with outside_writes(warehouse):
+        with History(warehouse).outside_writes(day) if warehouse.is_stored_by_day(HISTORY) else nullcontext():
             for number, statement in enumerate(statements, start=1):
                 logger.info("Running statement %d of %d", number, len(statements))
-                _run(spark, number, statement, values)
+                _run(spark, number, statement, {"run_date": day})
+                if warehouse.is_stored_by_day(HISTORY):
+                    History(warehouse).recover()
     finally:
         spark.catalog.setCurrentDatabase(previous_database)
 

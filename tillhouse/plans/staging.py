@@ -3,11 +3,16 @@
 from collections.abc import Iterable
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from tillhouse.functions.dates import date_key
-from tillhouse.operators.sales import enrich
+from tillhouse.operators.conform import conform
+from tillhouse.operators.sales import crowded_ids, enrich
+from tillhouse.plans.seeding import quarantine_of
 from tillhouse.schemas import (
     HISTORY,
     PRODUCTS,
+    PURCHASE_SCHEMA,
     PURCHASES,
     STAGED_PRODUCTS,
     STAGED_PURCHASES,
@@ -15,9 +20,10 @@ from tillhouse.schemas import (
     STAGING_TABLES,
     TABLE_SCHEMAS,
 )
-from tillhouse.session import in_parallel
-from tillhouse.sources.stores import Source, read_products, read_purchases
+from tillhouse.session import in_parallel, materialize
+from tillhouse.sources.stores import Source, purchases_on, read_products
 from tillhouse.storage import History, Warehouse
+from tillhouse.storage.layout import rows_per_day
 
 STANDARD_TABLES = (PRODUCTS, PURCHASES, STAGED_PRODUCTS, STAGED_PURCHASES, HISTORY)
 
@@ -37,13 +43,21 @@ def stage_products(source: Source, warehouse: Warehouse) -> None:
 
 
 def stage_purchases(source: Source, warehouse: Warehouse, run_date: str | date) -> None:
-    """Incremental load: replace the staged purchases by those of one date."""
-    warehouse.replace(STAGED_PURCHASES, read_purchases(source, [date_key(run_date)]))
+    """Incremental load: replace the staged purchases by those of one date.
+
+    Where the source has other types, amounts go to the nearest cent, and a purchase with a value that does not fit
+    is quarantined with the reason.
+    """
+    purchases = purchases_on(source, [date_key(run_date)])
+    if purchases.schema.simpleString() != PURCHASE_SCHEMA.simpleString():
+        purchases, misfits = conform(materialize(purchases), PURCHASE_SCHEMA, round_amounts=True)
+        warehouse.replace(quarantine_of(STAGED_PURCHASES), misfits)
+    warehouse.replace(STAGED_PURCHASES, purchases)
 
 
 def stage_sales(warehouse: Warehouse) -> None:
     """Replace the staged sales by the staged purchases, enriched from the staged products."""
-    warehouse.replace(STAGED_SALES, enrich(warehouse.read(STAGED_PURCHASES), warehouse.read(STAGED_PRODUCTS)))
+    warehouse.replace(STAGED_SALES, _joined(warehouse))
 
 
 def stage_day(source: Source, warehouse: Warehouse, run_date: str | date) -> None:
@@ -59,10 +73,15 @@ def stage_day(source: Source, warehouse: Warehouse, run_date: str | date) -> Non
 
 def append_staged(warehouse: Warehouse) -> None:
     """Append whatever is staged to the history. Nothing is replaced, so doing this twice doubles the rows."""
-    History(warehouse).append(enrich(warehouse.read(STAGED_PURCHASES), warehouse.read(STAGED_PRODUCTS)))
+    History(warehouse).append(_joined(warehouse), rows_per_day(warehouse.read(STAGED_PURCHASES)))
 
 
 def empty_staging(warehouse: Warehouse) -> None:
     """Free the staging tables' space and keep their columns. No run depends on this having been done."""
     for table in STAGING_TABLES:
         warehouse.truncate(table)
+
+
+def _joined(warehouse: Warehouse) -> DataFrame:
+    products = warehouse.read(STAGED_PRODUCTS)
+    return enrich(warehouse.read(STAGED_PURCHASES), products, crowded_ids(products))

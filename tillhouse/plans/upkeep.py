@@ -1,11 +1,13 @@
 """Corrections and housekeeping on the stored history.
 
 Each job first finds the days that need it and rewrites only those. For routine use, ``since`` keeps it from
-looking at earlier dates. Archived days are left as they are, except by ``delete_day``.
+looking at earlier dates. Archived days are left as they are, except by ``delete_day``. A rewrite that is killed
+loses no row: the next job that writes to the table finishes it.
 """
 
 import math
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from tillhouse.functions.money import total
 from tillhouse.operators.frames import join_skewed
 from tillhouse.operators.products import is_undescribed, undisputed_products
 from tillhouse.operators.sales import enrich
-from tillhouse.plans.marts import update_category_mart
+from tillhouse.plans.marts import refresh_category_mart
 from tillhouse.schemas import LOAD_CHANGE_ID, LOAD_DAY, SALE_COLUMNS
 from tillhouse.session import materialize
 from tillhouse.storage import DayTable, History, Warehouse
@@ -35,9 +37,8 @@ def delete_day(warehouse: Warehouse, day: str | date) -> None:
 def archive_before(warehouse: Warehouse, cutoff: str | date) -> None:
     """Move the dates before ``cutoff`` to the archive. The mart goes on covering them."""
     key = date_key(cutoff)
-    history = History(warehouse)
-    history.archive_days([day for day in history.live.days() if day != UNDATED and day < key])
-    update_category_mart(warehouse)
+    History(warehouse).archive_before(key)
+    refresh_category_mart(warehouse)
 
 
 def remove_copies(warehouse: Warehouse, since: str | date | None = None) -> None:
@@ -46,6 +47,7 @@ def remove_copies(warehouse: Warehouse, since: str | date | None = None) -> None
     Rows that the source itself holds twice collapse too. Where those matter, ``repair_stale`` is the tool.
     """
     history = History(warehouse)
+    history.recover()
     # Finding the copies shuffles ids and hashes only. Whole rows are compared on the days that have any.
     found = materialize(
         _recent(history.live, since)
@@ -64,7 +66,7 @@ def remove_copies(warehouse: Warehouse, since: str | date | None = None) -> None
     history.rewrite_days(sizes, one_of_each)
     removed_at = F.current_timestamp().alias("removed_at")
     warehouse.append(REMOVED_COPY_LOG, found.where(has_copies).select("purchase_date", "copies_removed", removed_at))
-    update_category_mart(warehouse)
+    refresh_category_mart(warehouse)
 
 
 def fill_unknown(warehouse: Warehouse, products: DataFrame, since: str | date | None = None) -> None:
@@ -73,6 +75,7 @@ def fill_unknown(warehouse: Warehouse, products: DataFrame, since: str | date |
     Only rows without a name and category are joined. The rest of their days is copied over without a shuffle.
     """
     history, blank = History(warehouse), is_undescribed()
+    history.recover()
     blank_rows = _recent(history.live, since).where(blank)
     blank_counts = blank_rows.groupBy(LOAD_DAY, "product_id").agg(F.count("*").alias("rows"))
     known = materialize(undisputed_products(products).where(~blank))
@@ -83,7 +86,7 @@ def fill_unknown(warehouse: Warehouse, products: DataFrame, since: str | date |
         return rows.where(~blank).unionByName(spread_by_day(filled, sizes))
 
     history.rewrite_days(sizes, fill)
-    update_category_mart(warehouse)
+    refresh_category_mart(warehouse)
 
 
 def compact(table: DayTable, file_bytes: int = DEFAULT_FILE_BYTES, since: str | date | None = None) -> DataFrame:
@@ -93,12 +96,14 @@ def compact(table: DayTable, file_bytes: int = DEFAULT_FILE_BYTES, since: str |
     """
     if file_bytes <= 0:
         raise ValueError("The file size must be positive")
+    table.finish_rewrite()
     before = materialize(_file_contents(_recent(table, since)))
     if wanted := _fewer_files(before, file_bytes):
         # A row's lot follows from where it is stored, so identical rows spread evenly too. Undated files mix
         # many date texts and move whole, which keeps any one text from ending up in more files than before.
         lot = F.hash("_metadata.file_name", F.when(F.col(LOAD_DAY) != UNDATED, F.col("_metadata.row_index")))
-        table.overwrite(deal_to_files(table.stored(wanted), wanted, lot, tasks=sum(wanted.values())))
+        lay_out = partial(deal_to_files, files=wanted, lot=F.col("lot"), tasks=sum(wanted.values()))
+        table.rewrite(table.stored(wanted).withColumn("lot", lot), lay_out)
     return _compaction_report(before, _file_contents(_recent(table, since)))
 
 

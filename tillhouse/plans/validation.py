@@ -5,15 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.checksums import checksum
 from tillhouse.functions.dates import date_key
-from tillhouse.functions.money import total
 from tillhouse.operators.compare import diff_rows, diff_summary
 from tillhouse.operators.frames import stack
 from tillhouse.operators.sales import category_totals, enrich
 from tillhouse.plans.daily import run_day
 from tillhouse.quality.rules import rule_report, with_failed_rules
-from tillhouse.schemas import CATEGORY_MART, HISTORY, LOAD_DAY, SALE_COLUMNS, STAGED_PRODUCTS, STAGED_PURCHASES
+from tillhouse.schemas import CATEGORY_MART, HISTORY, STAGED_PRODUCTS, STAGED_PURCHASES
 from tillhouse.session import materialize
 from tillhouse.sources.csv_export import read_export
 from tillhouse.sources.stores import Source, read_products, read_purchases
@@ -27,13 +25,14 @@ _COUNTS = ("row_count", "expected_count", "missing_rows", "unexpected_rows")
 def validate_run(source: Source, warehouse: Warehouse, run_date: str | date) -> DataFrame:
     """Run a date and report how four tables compare with their expected content, ``before`` and ``after``.
 
-    Both staging tables, the mart and the history's run date are compared row by row. The history's other dates
-    only have to stay as they are, which checksums per day and category show without a copy or a shuffle of the
-    history. If one of those changes, all the rows behind it count as missing and unexpected.
+    Both staging tables, the mart and the whole history are compared row by row, in all columns. The history's other
+    dates have to stay as they are, so they are copied to scratch space first. That makes this a job for a release or
+    a migration rather than for every night.
 
     A run that fails raises its error. Differing column names or types raise ``SchemaMismatchError``.
     """
     day, history = date_key(run_date), History(warehouse)
+    history.recover()
     purchases, products = read_purchases(source, [day]), read_products(source)
     sales = enrich(purchases, products)
     untouched = materialize(_other_days(history, day))
@@ -43,11 +42,11 @@ def validate_run(source: Source, warehouse: Warehouse, run_date: str | date) ->
     def stored(table: str) -> DataFrame:
         return warehouse.read(table) if warehouse.exists(table) else expected[table].limit(0)
 
-    def report(phase: str, other_days: DataFrame) -> DataFrame:
+    def report(phase: str, of_other_days: DataFrame) -> DataFrame:
         summaries = [
             *((table, diff_summary(stored(table), rows)) for table, rows in expected.items()),
             (HISTORY, diff_summary(history.read([day]), sales)),
-            (HISTORY, diff_summary(other_days, untouched, weight="rows")),
+            (HISTORY, of_other_days),
         ]
         return materialize(
             stack(summary.withColumn("table_name", F.lit(table)) for table, summary in summaries)
@@ -55,9 +54,11 @@ def validate_run(source: Source, warehouse: Warehouse, run_date: str | date) ->
             .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.bool_and("ok").alias("ok"))
         )
 
-    before = report("before", untouched)
+    rows = F.lit(untouched.count())
+    as_copied = diff_summary(untouched.limit(0), untouched.limit(0))
+    before = report("before", as_copied.withColumns({"row_count": rows, "expected_count": rows}))
     run_day(source, warehouse, day)
-    return before.unionByName(report("after", _other_days(history, day)))
+    return before.unionByName(report("after", diff_summary(_other_days(history, day), untouched)))
 
 
 def compare_with_csv(warehouse: Warehouse, table: str, expected_path: str) -> DataFrame:
@@ -74,10 +75,10 @@ def screen_purchases(source: Source, warehouse: Warehouse) -> DataFrame:
     checked = with_failed_rules(read_purchases(source), read_products(source))
     verdict = F.when(F.size("failed_rules") == 0, "clean").otherwise("quarantined")
     warehouse.create(SCREENED_PURCHASES, checked.schema, partitioned_by="verdict")
-    earlier = warehouse.partition_files(SCREENED_PURCHASES)
+    earlier = warehouse.partition_versions(SCREENED_PURCHASES)
     warehouse.insert(SCREENED_PURCHASES, checked.withColumn("verdict", verdict), overwrite_partitions=True)
-    now = warehouse.partition_files(SCREENED_PURCHASES)
-    without_new_rows = [partition for partition, files in earlier.items() if now[partition] == files]
+    now = warehouse.partition_versions(SCREENED_PURCHASES)
+    without_new_rows = [partition for partition, version in earlier.items() if now[partition] == version]
     warehouse.drop_partitions(SCREENED_PURCHASES, "verdict", without_new_rows)
     return rule_report(warehouse.read(SCREENED_PURCHASES))
 
@@ -93,9 +94,4 @@ def quarantined_purchases(warehouse: Warehouse) -> DataFrame:
 
 
 def _other_days(history: History, day: str) -> DataFrame:
-    return (
-        history.stored()
-        .where(F.col(LOAD_DAY) != day)
-        .groupBy(LOAD_DAY, "product_category")
-        .agg(F.count("*").alias("rows"), total().alias("total_revenue"), checksum(SALE_COLUMNS).alias("checksum"))
-    )
+    return history.read(set(history.days()) - {day})

@@ -26,11 +26,11 @@ def enriched(purchases: str = "purchases", products: str = "products") -> str:
     return f"(SELECT {SALE_LIST} FROM {purchases} LEFT JOIN {products} USING (product_id))"
 
 
-def history_after_loading(days: str, purchases: str = "purchases") -> str:
+def history_after_loading(days: str, purchases: str = "purchases", products: str = "products") -> str:
     """The history once ``days``, a list of literals or a subquery, have been loaded."""
     return f"""(
         SELECT * FROM products_sales WHERE purchase_date IS NULL OR purchase_date NOT IN ({days})
-        UNION ALL SELECT * FROM {enriched(purchases)} WHERE purchase_date IN ({days}))"""
+        UNION ALL SELECT * FROM {enriched(purchases, products)} WHERE purchase_date IN ({days}))"""
 
 
 def category_mart(sales: str) -> str:
@@ -38,6 +38,8 @@ def category_mart(sales: str) -> str:
     return f"SELECT product_category, {REVENUE} AS total_revenue_category FROM {sales} GROUP BY ALL"
 
 
+INSERTS = "(SELECT DISTINCT * FROM purchase_changes WHERE change_kind = 'insert')"
+
 DECIDING_CHANGES = """(SELECT * FROM purchase_changes WHERE purchase_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY change_id DESC) = 1)"""
 

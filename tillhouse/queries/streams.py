@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.merges import PURCHASE_REPLICA
+from tillhouse.plans.merges import read_replica
 from tillhouse.queries.copies import open_copy, open_replica
 from tillhouse.queries.sql_parts import (
     CHANGED_PURCHASES,
+    INSERTS,
     PURCHASE_RECORDS,
     REVENUE,
     category_mart,
@@ -22,8 +23,6 @@ from tillhouse.streaming.history import start_history
 from tillhouse.streaming.hourly import HOURLY_REVENUE, start_hourly_revenue
 from tillhouse.streaming.replica import start_replica
 
-_INSERTS = "(SELECT DISTINCT * FROM purchase_changes WHERE change_kind = 'insert')"
-
 
 def _new_checkpoint(spark: SparkSession) -> str:
     return scratch_folder(spark, "stream")
@@ -36,7 +35,7 @@ def stream_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return History(warehouse).read()
 
 
-STREAMED_HISTORY_SQL = f"SELECT * FROM {enriched(_INSERTS)} WHERE {valid()}"
+STREAMED_HISTORY_SQL = f"SELECT * FROM {enriched(INSERTS)} WHERE {valid()}"
 
 
 def stream_category_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase replica once the whole change feed has streamed in."""
     source, warehouse = open_replica(spark, data_dir)
     start_replica(table_feed(source, PURCHASE_CHANGES), warehouse, _new_checkpoint(spark)).awaitTermination()
-    return warehouse.read(PURCHASE_REPLICA)
+    return read_replica(warehouse)
 
 
 STREAMED_REPLICA_SQL = f"SELECT * FROM {CHANGED_PURCHASES}"
@@ -69,7 +68,7 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 HOURLY_REVENUE_SQL = f"""
 SELECT hour_start, count(*) AS purchase_count, {REVENUE} AS revenue,
        count(*) FILTER ({valid()} AND purchase_date < strftime(hour_start, '%Y-%m-%d')) AS backdated_count
-FROM (SELECT *, date_trunc('hour', make_timestamp(epoch_us(changed_at))) AS hour_start FROM {_INSERTS})
+FROM (SELECT *, date_trunc('hour', make_timestamp(epoch_us(changed_at))) AS hour_start FROM {INSERTS})
 GROUP BY hour_start
 """
 
@@ -78,7 +77,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report per file once all purchase exports have landed and been loaded."""
     source, warehouse = open_copy(spark, data_dir)
     landing = scratch_folder(spark, "landing")
-    source.read(PURCHASES_CSV).write.partitionBy("file_name").text(landing)
+    source.read(PURCHASES_CSV).select("file_name", "csv_text").write.partitionBy("file_name").text(landing)
     start_csv_ingest(line_feed(spark, landing, in_parts=True), warehouse, _new_checkpoint(spark)).awaitTermination()
     return file_report(warehouse)
 

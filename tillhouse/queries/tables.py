@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import join_null_safe, stack
 from tillhouse.operators.sales import enrich
+from tillhouse.plans.daily import run_day
 from tillhouse.plans.sql_script import run_statements
-from tillhouse.plans.staging import STANDARD_TABLES, create_tables
+from tillhouse.plans.staging import STANDARD_TABLES, create_tables, stage_purchases
 from tillhouse.quality.inventory import describe_columns, table_states
 from tillhouse.queries.copies import RUN_DATE, open_copy
-from tillhouse.queries.sql_parts import REVENUE, enriched
-from tillhouse.schemas import HISTORY, PRODUCTS, STAGED_PRODUCTS, STAGED_PURCHASES, STAGED_SALES
+from tillhouse.queries.sql_parts import REVENUE, enriched, history_after_loading
+from tillhouse.schemas import CATEGORY_MART, HISTORY, PRODUCTS, STAGED_PRODUCTS, STAGED_PURCHASES, STAGED_SALES
 from tillhouse.session import materialize
 
 _REPORT = "two_day_revenue"
@@ -18,10 +19,19 @@ _REPORT_SCRIPT = (
     f"DROP TABLE IF EXISTS {_REPORT}",
     f"""CREATE TABLE {_REPORT} USING parquet AS
         SELECT purchase_date, product_category, sum(total_revenue) AS total_revenue_category
-        FROM products_sales WHERE load_day = :run_date GROUP BY ALL""",
+        FROM products_sales WHERE purchase_date = :run_date GROUP BY ALL""",
     f"""INSERT INTO {_REPORT}
         SELECT purchase_date, product_category, sum(total_revenue)
-        FROM products_sales WHERE load_day = string(date(:run_date) - 1) GROUP BY ALL""",
+        FROM products_sales WHERE purchase_date = string(date(:run_date) - 1) GROUP BY ALL""",
+)
+_DAILY_SCRIPT = (
+    "ALTER TABLE products_sales DROP IF EXISTS PARTITION (load_day = :run_date)",
+    """INSERT INTO products_sales BY NAME
+       SELECT bought.*, listed.product_name, listed.product_category
+       FROM stg_purchases bought LEFT JOIN stg_products listed ON listed.product_id = bought.product_id""",
+    "CREATE TABLE IF NOT EXISTS agg_sales_category (product_category STRING, total_revenue_category DECIMAL(28,2))",
+    """INSERT OVERWRITE agg_sales_category
+       SELECT product_category, sum(total_revenue) FROM products_sales GROUP BY ALL""",
 )
 
 
@@ -100,3 +110,28 @@ TWO_DAY_REVENUE_SQL = f"""
 SELECT purchase_date, product_category, {REVENUE} AS total_revenue_category
 FROM products_sales WHERE purchase_date IN ('{RUN_DATE}', (DATE '{RUN_DATE}' - 1)::VARCHAR) GROUP BY ALL
 """
+
+
+def sql_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart and the history's rows after a user's script has loaded a date twice, and the daily job once more."""
+    source, warehouse = open_copy(spark, data_dir, STAGED_PRODUCTS, HISTORY)
+    stage_purchases(source, warehouse, RUN_DATE)
+
+    def state(run_no: int) -> DataFrame:
+        rows = warehouse.read(HISTORY).groupBy("product_category").agg(F.count("*").alias("history_rows"))
+        both = join_null_safe(rows, warehouse.read(CATEGORY_MART), "product_category", "right")
+        return materialize(both.select(F.lit(run_no).alias("run_no"), "*"))
+
+    states = []
+    for run_no in (1, 2):
+        run_statements(warehouse, _DAILY_SCRIPT, RUN_DATE)
+        states.append(state(run_no))
+    run_day(source, warehouse, RUN_DATE)
+    return stack([*states, state(3)])
+
+
+MARTS_AFTER_SCRIPT_AND_JOB_SQL = " UNION ALL ".join(
+    f"""SELECT {run_no} AS run_no, product_category, count(*) AS history_rows, {REVENUE} AS total_revenue_category
+        FROM {history_after_loading(repr(RUN_DATE), products=catalog)} GROUP BY product_category"""
+    for run_no, catalog in enumerate([STAGED_PRODUCTS, STAGED_PRODUCTS, PRODUCTS], start=1)
+)

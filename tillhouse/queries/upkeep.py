@@ -3,13 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import is_valid_date
+from tillhouse.operators.changes import inserts
 from tillhouse.operators.frames import stack
-from tillhouse.operators.sales import date_totals
+from tillhouse.operators.sales import date_totals, enrich
 from tillhouse.plans import merges, upkeep
+from tillhouse.plans.marts import refresh_category_mart
+from tillhouse.plans.reloads import load_days
 from tillhouse.plans.sampling import sample_source
 from tillhouse.queries.copies import RUN_DATE, open_copy, open_replica
-from tillhouse.queries.sql_parts import CHANGED_PURCHASES, PURCHASE_LIST, REVENUE, valid
-from tillhouse.schemas import HISTORY, PRODUCTS, PURCHASE_CHANGES, PURCHASES, STAGED_PRODUCTS
+from tillhouse.queries.sql_parts import (
+    CHANGED_PURCHASES,
+    INSERTS,
+    PURCHASE_LIST,
+    REVENUE,
+    enriched,
+    history_after_loading,
+    valid,
+)
+from tillhouse.schemas import HISTORY, PRODUCTS, PURCHASE_CHANGES, PURCHASE_COLUMNS, PURCHASES, STAGED_PRODUCTS
 from tillhouse.storage import History
 
 _ARCHIVE_CUTOFF = "2019-12-01"
@@ -72,6 +84,30 @@ FROM products_sales GROUP BY purchase_date
 """
 
 
+def reload_archived_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows, and where they are stored, after a reload, an append and a delete that reach archived dates."""
+    source, warehouse = open_copy(spark, data_dir, HISTORY)
+    history = History(warehouse)
+    upkeep.archive_before(warehouse, _ARCHIVE_CUTOFF)
+    load_days(source, warehouse, ["2019-11-08", "2019-11-12"])
+
+    late = inserts(source.read(PURCHASE_CHANGES)).where(is_valid_date()).distinct().select(PURCHASE_COLUMNS)
+    history.append(enrich(late, source.read(PRODUCTS)))
+    refresh_category_mart(warehouse)
+
+    upkeep.delete_day(warehouse, "2019-11-21")
+    refresh_category_mart(warehouse)
+    places = {"archive": history.archive(), "history": history.live}
+    return stack(table.read().withColumn("stored_in", F.lit(place)) for place, table in places.items())
+
+
+CHANGED_ARCHIVE_SQL = f"""
+SELECT *, if({valid()} AND purchase_date < '{_ARCHIVE_CUTOFF}', 'archive', 'history') AS stored_in
+FROM (FROM {history_after_loading("'2019-11-08', '2019-11-12'")} UNION ALL FROM {enriched(INSERTS)} WHERE {valid()})
+WHERE purchase_date IS DISTINCT FROM '2019-11-21'
+"""
+
+
 def merge_purchase_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase replica after merging the change feed."""
     source, warehouse = open_replica(spark, data_dir)

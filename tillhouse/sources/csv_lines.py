@@ -1,13 +1,13 @@
 """Read CSV deliveries that may be damaged.
 
-Each line is one record, so files split across tasks at any line end and an unclosed quote spoils one record
-only. *Lines* are a DataFrame of ``file_name`` and ``csv_text``, in batch or as a stream. For files with line
-breaks inside values, see ``csv_export``.
+Files split across tasks at any line end, and an unclosed quote spoils one record only. *Lines* are a DataFrame of
+``file_name`` and ``csv_text`` with one record in each row, in batch or as a stream. ``read_records`` puts records
+with line breaks inside quotes together again.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -15,6 +15,7 @@ from tillhouse.functions.casts import DECIMAL_TEXT, INTEGER_TEXT
 from tillhouse.functions.csv_fields import field_value, split_fields
 from tillhouse.operators.conform import fit_values, misfit_reason
 from tillhouse.operators.frames import with_costly_column
+from tillhouse.session import materialize
 
 LOADED, REJECTED, SKIPPED = "loaded", "rejected", "skipped"
 
@@ -28,15 +29,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Lines without the headers, also where a file quotes the column names."""
-    return read_lines(spark, path).where(F.replace("csv_text", F.lit('"')) != ",".join(names))
+    """The records of a file, folder or glob as lines, without the headers, also where a file quotes the names.
+
+    A line with an odd number of quotes opens or closes a record that spans lines. Where all such lines of a file
+    pair up that way, its records are joined again, with their line breaks as written. Any other file is damaged
+    and is taken line by line, so that a stray quote cannot swallow the sound records after it.
+    """
+    text = F.col("csv_text")
+    lines = spark.read.text(path, lineSep="\n").select(
+        _file_name(),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("csv_text"),
+    )
+    sound_files = materialize(_files_with_quoted_breaks(lines))
+    records = lines if sound_files.isEmpty() else _join_quoted_breaks(lines, sound_files)
+    records = records.select("file_name", _without_return(text).alias("csv_text"))
+    return records.where(F.replace(text, F.lit('"')) != ",".join(names))
 
 
 def name_lines(text: DataFrame) -> DataFrame:
     """Turn a text scan into lines."""
-    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.select(file_name.alias("file_name"), F.col("value").alias("csv_text"))
+    return text.select(_file_name(), F.col("value").alias("csv_text"))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -122,6 +137,56 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return loaded_records(parsed.withColumn("status", status))
 
 
+def _file_name() -> Column:
+    """Spark gives the name as part of a URI, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _has_odd_quotes() -> Column:
+    return (F.octet_length("csv_text") - F.octet_length(F.replace("csv_text", F.lit('"')))) % 2 == 1
+
+
+def _files_with_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """The files whose lines with an odd number of quotes lack, in turn, just a closing and just an opening one."""
+    text, quote = F.col("csv_text"), F.lit('"')
+    opens = F.row_number().over(Window.partitionBy("file").orderBy("block", "place")) % 2 == 1
+    completed = F.when(opens, F.concat(text, quote)).otherwise(F.concat(quote, _without_return(text)))
+    return (
+        lines.where(_has_odd_quotes())
+        .select("file", completed.alias("csv_text"))
+        .groupBy("file")
+        .agg((F.bool_and(split_fields(text).isNotNull()) & (F.count("*") % 2 == 0)).alias("sound"))
+        .where("sound")
+        .select("file")
+    )
+
+
+def _join_quoted_breaks(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Odd lines are counted per block and then across blocks, so no task needs a whole file."""
+    odd = _has_odd_quotes()
+    in_earlier_blocks = F.sum("odd").over(Window.partitionBy("file").orderBy("block")) - F.col("odd")
+    blocks = (
+        lines.groupBy("file", "block")
+        .agg(F.count_if(odd).alias("odd"))
+        .join(files, "file")
+        .select("file", "block", in_earlier_blocks.alias("earlier"))
+    )
+    seen = F.col("earlier") + F.count_if(odd).over(Window.partitionBy("file", "block").orderBy("place"))
+    numbered = (
+        lines.join(blocks, ["file", "block"], "left")
+        .withColumn("seen", seen)
+        .withColumn("record", F.when(odd | (F.col("seen") % 2 == 1), F.ceil(F.col("seen") / 2)))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "csv_text")))["csv_text"]
+    spanning = numbered.where("record IS NOT NULL").groupBy("file", "file_name", "record")
+    joined = spanning.agg(F.array_join(in_order, "\n").alias("csv_text")).select("file_name", "csv_text")
+    return joined.union(numbered.where("record IS NULL").select("file_name", "csv_text"))
+
+
 def _is_filler(names: Sequence[str]) -> Column:
     return F.col("csv_text").isin("", ",".join(names))
 

@@ -11,13 +11,13 @@ from tillhouse.schemas import TABLE_SCHEMAS
 class ParquetFolder:
     """A folder with one ``<table>.parquet`` per table, each a file or a folder of files.
 
-    With ``declared_schemas``, the shop's tables are read without a look at their files first, and a column that
-    the files lack comes back as nulls. Turn it off for files that others produce: loads then refuse such a table.
+    Tables come with the columns that their files have, so loads refuse one whose columns have changed. With
+    ``declared_schemas`` that look at the files is saved, but a column that they lack comes back as nulls.
     """
 
     spark: SparkSession
     path: str
-    declared_schemas: bool = True
+    declared_schemas: bool = False
 
     def read(self, table: str) -> DataFrame:
         """Scan a table."""

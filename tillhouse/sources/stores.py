@@ -60,8 +60,13 @@ def read_products(source: Source) -> DataFrame:
 
 def read_purchases(source: Source, days: Sequence[str] | None = None) -> DataFrame:
     """The purchases of ``days``, or all of them, in the warehouse's types."""
-    purchases = source.read(PURCHASES)
-    return conform_or_fail(purchases if days is None else on_days(purchases, days), PURCHASE_SCHEMA)
+    return conform_or_fail(source.read(PURCHASES) if days is None else purchases_on(source, days), PURCHASE_SCHEMA)
+
+
+def purchases_on(source: Source, days: Sequence[str]) -> DataFrame:
+    """The purchases of ``days`` in the source's own types. A store with ``read_days`` is told the days beforehand."""
+    read_days = getattr(source, "read_days", None)
+    return on_days(read_days(PURCHASES, days) if read_days else source.read(PURCHASES), days)
 
 
 def query_source(source: Source, query: str, values: Mapping[str, Any] | None = None) -> DataFrame:

@@ -1,15 +1,16 @@
 """A table stored by day, so that changing one date costs one date's work."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.dates import UNDATED, is_date_key
 from tillhouse.schemas import BOOKKEEPING_COLUMNS, LOAD_DAY
 from tillhouse.storage.layout import rows_per_day, spread_by_day, with_load_day
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import TableLayoutError, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -29,11 +30,26 @@ class DayTable:
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
         self.warehouse = warehouse
         self.name = name
+        self._pending = f"{name}__pending"
         warehouse.create(name, schema, partitioned_by=LOAD_DAY)
 
+    @classmethod
+    def existing(cls, warehouse: Warehouse, name: str) -> "DayTable":
+        """A table that is already stored by day."""
+        if not warehouse.is_stored_by_day(name):
+            raise TableLayoutError(f"{name} is not a table that is stored by day")
+        return cls(warehouse, name, warehouse.stored(name).drop(LOAD_DAY).schema)
+
     def days(self) -> list[str]:
-        """The days that have rows, without reading any."""
-        return self.warehouse.partitions(self.name)
+        """The days that the catalog lists, without reading any row."""
+        return list(filter(_is_day, self.warehouse.partitions(self.name)))
+
+    def strays(self) -> DataFrame | None:
+        """The rows that other code has stored under no day, each with the ``load_day`` that it should have."""
+        if all(map(_is_day, self.warehouse.partitions(self.name))):
+            return None
+        astray = F.col(LOAD_DAY).isNull() | ~F.col(LOAD_DAY).isin(self.days())
+        return with_load_day(self.stored().where(astray).drop(LOAD_DAY))
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days. Other days' files are not opened."""
@@ -46,14 +62,47 @@ class DayTable:
 
     def append(self, rows: DataFrame, sizes: Mapping[str, int] | None = None) -> None:
         """Add ``rows``, leaving the stored files as they are."""
-        self.warehouse.insert(self.name, spread_by_day(rows, rows_per_day(rows) if sizes is None else sizes))
+        self.finish_rewrite()
+        self._insert(spread_by_day(rows, rows_per_day(rows) if sizes is None else sizes), overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``, which may be derived from this table.
+        """Replace the days that occur in ``rows``, which come from elsewhere and can be had again after a failure.
 
         The rows are not regrouped: every task writes one file for each day that it holds.
         """
-        self.warehouse.insert(self.name, with_load_day(rows), overwrite_partitions=True)
+        self.finish_rewrite()
+        self._insert(rows, overwrite=True)
+
+    def rewrite(self, rows: DataFrame, lay_out: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Replace the days that occur in ``rows``, which are derived from this table.
+
+        Spark removes a day's old files before it moves the new ones in, and a kill in between would leave neither.
+        So the rows go to a pending table first, from which ``finish_rewrite`` can publish them again. ``lay_out``
+        regroups them for writing, and may use further columns of ``rows`` for that.
+        """
+        self.finish_rewrite()
+        if self.strays() is not None:
+            raise TableLayoutError(f"{self.name} has rows under no day, which must be refiled first")
+        self.warehouse.replace(self._pending, with_load_day(rows))
+        self.finish_rewrite(lay_out)
+
+    def refile(self) -> None:
+        """Move the ``strays`` to their days, by way of the pending table so that none is lost or doubled."""
+        self.finish_rewrite()
+        if (strays := self.strays()) is not None:
+            sizes = rows_per_day(strays)
+            self.warehouse.replace(self._pending, self.stored(sizes).unionByName(spread_by_day(strays, sizes)))
+            self.finish_rewrite()
+
+    def finish_rewrite(self, lay_out: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Publish the pending rows, if there are any. Every write does this first, as must a job that plans one."""
+        if not self.warehouse.exists(self._pending):
+            return
+        rows = self.warehouse.stored(self._pending)
+        self._insert((lay_out(rows) if lay_out else rows).select(self.stored().columns), overwrite=True)
+        refiled = (partition for partition in self.warehouse.partitions(self.name) if not _is_day(partition))
+        self.warehouse.drop_partitions(self.name, LOAD_DAY, refiled)
+        self.warehouse.drop(self._pending)
 
     def replace_days(self, rows: DataFrame, days: Collection[str], sizes: Mapping[str, int] | None = None) -> None:
         """Make ``rows`` the whole content of ``days``. A day without rows ends up empty.
@@ -62,8 +111,8 @@ class DayTable:
         that fails changes nothing.
         """
         filled = {day: size for day, size in (rows_per_day(rows) if sizes is None else sizes).items() if size}
-        if strays := sorted(set(filled).difference(days)):
-            raise ValueError(f"Rows for {self.name} fall on days that were not asked for: {strays}")
+        if unasked := sorted(set(filled).difference(days)):
+            raise ValueError(f"Rows for {self.name} fall on days that were not asked for: {unasked}")
         logger.info("Replacing %d day(s) of %s with about %d rows", len(days), self.name, sum(filled.values()))
         if filled:
             self.overwrite(spread_by_day(rows, filled) if len(filled) > 1 else rows)
@@ -71,4 +120,17 @@ class DayTable:
 
     def drop_days(self, days: Collection[str]) -> None:
         """Remove ``days``. A day without rows is no error."""
-        self.warehouse.drop_partitions(self.name, LOAD_DAY, days)
+        if days:
+            self.finish_rewrite()
+            self.warehouse.drop_partitions(self.name, LOAD_DAY, days)
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        """Bookkeeping columns that the rows do not bring along are null."""
+        rows = with_load_day(rows)
+        absent = set(BOOKKEEPING_COLUMNS).difference(rows.columns)
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in self.stored().schema if field.name in absent}
+        self.warehouse.insert(self.name, rows.withColumns(nulls), overwrite_partitions=overwrite)
+
+
+def _is_day(partition: str) -> bool:
+    return partition == UNDATED or is_date_key(partition)

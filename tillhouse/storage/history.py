@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillhouse.functions.dates import shift_day
 from tillhouse.schemas import ARCHIVE, BOOKKEEPING_COLUMNS, HISTORY, LOAD_CHANGE_ID, LOAD_DAY, SALE_SCHEMA
 from tillhouse.storage.day_table import DayTable
-from tillhouse.storage.layout import rows_per_day, spread_by_day
+from tillhouse.storage.layout import rows_per_day, with_load_day
 from tillhouse.storage.warehouse import Warehouse
 
 _SUMMARY_PREFIX = f"{HISTORY}_by_day_"
+_CUTOFF_NOTE = "archived_before"
+_REPLACED_CHANGES = "log_replaced_changes"
 
 # A streamed row remembers the change that brought it. Rows of batch loads have null there.
 _STORED_SCHEMA = StructType([*SALE_SCHEMA.fields, StructField(LOAD_CHANGE_ID, LongType())])
@@ -51,18 +54,29 @@ class History:
         return rows.unionByName(self.archive().stored(archived)) if archived else rows
 
     def append(self, sales: DataFrame, sizes: Mapping[str, int] | None = None) -> None:
-        """Add ``sales``, repeats included. An archived day that gets rows becomes live again."""
+        """Add ``sales``, repeats included. Those of archived dates go to the archive."""
+        self.recover()
         sizes = rows_per_day(sales) if sizes is None else sizes
         _forget_summaries(self.warehouse, sizes)
-        if reopened := self._archived_days().intersection(sizes):
-            _move(reopened, self.archive(), self.live)
-        self.live.append(_with_change_id(sales), sizes)
+        for table, rows, days in self._by_table(sales, sizes):
+            table.append(rows, {day: sizes[day] for day in days})
 
     def replace_days(self, sales: DataFrame, days: Collection[str], sizes: Mapping[str, int] | None = None) -> None:
-        """Make ``sales`` the whole content of ``days``. A failed write leaves the old rows in place."""
+        """Make ``sales`` the whole content of ``days``, archived or not. A failed write leaves the old rows."""
+        self.recover()
+        sizes = rows_per_day(sales) if sizes is None else sizes
         _forget_summaries(self.warehouse, days)
-        self.live.replace_days(_with_change_id(sales), days, sizes)
-        self._drop_from_archive(days)
+        self._remember_streamed(days)
+        for table, rows, own in self._by_table(sales, {*days, *sizes}):
+            table.replace_days(rows, own.intersection(days), {day: sizes.get(day, 0) for day in own})
+            if table is self.live:
+                self._drop_from_archive(own.intersection(days))
+
+    def replace(self, sales: DataFrame) -> None:
+        """Make ``sales`` the whole history, undated rows included."""
+        self.recover()
+        sizes = rows_per_day(sales)
+        self.replace_days(sales, {*sizes, *self.days()}, sizes)
 
     def rewrite_days(self, days: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the stored rows of live ``days`` through ``change``, which must not move or empty a day.
@@ -70,36 +84,105 @@ class History:
         The result is written as it is partitioned, so rows that ``change`` does not shuffle are never shuffled.
         """
         if days:
+            self.recover()
             _forget_summaries(self.warehouse, days)
-            self.live.overwrite(change(self.live.stored(days)))
+            self.live.rewrite(change(self.live.stored(days)))
 
     def delete_days(self, days: Collection[str]) -> None:
         """Remove ``days``. No row is read or written."""
+        self.recover()
         _forget_summaries(self.warehouse, days)
         self._drop_from_archive(days)
         self.live.drop_days(days)
 
-    def archive_days(self, days: Collection[str]) -> None:
-        """Move live ``days`` to the archive. They leave the live table only once they have arrived."""
-        _move(days, self.live, self.archive())
+    def archive_before(self, cutoff: str) -> None:
+        """Move the dates before ``cutoff`` to the archive, where later writes of such dates then go too.
+
+        They leave the live table only once they have arrived.
+        """
+        self.recover()
+        self.warehouse.set_note(self.archive().name, _CUTOFF_NOTE, max(cutoff, self._cutoff()))
+        self._archive_old_days()
+
+    def recover(self) -> None:
+        """Finish a rewrite that was killed, and file the rows that other code has inserted under their dates.
+
+        Every write does this first. Readers must not, since they cannot tell a killed job from a running one.
+        """
+        self.live.finish_rewrite()
+        if (strays := self.live.strays()) is not None:
+            days = rows_per_day(strays)
+            _forget_summaries(self.warehouse, days)
+            self._reopen(days)
+            self.live.refile()
+
+    @contextmanager
+    def outside_writes(self, day: str) -> Iterator[None]:
+        """Let other code, such as a user's SQL, write to the history. The days it changes lose their summaries.
+
+        Meanwhile ``day`` is in the live table even if it is archived, so that code which replaces it there doubles
+        nothing.
+        """
+
+        def versions() -> set[tuple[str, int]]:
+            tables = filter(self.warehouse.exists, (HISTORY, ARCHIVE))
+            return {version for table in tables for version in self.warehouse.partition_versions(table).items()}
+
+        self.recover()
+        self._reopen([day])
+        before = versions() if _summary_tables(self.warehouse) else None
+        try:
+            yield
+        finally:
+            if before is not None:
+                _forget_summaries(self.warehouse, {changed for changed, _ in before ^ versions()})
+            self._archive_old_days()
+
+    def streamed_changes(self, days: Collection[str]) -> DataFrame:
+        """The ``load_change_id`` of the rows that were streamed into ``days``, even if a load has replaced them."""
+        current = self.stored(days).select(LOAD_CHANGE_ID)
+        return current.union(self._replaced_changes().stored(days).select(LOAD_CHANGE_ID))
 
     def summary(self, name: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """A stored per-day summary, brought up to date by reading only the days that it lacks.
 
-        ``summarise`` turns stored rows into summary rows and keeps ``load_day`` among its grouping columns.
-        A day's summary becomes one file.
+        ``summarise`` turns stored rows into a few rows per day, and keeps ``load_day`` among its grouping columns.
         """
-        schema = summarise(self.live.stored()).drop(LOAD_DAY).schema
-        table = DayTable(self.warehouse, _SUMMARY_PREFIX + name, schema)
-        days, summarised = set(self.days()), set(table.days())
-        table.drop_days(summarised - days)
-        if missing := days - summarised:
-            table.overwrite(spread_by_day(summarise(self.stored(missing)), dict.fromkeys(missing, 1)))
-        return table.stored()
-
-    def has_summary(self, name: str) -> bool:
-        """Whether ``summary`` has been used with this name."""
-        return self.warehouse.exists(_SUMMARY_PREFIX + name)
+        self.recover()
+        table, days = _SUMMARY_PREFIX + name, set(self.days())
+        if not self.warehouse.exists(table):
+            self.warehouse.replace(table, summarise(self.stored()))
+            return self.warehouse.stored(table)
+        known = self.warehouse.stored(table)
+        summarised = {day for (day,) in known.select(LOAD_DAY).distinct().collect()}
+        if summarised != days:
+            valid = known.where(~F.col(LOAD_DAY).isin(sorted(summarised - days)))
+            self.warehouse.replace(table, valid.unionByName(summarise(self.stored(days - summarised))))
+        return self.warehouse.stored(table)
+
+    def _by_table(self, sales: DataFrame, days: Collection[str]) -> list[tuple[DayTable, DataFrame, set[str]]]:
+        """The tables that ``days`` belong in, each with its share of the ``sales`` and of the days."""
+        cutoff = self._cutoff()
+        old = {day for day in days if day < cutoff}
+        if not old or not (old := old.difference(self.live.days())):
+            return [(self.live, sales, set(days))]
+        rows, is_old = with_load_day(sales), F.col(LOAD_DAY).isin(sorted(old))
+        return [(self.live, rows.where(~is_old), set(days) - old), (self.archive(), rows.where(is_old), old)]
+
+    def _cutoff(self) -> str:
+        """Dates before this belong in the archive."""
+        if not self.warehouse.exists(ARCHIVE):
+            return ""
+        after_archived = (shift_day(day, 1) for day in self.archive().days()[-1:])
+        return max([self.warehouse.note(ARCHIVE, _CUTOFF_NOTE) or "", *after_archived])
+
+    def _archive_old_days(self) -> None:
+        if cutoff := self._cutoff():
+            _move([day for day in self.live.days() if day < cutoff], self.live, self.archive())
+
+    def _reopen(self, days: Collection[str]) -> None:
+        if archived := self._archived_days().intersection(days):
+            _move(archived, self.archive(), self.live)
 
     def _archived_days(self) -> set[str]:
         if not self.warehouse.exists(ARCHIVE):
@@ -110,39 +193,28 @@ class History:
         if self.warehouse.exists(ARCHIVE):
             self.archive().drop_days(days)
 
+    def _replaced_changes(self) -> DayTable:
+        return DayTable(self.warehouse, _REPLACED_CHANGES, StructType([_STORED_SCHEMA[LOAD_CHANGE_ID]]))
 
-@contextmanager
-def outside_writes(warehouse: Warehouse) -> Iterator[None]:
-    """Let other code, such as a user's SQL, write to the history. The days it changes lose their summaries."""
-
-    def files() -> set[tuple[str, str]]:
-        tables = (warehouse.partition_files(table) for table in (HISTORY, ARCHIVE) if warehouse.exists(table))
-        return {(day, name) for days in tables for day, names in days.items() for name in names}
-
-    before = files() if _summary_tables(warehouse) else None
-    try:
-        yield
-    finally:
-        if before is not None:
-            _forget_summaries(warehouse, {day for day, _ in before ^ files()})
+    def _remember_streamed(self, days: Collection[str]) -> None:
+        """Keep the change ids of rows that are about to be replaced. Their table exists once a stream has run."""
+        if self.warehouse.exists(_REPLACED_CHANGES):
+            streamed = self.stored(days).select(LOAD_CHANGE_ID, LOAD_DAY).where(F.col(LOAD_CHANGE_ID).isNotNull())
+            self._replaced_changes().append(streamed)
 
 
 def _forget_summaries(warehouse: Warehouse, days: Collection[str]) -> None:
-    for table in _summary_tables(warehouse):
-        warehouse.drop_partitions(table, LOAD_DAY, days)
+    for table in _summary_tables(warehouse) if days else ():
+        warehouse.replace(table, warehouse.stored(table).where(~F.col(LOAD_DAY).isin(sorted(days))))
 
 
 def _summary_tables(warehouse: Warehouse) -> list[str]:
-    return [table for table in warehouse.tables() if table.startswith(_SUMMARY_PREFIX)]
+    """A replace that stopped halfway may have left a summary under a longer name."""
+    names = {table.partition("__")[0] for table in warehouse.tables() if table.startswith(_SUMMARY_PREFIX)}
+    return sorted(filter(warehouse.exists, names))
 
 
 def _move(days: Collection[str], origin: DayTable, destination: DayTable) -> None:
     if days:
         destination.overwrite(origin.stored(days))
         origin.drop_days(days)
-
-
-def _with_change_id(sales: DataFrame) -> DataFrame:
-    if LOAD_CHANGE_ID in sales.columns:
-        return sales
-    return sales.withColumn(LOAD_CHANGE_ID, F.lit(None).cast("bigint"))

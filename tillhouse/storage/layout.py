@@ -4,15 +4,17 @@ Shuffling by day alone would hand a sale day to one task, and not shuffling woul
 and day. So the rows are counted first: a quiet day gets one file, and a busy day as many as it needs.
 """
 
+import json
 import math
 from collections import Counter
 from collections.abc import Mapping
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import as_date, day_or_undated
+from tillhouse.functions.dates import UNDATED, as_date, day_or_undated
 from tillhouse.schemas import LOAD_DAY
 
 # A file holds at most one part in this many of a write, within the limits below.
@@ -51,10 +53,25 @@ def deal_to_files(rows: DataFrame, files: Mapping[str, int], lot: Column, tasks:
     ``lot`` picks a row's file. It must not depend on the order of rows, so that a task which is run again after
     an executor is lost sends every row where it went before.
     """
-    task = F.coalesce(F.unix_date(as_date(LOAD_DAY)), F.lit(0))
-    if busy := {day: count for day, count in files.items() if count > 1}:
-        counts = list(busy.values())
-        day_no = (F.array_position(F.lit(list(busy)), F.col(LOAD_DAY)) - 1).cast("int")
-        first_task = F.get(F.lit(list(accumulate(counts, initial=0))), day_no)
-        task = F.coalesce(first_task + F.pmod(lot, F.get(F.lit(counts), day_no)), task)
+    number = F.coalesce(F.datediff(as_date(LOAD_DAY), F.expr("DATE '0001-01-01'")) + 1, F.lit(0))
+    task = number
+    if busy := {_day_number(day): count for day, count in files.items() if count > 1}:
+        slots = _slots(busy)
+        slot = F.get(F.from_json(F.lit(json.dumps(slots)), "array<array<int>>"), number % len(slots))
+        task = F.when(slot[0] == number, slot[1] + F.pmod(lot, slot[2])).otherwise(number)
     return rows.withColumn("_task", F.pmod(task, F.lit(tasks))).repartitionById(tasks, "_task").drop("_task")
+
+
+def _day_number(day: str) -> int:
+    return 0 if day == UNDATED else date.fromisoformat(day).toordinal()
+
+
+def _slots(files: Mapping[int, int]) -> list[list[int] | None]:
+    """Each day's number, first task and files, at its number modulo the list's length: one look finds any day."""
+    size = len(files)
+    while len({number % size for number in files}) < len(files):
+        size = 2 * size + 1
+    slots = [None] * size
+    for (number, count), first_task in zip(files.items(), accumulate(files.values(), initial=0)):
+        slots[number % size] = [number, first_task, count]
+    return slots

@@ -10,15 +10,16 @@ import json
 import logging
 import re
 import uuid
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.conform import conform_or_fail
-from tillhouse.schemas import BOOKKEEPING_COLUMNS
+from tillhouse.schemas import BOOKKEEPING_COLUMNS, LOAD_DAY
 from tillhouse.session import scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -75,8 +76,29 @@ class Warehouse:
         return {name.lower(): value for name, value in self._describe(table).get("storage_properties", {}).items()}
 
     def read(self, table: str) -> DataFrame:
-        """All rows of a table, in its business columns."""
-        return self.stored(table).drop(*BOOKKEEPING_COLUMNS)
+        """All rows of a table. One that the library stores by day comes without its bookkeeping columns."""
+        return self.read_days(table, None)
+
+    def read_days(self, table: str, days: Collection[str] | None) -> DataFrame:
+        """Like ``read``. Where the table is stored by day, the files of other than these ``days`` are skipped."""
+        rows = self.stored(table)
+        if LOAD_DAY not in rows.columns or not self.is_stored_by_day(table):
+            return rows
+        return (rows if days is None else rows.where(F.col(LOAD_DAY).isin(sorted(days)))).drop(*BOOKKEEPING_COLUMNS)
+
+    def is_stored_by_day(self, table: str) -> bool:
+        """Whether the table exists and has the layout of a ``DayTable``."""
+        by_day = self.exists(table) and self._describe(table).get("partition_columns") == [LOAD_DAY]
+        return by_day and self._overwrites_dynamically(table)
+
+    def note(self, table: str, name: str) -> str | None:
+        """What ``set_note`` has kept under this name."""
+        return self._describe(table).get("table_properties", {}).get(name)
+
+    def set_note(self, table: str, name: str, value: str) -> None:
+        """Keep a short text with a table, as a property in the catalog."""
+        text = value.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({_identifier(name)} = '{text}')")
 
     def stored(self, table: str) -> DataFrame:
         """All rows of a table, bookkeeping columns included."""
@@ -107,19 +129,23 @@ class Warehouse:
         rows: DataFrame,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        partitioned_by: str | None = None,
     ) -> None:
         """Make ``rows`` the table's content and schema, whether or not it exists.
 
         Spark's own overwrite discards the old rows before it computes the new ones. Here the new rows are
         written beside the table and then take its name, so a failure leaves the old table whole, and
-        ``rows`` may be derived from the table itself.
+        ``rows`` may be derived from the table itself. ``partitioned_by`` names one of their columns, as for ``create``.
         """
         incoming, outgoing = table + _NEXT, table + _PREVIOUS
         replacing = self._settle(table)
         self._drop(incoming)
-        self.spark.catalog.createTable(
-            self.qualified(incoming), source=file_format, schema=rows.schema.toNullable(), **(options or {})
-        )
+        if partitioned_by:
+            self.create(incoming, rows.drop(partitioned_by).schema, partitioned_by)
+        else:
+            self.spark.catalog.createTable(
+                self.qualified(incoming), source=file_format, schema=rows.schema.toNullable(), **(options or {})
+            )
         self.insert(incoming, rows)
         if replacing:
             self._drop(outgoing)
@@ -147,8 +173,8 @@ class Warehouse:
         With ``overwrite_partitions`` they replace the partitions that they fall in. The old files stay until
         all new ones are written, and other partitions are not touched.
         """
-        if overwrite_partitions:
-            self._require_dynamic_overwrite(table)
+        if overwrite_partitions and not self._overwrites_dynamically(table):
+            raise TableLayoutError(f"{table} must be partitioned, with partitionOverwriteMode 'dynamic'")
         name = self.qualified(table)
         conform_or_fail(rows, self.spark.table(name).schema).write.insertInto(name, overwrite_partitions)
         # A micro-batch belongs to a copy of the session, whose writes this session would not notice.
@@ -167,15 +193,16 @@ class Warehouse:
     def partitions(self, table: str) -> list[str]:
         """The values of a partitioned table's partition column, from the catalog alone."""
         found = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
-        return sorted(row.partition.partition("=")[2] for row in found)
+        return sorted(unquote(row.partition.partition("=")[2]) for row in found)
 
-    def partition_files(self, table: str) -> dict[str, set[str]]:
-        """The names of each partition's files. Spark never changes a file or uses its name again."""
-        names = defaultdict(set)
-        for path in self.stored(table).inputFiles():
-            *_, folder, name = path.split("/")
-            names[folder.partition("=")[2]].add(name)
-        return dict(names)
+    def partition_versions(self, table: str) -> dict[str, int]:
+        """For each partition with files, a number that every write to it changes. No row is read.
+
+        It sums up the files' names. Spark never changes a file or uses its name again.
+        """
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location(table))
+        partition = F.regexp_extract("path", "=([^/]*)/[^/]*$", 1)
+        return dict(files.groupBy(partition).agg(F.bit_xor(F.xxhash64("path"))).collect())
 
     def recover_partitions(self, table: str) -> None:
         """Register the partitions of a write that was killed after it had put its files in place.
@@ -193,10 +220,9 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {specs}", args=present)
             logger.info("Dropped %s from %s.%s", ", ".join(present), self.database, table)
 
-    def _require_dynamic_overwrite(self, table: str) -> None:
+    def _overwrites_dynamically(self, table: str) -> bool:
         """Without this table option, an overwrite erases every partition. As a write option it is ignored."""
-        if self.options(table).get("partitionoverwritemode", "").lower() != "dynamic":
-            raise TableLayoutError(f"{table} must be partitioned, with partitionOverwriteMode 'dynamic'")
+        return self.options(table).get("partitionoverwritemode", "").lower() == "dynamic"
 
     def _describe(self, table: str) -> dict:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._readable(table)} AS JSON")

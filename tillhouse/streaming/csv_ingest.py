@@ -7,39 +7,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import total
-from tillhouse.schemas import LOAD_BATCH, PURCHASE_SCHEMA, PURCHASES
+from tillhouse.operators.conform import conform_or_fail
+from tillhouse.schemas import LOAD_BATCH, LOAD_DAY, PURCHASE_SCHEMA, PURCHASES
 from tillhouse.session import in_parallel
 from tillhouse.sources.csv_lines import LOADED, REJECTED, SKIPPED, loaded_records, parse_lines, rejected_lines
-from tillhouse.storage import Warehouse
+from tillhouse.storage import DayTable, Warehouse
+from tillhouse.storage.layout import rows_per_day, spread_by_day
 from tillhouse.streaming.feeds import start_batches
 
 REJECTED_LINES = "quarantine_ingested_lines"
 INGESTED_FILES = "log_ingested_files"
 
 _LINE_COUNTS = {"loaded_rows": LOADED, "rejected_rows": REJECTED, "skipped_lines": SKIPPED}
+_MOST_LOG_FILES = 200
 
 
 def start_csv_ingest(
     lines: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Run ``ingest_batch`` on each micro-batch of a ``line_feed``."""
-    for table, rows in _outputs(parse_lines(lines, PURCHASE_SCHEMA)).items():
-        warehouse.create(table, rows.schema, partitioned_by=LOAD_BATCH)
+    """Run ``ingest_batch`` on each micro-batch of a ``line_feed``.
+
+    The purchases are stored by day from then on, so that a daily run reads only its own. A table that was created or
+    seeded before is converted once, and keeps its rows.
+    """
+    warehouse.recover_partitions(_purchases_by_day(warehouse).name)
+    for table, rows in _logs(parse_lines(lines, PURCHASE_SCHEMA)).items():
+        warehouse.create(table, rows.withColumn(LOAD_BATCH, F.lit("")).schema)
     return start_batches(lines, partial(ingest_batch, warehouse=warehouse), checkpoint, every)
 
 
 def ingest_batch(lines: DataFrame, batch_key: str, warehouse: Warehouse) -> None:
     """Add a batch's records to the purchases table, its bad lines to the quarantine and its files to the log.
 
-    Each table gets one partition per batch, so a replay overwrites its own earlier attempt.
+    Every row carries its batch's key, so a replay finds whatever its earlier attempt wrote, and replaces that.
     """
-
-    def write(table: str, rows: DataFrame) -> None:
-        warehouse.insert(table, rows.withColumn(LOAD_BATCH, F.lit(batch_key)), overwrite_partitions=True)
-
     parsed = parse_lines(lines, PURCHASE_SCHEMA).persist()
     try:
-        in_parallel(warehouse.spark, *(partial(write, *output) for output in _outputs(parsed).items()))
+        in_parallel(
+            warehouse.spark,
+            partial(_add_purchases, _purchases_by_day(warehouse), loaded_records(parsed), batch_key),
+            *(partial(_add_to_log, warehouse, table, rows, batch_key) for table, rows in _logs(parsed).items()),
+        )
     finally:
         parsed.unpersist()
 
@@ -50,14 +58,41 @@ def file_report(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(INGESTED_FILES).groupBy("file_name").agg(*counts, total("revenue").alias("revenue"))
 
 
-def _outputs(parsed: DataFrame) -> dict[str, DataFrame]:
+def _purchases_by_day(warehouse: Warehouse) -> DayTable:
+    warehouse.create(PURCHASES, PURCHASE_SCHEMA)
+    if not warehouse.is_stored_by_day(PURCHASES):
+        rows = conform_or_fail(warehouse.read(PURCHASES).drop(LOAD_BATCH), PURCHASE_SCHEMA)
+        unkeyed = rows.withColumn(LOAD_BATCH, F.lit(None).cast("string"))
+        warehouse.replace(PURCHASES, spread_by_day(unkeyed, rows_per_day(rows)), partitioned_by=LOAD_DAY)
+    return DayTable.existing(warehouse, PURCHASES)
+
+
+def _add_purchases(table: DayTable, records: DataFrame, batch_key: str) -> None:
+    table.finish_rewrite()
+    rows, sizes = records.withColumn(LOAD_BATCH, F.lit(batch_key)), rows_per_day(records)
+    stored, is_own = table.stored(sizes), F.col(LOAD_BATCH).eqNullSafe(batch_key)
+    if stored.where(is_own).isEmpty():
+        table.append(rows, sizes)
+    else:
+        table.rewrite(stored.where(~is_own).unionByName(spread_by_day(rows, sizes)))
+
+
+def _add_to_log(warehouse: Warehouse, table: str, entries: DataFrame, batch_key: str) -> None:
+    """A log is small beside the purchases, and is rewritten whole after a replay or when its files have piled up."""
+    if entries.isEmpty():
+        return
+    rows = entries.withColumn(LOAD_BATCH, F.lit(batch_key))
+    stored, is_own = warehouse.stored(table), F.col(LOAD_BATCH) == batch_key
+    if len(stored.inputFiles()) < _MOST_LOG_FILES and stored.where(is_own).isEmpty():
+        warehouse.insert(table, rows.hint("rebalance"))
+    else:
+        warehouse.replace(table, stored.where(~is_own).unionByName(rows).hint("rebalance"))
+
+
+def _logs(parsed: DataFrame) -> dict[str, DataFrame]:
     status = F.col("status")
     per_file = parsed.groupBy("file_name").agg(
         *(F.count_if(status == value).alias(name) for name, value in _LINE_COUNTS.items()),
         total(F.when(status == LOADED, F.col("record.total_revenue"))).alias("revenue"),
     )
-    return {
-        PURCHASES: loaded_records(parsed),
-        REJECTED_LINES: rejected_lines(parsed).hint("rebalance"),
-        INGESTED_FILES: per_file,
-    }
+    return {REJECTED_LINES: rejected_lines(parsed), INGESTED_FILES: per_file}

@@ -6,7 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import is_valid_date
 from tillhouse.operators.changes import inserts
+from tillhouse.operators.frames import join_skewed
 from tillhouse.operators.sales import enrich
+from tillhouse.plans.daily import COMPLETE_DATES
+from tillhouse.plans.marts import refresh_category_mart
 from tillhouse.schemas import LOAD_CHANGE_ID, PURCHASE_COLUMNS
 from tillhouse.session import in_parallel
 from tillhouse.sources.stores import Source, read_products
@@ -17,12 +20,22 @@ UNDATED_INSERTS = "quarantine_undated_inserts"
 
 
 def start_history(
-    changes: DataFrame, source: Source, warehouse: Warehouse, checkpoint: str, every: str | None = None
+    changes: DataFrame,
+    source: Source,
+    warehouse: Warehouse,
+    checkpoint: str,
+    every: str | None = None,
+    refresh_mart: bool = False,
 ) -> StreamingQuery:
-    """Run ``append_inserts`` on each micro-batch of the change feed, with the source's catalog of that moment."""
+    """Run ``append_inserts`` on each micro-batch of the change feed, with the source's catalog of that moment.
+
+    With ``refresh_mart`` the category mart follows every batch, which then reads all rows of the dates it touches.
+    """
 
     def append(batch: DataFrame, _batch_key: str) -> None:
         append_inserts(batch, read_products(source), warehouse)
+        if refresh_mart:
+            refresh_category_mart(warehouse)
 
     warehouse.recover_partitions(History(warehouse).live.name)
     return start_batches(changes, append, checkpoint, every)
@@ -33,7 +46,8 @@ def append_inserts(changes: DataFrame, products: DataFrame, warehouse: Warehouse
 
     A row is stored together with its change's id, so one check covers both a change that is delivered again
     and a batch that is replayed. It reads one column of the batch's dates, and Parquet's statistics skip the
-    files that hold only older changes.
+    files that hold only older changes. The ids outlive a reload of their date. Inserts that a daily run has loaded
+    before the stream saw them are known by the instant up to which that run's source was complete.
     """
     arrived = inserts(changes)
     in_parallel(
@@ -49,6 +63,10 @@ def _append_unseen(dated: DataFrame, products: DataFrame, history: History) -> N
         return
     sizes = {day: rows for day, rows, _ in per_day}
     oldest = min(change_id for _, _, change_id in per_day)
-    stored = history.stored(sizes).select(LOAD_CHANGE_ID).where(F.col(LOAD_CHANGE_ID) >= oldest)
+    stored = history.streamed_changes(sizes).where(F.col(LOAD_CHANGE_ID) >= oldest)
+    if history.warehouse.exists(COMPLETE_DATES):
+        runs = history.warehouse.read(COMPLETE_DATES)
+        loaded = runs.groupBy("purchase_date").agg(F.max("complete_until").alias("until"))
+        dated = join_skewed(dated, loaded, "purchase_date", "left").where("until IS NULL OR changed_at >= until")
     purchases = dated.select(*PURCHASE_COLUMNS, F.col("change_id").alias(LOAD_CHANGE_ID)).distinct()
     history.append(enrich(purchases.join(stored, LOAD_CHANGE_ID, "left_anti"), products), sizes)

@@ -1,11 +1,11 @@
 """Watch incoming purchases hour by hour, between daily runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import is_valid_date, utc_day, utc_hour
+from tillhouse.functions.dates import SECONDS_PER_HOUR, is_valid_date, utc_day, utc_hour
 from tillhouse.functions.money import total
 from tillhouse.operators.changes import inserts
 from tillhouse.schemas import CHANGE_SCHEMA, LOAD_DAY
@@ -44,9 +44,10 @@ def count_inserts(changes: DataFrame, warehouse: Warehouse) -> None:
 
     log = _insert_log(warehouse)
     counted = log.read(sizes).select("change_id").where(F.col("change_id") >= oldest)
-    log.append(arrived.distinct().join(counted, "change_id", "left_anti").withColumn(LOAD_DAY, day), sizes)
+    new = arrived.distinct().join(counted, "change_id", "left_anti")
+    log.append(new.withColumns({"changed_second": F.unix_seconds("changed_at"), LOAD_DAY: day}), sizes)
 
-    touched = hourly_totals(log.read(sizes).where(hour.isin(hours)))
+    touched = hourly_totals(log.read(sizes).where(_during(hours)))
     untouched = warehouse.read(HOURLY_REVENUE).where(~F.unix_seconds("hour_start").isin(hours))
     warehouse.replace(HOURLY_REVENUE, untouched.unionByName(touched).hint("rebalance"))
 
@@ -61,6 +62,21 @@ def hourly_totals(new_purchases: DataFrame) -> DataFrame:
     )
 
 
+def _during(hours: list[int]) -> Column:
+    """Ranges of ``changed_second`` for the hours that start at these seconds. Parquet skips the files outside of them."""
+    hours, middle = sorted(hours), len(hours) // 2
+    if hours[-1] - hours[0] >= len(hours) * SECONDS_PER_HOUR:
+        return _during(hours[:middle]) | _during(hours[middle:])
+    return F.col("changed_second").between(hours[0], hours[-1] + SECONDS_PER_HOUR - 1)
+
+
 def _insert_log(warehouse: Warehouse) -> DayTable:
-    """Each counted insert, stored under the UTC day of its commit."""
-    return DayTable(warehouse, COUNTED_INSERTS, StructType([CHANGE_SCHEMA[name] for name in _LOGGED_COLUMNS]))
+    """Each counted insert, stored under the UTC day of its commit.
+
+    The time is also stored as a number, because Spark writes timestamps without statistics.
+    """
+    schema = StructType([CHANGE_SCHEMA[name] for name in _LOGGED_COLUMNS]).add("changed_second", "long")
+    if warehouse.exists(COUNTED_INSERTS) and "changed_second" not in warehouse.stored(COUNTED_INSERTS).columns:
+        completed = warehouse.stored(COUNTED_INSERTS).withColumn("changed_second", F.unix_seconds("changed_at"))
+        warehouse.replace(COUNTED_INSERTS, completed, partitioned_by=LOAD_DAY)
+    return DayTable(warehouse, COUNTED_INSERTS, schema)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.merges import merge_changes
+from tillhouse.plans.merges import defer_changes
 from tillhouse.storage import Warehouse
 from tillhouse.streaming.feeds import start_batches
 
@@ -11,9 +11,9 @@ from tillhouse.streaming.feeds import start_batches
 def start_replica(
     changes: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Merge each micro-batch of the change feed.
+    """Merge each micro-batch of the change feed, at a cost that follows the batch. Read with ``read_replica``.
 
-    ``merge_changes`` remembers each purchase's last accepted change, deletes included, so neither a replayed
-    batch nor an older change that arrives later has any effect.
+    Each purchase's last change is remembered, deletes included, so neither a replayed batch nor an older change
+    that arrives later has any effect.
     """
-    return start_batches(changes, lambda batch, _: merge_changes(warehouse, batch), checkpoint, every)
+    return start_batches(changes, lambda batch, _: defer_changes(warehouse, batch), checkpoint, every)
