@@ -76,7 +76,7 @@ def test_the_sequences_hold_exactly_the_ids_of_all_documents(spark, monkeypatch,
     monkeypatch.setattr(tokens, "_CACHE_BYTES", 4000)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
     texts = [prose(n, n % 23, vocabulary=300) for n in range(120)] + ["a " * 62, "a " * 63, "a " * 64, prose(0, 9000)]
-    texts += ["It's  é ́ΟΔΟΣ İ x<|endoftext|>y <|ENDOFTEXT|> 12.5\x85z\x1cq", "z" * 3000]
+    texts += ["It's  é ́ΟΔΟΣ İ x<|endoftext|>y <|ENDOFTEXT|> 12.5\x85z\x1cq", "z" * 3000, "a~ ~ ~b"]
     rows = [*enumerate(texts), *odd_rows("a few words")]
 
     tokenizer, expected = Tokenizer.from_file(vocabulary_file(vocabulary)), Counter()

@@ -16,7 +16,9 @@ from tillhouse.llm import batches
 from tillhouse.llm.corpus import KEY_TYPE, keyed_texts, vocabulary_file
 
 _ID = np.dtype("<u4")
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 96 << 20
+_SEPARATOR = "~"
+_WORDS_PER_CALL = 64
 _PIECE_SCHEMA = f"doc {KEY_TYPE}, doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -49,6 +51,27 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndar
     return np.concatenate(parts), np.array(counts, np.int64)
 
 
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_encode``, but many words go into one text, each followed by a separator whose id shows where it ends.
+
+    Where that id also occurs within the words, they are encoded one by one.
+    """
+    marker = tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+    if len(marker) != 1 or not words:
+        return _encode(tokenizer, words)
+
+    def together(group: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, _ = _encode(tokenizer, [f" {_SEPARATOR} ".join([*group, ""])])
+        ends = np.flatnonzero(ids == marker[0])
+        if len(ends) != len(group):
+            return _encode(tokenizer, group)
+        return ids[ids != marker[0]], np.diff(ends, prepend=-1) - 1
+
+    groups = (together(words[first : first + _WORDS_PER_CALL]) for first in range(0, len(words), _WORDS_PER_CALL))
+    ids, counts = zip(*groups)
+    return np.concatenate(ids), np.concatenate(counts)
+
+
 class _WordCache:
     """Encodes each word once. Most words of a batch were seen before, and the tokenizer is the main cost."""
 
@@ -78,7 +101,7 @@ class _WordCache:
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._words) + np.arange(len(new))
         new_words = vocabulary.take(new)
-        ids, counts = _encode(self._tokenizer, new_words.to_numpy(zero_copy_only=False).tolist())
+        ids, counts = _encode_words(self._tokenizer, new_words.to_numpy(zero_copy_only=False).tolist())
         self._words = pa.chunked_array([*self._words.chunks, new_words])
         self._bounds = np.concatenate([self._bounds, len(self._ids) + np.cumsum(counts)])
         self._ids = np.concatenate([self._ids, ids])
