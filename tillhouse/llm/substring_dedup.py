@@ -25,11 +25,13 @@ from tillhouse.llm import batches
 from tillhouse.llm.corpus import id_of, keyed_texts
 from tillhouse.llm.recompression import anchors
 
-_OPEN, _REPEATED, _SUSPECT = range(3)
-# A stretch's place is ``first window * _MAX_STRETCH + windows - 1``. The columns that differ from row to row stand
-# together, which lets a shuffle compress the others away in one step.
+# These rows are most of what is shuffled, so one number, the *mark*, holds a stretch's first window, its length and
+# its verdict. The columns that differ from row to row stand together, which lets the others be compressed away.
+_STRETCH_SCHEMA = "key long, content long, mark long, stamp long, ordinal long"
+_OPEN, _REPEATED, _SUSPECT, _VERDICTS = 0b00, 0b01, 0b10, 0b100
 _MAX_STRETCH = 256
-_STRETCH_SCHEMA = "key long, content long, place long, verdict long, ordinal long, stamp long"
+# Anchors that collide differ in content, and so only cause their windows to be compared.
+_ANCHOR_BITS = 48
 
 
 class _Stretches(NamedTuple):
@@ -54,40 +56,34 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         raise ValueError("A window needs at least one word")
     texts = keyed_texts(docs).select("doc", "text")
 
-    anchor = Window.partitionBy("key")
+    anchor, own_verdict = Window.partitionBy("key"), F.col("mark") % _VERDICTS
     differing = F.min("content").over(anchor) != F.max("content").over(anchor)
     by_anchor = texts.mapInArrow(partial(_anchored_stretches, window=window), _STRETCH_SCHEMA).withColumn(
         "verdict",
-        F.when(differing | (F.max("verdict").over(anchor) == _SUSPECT), _SUSPECT)
+        F.when(differing | (F.bit_or("mark").over(anchor).bitwiseAND(_SUSPECT) != 0), _SUSPECT)
         .when(F.col("ordinal") > F.min("ordinal").over(anchor), _REPEATED)
-        .otherwise(F.col("verdict")),
+        .otherwise(own_verdict),
     )
 
     # A retried task must form the same batches, since they decide which rows are scattered.
-    shared = texts.join(_places(by_anchor), "doc").sortWithinPartitions("doc")
+    shared = texts.join(_marks(by_anchor), "doc").sortWithinPartitions("doc")
     later = F.col("ordinal") > F.min("ordinal").over(Window.partitionBy("key", "content"))
     by_window = shared.mapInArrow(partial(_suspect_windows, window=window), _STRETCH_SCHEMA).withColumn(
-        "verdict", F.when(later, _REPEATED).otherwise(F.col("verdict"))
+        "verdict", F.when(later, _REPEATED).otherwise(own_verdict)
     )
 
     return (
-        texts.join(_places(by_window), "doc", "left")
-        .select(id_of("doc").alias("doc_id"), "text", "repeated")
+        texts.join(_marks(by_window), "doc", "left")
+        .select(id_of("doc").alias("doc_id"), "text", "marks")
         .mapInArrow(partial(_cut, window=window), "doc_id long, n_words long, n_removed long, text string")
     )
 
 
-def _places(stretches: DataFrame) -> DataFrame:
-    """For each ``doc`` that has any, the places of its ``repeated`` and of its ``suspect`` stretches."""
-    verdict = F.col("verdict")
-    return (
-        stretches.where(verdict != _OPEN)
-        .groupBy(F.struct("ordinal", "stamp").alias("doc"))
-        .agg(
-            F.collect_set(F.when(verdict == _REPEATED, F.col("place"))).alias("repeated"),
-            F.collect_set(F.when(verdict == _SUSPECT, F.col("place"))).alias("suspect"),
-        )
-    )
+def _marks(stretches: DataFrame) -> DataFrame:
+    """For each ``doc`` that has repeated or suspect stretches, their ``marks`` with their new ``verdict``."""
+    mark = F.col("mark") - F.col("mark") % _VERDICTS + F.col("verdict")
+    judged = stretches.where(F.col("verdict") != _OPEN)
+    return judged.groupBy(F.struct("ordinal", "stamp").alias("doc")).agg(F.collect_set(mark).alias("marks"))
 
 
 def _anchored_stretches(rows: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -101,7 +97,7 @@ def _anchored_stretches(rows: Iterable[pa.RecordBatch], window: int) -> Iterator
         anchor = anchors(names, starts, window, rounds)
         # The words next to a symbol decided its parse. With them, few anchors are shared by chance.
         setting = hashes.of(np.maximum(anchor.start - rounds, starts), np.minimum(anchor.end + rounds, starts + window))
-        found = _stretches(words, starts, anchor.name ^ setting)
+        found = _stretches(words, starts, (anchor.name ^ setting) << (64 - _ANCHOR_BITS))
         found = _without_twins(found._replace(content=hashes.of(found.start, found.start + found.count + window - 1)))
 
         earliest, later = _earliest(batch, found.owner, found.key)
@@ -113,12 +109,12 @@ def _anchored_stretches(rows: Iterable[pa.RecordBatch], window: int) -> Iterator
 def _suspect_windows(rows: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches.text_slices(rows):
         words = batches.split_words(batch["text"])
-        repeated = _windows(batch["repeated"], words)
+        repeated = _windows(batch, words, _REPEATED)
         settled = _stretches(words, repeated, np.zeros(len(repeated), np.uint64))
         yield _to_rows(batch, words, settled, np.full(len(settled.key), _REPEATED), True)
 
         names = batches.word_hashes(words)
-        starts = _windows(batch["suspect"], words)
+        starts = _windows(batch, words, _SUSPECT)
         halves = (batches.SpanHashes(values).of(starts, starts + window) for values in (names, batches.mix(names)))
         found = _without_twins(_stretches(words, starts, *halves))
         _, later = _earliest(batch, found.owner, found.key, found.content)
@@ -128,7 +124,7 @@ def _suspect_windows(rows: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
 def _cut(rows: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches.text_slices(rows):
         words = batches.split_words(batch["text"])
-        starts, size = _with_twins(_windows(batch["repeated"], words), words, window), len(words.codes) + 1
+        starts, size = _with_twins(_windows(batch, words, _REPEATED), words, window), len(words.codes) + 1
         cover = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + window, minlength=size))
         kept = cover[:-1] == 0
         bounds = batches.offsets(kept)[words.bounds]
@@ -197,15 +193,16 @@ def _to_rows(
         {
             "key": np.where(scatter, own_key, found.key).view(np.int64),
             "content": found.content.view(np.int64),
-            "place": place,
-            "verdict": verdict,
-            "ordinal": ordinal,
+            "mark": place * _VERDICTS + verdict,
             "stamp": stamp,
+            "ordinal": ordinal,
         }
     )
 
 
-def _windows(places: pa.Array, words: batches.Words) -> np.ndarray:
-    """The first words, in order and counted through the batch, of the windows in each row's list of places."""
-    first, more = np.divmod(places.flatten().to_numpy(), _MAX_STRETCH)
-    return np.sort(batches.ranges(words.bounds[pc.list_parent_indices(places).to_numpy()] + first, more + 1))
+def _windows(batch: pa.RecordBatch, words: batches.Words, verdict: int) -> np.ndarray:
+    """The first words, in order and counted through the batch, of the windows whose marks have the ``verdict``."""
+    places, verdicts = np.divmod(batch["marks"].flatten().to_numpy(), _VERDICTS)
+    rows = pc.list_parent_indices(batch["marks"]).to_numpy()[verdicts == verdict]
+    first, more = np.divmod(places[verdicts == verdict], _MAX_STRETCH)
+    return np.sort(batches.ranges(words.bounds[rows] + first, more + 1))
