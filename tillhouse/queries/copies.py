@@ -22,10 +22,11 @@ def open_copy(spark: SparkSession, data_dir: str, *tables: str) -> tuple[Parquet
     source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
 
     def copy(table: str) -> None:
+        rows = ParquetFolder(spark, data_dir, declared_schemas=True).read(table)
         if table == HISTORY:
-            History(warehouse).append(source.read(table))
+            History(warehouse).append(rows)
         else:
-            warehouse.append(table, source.read(table))
+            warehouse.append(table, rows)
 
     in_parallel(spark, *(partial(copy, table) for table in tables))
     return source, warehouse

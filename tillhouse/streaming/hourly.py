@@ -63,7 +63,7 @@ def hourly_totals(new_purchases: DataFrame) -> DataFrame:
 
 
 def _during(hours: list[int]) -> Column:
-    """Ranges of ``changed_second`` for the hours that start at these seconds. Parquet skips the files outside of them."""
+    """Ranges for the hours that start at these seconds. Parquet skips the files outside of them."""
     hours, middle = sorted(hours), len(hours) // 2
     if hours[-1] - hours[0] >= len(hours) * SECONDS_PER_HOUR:
         return _during(hours[:middle]) | _during(hours[middle:])
