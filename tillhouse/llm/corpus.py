@@ -35,6 +35,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
 
 
+def texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of keyed ``texts`` for each key in the ``doc`` column of the stored rows ``wanted``."""
+    return texts.join(broadcast_if_small(wanted.select("doc")), "doc", "left_semi").dropDuplicates(["doc"])
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose key is not in the ``doc`` column of ``unwanted``."""
     keys = broadcast_if_small(materialize(unwanted.select("doc")))

@@ -1,10 +1,12 @@
 """Self-join of documents on the Jaccard index of their word shingles, with Bayesian candidate pruning.
 
 1. Texts with the same words are *copies*. Only the first of them, their representative, goes on.
-2. Representatives that agree in a band of their MinHash signatures share a bucket. A large bucket is cut into
-   blocks, and each two blocks form a *tile*, so that tasks stay small however many texts are alike.
-3. Within a tile, signatures are compared step by step, and pairs are dropped as soon as they are improbable.
-4. The texts of the remaining pairs are sent to the tile, once each, and their shingles are compared exactly.
+2. Representatives that agree in a band of their MinHash signatures share a bucket.
+3. The texts of large buckets are searched for ``cliques``, whose links are counted without forming their pairs.
+4. A large bucket is cut into blocks, and each two blocks form a *tile* unless both belong to its largest clique.
+   Tasks stay small however many texts are alike, and a crowd of close copies needs no tile at all.
+5. Within a tile, signatures are compared step by step, and pairs are dropped as soon as they are improbable.
+6. The texts of the remaining pairs are sent to the tile, once each, and their shingles are compared exactly.
 
 Pairs exist as lists of seat numbers within a tile. They become rows only in ``similar_pairs``.
 
@@ -20,11 +22,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import batches, minhash
-from tillhouse.llm.corpus import KEY_TYPE, broadcast_if_small, id_of, keyed_texts, without
+from tillhouse.llm.cliques import find_cliques
+from tillhouse.llm.corpus import KEY_TYPE, broadcast_if_small, id_of, keyed_texts, texts_of, without
 from tillhouse.llm.minhash import Similarity
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import join_skewed
@@ -48,8 +51,9 @@ def near_duplicate_classes(docs: DataFrame, rule: Similarity = Similarity()) ->
     ``n_links`` counts the other rows that are similar to this one, copies and repeated rows included, and ``copy_of``
     is the id of its representative.
     """
-    members, tiles = _candidates(docs, rule)
-    outcomes = materialize(tiles.mapInArrow(partial(_link_counts, rule=rule), _OUTCOMES))
+    members, cliques, tiles = _candidates(docs, rule, with_cliques=True)
+    compared = materialize(tiles.mapInArrow(partial(_link_counts, rule=rule), _OUTCOMES))
+    outcomes = compared.unionByName(cliques.withColumnRenamed("clique", "leader"))
     roots = connected_components(outcomes.select("doc", "leader")).withColumnRenamed("node", "doc")
     linked = outcomes.groupBy("doc").agg(F.sum("links").alias("links")).join(roots, "doc", "left")
     return (
@@ -76,14 +80,14 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame
 
     A group of n texts that are all alike has n (n - 1) / 2 rows. Prefer ``near_duplicate_classes`` where it suffices.
     """
-    _, tiles = _candidates(docs, rule)
+    _, _, tiles = _candidates(docs, rule, with_cliques=False)
     pairs = tiles.mapInArrow(partial(_pair_rows, rule=rule), f"one {KEY_TYPE}, other {KEY_TYPE}, jaccard double")
     ordered = pairs.withColumns({"one": F.least("one", "other"), "other": F.greatest("one", "other")})
     return ordered.select(id_of("one").alias("doc_id"), id_of("other").alias("other_id"), "jaccard")
 
 
-def _candidates(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each ``doc`` with its ``original`` and number of ``copies``, and the seats of all tiles with their texts."""
+def _candidates(docs: DataFrame, rule: Similarity, with_cliques: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each ``doc`` with its ``original`` and ``copies``, the cliques, and the seats of all tiles with their texts."""
     texts = keyed_texts(docs).select("doc", "text")
     signed = materialize(
         texts.mapInArrow(partial(_sign, rule=rule), f"doc {KEY_TYPE}, digest binary, shingles long, signature binary")
@@ -92,29 +96,67 @@ def _candidates(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame
     members = materialize(join_skewed(signed.select("doc", "digest"), originals, "digest", "left").drop("digest"))
     representatives = signed.drop("digest").distinct().join(members.where("doc = original").distinct(), "doc")
 
-    candidates = _tiled(representatives, rule).repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "doc")
+    entries = representatives.select("doc", "copies", "shingles", F.posexplode(_bands(rule)).alias("band", "bucket"))
+    sized = entries.groupBy("bucket").agg(*_extent()).where("texts > 1")
+    buckets = materialize(sized.withColumn("blocks", _blocks(F.col("texts"), F.col("shingles"))))
+    large = buckets.where((F.col("blocks") > 1) & F.lit(with_cliques)).select("bucket")
+    crowd = materialize(join_skewed(entries.drop("band"), broadcast_if_small(large, 64), "bucket", "left_semi"))
+    cliques = find_cliques(texts, crowd, _blocks(*_extent()), rule)
+
+    shared = broadcast_if_small(buckets.select("bucket", "blocks"), 64)
+    placed = join_skewed(entries.select("doc", "band", "bucket"), shared, "bucket")
+    candidates = _tiled(
+        join_skewed(placed, broadcast_if_small(materialize(_cores(buckets, crowd, cliques))), "bucket", "left")
+        .join(representatives.join(cliques.select("doc", "clique"), "doc", "left"), "doc")
+        .withColumn("clique", F.coalesce("clique", "doc"))
+    )
     seats = materialize(candidates.mapInArrow(partial(_prune, rule=rule), _SEATS))
-    needed = texts.join(broadcast_if_small(seats.select("doc")), "doc", "left_semi").dropDuplicates(["doc"])
-    return members, seats.join(needed, "doc").repartition(*_TILE).sortWithinPartitions(*_TILE, "seat")
+    tiles = seats.join(texts_of(texts, seats), "doc").repartition(*_TILE).sortWithinPartitions(*_TILE, "seat")
+    return members, cliques, tiles
 
 
-def _tiled(representatives: DataFrame, rule: Similarity) -> DataFrame:
-    """The signature of each text in every tile that it belongs to. Texts that are alone in a bucket are in none."""
+def _bands(rule: Similarity) -> Column:
+    """The bucket of each band of a ``signature``."""
     width = 4 * rule.band_values
-    bands = F.transform(
+    return F.transform(
         F.sequence(F.lit(0), F.lit(rule.bands - 1)),
         lambda band: F.xxhash64(band, F.col("signature").substr(band * width + 1, F.lit(width))),
     )
-    entries = representatives.select("doc", "shingles", F.posexplode(bands).alias("band", "bucket"))
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("shingles") / BLOCK_SHINGLES))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("texts"), blocks.alias("blocks")).where("texts > 1")
+
+
+def _extent() -> tuple[Column, Column]:
+    return F.count("*").alias("texts"), F.sum("shingles").alias("shingles")
+
+
+def _blocks(texts: Column, shingles: Column) -> Column:
+    return F.ceil(F.greatest(texts / BLOCK_TEXTS, shingles / BLOCK_SHINGLES))
+
+
+def _cores(buckets: DataFrame, crowd: DataFrame, cliques: DataFrame) -> DataFrame:
+    """A bucket's largest clique as its ``core``, and the blocks needed for it, ``inner``, and the rest, ``outer``."""
+    parts = crowd.join(cliques, "doc").groupBy("bucket", "clique").agg(*_extent())
+    largest = parts.groupBy("bucket").agg(F.max(F.struct("texts", "shingles", "clique")).alias("core"))
+    texts, shingles = F.col("core.texts"), F.col("core.shingles")
+    return largest.join(buckets.where("blocks > 1"), "bucket").select(
+        "bucket",
+        F.col("core.clique").alias("core"),
+        _blocks(texts, shingles).alias("inner"),
+        _blocks(F.col("texts") - texts, F.col("shingles") - shingles).alias("outer"),
+    )
+
+
+def _tiled(entries: DataFrame) -> DataFrame:
+    """The signature of each text in every tile that it belongs to, tile by tile. The blocks of a core come last."""
+    in_core, lot = F.col("clique").eqNullSafe(F.col("core")), F.xxhash64("doc")
+    outer, inner = F.coalesce("outer", "blocks"), F.coalesce("inner", F.lit(0))
     return (
-        join_skewed(entries.drop("shingles"), broadcast_if_small(materialize(shared), 64), "bucket")
-        .join(representatives, "doc")
-        .withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        entries.withColumn("block", F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
+        .where(outer > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .select(*_TILE, "doc", "copies", "block", "signature")
+        .select(*_TILE, "doc", "copies", "clique", "block", "signature")
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, "block", "doc")
     )
 
 
@@ -145,16 +187,12 @@ def _prune(rows: Iterable[pa.RecordBatch], rule: Similarity) -> Iterator[pa.Reco
         first = np.where(one_block, row + 1, _group_of_each(batch, [*_TILE, "block"])[1])
         count = tile_end - first
 
-        kept = [
-            minhash.promising(
-                values,
-                batch["band"].to_numpy(),
-                np.repeat(row[part], count[part]),
-                batches.ranges(first[part], count[part]),
-                rule,
-            )
-            for part in batches.portions(count, _PAIRS_AT_ONCE)
-        ]
+        ordinal, stamp = (field.to_numpy() for field in batch["clique"].flatten())
+        kept = []
+        for part in batches.portions(count, _PAIRS_AT_ONCE):
+            left, right = np.repeat(row[part], count[part]), batches.ranges(first[part], count[part])
+            unproven = (ordinal[left] != ordinal[right]) | (stamp[left] != stamp[right])
+            kept.append(minhash.promising(values, batch["band"].to_numpy(), left[unproven], right[unproven], rule))
         left, right = map(np.concatenate, zip(*kept))
         seat = (row - tile_start).astype(np.int32)
         partners = pa.ListArray.from_arrays(batches.offsets(np.bincount(left, minlength=len(batch))), seat[right])
