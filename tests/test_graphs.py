@@ -36,9 +36,11 @@ def test_ranks_run_without_gaps_across_slices(spark, configure):
 
 @pytest.fixture(scope="module")
 def baskets() -> dict[tuple, list[int]]:
-    """Many small baskets, and three that overlap and span several tiles."""
+    """Many small baskets, some of them equal, and three that overlap and span several tiles."""
     draw = random.Random(0)
     small = {(user, day): draw.sample(range(-20, 40), draw.randint(1, 5)) for user in range(60) for day in DATES}
+    equal = [[1, 2, 3], [3, 2, 1], [1, 2, 3], [-500, 4, 2_000], [-500, 4, 2_000], [2_001, 2_002], [2_001, 2_002]]
+    small |= {(100 + user, DATES[0]): basket for user, basket in enumerate(equal)}
     return small | {(99, day): draw.sample(range(-100, 1_400), size) for day, size in zip(DATES, (300, 300, 600))}
 
 
@@ -78,6 +80,15 @@ def test_scores_equal_those_from_the_explicit_graph(purchases, baskets):
     assert_rows(copurchase_scores(purchases), [(product, len(links[product]), scores[product]) for product in links])
 
 
+def test_a_standing_order_is_paired_once(spark):
+    orders, size = 2_000, 500
+    purchases = spark.range(orders * size).selectExpr(
+        f"id DIV {size} AS user_id", f"'{DATES[0]}' AS purchase_date", f"id % {size} AS product_id"
+    )
+    pairs = bought_together(purchases).groupBy("pair_baskets", "baskets_a", "baskets_b", "lift").count()
+    assert_rows(pairs, [(orders, orders, orders, 1.0, size * (size - 1) // 2)])
+
+
 def test_a_basket_with_billions_of_pairs_is_never_paired(spark):
     size = 100_000
     giant = spark.range(size).selectExpr("0L AS user_id", f"'{DATES[0]}' AS purchase_date", "id * 100 AS product_id")

@@ -5,6 +5,7 @@ results here are exact without that:
 
 * Scores flow from products to baskets and back, which is linear in the purchases.
 * A product is never paired within its *largest* basket. What that basket adds is looked up afterwards.
+* Equal baskets, such as a standing order, are paired once.
 * Products that are in the same baskets have the same number of partners, which is counted for one of them.
 * The remaining pairing is cut into tiles, so no task gets a large basket whole.
 """
@@ -35,37 +36,42 @@ def bought_together(purchases: DataFrame, min_baskets: int = 2) -> DataFrame:
     Of two baskets that a pair shares, the smaller is the largest of neither product. So pairing outside the
     largest baskets finds every such pair and misses at most one of its baskets: the smaller of the two
     products' largest. This is the prefix filter of set-similarity joins (Chaudhuri et al., ICDE 2006).
+
+    Equal baskets are paired once, with their number as a weight, and do not count as any product's largest.
     """
     if min_baskets < 2:
         raise ValueError("A pair must share at least two baskets")
-    items = _basket_items(purchases)
-    baskets_by_size = items.groupBy("size").agg(F.expr("count(*) DIV size").alias("baskets"))
-    basket_count, pairable = in_parallel(
+    items = _weighted(_basket_items(purchases))
+    baskets_by_size = items.groupBy("size").agg(F.expr("sum(weight) DIV size").alias("baskets"))
+    largest = F.max(F.when(F.col("weight") == 1, F.struct(*_BASKET))).alias("largest")
+    basket_count, facts = in_parallel(
         items.sparkSession,
         lambda: baskets_by_size.agg(F.sum("baskets")).first()[0],
-        lambda: materialize(_outside_largest(items, _product_facts(items))),
+        lambda: materialize(items.groupBy("product_id").agg(F.sum("weight").alias("baskets"), largest)),
+    )
+    frequent = facts.where(F.col("baskets") >= min_baskets)
+    pairable = materialize(
+        join_skewed(items.where("size > 1"), frequent, "product_id")
+        .where((F.col("weight") > 1) | (F.struct(*_BASKET) < F.col("largest")))
+        .select(*_BASKET, "product_id", "weight")
     )
 
-    def side(suffix: str) -> DataFrame:
-        return pairable.withColumnsRenamed(
-            {"product_id": f"product_{suffix}", "baskets": f"baskets_{suffix}", "largest": f"largest_{suffix}"}
-        )
-
-    a_is_smaller = F.col("largest_a") < F.col("largest_b")
-    candidates = (
-        _meet_in_tiles(side("a"), "product_a", side("b"), "product_b")
+    firsts = pairable.withColumnRenamed("product_id", "product_a")
+    seconds = pairable.withColumnRenamed("product_id", "product_b").drop("weight")
+    pairs = (
+        _meet_in_tiles(firsts, "product_a", seconds, "product_b")
         .where("product_a < product_b")
-        .select(
-            "product_a",
-            "product_b",
-            "baskets_a",
-            "baskets_b",
-            F.least("largest_a", "largest_b").alias("unpaired"),
-            F.when(a_is_smaller, F.col("product_b")).otherwise(F.col("product_a")).alias("product_id"),
-        )
-        .groupBy("product_a", "product_b", "baskets_a", "baskets_b", "unpaired.user_id", "unpaired.day", "product_id")
-        .agg(F.count("*").alias("paired"))
+        .groupBy("product_a", "product_b")
+        .agg(F.sum("weight").alias("paired"))
+        .where(F.col("paired") >= min_baskets - 1)
     )
+    for side in "ab":
+        own_facts = frequent.toDF(f"product_{side}", f"baskets_{side}", f"largest_{side}")
+        pairs = join_skewed(pairs, own_facts, f"product_{side}", "left")
+
+    unpaired = F.least("largest_a", "largest_b")
+    in_doubt = F.when(unpaired == F.col("largest_a"), F.col("product_b")).otherwise(F.col("product_a"))
+    candidates = pairs.withColumns({"user_id": unpaired["user_id"], "day": unpaired["day"], "product_id": in_doubt})
     pair_baskets = F.col("paired") + F.col("size").isNotNull().cast("int")
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b") / basket_count
     return (
@@ -131,6 +137,27 @@ def _basket_items(purchases: DataFrame) -> DataFrame:
     return materialize(join_skewed(items, sizes, ["user_id", "day"], "left"))
 
 
+def _weighted(items: DataFrame) -> DataFrame:
+    """The items of the first of each set of equal baskets, with the number of those as their ``weight``.
+
+    A hash of the products proposes the sets, and every item of a later basket is then looked up in the first.
+    """
+    basket = F.struct("user_id", "day")
+    hashed = items.groupBy(*_BASKET).agg(F.bit_xor(F.xxhash64("product_id")).alias("hash")).where("size > 1")
+    sets = hashed.groupBy("size", "hash").agg(F.min(basket).alias("first"), F.count("*").alias("alike"))
+    later = join_skewed(hashed, sets.where("alike > 1"), ["size", "hash"]).where(basket != F.col("first"))
+    held = items.select(basket.alias("first"), "product_id")
+    repeats = materialize(
+        join_skewed(join_skewed(items, later, _BASKET), held, ["first", "product_id"], "left_semi")
+        .groupBy(*_BASKET, "first")
+        .count()
+        .where("count = size")
+    )
+    weights = repeats.groupBy("first.user_id", "first.day").agg((F.count("*") + 1).alias("weight"))
+    kept = join_skewed(items, repeats, _BASKET, "left_anti")
+    return materialize(join_skewed(kept, weights, ["user_id", "day"], "left").fillna({"weight": 1}))
+
+
 def _product_facts(items: DataFrame) -> DataFrame:
     return items.groupBy("product_id").agg(
         F.count("*").alias("baskets"), F.max(F.struct(*_BASKET)).alias("largest"), _link_weight()
