@@ -121,11 +121,18 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of ``text``, which bounds the working memory of a task."""
-    for batch in batches:
+    for batch in _releasing(batches):
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
 
 
+def _releasing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand back what Arrow's allocator has kept after each batch. Workers outlive their tasks, and would hoard it."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """Where each group of neighbouring rows with equal numeric ``keys`` starts, and where the last one ends."""
     return np.append(np.flatnonzero(changes(*(batch[key].to_numpy() for key in keys))), len(batch))
@@ -134,7 +141,7 @@ def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], payload: str) -> Iterator[pa.RecordBatch]:
     """Rows sorted by ``keys``, in batches that split no group and hold about ``SLICE_BYTES`` of ``payload``."""
     unfinished = []
-    for batch in filter(len, batches):
+    for batch in filter(len, _releasing(batches)):
         rows = pa.concat_batches([*unfinished, batch]) if unfinished else batch
         starts = group_bounds(rows, keys)[:-1]
         sizes = np.add.reduceat(pc.binary_length(rows[payload]).to_numpy(), starts)
