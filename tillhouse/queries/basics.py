@@ -30,9 +30,13 @@ RUN_DATE_PURCHASES_SQL = f"FROM purchases WHERE purchase_date = '{RUN_DATE}'"
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A source query that picks and renames columns. Only those columns are read."""
-    query = "SELECT sale.purchase_id, sale.product_category AS category, sale.total_revenue AS revenue"
-    return query_source(ParquetFolder(spark, data_dir), query + " FROM {products_sales} AS sale")
+    """A source query that picks and renames columns, and passes them on by a qualified star. Only those are read."""
+    query = """
+        SELECT picked.*
+        FROM (SELECT sale.purchase_id, sale.product_category AS category, sale.total_revenue AS revenue
+              FROM {products_sales} AS sale) AS picked
+    """
+    return query_source(ParquetFolder(spark, data_dir), query)
 
 
 PROJECTED_SALES_SQL = """
