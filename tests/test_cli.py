@@ -19,7 +19,7 @@ from tests.shop import (
     mart_of,
     purchase,
 )
-from tillhouse import Warehouse
+from tillhouse import History, Warehouse
 from tillhouse.cli import main, reports
 from tillhouse.plans.marts import rebuild_mart
 from tillhouse.plans.merges import PURCHASE_REPLICA
@@ -72,6 +72,14 @@ def test_loading_and_housekeeping(tillhouse, source, warehouse, capsys):
     assert mart_of(warehouse) == FULL_MART
 
 
+@pytest.mark.parametrize("options", [[], ["--by-checksum"]])
+def test_repair_reloads_and_lists_a_date_that_was_appended_twice(tillhouse, source, loaded, capsys, options):
+    History(loaded).append(History(loaded).read([SECOND]))
+    tillhouse("repair", *options, *source)
+    assert capsys.readouterr().out.split() == [SECOND]
+    assert mart_of(loaded) == FULL_MART
+
+
 def test_a_scheduler_can_run_the_daily_job_step_by_step(tillhouse, source, warehouse):
     for _ in range(2):
         tillhouse("stage-products", *source)

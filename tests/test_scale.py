@@ -11,7 +11,7 @@ from tillhouse import History, session
 from tillhouse.operators.frames import join_skewed
 from tillhouse.operators.sales import category_totals, enrich
 from tillhouse.quality.purchases import repeated_ids
-from tillhouse.quality.reconcile import stale_dates
+from tillhouse.quality.reconcile import stale_dates, stale_dates_by_checksum
 from tillhouse.quality.rules import with_failed_rules
 from tillhouse.queries import analytics, basics, files, quality
 from tillhouse.schemas import PRODUCTS, PURCHASE_SCHEMA, PURCHASES_CSV
@@ -78,8 +78,8 @@ def skewed(spark, configure):
     return spark.range(90_000, numPartitions=16).selectExpr(*columns).toDF(*PURCHASE_SCHEMA.fieldNames())
 
 
-def test_the_search_for_stale_dates_shuffles_sums_and_no_purchases(shop, skewed):
-    plan = plan_of(stale_dates(skewed, skewed, shop.read(PRODUCTS)))
+def test_the_search_for_stale_dates_by_checksum_shuffles_sums_and_no_purchases(shop, skewed):
+    plan = plan_of(stale_dates_by_checksum(skewed, skewed, shop.read(PRODUCTS)))
     shuffled = re.findall(r"\) Exchange\nInput.*", plan)
     assert shuffled
     assert not [columns for columns in shuffled if "purchase_id" in columns or "user_id" in columns]
@@ -88,7 +88,7 @@ def test_the_search_for_stale_dates_shuffles_sums_and_no_purchases(shop, skewed)
 def stale_among_many_dates(purchases, products):
     """With a date text per row, the hot product is still hot after it has been summed per date."""
     scattered = purchases.withColumn("purchase_date", F.col("user_id").cast("string"))
-    return stale_dates(scattered, scattered, products)
+    return stale_dates_by_checksum(scattered, scattered, products)
 
 
 @pytest.mark.parametrize(
@@ -97,7 +97,8 @@ def stale_among_many_dates(purchases, products):
         pytest.param(enrich, 1, id="enrich"),
         pytest.param(with_failed_rules, 2, id="rules"),
         pytest.param(lambda purchases, products: repeated_ids(purchases), 1, id="repeated ids"),
-        pytest.param(stale_among_many_dates, 1, id="stale dates"),
+        pytest.param(lambda purchases, products: stale_dates(purchases, purchases, products), 1, id="stale dates"),
+        pytest.param(stale_among_many_dates, 1, id="stale dates by checksum"),
     ],
 )
 def test_a_hot_key_is_split_over_tasks_when_the_other_side_is_too_large_to_broadcast(spark, skewed, job, joins):

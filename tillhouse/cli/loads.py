@@ -13,6 +13,9 @@ commands = CommandGroup()
 _KEEP_ATTRIBUTES = Argument(
     "--keep-attributes", action="store_true", help="leave products the names and categories they were loaded with"
 )
+_BY_CHECKSUM = Argument(
+    "--by-checksum", action="store_true", help="compare a checksum per date, which is cheaper than comparing rows"
+)
 _COMPLETE_UNTIL = Argument(
     "--complete-until",
     type=datetime.fromisoformat,
@@ -60,11 +63,14 @@ def run_requests(call: Call) -> DataFrame:
     return reloads.run_requests(call.source, call.warehouse, call.source.read(RUN_REQUESTS))
 
 
-@commands.job("repair", SINCE, _KEEP_ATTRIBUTES, *SOURCE)
+@commands.job("repair", SINCE, _KEEP_ATTRIBUTES, _BY_CHECKSUM, *SOURCE)
 def repair(call: Call) -> None:
     """Reload the dates that no longer match the source, and list them."""
     args = call.args
-    for day in reloads.repair_stale(call.source, call.warehouse, args.since, keep_attributes=args.keep_attributes):
+    repaired = reloads.repair_stale(
+        call.source, call.warehouse, args.since, keep_attributes=args.keep_attributes, by_checksum=args.by_checksum
+    )
+    for day in repaired:
         print(day)
 
 
