@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.shop import DATES, Shop
 from tillhouse import Warehouse
+from tillhouse.operators import balance
 from tillhouse.plans.reloads import load_days
 
 
@@ -55,6 +56,14 @@ def configure(spark) -> Iterator:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def task_rows(configure, monkeypatch) -> int:
+    """The plans of tables too large to broadcast, with the rows of a task scaled down to the number returned."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(balance, "TASK_ROWS", 2_000)
+    return balance.TASK_ROWS
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -1,9 +1,11 @@
 """Look at the plans that Spark chooses."""
 
 import io
+from collections import Counter
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -17,3 +19,9 @@ def final_plan_of(frame: DataFrame) -> str:
     """The plan that adaptive execution settled on while computing the frame."""
     frame.toArrow()
     return plan_of(frame).partition("== Initial Plan ==")[0]
+
+
+def largest_task(frame: DataFrame) -> int:
+    """The most rows that one task of the frame's last stage returns."""
+    tasks = frame.withColumn("_task", F.spark_partition_id()).toArrow()["_task"]
+    return max(Counter(tasks.to_pylist()).values())

@@ -62,6 +62,13 @@ def purchase(purchase_id, day=FIRST, product_id=220, revenue=10, user_id=1) -> t
     return (purchase_id, day, user_id, product_id, revenue, 1, revenue)
 
 
+def with_best_seller(spark: SparkSession, row_count: int) -> DataFrame:
+    """Purchases by buyers of two items each: product 220, and one of 500 that the catalog lacks."""
+    amount, product = "cast(10 AS decimal(18,2))", "if(id % 2 = 0, 220, 1000 + id % 1000)"
+    columns = ["id", f"'{FIRST}'", "id DIV 2", product, amount, "1", amount]
+    return spark.range(row_count, numPartitions=4).selectExpr(*columns).toDF(*TABLE_SCHEMAS[PURCHASES].fieldNames())
+
+
 def change(change_id: int, kind: str, row: tuple, minute: int = 0) -> tuple:
     """A change committed ``minute`` minutes into the feed. A delete keeps only the row's id."""
     values = (row[0], *[None] * 6) if kind == "delete" else row

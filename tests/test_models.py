@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, exact, rows_of
-from tests.shop import FIRST, frame, purchase
+from tests.plans import largest_task
+from tests.shop import FIRST, frame, purchase, with_best_seller
 from tillhouse import ParquetFolder
 from tillhouse.functions.dates import days_between
 from tillhouse.models.categorise import suggest_categories
@@ -148,6 +149,16 @@ def test_suggestions_are_new_to_the_buyer_and_beat_best_sellers(spark, folder, l
         assert hits(suggested.get) > hits(best_sellers)
 
 
+def test_the_tasks_that_rank_suggestions_grow_with_the_buyers(spark, shop, task_rows):
+    suggested = recommend(with_best_seller(spark, 4_000), shop.read(PRODUCTS), CUTOFF)
+
+    def best(user):
+        return [product for product in range(1_001, 1_023, 2) if product != 1_001 + 2 * user % 1_000][:10]
+
+    assert_rows(suggested, [(user, *ranked) for user in range(2_000) for ranked in enumerate(best(user), 1)])
+    assert largest_task(suggested) < task_rows
+
+
 def test_a_buyer_who_owns_nearly_everything_is_offered_the_rest(spark, shop):
     rows = [purchase(1, product_id=no, user_id=1) for no in range(2_500)]
     rows += [purchase(1, product_id=no, user_id=2) for no in range(2_500, 2_503)]

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.buyers import attributable
 from tillhouse.functions.dates import date_key
-from tillhouse.operators.frames import join_skewed
+from tillhouse.operators.balance import aggregate_evenly, join_evenly, tasks_for
 from tillhouse.operators.products import current_categories, identified
 from tillhouse.operators.ranking import with_rank
-from tillhouse.session import materialize, shuffle_tasks
+from tillhouse.session import materialize
 
 # The shop's average taste weighs as much as this many of a buyer's own products.
 _PRIOR_PRODUCTS = 5
@@ -32,17 +32,22 @@ def recommend(purchases: DataFrame, products: DataFrame, as_of: str | date, plac
     """Each buyer's best ``places`` new products, from the purchases up to ``as_of``; all if fewer remain."""
     known = identified(attributable(purchases)).where(F.col("purchase_date") <= date_key(as_of))
     category = F.coalesce(F.lower(F.trim("product_category")), F.lit(""))
-    bought = known.select("user_id", "product_id").distinct()
-    categorised = join_skewed(bought, current_categories(products), "product_id", "left")
+    pairs = ["user_id", "product_id"]
+    bought = materialize(aggregate_evenly(known.select(pairs), pairs, F.count("*")).select(pairs))
+    categorised = join_evenly(bought, current_categories(products), "product_id")
     owned = materialize(categorised.select("user_id", "product_id", category.alias("category")))
 
+    # These rows are few but each becomes many, so the tasks are sized by the candidates that they stand for.
+    to_open = materialize(_pages_to_open(owned, places))
+    tasks = tasks_for(purchases.sparkSession, to_open.agg(F.sum("wanted")).first()[0] or 0)
+    spread = to_open.repartition(tasks, "user_id", "shelf", "page")
+
     # Pages are opened after the join, so that Spark chooses its strategy from the true size of both sides.
-    still_wanted = F.col("owned") + places - F.col("page") * _PAGE_LENGTH
-    candidates = F.inline(F.slice("listed", 1, F.least(still_wanted, F.lit(_PAGE_LENGTH)).cast("int")))
+    candidates = F.inline(F.slice("listed", 1, F.col("wanted")))
     taste = F.when(F.col("shelf") == _WHOLE_SHOP, 0).otherwise(F.col("owned"))
     score = F.col("taste") * F.col("category_share") + _PRIOR_PRODUCTS * F.col("shop_share")
     scored = (
-        join_skewed(_pages_to_open(owned, places), _shelf_pages(owned), ["shelf", "page"], "left")
+        join_evenly(spread, _shelf_pages(owned), ["shelf", "page"], sized_by=to_open, weight="wanted")
         .select("user_id", taste.alias("taste"), candidates)
         .select("user_id", "product_id", score.alias("score"))
     )
@@ -50,6 +55,7 @@ def recommend(purchases: DataFrame, products: DataFrame, as_of: str | date, plac
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
         scored.unionByName(owned.drop("category"), allowMissingColumns=True)
+        .repartition(tasks, "user_id")
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
         .where("is_new")
@@ -68,9 +74,9 @@ def _page_of(rank: Column) -> Column:
 
 def _shelf_pages(owned: DataFrame) -> DataFrame:
     """Each shelf's products in pages, most bought first, with their share of the category and of the shop."""
-    popularity = owned.groupBy("category", "product_id").agg(F.count("*").alias("buyers"))
-    per_category = owned.groupBy("category").agg(F.count("*").alias("category_buyers"))
-    shares = join_skewed(popularity, per_category, "category").withColumns(
+    popularity = materialize(owned.groupBy("category", "product_id").agg(F.count("*").alias("buyers")))
+    per_category = popularity.groupBy("category").agg(F.sum("buyers").alias("category_buyers"))
+    shares = join_evenly(popularity, per_category, "category").withColumns(
         {
             "category_share": F.col("buyers") / F.col("category_buyers"),
             "shop_share": F.col("buyers") / owned.count(),
@@ -87,12 +93,12 @@ def _shelf_pages(owned: DataFrame) -> DataFrame:
 def _pages_to_open(owned: DataFrame, places: int) -> DataFrame:
     """The pages that hold ranks 1 to ``owned + places``, for each buyer and each shelf they have bought from.
 
-    These rows are few but each becomes many, so they are spread over all tasks and not merged by size.
+    ``wanted`` says how many of a page's ranks are among those.
     """
+    shelved = _on_both_shelves(owned).select("user_id", "shelf")
+    still_wanted = F.col("owned") + places - F.col("page") * _PAGE_LENGTH
     return (
-        _on_both_shelves(owned)
-        .groupBy("user_id", "shelf")
-        .agg(F.count("*").alias("owned"))
+        aggregate_evenly(shelved, ["user_id", "shelf"], F.count("*").alias("owned"))
         .withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(F.col("owned") + places))))
-        .repartition(shuffle_tasks(owned.sparkSession), "user_id", "shelf", "page")
+        .withColumn("wanted", F.least(still_wanted, F.lit(_PAGE_LENGTH)).cast("int"))
     )
