@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.odd_tables import HIGHEST, LOWEST
+from tests.plans import plan_of
 from tests.shop import DATES, frame, purchase
 from tillhouse.analytics.baskets import bought_together, copurchase_scores
 from tillhouse.operators.components import connected_components
@@ -97,3 +98,21 @@ def test_a_basket_with_billions_of_pairs_is_never_paired(spark):
     assert_rows(bought_together(purchases), [(0, 100, 2, 2, 2, 1.0)])
     scores = copurchase_scores(purchases, iterations=1)
     assert_rows(scores.groupBy("partners").agg(F.count("*"), F.sum("score")), [(size - 1, size, 1.0)])
+
+
+def test_no_round_of_scoring_regroups_small_baskets(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr("tillhouse.analytics.baskets.supersede", lambda _, rows: plans.append(plan_of(rows)) or rows)
+    rows = [purchase(1, product_id=product, user_id=user) for user in (1, 2) for product in (0, user)]
+    scores = copurchase_scores(frame(spark, rows, PURCHASE_SCHEMA), iterations=1)
+    assert_rows(scores, [(0, 2, 0.05 + 0.85 * 2 / 3), (1, 1, 0.05 + 0.85 / 6), (2, 1, 0.05 + 0.85 / 6)])
+    assert ["user_id" in plan for plan in plans] == [False]
+
+
+def test_a_partner_from_both_a_small_and_a_large_basket_counts_once(spark):
+    held = [range(32), range(20, 53), range(50, 90), range(88, 92), range(20, 22)]
+    rows = [purchase(1, product_id=product, user_id=user) for user, basket in enumerate(held) for product in basket]
+    assert_rows(
+        copurchase_scores(frame(spark, rows, PURCHASE_SCHEMA), iterations=1).drop("score"),
+        [(no, len({other for basket in held if no in basket for other in basket}) - 1) for no in range(92)],
+    )

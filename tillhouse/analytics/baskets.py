@@ -3,7 +3,8 @@
 Pairing everything in a basket is quadratic, and one trade buyer's basket can hold most of the catalog. The
 results here are exact without that:
 
-* Scores flow from products to baskets and back, which is linear in the purchases.
+* Only baskets of a few products become links. In the others, scores flow from products to baskets and back.
+  Both are linear in the purchases.
 * A product is never paired within its *largest* basket. What that basket adds is looked up afterwards.
 * Equal baskets, such as a standing order, are paired once.
 * Products that are in the same baskets have the same number of partners, which is counted for one of them.
@@ -12,11 +13,12 @@ results here are exact without that:
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.buyers import attributable
 from tillhouse.functions.dates import as_date
+from tillhouse.operators.balance import aggregate_evenly, tasks_for
 from tillhouse.operators.frames import join_skewed
 from tillhouse.operators.products import identified
 from tillhouse.session import in_parallel, materialize, shuffle_tasks, supersede
@@ -26,6 +28,10 @@ _BASKET = ["size", "user_id", "day"]
 # A basket of up to this many products may be handled by one task. Larger ones are split.
 _SMALL_BASKET = 256
 _TILES_PER_TASK = 8
+# Up to this size, listing a basket's links once moves fewer rows than passing scores through it in every round.
+_LINKED_BASKET = 32
+# Links only stream through their task, and the fewer tasks there are, the fewer sums a round has to shuffle.
+_LINKS_PER_TASK = 16_000_000
 # A product in more baskets than this hardly has a twin, and its baskets are never gathered to look for one.
 _MOST_TWIN_BASKETS = 256
 
@@ -84,47 +90,63 @@ def bought_together(purchases: DataFrame, min_baskets: int = 2) -> DataFrame:
 
 def copurchase_scores(purchases: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """PageRank of the products, linked by the number of baskets they share, with each one's ``partners``."""
-    items = _basket_items(purchases).where("size > 1")
-    facts = materialize(_product_facts(items))
-    return _partner_counts(items, facts).join(_page_rank(items, facts, iterations, damping), "product_id")
-
-
-def _page_rank(items: DataFrame, facts: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Pass the scores through the baskets, without ever listing the links between products."""
-    product_count, largest_size = facts.agg(F.count("*"), F.coalesce(F.max("largest.size"), F.lit(0))).first()
-    even_score = 1 / max(product_count, 1)
-    new_score = (1 - damping) * even_score + damping * F.sum(F.col("pool") - F.col("offer"))
-
-    # Small baskets are laid out once. While the scores are small enough to broadcast, no pass moves them again.
-    large = items.where(F.col("size") > _SMALL_BASKET)
-    small = (
-        items.where(F.col("size") <= _SMALL_BASKET)
-        .repartition(shuffle_tasks(items.sparkSession), "user_id", "day")
-        .sortWithinPartitions("user_id", "day")
-        .persist()
+    spark, items = purchases.sparkSession, _basket_items(purchases).where("size > 1")
+    is_linked, others = F.col("size") <= _LINKED_BASKET, F.col("size") - 1
+    facts, large, link_count = in_parallel(
+        spark,
+        lambda: materialize(items.groupBy("product_id").agg(F.count("*").alias("baskets"), _link_weight())),
+        lambda: materialize(items.where(~is_linked)),
+        lambda: items.where(is_linked).agg(F.sum(others)).first()[0] or 0,
     )
-    scores = facts.withColumn("score", F.lit(even_score))
+    # The links are laid out by product once. Scores come to them, so no round moves them again.
+    tasks = max(shuffle_tasks(spark), math.ceil(link_count / _LINKS_PER_TASK))
+    links = _links(items.where(is_linked)).repartition(tasks, "product_id").persist()
     try:
-        for _ in range(iterations):
-            # A product offers the same amount to each other product of each of its baskets.
-            offers = scores.selectExpr("product_id", "score / link_weight AS offer")
-            pooled = _pool_small(small, offers)
-            if largest_size > _SMALL_BASKET:
-                pooled = pooled.unionByName(_pool_large(large, offers))
-            scores = supersede(scores, pooled.groupBy("product_id").agg(_link_weight(), new_score.alias("score")))
+        partners = materialize(_partner_counts(items, large, links, facts))
+        return partners.join(_page_rank(large, links, facts, iterations, damping), "product_id")
     finally:
-        small.unpersist()
-    return scores.select("product_id", "score")
+        links.unpersist()
+
 
+def _links(items: DataFrame) -> DataFrame:
+    """Each ``product_id`` with each ``partner``, and the number of baskets that hold both as their ``weight``."""
+    baskets = materialize(
+        items.repartition(tasks_for(items.sparkSession, items.count()), "user_id", "day")
+        .groupBy("user_id", "day")
+        .agg(F.collect_list("product_id").alias("products"))
+        .select("products")
+    )
+    pairs = baskets.withColumn("a", F.explode("products")).select("a", F.explode("products").alias("b")).where("a < b")
+    return aggregate_evenly(pairs, ["a", "b"], F.count("*").alias("weight")).selectExpr(
+        "stack(2, a, b, b, a) AS (product_id, partner)", "weight"
+    )
 
-def _pool_small(items: DataFrame, offers: DataFrame) -> DataFrame:
-    """Add each item's ``offer`` and its basket's ``pool`` of offers, with one task seeing the whole basket."""
-    pool = F.sum("offer").over(Window.partitionBy("user_id", "day"))
-    return join_skewed(items, offers, "product_id", "left").withColumn("pool", pool)
+
+def _page_rank(large: DataFrame, links: DataFrame, facts: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Pass the scores along the ``links``, and through the ``large`` baskets without ever listing theirs."""
+    even_score, has_large = 1 / max(facts.count(), 1), not large.isEmpty()
+    new_score = (1 - damping) * even_score + damping * F.sum("received")
+    senders = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / _LINKS_PER_TASK))
+
+    scores = facts.withColumn("score", F.lit(even_score))
+    for _ in range(iterations):
+        # A product offers the same amount to each other product of each of its baskets.
+        offers = scores.selectExpr("product_id", "score / link_weight AS offer")
+        passed = (
+            links.join(offers.hint("shuffle_hash"), "product_id")
+            .selectExpr("partner AS product_id", "weight * offer AS received")
+            .coalesce(senders)
+        )
+        if has_large:
+            passed = passed.union(_pool(large, offers).selectExpr("product_id", "pool - offer"))
+        # Each product's link weight comes along in a row of its own, which saves a join.
+        per_product = passed.unionByName(facts.drop("baskets"), allowMissingColumns=True).groupBy("product_id")
+        scores = supersede(scores, per_product.agg(F.max("link_weight").alias("link_weight"), new_score.alias("score")))
+    return scores.select("product_id", "score")
 
 
-def _pool_large(items: DataFrame, offers: DataFrame) -> DataFrame:
-    """The same as ``_pool_small``, at the price of one more join, with a basket spread over many tasks."""
+def _pool(items: DataFrame, offers: DataFrame) -> DataFrame:
+    """Add each item's ``offer`` and its basket's ``pool`` of offers, with a basket spread over many tasks."""
     offered = join_skewed(items, offers, "product_id", "left")
     pools = offered.groupBy("user_id", "day").agg(F.sum("offer").alias("pool"))
     return join_skewed(offered, pools, ["user_id", "day"], "left")
@@ -158,12 +180,6 @@ def _weighted(items: DataFrame) -> DataFrame:
     return materialize(join_skewed(kept, weights, ["user_id", "day"], "left").fillna({"weight": 1}))
 
 
-def _product_facts(items: DataFrame) -> DataFrame:
-    return items.groupBy("product_id").agg(
-        F.count("*").alias("baskets"), F.max(F.struct(*_BASKET)).alias("largest"), _link_weight()
-    )
-
-
 def _link_weight() -> Column:
     return F.sum(F.col("size") - 1).alias("link_weight")
 
@@ -186,18 +202,33 @@ def _meet_in_tiles(left: DataFrame, left_key: str, right: DataFrame, right_key:
     return left.join(right.hint("merge"), [*_BASKET, "tile_x", "tile_y"])
 
 
-def _partner_counts(items: DataFrame, facts: DataFrame) -> DataFrame:
-    """A product's partners are the rest of its largest basket, plus what its other baskets add to that.
+def _partner_counts(items: DataFrame, large: DataFrame, links: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each product's number of ``partners``. One that is in no ``large`` basket has as many as it has links."""
+    linked = materialize(links.groupBy("product_id").agg(F.count("*").alias("partners")))
+    if large.isEmpty():
+        return linked
+    largest = large.groupBy("product_id").agg(F.max(F.struct(*_BASKET)).alias("largest"))
+    whole = _partners_with_large(items, large, links, materialize(facts.join(largest, "product_id")))
+    return linked.unionByName(whole).groupBy("product_id").agg(F.max("partners").alias("partners"))
+
+
+def _as_bit(product: str) -> list[Column]:
+    return [F.shiftright(product, 6).alias("word"), F.expr(f"shiftleft(1L, int({product} & 63))").alias("bits")]
+
+
+def _partners_with_large(items: DataFrame, large: DataFrame, links: DataFrame, facts: DataFrame) -> DataFrame:
+    """A product's partners are the rest of its largest basket, plus what its links and other baskets add to that.
 
     Baskets are held as bitmaps, in words of 64 product ids, so their union is a bitwise OR.
     """
-    words = items.groupBy(*_BASKET, F.shiftright("product_id", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(product_id & 63))")).alias("bits")
-    )
+    words = large.select(*_BASKET, *_as_bit("product_id")).groupBy(*_BASKET, "word").agg(F.bit_or("bits").alias("bits"))
     twins = materialize(_first_twins(items, facts))
     counted = twins.where("product_id = twin").drop("twin")
+    by_link = links.join(counted.hint("shuffle_hash"), "product_id")
     elsewhere = (
-        _meet_in_tiles(_outside_largest(items, counted), "product_id", words, "word")
+        _meet_in_tiles(_outside_largest(large, counted), "product_id", words, "word")
+        .select("product_id", "largest", "word", "bits")
+        .union(by_link.select("product_id", "largest", *_as_bit("partner")))
         .groupBy("product_id", "largest.user_id", "largest.day", "word")
         .agg(F.bit_or("bits").alias("other_bits"))
     )
