@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.balance import aggregate_evenly
 from tillhouse.operators.conform import SchemaMismatchError
 
 
@@ -49,9 +50,8 @@ def diff_summary(actual: DataFrame, expected: DataFrame) -> DataFrame:
 
 
 def _count_copies(actual: DataFrame, expected: DataFrame) -> DataFrame:
-    """One scan of each side and one shuffle. Copies of a row collapse before it, however many there are."""
+    """One shuffle, sized by a count of both sides. The copies of a much-repeated row collapse before it."""
     require_same_schema(actual, expected)
     both = actual.withColumn("_stored", F.lit(True)).unionByName(expected.withColumn("_stored", F.lit(False)))
-    return both.groupBy(expected.columns).agg(
-        F.count_if("_stored").alias("_actual"), F.count_if(~F.col("_stored")).alias("_expected")
-    )
+    copies = F.count_if("_stored").alias("_actual"), F.count_if(~F.col("_stored")).alias("_expected")
+    return aggregate_evenly(both, expected.columns, *copies)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.money import total
+from tillhouse.operators.balance import join_evenly
 from tillhouse.operators.frames import join_skewed
 from tillhouse.operators.products import is_undescribed, undisputed_products
 from tillhouse.schemas import PRODUCT_COLUMNS, PURCHASE_COLUMNS, TOTAL
@@ -31,16 +32,17 @@ def enrich(purchases: DataFrame, products: DataFrame, crowded: Collection[int] =
     repeats gives one row per catalog row.
 
     The catalog grows with the shop, so no strategy is forced: Spark broadcasts it while it is under the size
-    threshold, and beyond that splits the partitions of best-selling products (adaptive skew join). It cannot
-    split the catalog's side of a left join, so the ``crowded_ids`` take an inner join, where it splits both.
+    threshold. Beyond that, the purchases of best-selling products are dealt over many tasks, for which they are
+    counted first. That does not split the catalog's side, so the ``crowded_ids`` take an inner join, where
+    adaptive execution splits both.
     """
     listings = products.select(PRODUCT_COLUMNS)
     if crowded:
         hot = F.col("product_id").isin(sorted(crowded))
-        others = purchases.where(~hot.eqNullSafe(True)).join(listings.where(~hot), "product_id", "left")
+        others = join_evenly(purchases.where(~hot.eqNullSafe(True)), listings.where(~hot), "product_id")
         joined = others.unionByName(purchases.where(hot).join(listings.where(hot), "product_id"))
     else:
-        joined = purchases.join(listings, "product_id", "left")
+        joined = join_evenly(purchases, listings, "product_id")
     return joined.select(*purchases.columns, "product_name", "product_category")
 
 
