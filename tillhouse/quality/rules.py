@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import is_valid_date
-from tillhouse.operators.frames import join_skewed
+from tillhouse.operators.balance import aggregate_evenly, join_evenly
 from tillhouse.operators.products import listed_ids
+from tillhouse.session import materialize
 
 
 def _failures() -> dict[str, Column]:
@@ -28,9 +29,10 @@ def with_failed_rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
     Repeated ids are counted by an aggregate and joined back. A window would send all rows of one id, or all
     rows without one, to a single task.
     """
-    repeated = purchases.groupBy("purchase_id").agg(F.count("*").alias("id_rows")).where("id_rows > 1")
+    ids = purchases.select("purchase_id").dropna()
+    repeated = materialize(aggregate_evenly(ids, ["purchase_id"], F.count("*").alias("id_rows")).where("id_rows > 1"))
     listed = listed_ids(products).withColumn("listed", F.lit(True))
-    facts = join_skewed(join_skewed(purchases, repeated, "purchase_id", "left"), listed, "product_id", "left")
+    facts = join_evenly(join_evenly(purchases, repeated, "purchase_id"), listed, "product_id", sized_by=purchases)
     verdicts = F.array(*(F.when(fails, name).otherwise("") for name, fails in _failures().items()))
     return facts.select(*purchases.columns, F.array_remove(verdicts, "").alias("failed_rules"))
 
