@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import UNDATED, as_date, day_or_undated
+from tillhouse.operators import balance
 from tillhouse.schemas import LOAD_DAY
 
 # A file holds at most one part in this many of a write, within the limits below.
@@ -38,9 +39,10 @@ def spread_by_day(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     row_total = sum(sizes.values())
     file_rows = min(max(row_total / _PARTS, _FEWEST_FILE_ROWS), _MOST_FILE_ROWS)
     files = {day: math.ceil(size / file_rows) for day, size in sizes.items()}
-    # Enough tasks to keep files within their limit, and to occupy the cluster if there are files for that.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(row_total // _MOST_FILE_ROWS + 1, min(sum(files.values()), cores), *files.values())
+    # Enough tasks to keep files within their limit. If there are files for that, also enough to occupy the
+    # cluster, and to keep small the rows that a task has to sort by day before it writes them.
+    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_total / balance.TASK_ROWS))
+    tasks = max(row_total // _MOST_FILE_ROWS + 1, min(sum(files.values()), wanted), *files.values())
     # Identical rows part ways by the task that they come from. And as each task feeds only a few of a day's
     # files, shuffle blocks stay large however many files there are.
     lot = F.spark_partition_id() + F.pmod(F.hash(*rows.columns), F.lit(_PARTS))
