@@ -10,6 +10,7 @@ from tests.shop import FIRST
 from tillhouse import History, session
 from tillhouse.operators.frames import join_skewed
 from tillhouse.operators.sales import category_totals, enrich
+from tillhouse.quality.catalog import unknown_products
 from tillhouse.quality.purchases import repeated_ids
 from tillhouse.quality.reconcile import stale_dates, stale_dates_by_checksum
 from tillhouse.quality.rules import with_failed_rules
@@ -85,6 +86,13 @@ def test_the_search_for_stale_dates_by_checksum_shuffles_sums_and_no_purchases(s
     assert not [columns for columns in shuffled if "purchase_id" in columns or "user_id" in columns]
 
 
+def test_the_search_for_unknown_products_shuffles_sums_and_no_purchases(shop, skewed):
+    plan = plan_of(unknown_products(skewed, shop.read(PRODUCTS), shop.read(PRODUCTS)))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled
+    assert not [columns for columns in shuffled if "total_revenue" in columns]
+
+
 def stale_among_many_dates(purchases, products):
     """With a date text per row, the hot product is still hot after it has been summed per date."""
     scattered = purchases.withColumn("purchase_date", F.col("user_id").cast("string"))

@@ -9,11 +9,18 @@ from tillhouse.schemas import PRODUCT_COLUMNS
 
 
 def unknown_products(purchases: DataFrame, products: DataFrame, earlier_products: DataFrame) -> DataFrame:
-    """Sales of ids that the catalog lacks, null included, and whether an earlier snapshot listed them."""
+    """Sales of ids that the catalog lacks, null included, and whether an earlier snapshot listed them.
+
+    Catalyst would move an anti join ahead of the sums, and so send all purchases of a best seller to one task.
+    A left join stays behind them, where each id is one row.
+    """
+    listed = listed_ids(products).withColumn("is_listed", F.lit(True))
     once_listed = listed_ids(earlier_products).withColumn("was_listed", F.lit(True))
     return (
         _sales_per_product(purchases)
-        .join(listed_ids(products), "product_id", "left_anti")
+        .join(listed, "product_id", "left")
+        .where(F.col("is_listed").isNull())
+        .drop("is_listed")
         .join(once_listed, "product_id", "left")
         .fillna({"was_listed": False})
     )
