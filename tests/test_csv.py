@@ -10,11 +10,19 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.comparing import assert_rows
+from tests.plans import largest_task
 from tests.shop import PRODUCT_ROWS, frame
 from tillhouse.plans.seeding import quarantine_of, seed_table
 from tillhouse.schemas import CSV_LINE_SCHEMA, PRODUCT_COLUMNS, PRODUCT_SCHEMA, PRODUCTS
 from tillhouse.sources.csv_export import export_csv, read_export
-from tillhouse.sources.csv_lines import infer_column_types, loaded_records, parse_lines, read_lines, scan_csv
+from tillhouse.sources.csv_lines import (
+    infer_column_types,
+    loaded_records,
+    parse_lines,
+    read_lines,
+    read_records,
+    scan_csv,
+)
 
 
 def lines_of(spark, texts):
@@ -125,3 +133,16 @@ def test_reading_an_export_with_another_schema_fails(spark, shop, warehouse):
     swapped = StructType.fromDDL("product_id bigint, product_category string, product_name string")
     with pytest.raises(Exception, match="header does not conform"):
         read_export(spark, folder, swapped).collect()
+
+
+def test_records_that_span_lines_are_joined_without_shuffling_the_others(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.shuffle.partitions": "1"})
+    spanning = ['1,"a\nb"', '2,"a\r\n\n""b""\nc"', '"3\n\n4","a\n5,b\nc"', '6,"' + "several blocks\n" * 2_000 + '"']
+    records = [spanning[no // 1_000] if no % 1_000 == 500 else f"{no},plain" for no in range(4_000)]
+    damaged = ['1,"open', "2,plain"]
+    (tmp_path / "sound.csv").write_bytes("\n".join(["id,note", *records]).encode())
+    (tmp_path / "damaged.csv").write_text("\n".join(damaged))
+
+    found = read_records(spark, str(tmp_path), ["id", "note"])
+    assert_rows(found, [("sound.csv", text) for text in records] + [("damaged.csv", text) for text in damaged])
+    assert largest_task(found) < len(records) / 2

@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tillhouse.functions.casts import DECIMAL_TEXT, INTEGER_TEXT
 from tillhouse.functions.csv_fields import field_value, split_fields
 from tillhouse.operators.conform import fit_values, misfit_reason
-from tillhouse.operators.frames import with_costly_column
+from tillhouse.operators.frames import stack, with_costly_column
 from tillhouse.session import materialize
 
 LOADED, REJECTED, SKIPPED = "loaded", "rejected", "skipped"
@@ -166,25 +166,46 @@ def _files_with_quoted_breaks(lines: DataFrame) -> DataFrame:
 
 
 def _join_quoted_breaks(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Odd lines are counted per block and then across blocks, so no task needs a whole file."""
-    odd = _has_odd_quotes()
+    """Only the lines of records that span lines are regrouped. The others pass as they are.
+
+    Odd lines are counted per block and then across blocks, so no task needs a whole file. The lines are stored
+    first, because another scan could split the files differently and give them other places.
+    """
+    lines, odd, place = materialize(lines), _has_odd_quotes(), F.col("place")
     in_earlier_blocks = F.sum("odd").over(Window.partitionBy("file").orderBy("block")) - F.col("odd")
-    blocks = (
+    blocks = materialize(
         lines.groupBy("file", "block")
-        .agg(F.count_if(odd).alias("odd"))
+        .agg(
+            F.count_if(odd).alias("odd"),
+            F.min(place).alias("first"),
+            F.min(F.when(odd, place)).alias("first_odd"),
+            (F.max(place) + 1).alias("end"),
+        )
         .join(files, "file")
-        .select("file", "block", in_earlier_blocks.alias("earlier"))
+        .withColumn("earlier", in_earlier_blocks)
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("place")
+    odd_lines = materialize(lines.where(odd))
+    edges = odd_lines.join(blocks, ["file", "block"]).withColumns(
+        {"seen": F.col("earlier") + F.row_number().over(in_block), "next_odd": F.lead(place).over(in_block)}
     )
-    seen = F.col("earlier") + F.count_if(odd).over(Window.partitionBy("file", "block").orderBy("place"))
-    numbered = (
-        lines.join(blocks, ["file", "block"], "left")
-        .withColumn("seen", seen)
-        .withColumn("record", F.when(odd | (F.col("seen") % 2 == 1), F.ceil(F.col("seen") / 2)))
+    # After an odd number of odd lines, a quote is open up to the next one or to the end of the block.
+    inside = materialize(
+        edges.selectExpr("seen", "place + 1 AS first", "coalesce(next_odd, `end`) AS stop")
+        .union(blocks.selectExpr("earlier", "first", "coalesce(first_odd, `end`)"))
+        .where("seen % 2 = 1 AND first < stop")
+        .selectExpr("seen", "explode(sequence(first, stop - 1)) AS place")
     )
+    even_lines = lines.where(~odd).join(inside, "place", "left")
+    pieces = even_lines.where("seen IS NOT NULL").unionByName(edges.select(even_lines.columns))
     in_order = F.sort_array(F.collect_list(F.struct("block", "place", "csv_text")))["csv_text"]
-    spanning = numbered.where("record IS NOT NULL").groupBy("file", "file_name", "record")
-    joined = spanning.agg(F.array_join(in_order, "\n").alias("csv_text")).select("file_name", "csv_text")
-    return joined.union(numbered.where("record IS NULL").select("file_name", "csv_text"))
+    spanning = pieces.groupBy("file", "file_name", F.ceil(F.col("seen") / 2))
+    parts = (
+        spanning.agg(F.array_join(in_order, "\n").alias("csv_text")),
+        even_lines.where("seen IS NULL"),
+        odd_lines.join(files, "file", "left_anti"),
+    )
+    return stack(part.select("file_name", "csv_text") for part in parts)
 
 
 def _is_filler(names: Sequence[str]) -> Column:
