@@ -2,26 +2,28 @@
 
 Shuffling by day alone would hand a sale day to one task, and not shuffling would leave a small file per task
 and day. So the rows are counted first: a quiet day gets one file, and a busy day as many as it needs.
+Spark sorts a task's rows by day before it writes them, so no task gets more than about ``TASK_ROWS``.
 """
 
+import heapq
 import json
 import math
+import zlib
 from collections import Counter
 from collections.abc import Mapping
-from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import UNDATED, as_date, day_or_undated
+from tillhouse.functions.dates import day_or_undated
 from tillhouse.operators import balance
 from tillhouse.schemas import LOAD_DAY
 
 # A file holds at most one part in this many of a write, within the limits below.
 _PARTS = 16
 _FEWEST_FILE_ROWS = 20_000
-_MOST_FILE_ROWS = 5_000_000
+_MOST_FILE_ROWS = balance.TASK_ROWS
 
 
 def with_load_day(rows: DataFrame) -> DataFrame:
@@ -35,18 +37,20 @@ def rows_per_day(rows: DataFrame) -> Counter[str]:
 
 
 def spread_by_day(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """Regroup ``rows`` for writing, given roughly how many each day has."""
-    row_total = sum(sizes.values())
-    file_rows = min(max(row_total / _PARTS, _FEWEST_FILE_ROWS), _MOST_FILE_ROWS)
-    files = {day: math.ceil(size / file_rows) for day, size in sizes.items()}
-    # Enough tasks to keep files within their limit. If there are files for that, also enough to occupy the
-    # cluster, and to keep small the rows that a task has to sort by day before it writes them.
-    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_total / balance.TASK_ROWS))
-    tasks = max(row_total // _MOST_FILE_ROWS + 1, min(sum(files.values()), wanted), *files.values())
+    """Regroup ``rows`` for writing, given roughly how many each day has.
+
+    Quiet days share tasks as far as they fit, and each file of a busy day has a task to itself.
+    """
+    file_rows = min(max(sum(sizes.values()) / _PARTS, _FEWEST_FILE_ROWS), _MOST_FILE_ROWS)
+    quiet = {day: size for day, size in sizes.items() if 0 < size <= file_rows}
+    busy = {day: math.ceil(size / file_rows) for day, size in sizes.items() if size > file_rows}
+    shared = _share_tasks(quiet, rows.sparkSession.sparkContext.defaultParallelism)
+    quiet_tasks = len(set(shared.values()))
+    places = {day: (task, 1) for day, task in shared.items()} | _in_turn(busy, quiet_tasks)
     # Identical rows part ways by the task that they come from. And as each task feeds only a few of a day's
     # files, shuffle blocks stay large however many files there are.
     lot = F.spark_partition_id() + F.pmod(F.hash(*rows.columns), F.lit(_PARTS))
-    return deal_to_files(with_load_day(rows), files, lot, tasks)
+    return _deal(with_load_day(rows), places, lot, max(quiet_tasks + sum(busy.values()), 1))
 
 
 def deal_to_files(rows: DataFrame, files: Mapping[str, int], lot: Column, tasks: int) -> DataFrame:
@@ -55,25 +59,38 @@ def deal_to_files(rows: DataFrame, files: Mapping[str, int], lot: Column, tasks:
     ``lot`` picks a row's file. It must not depend on the order of rows, so that a task which is run again after
     an executor is lost sends every row where it went before.
     """
-    number = F.coalesce(F.datediff(as_date(LOAD_DAY), F.expr("DATE '0001-01-01'")) + 1, F.lit(0))
-    task = number
-    if busy := {_day_number(day): count for day, count in files.items() if count > 1}:
-        slots = _slots(busy)
-        slot = F.get(F.from_json(F.lit(json.dumps(slots)), "array<array<int>>"), number % len(slots))
-        task = F.when(slot[0] == number, slot[1] + F.pmod(lot, slot[2])).otherwise(number)
-    return rows.withColumn("_task", F.pmod(task, F.lit(tasks))).repartitionById(tasks, "_task").drop("_task")
-
-
-def _day_number(day: str) -> int:
-    return 0 if day == UNDATED else date.fromisoformat(day).toordinal()
-
-
-def _slots(files: Mapping[int, int]) -> list[list[int] | None]:
-    """Each day's number, first task and files, at its number modulo the list's length: one look finds any day."""
-    size = len(files)
-    while len({number % size for number in files}) < len(files):
-        size = 2 * size + 1
-    slots = [None] * size
-    for (number, count), first_task in zip(files.items(), accumulate(files.values(), initial=0)):
-        slots[number % size] = [number, first_task, count]
-    return slots
+    return _deal(rows, _in_turn(files, 0), lot, tasks)
+
+
+def _share_tasks(sizes: Mapping[str, int], cores: int) -> dict[str, int]:
+    """Each day's task. The largest days choose first: the emptiest task, or a new one if even that has no room."""
+    loads, tasks = [(0, task) for task in range(cores)], {}
+    for day in sorted(sizes, key=sizes.get, reverse=True):
+        # A file takes time however few rows it has, so tiny days must not pile up in one task either.
+        weight = max(sizes[day], _FEWEST_FILE_ROWS)
+        least = loads[0][0]
+        has_room = not least or least + weight <= balance.TASK_ROWS
+        load, tasks[day] = heapq.heappop(loads) if has_room else (0, len(loads))
+        heapq.heappush(loads, (load + weight, tasks[day]))
+    return tasks
+
+
+def _in_turn(files: Mapping[str, int], first_task: int) -> dict[str, tuple[int, int]]:
+    """Each day's first task and number of files, when one file after another takes the next task."""
+    starts = accumulate(files.values(), initial=first_task)
+    return {day: (start, count) for (day, count), start in zip(files.items(), starts) if count}
+
+
+def _deal(rows: DataFrame, places: Mapping[str, tuple[int, int]], lot: Column, tasks: int) -> DataFrame:
+    """Shuffle ``rows`` by their day's first task and number of files. A day without a place goes by its hash.
+
+    Spark searches a map from end to end, so the ``places`` are split by hash into maps of about one day each.
+    """
+    buckets = [{} for _ in range(len(places) + 1)]
+    for day, place in places.items():
+        buckets[zlib.crc32(str(day).encode()) % len(buckets)][day] = place
+    maps, code = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, array<int>>>"), F.crc32(LOAD_DAY)
+    found = F.try_element_at(F.get(maps, (code % len(buckets)).cast("int")), LOAD_DAY)
+    task = F.coalesce(found[0] + F.pmod(lot, found[1]), code, F.lit(0))
+    placed = rows.withColumn("_task", F.pmod(task, F.lit(tasks)).cast("int"))
+    return placed.repartitionById(tasks, "_task").drop("_task")
