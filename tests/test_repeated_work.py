@@ -8,7 +8,8 @@ from tillhouse.analytics.baskets import copurchase_scores
 from tillhouse.operators.sales import crowded_ids, enrich
 from tillhouse.plans import staging
 from tillhouse.plans.seeding import seed_table
-from tillhouse.schemas import CSV_LINE_SCHEMA, PRODUCT_SCHEMA, PURCHASE_SCHEMA
+from tillhouse.plans.validation import validate_run
+from tillhouse.schemas import CSV_LINE_SCHEMA, PRODUCT_SCHEMA, PRODUCTS, PURCHASE_SCHEMA, PURCHASES
 
 
 def counting(rows, column):
@@ -32,6 +33,13 @@ def test_appending_what_is_staged_joins_once(shop, warehouse, monkeypatch):
     assert joins.value == 3
 
 
+def test_validation_scans_the_purchases_once_beside_the_run(shop, loaded, monkeypatch):
+    purchases, reads = counting(shop.read(PURCHASES), "purchase_date")
+    monkeypatch.setattr(shop, "read", {PURCHASES: purchases, PRODUCTS: shop.read(PRODUCTS)}.get)
+    assert_rows(validate_run(shop, loaded, FIRST).where("phase = 'after'").select("ok"), [(True,)] * 4)
+    assert reads.value == 2 * len(shop.purchases)
+
+
 def test_the_listings_of_a_crowded_id_are_joined_by_many_tasks(spark, configure):
     configure(
         {

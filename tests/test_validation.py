@@ -11,7 +11,7 @@ from tillhouse.operators.compare import diff_rows, diff_summary
 from tillhouse.operators.conform import SchemaMismatchError
 from tillhouse.plans import validation
 from tillhouse.plans.upkeep import delete_day
-from tillhouse.schemas import CATEGORY_MART, HISTORY, PRODUCTS, STAGED_PRODUCTS, STAGED_PURCHASES
+from tillhouse.schemas import CATEGORY_MART, HISTORY, PRODUCTS, SALE_SCHEMA, STAGED_PRODUCTS, STAGED_PURCHASES
 
 
 def test_tables_compare_as_bags_with_null_equal_to_null(spark):
@@ -61,6 +61,21 @@ def test_a_first_run_validates_from_an_empty_warehouse(shop, warehouse):
     )
 
 
+def test_validation_counts_null_repeated_and_undated_rows(spark, shop, warehouse):
+    earlier = [(*purchase(1, day), None, None) for day in (FIRST, SECOND, SECOND, None, "2020-1-1")] + [(None,) * 9]
+    History(warehouse).append(frame(spark, earlier, SALE_SCHEMA))
+    shop.products = [(220, "Cap", "Hats"), (220, "Cap", "Hats"), (None, None, None)]
+    shop.purchases = [purchase(2), purchase(2), purchase(None, product_id=None, revenue=None), (None,) * 7]
+
+    counts = {STAGED_PURCHASES: 3, STAGED_PRODUCTS: 3, CATEGORY_MART: 2}
+    assert_rows(
+        validation.validate_run(shop, warehouse, FIRST),
+        [("before", HISTORY, 6, 10, 5, 1, False), ("after", HISTORY, 10, 10, 0, 0, True)]
+        + [("before", table, 0, rows, rows, 0, False) for table, rows in counts.items()]
+        + [("after", table, rows, rows, 0, 0, True) for table, rows in counts.items()],
+    )
+
+
 def test_validation_notices_a_run_that_damages_another_date(shop, loaded, monkeypatch):
     def careless_run(source, warehouse, day):
         run_day(source, warehouse, day)

validate_sales_run: work out the expected tables once

Symptom: Validating one date read 85.5 million rows from tables that hold 6.3 million.
Evidence: The expected purchases, sales and mart were lazy plans that each comparison ran twice, before and after the run, so the source's purchases were scanned 14 times; the copied history had one more scan just to count it.
Fix: Store the date's purchases, their enriched sales and the expected mart in scratch space once, and take the copy's row count from its comparison. The daily job still reads the source itself, and all four tables are still compared row by row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1305 -> 566 s, shuffle 5.15 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 10.47 -> 5.89 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3176 -> 1993 s, shuffle 30.86 -> 28.28 GB, spill 0.00 -> 0.00 GB, read 63.43 -> 35.86 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 760 -> 571 s, shuffle 5.14 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 10.25 -> 5.81 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -33,32 +33,37 @@ def validate_run(source: Source, warehouse: Warehouse, run_date: str | date) ->
     """
     day, history = date_key(run_date), History(warehouse)
     history.recover()
-    purchases, products = read_purchases(source, [day]), read_products(source)
-    sales = enrich(purchases, products)
+    # Every comparison, before and after, would otherwise filter the source, join and sum all over again.
+    purchases, products = materialize(read_purchases(source, [day])), read_products(source)
+    sales = materialize(enrich(purchases, products))
     untouched = materialize(_other_days(history, day))
     all_revenue = stack(rows.select("product_category", "total_revenue") for rows in (sales, untouched))
-    expected = {STAGED_PURCHASES: purchases, STAGED_PRODUCTS: products, CATEGORY_MART: category_totals(all_revenue)}
+    mart = materialize(category_totals(all_revenue))
+    expected = {STAGED_PURCHASES: purchases, STAGED_PRODUCTS: products, CATEGORY_MART: mart}
 
     def stored(table: str) -> DataFrame:
         return warehouse.read(table) if warehouse.exists(table) else expected[table].limit(0)
 
-    def report(phase: str, of_other_days: DataFrame) -> DataFrame:
+    def compare(phase: str) -> DataFrame:
         summaries = [
             *((table, diff_summary(stored(table), rows)) for table, rows in expected.items()),
             (HISTORY, diff_summary(history.read([day]), sales)),
-            (HISTORY, of_other_days),
         ]
-        return materialize(
-            stack(summary.withColumn("table_name", F.lit(table)) for table, summary in summaries)
-            .groupBy(F.lit(phase).alias("phase"), "table_name")
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.bool_and("ok").alias("ok"))
-        )
-
-    rows = F.lit(untouched.count())
-    as_copied = diff_summary(untouched.limit(0), untouched.limit(0))
-    before = report("before", as_copied.withColumns({"row_count": rows, "expected_count": rows}))
+        return stack(_labelled(summary, table, phase) for table, summary in summaries)
+
+    before = materialize(compare("before"))
     run_day(source, warehouse, day)
-    return before.unionByName(report("after", diff_summary(_other_days(history, day), untouched)))
+    other_days = materialize(diff_summary(_other_days(history, day), untouched))
+    # Before the run the other dates were equal to their copy, whose rows this comparison has just counted.
+    as_copied = other_days.selectExpr(
+        "expected_count AS row_count", "expected_count", "0L AS missing_rows", "0L AS unexpected_rows", "true AS ok"
+    )
+    parts = before, _labelled(as_copied, HISTORY, "before"), compare("after"), _labelled(other_days, HISTORY, "after")
+    return materialize(
+        stack(parts)
+        .groupBy("phase", "table_name")
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.bool_and("ok").alias("ok"))
+    )
 
 
 def compare_with_csv(warehouse: Warehouse, table: str, expected_path: str) -> DataFrame:
@@ -95,3 +100,7 @@ def quarantined_purchases(warehouse: Warehouse) -> DataFrame:
 
 def _other_days(history: History, day: str) -> DataFrame:
     return history.read(set(history.days()) - {day})
+
+
+def _labelled(summary: DataFrame, table: str, phase: str) -> DataFrame:
+    return summary.withColumns({"phase": F.lit(phase), "table_name": F.lit(table)})
