@@ -37,15 +37,15 @@ def read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFr
     """
     text = F.col("csv_text")
     lines = spark.read.text(path, lineSep="\n").select(
-        _file_name(),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("csv_text"),
     )
-    sound_files = materialize(_files_with_quoted_breaks(lines))
-    records = lines if sound_files.isEmpty() else _join_quoted_breaks(lines, sound_files)
-    records = records.select("file_name", _without_return(text).alias("csv_text"))
+    outline = materialize(_outline(lines, "csv_text"))
+    sound_files = materialize(_files_with_quoted_breaks(outline))
+    records = lines if sound_files.isEmpty() else _join_quoted_breaks(lines, outline, sound_files)
+    records = records.select(_file_name(F.substring_index("file", "/", -1)), _without_return(text).alias("csv_text"))
     return records.where(F.replace(text, F.lit('"')) != ",".join(names))
 
 
@@ -137,9 +137,9 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return loaded_records(parsed.withColumn("status", status))
 
 
-def _file_name() -> Column:
+def _file_name(encoded: Column | str = "_metadata.file_name") -> Column:
     """Spark gives the name as part of a URI, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _without_return(text: Column) -> Column:
@@ -150,13 +150,33 @@ def _has_odd_quotes() -> Column:
     return (F.octet_length("csv_text") - F.octet_length(F.replace("csv_text", F.lit('"')))) % 2 == 1
 
 
-def _files_with_quoted_breaks(lines: DataFrame) -> DataFrame:
+def _outline(lines: DataFrame, *kept: str) -> DataFrame:
+    """A row for each line with an odd number of quotes, with its ``kept`` columns, and one where a block starts.
+
+    ``seen`` counts the file's odd lines so far. The even lines that follow in the block have the places from ``first``
+    to just before ``stop``. They are never shuffled: a block's even lines collapse into its one row.
+    """
+    odd, place = _has_odd_quotes(), F.col("place")
+    of_odd_lines = F.when(odd, place).alias("odd_place"), *(F.when(odd, F.col(name)).alias(name) for name in kept)
+    marks = lines.groupBy("file", "block", *of_odd_lines).agg(F.min(place).alias("start"), F.max(place).alias("last"))
+    in_file = Window.partitionBy("file").orderBy("block", F.asc_nulls_first("odd_place"))
+    next_odd = F.when(F.lead("block").over(in_file) == F.col("block"), F.lead("odd_place").over(in_file))
+    last_in_block = F.max(F.struct("block", "last")).over(in_file)["last"]
+    return marks.select(
+        "file",
+        *kept,
+        F.count("odd_place").over(in_file).alias("seen"),
+        F.coalesce(F.col("odd_place") + 1, "start").alias("first"),
+        F.coalesce(next_odd, last_in_block + 1).alias("stop"),
+    )
+
+
+def _files_with_quoted_breaks(outline: DataFrame) -> DataFrame:
     """The files whose lines with an odd number of quotes lack, in turn, just a closing and just an opening one."""
-    text, quote = F.col("csv_text"), F.lit('"')
-    opens = F.row_number().over(Window.partitionBy("file").orderBy("block", "place")) % 2 == 1
+    text, quote, opens = F.col("csv_text"), F.lit('"'), F.col("seen") % 2 == 1
     completed = F.when(opens, F.concat(text, quote)).otherwise(F.concat(quote, _without_return(text)))
     return (
-        lines.where(_has_odd_quotes())
+        outline.where(text.isNotNull())
         .select("file", completed.alias("csv_text"))
         .groupBy("file")
         .agg((F.bool_and(split_fields(text).isNotNull()) & (F.count("*") % 2 == 0)).alias("sound"))
@@ -165,47 +185,35 @@ def _files_with_quoted_breaks(lines: DataFrame) -> DataFrame:
     )
 
 
-def _join_quoted_breaks(lines: DataFrame, files: DataFrame) -> DataFrame:
+def _inside_quotes(outline: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``place`` of each even line of the ``files`` that lies between a record's first and last line."""
+    stretches = outline.where("seen % 2 = 1 AND first < stop").join(files, "file", "left_semi")
+    return stretches.selectExpr("seen", "explode(sequence(first, stop - 1)) AS place")
+
+
+def _join_quoted_breaks(lines: DataFrame, outline: DataFrame, files: DataFrame) -> DataFrame:
     """Only the lines of records that span lines are regrouped. The others pass as they are.
 
-    Odd lines are counted per block and then across blocks, so no task needs a whole file. The lines are stored
-    first, because another scan could split the files differently and give them other places.
+    The ``outline`` holds such a record's first and last line. Any between them are known only by their places, so
+    then the lines are stored and outlined anew: another scan could split the files differently and give them others.
     """
-    lines, odd, place = materialize(lines), _has_odd_quotes(), F.col("place")
-    in_earlier_blocks = F.sum("odd").over(Window.partitionBy("file").orderBy("block")) - F.col("odd")
-    blocks = materialize(
-        lines.groupBy("file", "block")
-        .agg(
-            F.count_if(odd).alias("odd"),
-            F.min(place).alias("first"),
-            F.min(F.when(odd, place)).alias("first_odd"),
-            (F.max(place) + 1).alias("end"),
-        )
-        .join(files, "file")
-        .withColumn("earlier", in_earlier_blocks)
-    )
-    in_block = Window.partitionBy("file", "block").orderBy("place")
-    odd_lines = materialize(lines.where(odd))
-    edges = odd_lines.join(blocks, ["file", "block"]).withColumns(
-        {"seen": F.col("earlier") + F.row_number().over(in_block), "next_odd": F.lead(place).over(in_block)}
-    )
-    # After an odd number of odd lines, a quote is open up to the next one or to the end of the block.
-    inside = materialize(
-        edges.selectExpr("seen", "place + 1 AS first", "coalesce(next_odd, `end`) AS stop")
-        .union(blocks.selectExpr("earlier", "first", "coalesce(first_odd, `end`)"))
-        .where("seen % 2 = 1 AND first < stop")
-        .selectExpr("seen", "explode(sequence(first, stop - 1)) AS place")
-    )
-    even_lines = lines.where(~odd).join(inside, "place", "left")
-    pieces = even_lines.where("seen IS NOT NULL").unionByName(edges.select(even_lines.columns))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "csv_text")))["csv_text"]
-    spanning = pieces.groupBy("file", "file_name", F.ceil(F.col("seen") / 2))
+    odd_lines, is_even = outline.where("csv_text IS NOT NULL"), ~_has_odd_quotes()
+    if _inside_quotes(outline, files).isEmpty():
+        even_lines = lines.where(is_even).withColumn("seen", F.lit(None).cast("bigint"))
+    else:
+        lines = materialize(lines)
+        inside = materialize(_inside_quotes(_outline(lines), files))
+        even_lines = lines.where(is_even).join(inside, "place", "left")
+    edges = odd_lines.join(files, "file", "left_semi")
+    pieces = even_lines.where("seen IS NOT NULL").unionByName(edges, allowMissingColumns=True)
+    # Odd lines come without a block, which sorts a record's first line before those inside it.
+    in_order = F.sort_array(F.collect_list(F.struct("seen", "block", "place", "csv_text")))["csv_text"]
     parts = (
-        spanning.agg(F.array_join(in_order, "\n").alias("csv_text")),
+        pieces.groupBy("file", F.ceil(F.col("seen") / 2)).agg(F.array_join(in_order, "\n").alias("csv_text")),
         even_lines.where("seen IS NULL"),
         odd_lines.join(files, "file", "left_anti"),
     )
-    return stack(part.select("file_name", "csv_text") for part in parts)
+    return stack(part.select("file", "csv_text") for part in parts)
 
 
 def _is_filler(names: Sequence[str]) -> Column:
