@@ -14,6 +14,8 @@ from tests.plans import largest_task
 from tests.shop import PRODUCT_ROWS, frame
 from tillhouse.plans.seeding import quarantine_of, seed_table
 from tillhouse.schemas import CSV_LINE_SCHEMA, PRODUCT_COLUMNS, PRODUCT_SCHEMA, PRODUCTS
+from tillhouse.session import materialize
+from tillhouse.sources import csv_lines
 from tillhouse.sources.csv_export import export_csv, read_export
 from tillhouse.sources.csv_lines import (
     infer_column_types,
@@ -146,3 +148,29 @@ def test_records_that_span_lines_are_joined_without_shuffling_the_others(spark,
     found = read_records(spark, str(tmp_path), ["id", "note"])
     assert_rows(found, [("sound.csv", text) for text in records] + [("damaged.csv", text) for text in damaged])
     assert largest_task(found) < len(records) / 2
+
+
+def test_two_line_records_are_joined_from_an_outline_that_many_tasks_make(spark, configure, tmp_path, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    records = [f"{no},plain" if no % 5 else '1,"a\r\nb"' for no in range(4_000)] + ["", ",", ","]
+    (tmp_path / "50% a+b.csv").write_bytes("\r\n".join(["id,note", *records]).encode())
+    (tmp_path / "empty.csv").touch()
+    stored = []
+    monkeypatch.setattr(csv_lines, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+
+    assert_rows(read_records(spark, str(tmp_path), ["id", "note"]), [("50% a+b.csv", text) for text in records])
+    assert sum(rows.count() for rows in stored) < len(records) / 2
+    assert largest_task(stored[0]) < stored[0].count() / 2
+
+
+def test_records_are_joined_although_a_later_scan_splits_the_file_otherwise(spark, configure, tmp_path, monkeypatch):
+    records = [f"{no},plain" if no % 3 else f'{no},"a\nb\n\nc"' for no in range(60)]
+    (tmp_path / "a.csv").write_text("\n".join(records))
+
+    def store_and_split_otherwise(rows):
+        stored = materialize(rows)
+        configure({"spark.sql.files.maxPartitionBytes": "256"})
+        return stored
+
+    monkeypatch.setattr(csv_lines, "materialize", store_and_split_otherwise)
+    assert_rows(read_records(spark, str(tmp_path), ["id", "note"]), [("a.csv", text) for text in records])

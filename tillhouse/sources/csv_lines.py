@@ -42,7 +42,7 @@ def read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFr
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("csv_text"),
     )
-    outline = materialize(_outline(lines, "csv_text"))
+    outline = materialize(_outline(lines))
     sound_files = materialize(_files_with_quoted_breaks(outline))
     records = lines if sound_files.isEmpty() else _join_quoted_breaks(lines, outline, sound_files)
     records = records.select(_file_name(F.substring_index("file", "/", -1)), _without_return(text).alias("csv_text"))
@@ -150,68 +150,100 @@ def _has_odd_quotes() -> Column:
     return (F.octet_length("csv_text") - F.octet_length(F.replace("csv_text", F.lit('"')))) % 2 == 1
 
 
-def _outline(lines: DataFrame, *kept: str) -> DataFrame:
-    """A row for each line with an odd number of quotes, with its ``kept`` columns, and one where a block starts.
+def _outline(lines: DataFrame) -> DataFrame:
+    """A row for each line with an odd number of quotes, and one without text for all even lines of a block.
 
-    ``seen`` counts the file's odd lines so far. The even lines that follow in the block have the places from ``first``
-    to just before ``stop``. They are never shuffled: a block's even lines collapse into its one row.
+    A row's own lines have places from ``start`` to ``last``. ``seen`` counts the block's odd lines so far, and the
+    even lines up to the next one have the places from ``first`` to just before ``stop``. They are never shuffled.
     """
     odd, place = _has_odd_quotes(), F.col("place")
-    of_odd_lines = F.when(odd, place).alias("odd_place"), *(F.when(odd, F.col(name)).alias(name) for name in kept)
+    of_odd_lines = F.when(odd, place).alias("odd_place"), F.when(odd, F.col("csv_text")).alias("csv_text")
     marks = lines.groupBy("file", "block", *of_odd_lines).agg(F.min(place).alias("start"), F.max(place).alias("last"))
-    in_file = Window.partitionBy("file").orderBy("block", F.asc_nulls_first("odd_place"))
-    next_odd = F.when(F.lead("block").over(in_file) == F.col("block"), F.lead("odd_place").over(in_file))
-    last_in_block = F.max(F.struct("block", "last")).over(in_file)["last"]
+    in_block = Window.partitionBy("file", "block").orderBy(F.asc_nulls_first("odd_place"))
     return marks.select(
-        "file",
-        *kept,
-        F.count("odd_place").over(in_file).alias("seen"),
+        "*",
+        F.count("odd_place").over(in_block).alias("seen"),
         F.coalesce(F.col("odd_place") + 1, "start").alias("first"),
-        F.coalesce(next_odd, last_in_block + 1).alias("stop"),
-    )
+        F.coalesce(F.lead("odd_place").over(in_block), F.max("last").over(in_block) + 1).alias("stop"),
+    ).drop("odd_place")
 
 
 def _files_with_quoted_breaks(outline: DataFrame) -> DataFrame:
-    """The files whose lines with an odd number of quotes lack, in turn, just a closing and just an opening one."""
-    text, quote, opens = F.col("csv_text"), F.lit('"'), F.col("seen") % 2 == 1
-    completed = F.when(opens, F.concat(text, quote)).otherwise(F.concat(quote, _without_return(text)))
+    """The files whose lines with an odd number of quotes lack, in turn, just a closing and just an opening one.
+
+    Each ``block`` has a row, which counts the odd lines of ``earlier`` blocks and tells whether a quote ``encloses``
+    any of its even lines. A block is judged both as starting outside quotes and as starting inside them, so no task
+    needs the lines of a whole file.
+    """
+    text, quote, in_file = F.col("csv_text"), F.lit('"'), Window.partitionBy("file")
+
+    def judged(opens: Column, case: str) -> tuple[Column, Column]:
+        completed = F.when(opens, F.concat(text, quote)).otherwise(F.concat(quote, _without_return(text)))
+        return (
+            F.bool_and(text.isNull() | split_fields(completed).isNotNull()).alias(f"sound_{case}"),
+            F.bool_or(opens & (F.col("first") < F.col("stop"))).alias(f"encloses_{case}"),
+        )
+
+    def actual(name: str) -> Column:
+        return F.when(F.col("earlier") % 2 == 0, F.col(f"{name}_outside")).otherwise(F.col(f"{name}_inside"))
+
+    blocks = outline.groupBy("file", "block").agg(
+        F.min("start").alias("start"),
+        F.max("last").alias("last"),
+        F.count(text).alias("odd"),
+        *judged(F.col("seen") % 2 == 1, "outside"),
+        *judged(F.col("seen") % 2 == 0, "inside"),
+    )
     return (
-        outline.where(text.isNotNull())
-        .select("file", completed.alias("csv_text"))
-        .groupBy("file")
-        .agg((F.bool_and(split_fields(text).isNotNull()) & (F.count("*") % 2 == 0)).alias("sound"))
-        .where("sound")
-        .select("file")
+        blocks.withColumn("earlier", F.sum("odd").over(in_file.orderBy("block")) - F.col("odd"))
+        .withColumns({"sound": F.bool_and(actual("sound")).over(in_file), "all_odd": F.sum("odd").over(in_file)})
+        .where("sound AND all_odd > 0 AND all_odd % 2 = 0")
+        .select("file", "block", "start", "last", "earlier", actual("encloses").alias("encloses"))
     )
 
 
+def _within(outline: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``outline`` of just the ``files``, with ``seen`` counted from the start of each."""
+    counted = outline.join(files.select("file", "block", "earlier"), ["file", "block"])
+    return counted.withColumn("seen", F.col("earlier") + F.col("seen"))
+
+
 def _inside_quotes(outline: DataFrame, files: DataFrame) -> DataFrame:
     """The ``place`` of each even line of the ``files`` that lies between a record's first and last line."""
-    stretches = outline.where("seen % 2 = 1 AND first < stop").join(files, "file", "left_semi")
+    stretches = _within(outline, files).where("seen % 2 = 1 AND first < stop")
     return stretches.selectExpr("seen", "explode(sequence(first, stop - 1)) AS place")
 
 
+def _keep_their_places(lines: DataFrame, files: DataFrame) -> bool:
+    """Whether every block of the ``files`` has the same places among the ``lines``."""
+    blocks = lines.groupBy("file", "block").agg(F.min("place").alias("start"), F.max("place").alias("last"))
+    return files.join(blocks, blocks.columns, "left_anti").isEmpty()
+
+
 def _join_quoted_breaks(lines: DataFrame, outline: DataFrame, files: DataFrame) -> DataFrame:
     """Only the lines of records that span lines are regrouped. The others pass as they are.
 
     The ``outline`` holds such a record's first and last line. Any between them are known only by their places, so
-    then the lines are stored and outlined anew: another scan could split the files differently and give them others.
+    then the lines are stored. If that scan splits the files differently, which gives other places, it is outlined anew.
     """
-    odd_lines, is_even = outline.where("csv_text IS NOT NULL"), ~_has_odd_quotes()
-    if _inside_quotes(outline, files).isEmpty():
+    is_even = ~_has_odd_quotes()
+    if files.where("encloses").isEmpty():
         even_lines = lines.where(is_even).withColumn("seen", F.lit(None).cast("bigint"))
     else:
         lines = materialize(lines)
-        inside = materialize(_inside_quotes(_outline(lines), files))
-        even_lines = lines.where(is_even).join(inside, "place", "left")
-    edges = odd_lines.join(files, "file", "left_semi")
+        if not _keep_their_places(lines, files):
+            outline = materialize(_outline(lines))
+            files = materialize(_files_with_quoted_breaks(outline))
+        even_lines = lines.where(is_even).join(materialize(_inside_quotes(outline, files)), "place", "left")
+    odd_lines = outline.where("csv_text IS NOT NULL")
+    # Odd lines go without a place, which sorts a record's first line before those inside it.
+    edges = _within(odd_lines, files).select("file", "block", "seen", "csv_text")
     pieces = even_lines.where("seen IS NOT NULL").unionByName(edges, allowMissingColumns=True)
-    # Odd lines come without a block, which sorts a record's first line before those inside it.
     in_order = F.sort_array(F.collect_list(F.struct("seen", "block", "place", "csv_text")))["csv_text"]
     parts = (
         pieces.groupBy("file", F.ceil(F.col("seen") / 2)).agg(F.array_join(in_order, "\n").alias("csv_text")),
         even_lines.where("seen IS NULL"),
-        odd_lines.join(files, "file", "left_anti"),
+        odd_lines.join(files, ["file", "block"], "left_anti"),
     )
     return stack(part.select("file", "csv_text") for part in parts)
 
