@@ -1,5 +1,7 @@
 """Jobs do their costly steps once, and spread the work of a much-repeated key."""
 
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
@@ -7,7 +9,7 @@ from tests.shop import FIRST, frame, purchase
 from tillhouse.analytics.baskets import copurchase_scores
 from tillhouse.operators.sales import crowded_ids, enrich
 from tillhouse.plans import staging
-from tillhouse.plans.seeding import seed_table
+from tillhouse.plans.seeding import quarantine_of, seed_table
 from tillhouse.plans.validation import validate_run
 from tillhouse.schemas import CSV_LINE_SCHEMA, PRODUCT_SCHEMA, PRODUCTS, PURCHASE_SCHEMA, PURCHASES
 
@@ -25,6 +27,22 @@ def test_seeding_parses_each_line_once(spark, warehouse):
     assert reads.value == 2
 
 
+def test_only_the_first_write_of_a_seed_starts_before_the_lines_are_parsed(spark, warehouse):
+    # Made up for the test: a repeated record, one of nulls, an empty line, a damaged one and a null one.
+    texts = ["1,Cap,Hats", "1,Cap,Hats", ",,", "", '2,"Cap', None]
+    lines, reads = counting(frame(spark, [("a.csv", text) for text in texts], CSV_LINE_SCHEMA), "csv_text")
+    parsed_before = []
+
+    def replace(table, rows):
+        parsed_before.append(reads.value)
+        warehouse.replace(table, rows)
+
+    seed_table(SimpleNamespace(replace=replace), "t", lines, PRODUCT_SCHEMA)
+    assert parsed_before == [0, len(texts)]
+    assert_rows(warehouse.read("t"), [(1, "Cap", "Hats"), (1, "Cap", "Hats"), (None, None, None)])
+    assert_rows(warehouse.read(quarantine_of("t")).select("csv_text"), [('2,"Cap',), (None,)])
+
+
 def test_appending_what_is_staged_joins_once(shop, warehouse, monkeypatch):
     staging.stage_day(shop, warehouse, FIRST)
     sales, joins = counting(staging._joined(warehouse), "purchase_date")
